@@ -1,0 +1,12 @@
+"""Reaching a Hadoop path from Arrow, inside a task."""
+
+import re
+
+from pyarrow import fs
+
+
+def open_path(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a fully qualified Hadoop path, and the path within it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))

@@ -1,0 +1,22 @@
+"""Exact counts of a numbered feed's rows, with repeats counted once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_once(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``row_count`` and ``distinct_rows`` of each group. ``keys`` must include ``session_ref``.
+
+    Each run of 64 ``seq`` values is folded into one bit mask before the shuffle, which then moves
+    a fraction of what a distinct count would.
+    """
+    place = F.col("seq").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = feed.groupBy(*keys, F.shiftright("seq", 6)).agg(
+        F.count("*").alias("row_count"), F.bit_or(bit).alias("mask")
+    )
+    return masks.groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"), F.sum(F.bit_count("mask")).alias("distinct_rows")
+    )
