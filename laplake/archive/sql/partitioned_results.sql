@@ -1,0 +1,6 @@
+-- uses: session_results
+SELECT series_id,
+       printf('%04d%02d%s_results.parquet', year, round_number, session_type) AS artifact,
+       count(*) AS row_count
+FROM session_results
+GROUP BY ALL

@@ -7,8 +7,9 @@ from laplake.datasets.logs import build_log
 from laplake.datasets.samples import SAMPLE_FEEDS, build_samples
 from laplake.datasets.schedule import build_schedule
 from laplake.keys import ALL_DATASETS, SCHEDULE
+from laplake.operators.sizing import prune
 from laplake.sources.feeds import Feeds
-from laplake.sources.views import of_sessions, ready_sessions
+from laplake.sources.views import ready_sessions
 
 # Without rows these datasets count as unavailable. The others may rightly be empty.
 NEEDS_ROWS = ("drivers", *SAMPLE_FEEDS)
@@ -17,18 +18,20 @@ NEEDS_ROWS = ("drivers", *SAMPLE_FEEDS)
 def build_dataset(feeds: Feeds, dataset: str, wanted: DataFrame | None = None) -> DataFrame:
     """A table in storage order, with the rows of each artifact next to each other.
 
-    ``wanted`` picks seasons for the schedule and sessions, by ``session_ref``, for the others.
-    Without it, all seasons or all ready sessions are built.
+    ``wanted`` holds seasons for the schedule, and for the others ready sessions with their
+    ``session_ref`` and stamp. Without it, all seasons or all ready sessions are built.
     """
     if dataset not in ALL_DATASETS:
         raise ValueError(f"unknown dataset {dataset!r}")
     if dataset == SCHEDULE:
         return build_schedule(feeds.schedule, wanted)
-    sessions = ready_sessions(feeds.sessions)
-    if wanted is not None:
-        sessions = of_sessions(sessions, wanted)
+    sessions = ready_sessions(feeds.sessions) if wanted is None else wanted
+
+    def read(feed: str) -> DataFrame:
+        return feeds[feed] if wanted is None else prune(feeds[feed], wanted, "session_ref")
+
     if dataset == "drivers":
-        return build_drivers(feeds.entrants, feeds.driver_info, sessions)
+        return build_drivers(read("entrants"), read("driver_info"), sessions)
     if dataset in SAMPLE_FEEDS:
-        return build_samples(feeds[SAMPLE_FEEDS[dataset]], feeds.laps, feeds.entrants, sessions)
-    return build_log(feeds[dataset], sessions)
+        return build_samples(read(SAMPLE_FEEDS[dataset]), read("laps"), read("entrants"), sessions)
+    return build_log(read(dataset), sessions)

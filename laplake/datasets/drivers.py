@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from laplake.datasets.stamping import SESSION_ORDER, index_rows, stamp
 from laplake.keys import CAR
 from laplake.sources.feeds import Feeds
-from laplake.sources.views import of_sessions
 
 ATTRIBUTES = ("driver_code", "full_name", "team_name", "country", "profile")
 
@@ -24,9 +23,10 @@ def pivot_attributes(driver_info: DataFrame, attributes: Sequence[str] = ATTRIBU
 
 def build_drivers(entrants: DataFrame, driver_info: DataFrame, sessions: DataFrame) -> DataFrame:
     """The drivers table of the given sessions, indexed by list order and in storage order."""
-    listed = index_rows(of_sessions(entrants, sessions), "driver_order", "driver_number")
-    described = listed.select(*CAR, "row_index").join(pivot_attributes(driver_info), CAR, "left")
-    return stamp(described, sessions).orderBy(*SESSION_ORDER, "row_index")
+    listed = stamp(entrants.select(*CAR, "driver_order"), sessions)
+    indexed = index_rows(listed, "driver_order", "driver_number")
+    described = indexed.join(pivot_attributes(driver_info), CAR, "left")
+    return described.orderBy(*SESSION_ORDER, "row_index")
 
 
 def transpose_drivers(spark: SparkSession, source: str) -> DataFrame:

@@ -12,8 +12,7 @@ from laplake.sources.views import of_sessions, ready_sessions
 
 def build_log(feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """All rows and columns of a feed for the given sessions: indexed, stamped, in storage order."""
-    indexed = index_rows(of_sessions(feed, sessions), "seq")
-    return stamp(indexed, sessions).orderBy(*SESSION_ORDER, "row_index")
+    return index_rows(stamp(feed, sessions), "seq").orderBy(*SESSION_ORDER, "row_index")
 
 
 def session_scan(spark: SparkSession, source: str) -> DataFrame:

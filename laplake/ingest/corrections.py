@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laplake.keys import CAR, LAP
-from laplake.operators.frames import key_filter
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import current_laps
 from laplake.storage.keyed import KeyedTable
@@ -24,7 +23,7 @@ def merge_laps(table: KeyedTable, delivery: DataFrame, number: int | None = None
     """
     changes = current_laps(delivery, *[name for name in delivery.columns if name not in LAP])
     if table.exists():
-        stored = table.read(key_filter(delivery, "session_ref"))
+        stored = table.read(sessions_of=delivery)
         compared = changes.join(stored.select(*LAP, F.col("seq").alias("stored_seq")), LAP, "left")
         is_newer = F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq"))
         changes = compared.where(is_newer).drop("stored_seq")

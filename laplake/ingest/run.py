@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laplake.datasets.builders import NEEDS_ROWS, build_dataset
-from laplake.operators.frames import key_filter
 from laplake.plans.artifacts import pending, skip_stored
 from laplake.sources.feeds import Feeds
 from laplake.storage.lake import ARTIFACT, NO_DATA, WRITTEN, Lake, count_rows
@@ -26,12 +25,9 @@ def run_plan(
     """
     run = lake.next_run()
     if run > 1:
-        seasons = key_filter(plan, "series_id") & key_filter(plan, "year")
-        plan = skip_stored(plan, lake.inventory(datasets, seasons))
+        plan = skip_stored(plan, lake.inventory(datasets, seasons_of=plan))
     plan = materialize(plan, "plan")
     with_work = {row.dataset for row in pending(plan).select("dataset").distinct().collect()}
-    if with_work:
-        feeds = feeds.narrow(key_filter(pending(plan), "session_ref"))
 
     def store(dataset: str) -> None:
         planned = plan.where(F.col("dataset") == dataset)

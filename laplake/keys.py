@@ -9,7 +9,8 @@ WEEKEND = [*SEASON, "round_number"]
 SESSION_KEY = [*WEEKEND, "session_type"]
 
 # What every stored row carries of its session.
-STAMP = [*SESSION_KEY, "session_start_time", "t0_date"]
+SESSION_CLOCK = ["session_start_time", "t0_date"]
+STAMP = [*SESSION_KEY, *SESSION_CLOCK]
 
 # The session types of a weekend, in the order in which they are tried: three practices,
 # qualifying, race, sprint, and the two names of sprint qualifying.

@@ -74,18 +74,20 @@ def _find_corners(line: np.ndarray, spacing: float) -> list[dict]:
     starts = np.flatnonzero(side != np.roll(side, 1))
     corners = []
     for start, end in zip(starts, np.roll(starts, -1), strict=True):
-        stretch = (start + np.arange((end - start) % STATIONS)) % STATIONS
-        degrees = abs(np.degrees(turn[stretch].sum()))
-        if side[start] and degrees >= MIN_CORNER_DEGREES:
-            apex = stretch[np.abs(turn[stretch]).argmax()]
+        # The car already turns at the stations of entry and exit, so they count towards the angle.
+        stretch = (start + np.arange(-1, (end - start) % STATIONS + 1)) % STATIONS
+        bend = np.maximum(turn[stretch] * side[start], 0)
+        degrees = np.degrees(bend.sum())
+        if degrees >= MIN_CORNER_DEGREES:
+            apex = stretch[bend.argmax()]
             corners.append(
                 {
                     "direction": "left" if side[start] > 0 else "right",
                     "degrees": degrees,
                     "radius": spacing / abs(turn[apex]),
-                    "entry": (start - 1) % STATIONS,
+                    "entry": stretch[0],
                     "apex": apex,
-                    "exit": end,
+                    "exit": stretch[-1],
                     "apex_x": line[apex].real,
                     "apex_y": line[apex].imag,
                 }

@@ -51,10 +51,8 @@ def cluster_styles(cars: DataFrame, styles: int = STYLES) -> DataFrame:
         for name, (mean, spread) in zip(FEATURES, scales, strict=True)
     ]
     points = cars.withColumn("features", array_to_vector(F.array(*scores)))
-    fits = (
-        KMeans(k=styles, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster").fit(points)
-        for seed in range(STARTS)
-    )
+    kmeans = KMeans(k=styles, maxIter=100, tol=1e-2, solver="row", predictionCol="cluster")
+    fits = (kmeans.setSeed(seed).fit(points) for seed in range(STARTS))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 
 

@@ -1,13 +1,11 @@
-"""Stacking, tagging and narrowing whole frames."""
+"""Stacking and tagging whole frames."""
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_LISTED_KEYS = 200
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name. A column that a frame lacks is null."""
@@ -17,16 +15,3 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def tag(rows: DataFrame, **constants) -> DataFrame:
     """Add constants as columns, replacing any columns of the same names."""
     return rows.withColumns({name: F.lit(value) for name, value in constants.items()})
-
-
-def key_filter(rows: DataFrame, column: str) -> Column:
-    """A condition, simple enough for a Parquet scan, that every value of ``column`` passes.
-
-    It lists the values while they are few and gives their range otherwise. Other values may pass
-    too, so it saves reading but does not replace a join.
-    """
-    values = rows.select(column).dropna().distinct()
-    lowest = [row[0] for row in values.orderBy(column).take(_MAX_LISTED_KEYS + 1)]
-    if len(lowest) <= _MAX_LISTED_KEYS:
-        return F.col(column).isin(lowest)
-    return F.col(column).between(lowest[0], rows.agg(F.max(column)).first()[0])

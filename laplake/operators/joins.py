@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_BROADCAST_ROWS = 200_000
 _ROWS_PER_SALT = 64
 
 
@@ -26,12 +25,6 @@ def join_lookup(
     return rows.join(lookup, matches, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast if a count shows them to be few; else leave it to Spark."""
-    is_small = rows.limit(_MAX_BROADCAST_ROWS + 1).count() <= _MAX_BROADCAST_ROWS
-    return F.broadcast(rows) if is_small else rows
-
-
 def pair_up(
     rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = ()
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from laplake.functions.clock import MINUTE, to_tick
 from laplake.functions.columns import div
 from laplake.keys import CAR
 from laplake.operators.frames import stack, tag
+from laplake.operators.sizing import is_small
 
 SLICE = 2 * MINUTE
 SLOTS = 2048
@@ -67,6 +68,8 @@ def _without_hot_repeats(feed: DataFrame) -> DataFrame:
     Ordinary repeats are not worth that extra shuffle: they fall out of the sort that follows. The
     probe only picks the plan; the result is the same either way.
     """
+    if is_small(feed):
+        return feed
     probe = feed.sample(fraction=min(1.0, _PROBED_REPEATS / HOT_REPEATS), seed=0)
     hot = probe.groupBy("session_ref", "seq").count().where(F.col("count") >= _PROBED_REPEATS)
     return feed if hot.isEmpty() else feed.distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from laplake.functions.columns import ColumnOrName, as_column
 from laplake.operators.joins import join_lookup
+from laplake.operators.sizing import is_small
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ def _counting(function: Callable[[], Column]) -> Running:
     return Running(
         summarise=lambda order: F.count("*"),
         combine=F.sum,
-        finish=lambda before, block: F.zeroifnull(before) + function().over(block),
+        finish=lambda before, block: F.zeroifnull(before) + function().over(block).cast("bigint"),
     )
 
 
@@ -84,21 +85,13 @@ def previous(value: ColumnOrName) -> Running:
     )
 
 
-def split_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **outputs: Running
+def _with_inheritance(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: dict[str, Running]
 ) -> DataFrame:
-    """Add window functions over each group of ``keys`` in ascending ``order``.
-
-    ``block`` must never decrease along the order; the first order column divided by a constant
-    will do. Rows with a null block stand outside the order and get nulls.
-    """
+    """Add, under the names of ``carried``, what each row's block inherits from earlier ones."""
     part = [*keys, "_block"]
-    carried = {f"_before_{name}": running for name, running in outputs.items()}
-    rows = rows.withColumn("_block", block)
-    is_ordered = F.col("_block").isNotNull()
-
     summaries = (
-        rows.where(is_ordered)
+        rows.where(F.col("_block").isNotNull())
         .groupBy(*part)
         .agg(*[each.summarise(F.struct(*order)).alias(name) for name, each in carried.items()])
     )
@@ -106,14 +99,31 @@ def split_window(
     inherited = summaries.select(
         *part,
         *[each.combine(F.col(name)).over(earlier).alias(name) for name, each in carried.items()],
-    ).dropna(how="all", subset=list(carried))
+    )
+    return rows.join(inherited.dropna(how="all", subset=list(carried)), part, "left")
 
-    own_block = Window.partitionBy(*part).orderBy(*order)
-    values = {
-        name: F.when(is_ordered, running.finish(F.col(f"_before_{name}"), own_block))
+
+def split_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **outputs: Running
+) -> DataFrame:
+    """Add window functions over each group of non-null ``keys`` in ascending ``order``.
+
+    ``block`` must never decrease along the order; the first order column divided by a constant
+    will do. Rows with a null block stand outside the order and get nulls. A small input is not cut.
+    """
+    carried = {f"_before_{name}": running for name, running in outputs.items()}
+    if is_small(rows):
+        nothing = dict.fromkeys(carried, F.lit(None))
+        blocks = rows.withColumns({"_block": F.when(block.isNotNull(), 0), **nothing})
+    else:
+        blocks = _with_inheritance(rows.withColumn("_block", block), keys, order, carried)
+    own_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    is_ordered = F.col("_block").isNotNull()
+    values = [
+        F.when(is_ordered, running.finish(F.col(f"_before_{name}"), own_block)).alias(name)
         for name, running in outputs.items()
-    }
-    return rows.join(inherited, part, "left").withColumns(values).drop("_block", *carried)
+    ]
+    return blocks.select(*[f"`{name}`" for name in rows.drop(*outputs).columns], *values)
 
 
 def rank_by_score(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laplake.functions.columns import each
 from laplake.functions.naming import schedule_artifact, session_artifact
-from laplake.keys import SCHEDULE, SEASON, SESSION_DATASETS
+from laplake.keys import SCHEDULE, SEASON, SESSION_CLOCK, SESSION_DATASETS
 from laplake.operators.frames import stack, tag
 from laplake.plans.requests import requested_weekends, weekend_sessions
 from laplake.plans.resolve import availability, resolve_sessions
@@ -41,7 +41,7 @@ def plan_sessions(
 ) -> DataFrame:
     """Plan the datasets of distinct named sessions, each with ``is_forced``."""
     return (
-        resolve_sessions(named, catalogue)
+        resolve_sessions(named, catalogue, *SESSION_CLOCK)
         .withColumns(availability())
         .drop("is_loaded")
         .withColumn("dataset", each(datasets))

@@ -23,9 +23,9 @@ MAX_EDIT_DISTANCE = 3
 _NAMED_EVENT = [*SEASON, "folded_name"]
 
 
-def resolve_sessions(named: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add ``session_ref`` and ``is_loaded`` to rows naming a session; null if there is none."""
-    known = addressable_sessions(catalogue).select(*SESSION_KEY, "session_ref", "is_loaded")
+def resolve_sessions(named: DataFrame, catalogue: DataFrame, *extra: str) -> DataFrame:
+    """Add ``session_ref``, ``is_loaded`` and ``extra`` to rows naming a session; null without one."""
+    known = addressable_sessions(catalogue).select(*SESSION_KEY, "session_ref", "is_loaded", *extra)
     return join_lookup(named, known, SESSION_KEY, "left")
 
 

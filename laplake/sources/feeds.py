@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import copy
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from laplake.sources.schemas import FEEDS, required_columns, table_name
@@ -30,13 +28,13 @@ class Feeds:
         self.folder = str(folder).rstrip("/")
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
-        self._session_filters: tuple[Column, ...] = ()
 
     def __getitem__(self, feed: str) -> DataFrame:
-        rows = self._given[feed] if feed in self._given else self._open(feed)
-        for condition in self._session_filters:
-            rows = rows.where(condition) if "session_ref" in rows.columns else rows
-        return rows
+        if feed in self._given:
+            return self._given[feed]
+        if feed not in self._opened:
+            self._opened[feed] = self.spark.read.schema(self.schema(feed)).parquet(self._path(feed))
+        return self._opened[feed]
 
     def __getattr__(self, feed: str) -> DataFrame:
         if feed not in FEEDS:
@@ -44,22 +42,8 @@ class Feeds:
         return self[feed]
 
     def replace(self, **frames: DataFrame) -> Feeds:
-        """The same feeds, with some of them swapped for other frames."""
-        replaced = Feeds(self.spark, self.folder, **{**self._given, **frames})
-        replaced._opened, replaced._session_filters = self._opened, self._session_filters
-        return replaced
-
-    def narrow(self, session_filter: Column) -> Feeds:
-        """The same feeds, with a condition on ``session_ref`` pushed into every scan."""
-        narrowed = copy.copy(self)
-        narrowed._session_filters += (session_filter,)
-        return narrowed
-
-    def reopen(self) -> Feeds:
-        """The same feeds, including the files that have landed since they were opened."""
-        reopened = copy.copy(self)
-        reopened._opened = {}
-        return reopened
+        """The feeds as they are now, with some of them swapped for other frames."""
+        return Feeds(self.spark, self.folder, **{**self._given, **frames})
 
     def schema(self, feed: str) -> StructType:
         """The declared columns of a stored feed, then its extra ones.
@@ -84,10 +68,5 @@ class Feeds:
         # As a glob the path may be a single file too, which the file source otherwise refuses.
         return reader.parquet(f"{self.folder}/{{{table_name(feed)}.parquet}}")
 
-    def _open(self, feed: str) -> DataFrame:
-        if feed not in self._opened:
-            self._opened[feed] = self.spark.read.schema(self.schema(feed)).parquet(self._path(feed))
-        return self._opened[feed]
-
     def _path(self, feed: str) -> str:
         return f"{self.folder}/{table_name(feed)}.parquet"

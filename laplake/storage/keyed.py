@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.operators.frames import stack, tag
 from laplake.operators.latest import latest
-from laplake.storage.loads import LoadTable, load_number
+from laplake.operators.sizing import prune
+from laplake.storage.loads import LoadTable
 
 
 class KeyedTable:
@@ -31,20 +32,26 @@ class KeyedTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any upsert was made, or any with a number below ``before``."""
-        return bool(self._loads(before))
+        return bool(self.changes.loads(before))
 
-    def read(self, where: Column | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those before an upsert. ``where`` is a condition on the keys."""
-        loads = self._loads(before)
+    def read(self, sessions_of: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those before an upsert.
+
+        With ``sessions_of``, rows whose ``session_ref`` is not in that frame may be left unread.
+        """
+        loads = self.changes.loads(before)
         rows = self.changes.read(loads)
-        if where is not None:
-            rows = rows.where(where)
-        columns = [name for name in rows.columns if name != "load_id"]
-        if len(loads) > 1:
-            values = [name for name in columns if name not in self.keys]
-            rows = latest(rows, self.keys, values, by="load_id")
-        return rows.select(*columns).where(~F.col("is_removed")).drop("is_removed")
-
-    def _loads(self, before: int | None) -> list[str]:
-        loads = self.changes.loads()
-        return loads if before is None else [load for load in loads if load_number(load) < before]
+        if sessions_of is not None:
+            rows = prune(rows, sessions_of, "session_ref")
+        rows = self._newest(rows) if len(loads) > 1 else rows.where(~F.col("is_removed"))
+        return rows.drop("is_removed", "load_id")
+
+    def compact(self) -> None:
+        """Fold the older upserts into one sorted load, so that reads have less to merge."""
+        self.changes.compact(lambda changes: self._newest(changes).orderBy(*self.keys))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        columns = changes.drop("load_id").columns
+        values = [name for name in columns if name not in self.keys]
+        newest = latest(changes, self.keys, values, by="load_id")
+        return newest.select(*columns).where(~F.col("is_removed"))

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from laplake.functions.naming import schedule_artifact, session_artifact
 from laplake.keys import ALL_DATASETS, SCHEDULE, SEASON, SESSION_KEY
-from laplake.operators.frames import stack
-from laplake.operators.joins import broadcast_if_small, join_lookup
+from laplake.operators.frames import stack, tag
+from laplake.operators.joins import join_lookup
 from laplake.operators.latest import latest
+from laplake.operators.sizing import broadcast_if_few, prune
 from laplake.storage.loads import LoadTable, load_number
 
 # What identifies an artifact.
@@ -115,29 +116,41 @@ class Lake:
         if len(loads) > 1:
             version = ["load_id", *artifact_keys(dataset)]
             replaced = self._versions(dataset).where(~F.col("is_current")).select(*version)
-            rows = join_lookup(rows, broadcast_if_small(replaced), version, "left_anti")
+            rows = join_lookup(rows, broadcast_if_few(replaced), version, "left_anti")
         return rows.drop("load_id")
 
     def inventory(
-        self, datasets: Sequence[str] = ALL_DATASETS, seasons: Column | None = None
+        self, datasets: Sequence[str] = ALL_DATASETS, seasons_of: DataFrame | None = None
     ) -> DataFrame:
         """Every artifact ever written, with its ``recorded_rows`` and ``row_count`` as read back.
 
-        The two differ where stored data has gone missing. ``seasons``, a condition on
-        ``series_id`` and ``year``, limits what is read.
+        The two differ where stored data has gone missing. Only key columns are read. With
+        ``seasons_of``, the counts only hold for the seasons that occur in that frame.
         """
-        seasons = F.lit(True) if seasons is None else seasons
-        written = self.manifest(datasets).where((F.col("status") == WRITTEN) & seasons)
-        recorded = latest(written, ARTIFACT, ["session_ref", "dataset", "row_count"], by="run_id")
+        written = self.manifest(datasets).where(F.col("status") == WRITTEN)
+        recorded = latest(written, ARTIFACT, ["dataset", "load_id", "row_count"], by="run_id")
         recorded = recorded.withColumnRenamed("row_count", "recorded_rows")
-        counts = [
-            count_rows(self.read(dataset).where(seasons), dataset)
+        tables = [
+            tag(self.table(dataset).read().select("load_id", *artifact_keys(dataset)), name=dataset)
             for dataset in datasets
             if self.table(dataset).loads()
         ]
-        if not counts:
-            return recorded.withColumn("row_count", F.col("recorded_rows"))
-        return recorded.join(stack(counts), ARTIFACT, "left").fillna({"row_count": 0})
+        keys = stack([tag(written.select("load_id", *SESSION_KEY).limit(0), name=""), *tables])
+        if seasons_of is not None:
+            keys = prune(keys, seasons_of, *SEASON)
+        artifact = F.when(F.col("name") == SCHEDULE, schedule_artifact())
+        counts = keys.groupBy(*keys.columns).count().select(
+            "load_id",
+            "series_id",
+            artifact.otherwise(session_artifact("name")).alias("artifact"),
+            F.col("count").alias("row_count"),
+        )
+        return recorded.join(counts, [*ARTIFACT, "load_id"], "left").fillna({"row_count": 0})
+
+    def unused_folders(self, dataset: str) -> list[str]:
+        """The folders that hold no current artifact. They may be removed while no job is running."""
+        current = self._versions(dataset).where("is_current").select("load_id").distinct()
+        return self.table(dataset).unused_folders([row.load_id for row in current.collect()])
 
     def _versions(self, dataset: str) -> DataFrame:
         """Every writing of the dataset's artifacts, and whether it ``is_current``."""

@@ -2,18 +2,22 @@
 
 A load is written to a folder of its own, ``load_id=<number>-<attempt>``, and counts once an empty
 file of that name exists in ``_commits``. A job that stops halfway leaves a folder that no reader
-looks at. A table has one writer at a time.
+looks at. Compaction adds a *base* load, which stands for all the loads up to its number. A table
+has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from laplake.storage import files
 
+# Marks a base load, and sorts it after the ordinary load of the same number.
+_BASE = "-upto-"
+
 
 def load_number(load: str) -> int:
     """The number in a load's name."""
@@ -27,9 +31,12 @@ class LoadTable:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def loads(self) -> list[str]:
-        """The names of the committed loads, oldest first."""
-        return files.list_names(self.spark, f"{self.folder}/_commits")
+    def loads(self, before: int | None = None) -> list[str]:
+        """The names of the loads that make up the table, or did before a number, oldest first."""
+        names = files.list_names(self.spark, f"{self.folder}/_commits")
+        names = [name for name in names if before is None or load_number(name) < before]
+        base = max((name for name in names if _BASE in name), default="")
+        return [name for name in names if name >= base]
 
     def next_number(self) -> int:
         """The number that follows the last committed load."""
@@ -38,11 +45,7 @@ class LoadTable:
     def stage(self, rows: DataFrame | None, number: int, partition_by: Sequence[str] = ()) -> str:
         """Write a load, possibly without rows, and return its name. Readers don't see it yet."""
         load = f"{number:012d}-{uuid.uuid4().hex[:12]}"
-        schema = self._schema(self.loads())
-        if rows is not None:
-            schema = _widen(schema, rows.schema)
-            rows.write.partitionBy(*partition_by).parquet(self._data(load))
-        files.create_file(self.spark, f"{self.folder}/_schemas/{load}.json", schema.json())
+        self._write(load, rows, partition_by)
         return load
 
     def commit(self, load: str) -> None:
@@ -75,18 +78,33 @@ class LoadTable:
 
     def read_before(self, number: int) -> DataFrame | None:
         """The table as it was before load ``number``, or None if it had no loads then."""
-        loads = [load for load in self.loads() if load_number(load) < number]
+        loads = self.loads(before=number)
         return self.read(loads) if loads else None
 
-    def abandoned(self) -> list[str]:
-        """Folders of loads that were never committed. They may be removed while no job runs."""
-        committed = {f"load_id={load}" for load in self.loads()}
+    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all loads but the newest, which may yet be retried, by ``reduce`` of their rows."""
+        older = self.loads()[:-1]
+        if len(older) > 1:
+            base = f"{load_number(older[-1]):012d}{_BASE}{uuid.uuid4().hex[:12]}"
+            self._write(base, reduce(self.read(older)).drop("load_id"))
+            self.commit(base)
+
+    def unused_folders(self, in_use: Collection[str] | None = None) -> list[str]:
+        """The folders of loads that are not in use. They may be removed while no job is running."""
+        used = {f"load_id={load}" for load in (self.loads() if in_use is None else in_use)}
         return [
             f"{self.folder}/{name}"
             for name in files.list_names(self.spark, self.folder)
-            if name.startswith("load_id=") and name not in committed
+            if name.startswith("load_id=") and name not in used
         ]
 
+    def _write(self, load: str, rows: DataFrame | None, partition_by: Sequence[str] = ()) -> None:
+        schema = self._schema(self.loads())
+        if rows is not None:
+            schema = _widen(schema, rows.schema)
+            rows.write.partitionBy(*partition_by).parquet(self._data(load))
+        files.create_file(self.spark, f"{self.folder}/_schemas/{load}.json", schema.json())
+
     def _data(self, load: str) -> str:
         return f"{self.folder}/load_id={load}"
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from laplake.operators.frames import key_filter
+from laplake.operators.sizing import prune
 from laplake.storage.keyed import KeyedTable
 from laplake.storage.loads import LoadTable
 
@@ -42,8 +42,7 @@ def land_new(table: LoadTable, rows: DataFrame, number: int) -> DataFrame:
     new = rows.distinct()
     earlier = table.read_before(number)
     if earlier is not None:
-        candidates = earlier.where(key_filter(rows, "session_ref") & key_filter(rows, "seq"))
-        new = new.join(candidates, _ROW, "left_anti")
+        new = new.join(prune(earlier, rows, *_ROW), _ROW, "left_anti")
     return table.add(new.sortWithinPartitions(*_ROW), number)
 
 
@@ -52,7 +51,7 @@ def accumulate(
 ) -> None:
     """Fold the ``totals`` of a batch's ``rows`` into the stored totals of the same keys."""
     if table.exists(before=number):
-        stored = table.read(key_filter(rows, "session_ref"), before=number)
+        stored = table.read(sessions_of=rows, before=number)
         totals = (
             totals.unionByName(stored.join(totals, table.keys, "left_semi"))
             .groupBy(*table.keys)

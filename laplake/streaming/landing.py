@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from laplake.datasets.samples import cut_into_laps
 from laplake.ingest.jobs import store_catalogue
 from laplake.keys import CAR, LAP
-from laplake.operators.frames import key_filter, stack, tag
+from laplake.operators.frames import stack, tag
+from laplake.operators.sizing import prune
 from laplake.sources.feeds import Feeds
 from laplake.sources.schemas import payload_columns
 from laplake.storage.lake import ARTIFACT, NO_DATA, WRITTEN, Lake
@@ -23,7 +24,7 @@ def follow_catalogue(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Stream
     """
 
     def handle(sessions: DataFrame, number: int) -> None:
-        store_catalogue(feeds.reopen().replace(sessions=sessions), folder)
+        store_catalogue(feeds.replace(sessions=sessions), folder)
 
     return start_stream(feeds.stream("sessions", pace.files_per_batch), handle, folder, pace)
 
@@ -65,8 +66,8 @@ def label_positions(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Streami
         pairs = [pair(new_samples, new_laps)]
         old_samples, old_laps = samples.read_before(number), laps.read_before(number)
         if old_samples is not None:
-            pairs.append(pair(new_samples, old_laps.where(key_filter(new_samples, "session_ref"))))
-            pairs.append(pair(old_samples.where(key_filter(new_laps, "session_ref")), new_laps))
+            pairs.append(pair(new_samples, prune(old_laps, new_samples, "session_ref")))
+            pairs.append(pair(prune(old_samples, new_laps, "session_ref"), new_laps))
         labelled.add(stack(pairs), number)
 
     both = stack(

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from laplake.analysis.lap_times import lowest_time, rank_in_session
 from laplake.ingest.corrections import lap_table, merge_laps
 from laplake.keys import CAR, LAP
-from laplake.operators.frames import key_filter
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import of_sessions
 from laplake.storage.keyed import KeyedTable
@@ -30,9 +29,9 @@ def keep_leaderboard(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Stream
 
     def handle(batch: DataFrame, number: int) -> None:
         merge_laps(laps, batch.select(*LAP, "seq", "lap_time"), number)
-        sessions = key_filter(batch, "session_ref")
+        sessions = batch.select("session_ref").distinct()
         cars = (
-            laps.read(sessions)
+            laps.read(sessions_of=batch)
             .join(batch, CAR, "left_semi")
             .groupBy(*CAR)
             .agg(
@@ -43,9 +42,7 @@ def keep_leaderboard(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Stream
             )
         )
         if board.exists(before=number):
-            standing = of_sessions(
-                board.read(sessions, before=number), batch.select("session_ref").distinct()
-            )
+            standing = of_sessions(board.read(sessions_of=batch, before=number), sessions)
             cars = cars.unionByName(standing.join(batch, CAR, "left_anti").select(*cars.columns))
         board.upsert(rank_in_session(cars, "best_time", "board_position"), number)
 

@@ -8,7 +8,6 @@ from laplake.analysis.flags import find_periods
 from laplake.functions.clock import MINUTE, SECOND, from_tick, micros_between, to_tick
 from laplake.functions.columns import div, each
 from laplake.keys import CAR
-from laplake.operators.frames import key_filter
 from laplake.operators.timeline import FOREVER, join_spans, number_runs, on_timeline
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import has_speed, is_moving
@@ -105,7 +104,7 @@ def keep_running_spells(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Str
         )
         pieces, stored = _join_up(moments, [*CAR, "slot"]), None
         if spells.exists(before=number):
-            stored = spells.read(key_filter(new, "session_ref"), before=number)
+            stored = spells.read(sessions_of=new, before=number)
             stored = stored.join(new.select(*CAR).distinct(), CAR, "left_semi")
             bounds = {"start_tick": to_tick("spell_start"), "end_tick": to_tick("spell_end")}
             pieces = pieces.unionByName(stored.withColumns(bounds).select(*pieces.columns))
