@@ -62,6 +62,7 @@ def tabulate_standings(results: DataFrame) -> DataFrame:
 def summarise_teams(results: DataFrame) -> DataFrame:
     """Each team's season. Sprints add points and drivers; the other figures count races only."""
     position = F.col("finish_position")
+    gained = F.col("grid_position") - position
     totals = (
         results.where(F.col("team_name").isNotNull())
         .groupBy(*SEASON, "team_name")
@@ -71,7 +72,7 @@ def summarise_teams(results: DataFrame) -> DataFrame:
             tally(_is_win()).alias("wins"),
             tally(_is_race() & position.between(1, 3)).alias("podiums"),
             tally(_is_race() & (F.col("finish_status") == "Retired")).alias("retirements"),
-            F.avg(F.when(_is_race(), F.col("grid_position") - position)).alias("mean_places_gained"),
+            F.avg(F.when(_is_race(), gained)).alias("mean_places_gained"),
         )
     )
     return rank_by_score(materialize(totals, "team-totals"), SEASON, _SCORE, "standing")

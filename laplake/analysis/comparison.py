@@ -67,7 +67,7 @@ def compare_drivers(feeds: Feeds, requests: DataFrame) -> DataFrame:
 
 
 def compare_teammates(results: DataFrame, laps: DataFrame) -> DataFrame:
-    """Compare every two cars of one team in a session, with the difference summed up to each lap."""
+    """Compare every two cars of one team in a session, with the running difference."""
     cars = current_results(results, "team_name")
     pairs = pair_up(cars, ["session_ref", "team_name"], "driver_number").select(
         "session_ref",

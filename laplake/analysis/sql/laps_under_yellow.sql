@@ -12,7 +12,8 @@ WITH flags AS (
     HAVING last(flag ORDER BY ts, seq) <> 'CLEAR'
 )
 SELECT session_ref, driver_number, lap_number, lap_time,
-       coalesce(sum(greatest(0, epoch_us(least(till, lap_end)) - epoch_us(greatest(since, lap_start))))
+       coalesce(sum(greatest(0, epoch_us(least(till, lap_end))
+                                - epoch_us(greatest(since, lap_start))))
                 FILTER (since IS NOT NULL), 0)::BIGINT AS yellow_time
 FROM current_laps LEFT JOIN yellow USING (session_ref)
 WHERE lap_start < lap_end

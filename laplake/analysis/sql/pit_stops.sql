@@ -2,7 +2,8 @@
 WITH stops AS (
     SELECT l.session_ref, l.driver_number, l.lap_number,
            (row_number() OVER (
-               PARTITION BY l.session_ref, l.driver_number ORDER BY l.lap_number))::INT AS stop_number,
+               PARTITION BY l.session_ref, l.driver_number ORDER BY l.lap_number))::INT
+               AS stop_number,
            l.pit_in,
            CASE WHEN o.pit_out > l.pit_in THEN epoch_us(o.pit_out) - epoch_us(l.pit_in) END
                AS lane_time,

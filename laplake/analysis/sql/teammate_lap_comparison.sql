@@ -7,7 +7,8 @@ WITH pair_laps AS (
     JOIN current_laps l USING (session_ref)
     WHERE number_a < number_b AND l.driver_number IN (number_a, number_b)
 )
-SELECT p.*, a.lap_time AS lap_time_a, b.lap_time AS lap_time_b, a.lap_time - b.lap_time AS difference,
+SELECT p.*, a.lap_time AS lap_time_a, b.lap_time AS lap_time_b,
+       a.lap_time - b.lap_time AS difference,
        coalesce(sum(a.lap_time - b.lap_time) OVER (
            PARTITION BY p.session_ref, number_a, number_b ORDER BY p.lap_number), 0)::BIGINT
            AS running_difference

@@ -1,7 +1,7 @@
 """Publishing tables with one named entry, or one partition, per session."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -15,6 +15,7 @@ from laplake.archive.filesystem import open_path
 from laplake.archive.reader import entry_pattern, read_archive
 from laplake.datasets.builders import build_dataset
 from laplake.functions import naming
+from laplake.functions.batches import starts_group
 from laplake.keys import SCHEDULE, SESSION_KEY
 from laplake.operators.frames import stack
 from laplake.sources.feeds import Feeds
@@ -36,10 +37,8 @@ def _entry_path(dataset: str, key: tuple) -> str:
 def _runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple]:
     """Cut batches wherever the key changes, giving ``(key, rows)``."""
     for batch in filter(len, batches):
-        columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
-        changes = np.flatnonzero(np.any([each[1:] != each[:-1] for each in columns], axis=0)) + 1
-        for start, end in zip([0, *changes], [*changes, len(batch)], strict=True):
-            yield tuple(each[start] for each in columns), batch.slice(start, end - start)
+        for start, end in pairwise([*np.flatnonzero(starts_group(batch, keys)), len(batch)]):
+            yield tuple(batch[key][start].as_py() for key in keys), batch.slice(start, end - start)
 
 
 def _file_sized(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -111,7 +110,10 @@ def archive_export(spark: SparkSession, source: str) -> DataFrame:
     return stack(
         read_archive(spark, folder, dataset, "driver_number string")
         .groupBy(*SESSION_KEY)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("driver_number").alias("driver_count"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("driver_number").alias("driver_count"),
+        )
         .select("series_id", artifact_of(dataset).alias("artifact"), "row_count", "driver_count")
         for dataset in datasets
     )

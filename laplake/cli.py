@@ -11,13 +11,19 @@ from laplake.archive.writer import export_archive
 from laplake.catalog import find_queries
 from laplake.functions.columns import each
 from laplake.ingest.compaction import compact
-from laplake.ingest.jobs import backfill, report_written, store_schedules, store_sessions
+from laplake.ingest.jobs import (
+    backfill,
+    preview_backfill,
+    report_written,
+    store_schedules,
+    store_sessions,
+)
 from laplake.keys import ALL_DATASETS, SESSION_TYPES
 from laplake.operators.frames import tag
 from laplake.plans.requests import DEFAULT_ROUNDS, download_requests
 from laplake.session import build_session
 from laplake.sources.feeds import Feeds
-from laplake.storage.lake import Lake
+from laplake.storage.lake import ARTIFACT, Lake
 from laplake.streaming import landing, leaderboard, monitors
 from laplake.streaming.batches import Pace
 
@@ -43,6 +49,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         requests = seasons.withColumn("round_number", each(args.rounds or DEFAULT_ROUNDS))
     else:
         requests, force = download_requests(feeds), force or F.col("force_rewrite")
+    if args.dry_run:
+        wanted = preview_backfill(feeds, requests, args.folder, force)
+        wanted.orderBy(*ARTIFACT).show(args.rows, truncate=False)
+        return
     if args.schedule_only:
         outcomes = store_schedules(feeds, requests, args.folder, force)
     elif args.sessions:
@@ -106,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     part = ingest.add_mutually_exclusive_group()
     part.add_argument("--sessions", nargs="+", choices=SESSION_TYPES, help="only these types")
     part.add_argument("--schedule-only", action="store_true")
+    part.add_argument("--dry-run", action="store_true", help="only list what would be tried")
     ingest.add_argument("--force", action="store_true", help="rewrite what is already stored")
 
     compare = command("compare", _compare, "compare two drivers lap by lap")

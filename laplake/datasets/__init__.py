@@ -1 +1 @@
-"""How the nine tables are built from the feeds. Nothing here writes."""
+"""How the nine tables are built from the feeds."""

@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laplake.datasets.stamping import SESSION_ORDER, stamp
+from laplake.functions.columns import tally
 from laplake.keys import CAR, LAP, STAMP
 from laplake.operators.frames import stack, tag
 from laplake.operators.timeline import join_spans, on_timeline
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import current_laps, lap_spans, of_sessions, ready_sessions
+from laplake.storage.scratch import materialize
 
 # Dataset -> the feed of its samples.
 SAMPLE_FEEDS = {"telemetry": "car_data", "positions": "pos_data"}
 
 # Extra feed columns of these names step aside while the lap join uses them.
 _WORKING_COLUMNS = ("tick", "slot", "start_tick", "end_tick")
+_MIN_LAPS_PER_TASK = 2_000
 
 
 def _is_backwards() -> Column:
@@ -39,6 +42,15 @@ def cut_into_laps(samples: DataFrame, laps: DataFrame, closed: str = "both") ->
     return cut.withColumnsRenamed({moved: name for name, moved in aside.items()})
 
 
+def _with_stretch(laps: DataFrame) -> DataFrame:
+    """Number the stretches of each car's laps that overlap neither in time nor in lap number."""
+    upwards = Window.partitionBy(*CAR).orderBy(F.col("lap_number").cast("bigint"))
+    downwards = Window.partitionBy(*CAR).orderBy(F.desc("lap_number"))
+    reached = F.max("lap_end").over(upwards.rangeBetween(Window.unboundedPreceding, -1))
+    marked = laps.withColumn("_stretch", reached <= F.min("lap_start").over(downwards))
+    return marked.withColumn("_stretch", tally("_stretch").over(upwards))
+
+
 def build_samples(
     samples: DataFrame,
     laps: DataFrame,
@@ -48,23 +60,29 @@ def build_samples(
 ) -> DataFrame:
     """A sample table of the given sessions, in storage order: by driver list, then by time.
 
-    ``row_index`` counts from 0 within each lap in source order. A single range shuffle by car
-    serves both the index and the order, and spreads a large session over many tasks and files.
+    ``row_index`` counts from 0 within each lap in source order. One shuffle by ranges of laps
+    serves both the index and the order, and spreads a large session, or even one car, over many
+    tasks and files. The ranges are drawn from the laps, which saves a pass over the samples.
     """
     cars = stamp(entrants.select(*CAR, F.col("driver_order").alias("_list_order")), sessions)
-    cut = cut_into_laps(samples.drop(*STAMP), usable_laps(laps, cars), closed)
     car_order = [*SESSION_ORDER, "_list_order", "driver_number"]
-    lap = Window.partitionBy("session_ref", *car_order, "lap_number").orderBy("seq")
+    laps = materialize(_with_stretch(usable_laps(laps, cars)), "usable-laps")
+    most_tasks = int(laps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, laps.count() // _MIN_LAPS_PER_TASK + 1)
+    laps = laps.repartitionByRange(tasks, *car_order, "_stretch")
+    laps = laps.withColumn("_task", F.spark_partition_id()).drop("_stretch")
+    lap = Window.partitionBy(*LAP, "_task").orderBy("seq")
     return (
-        cut.repartitionByRange(*car_order)
+        cut_into_laps(samples.drop(*STAMP), laps, closed)
+        .repartitionById(tasks, "_task")
         .withColumn("row_index", F.row_number().over(lap).cast("bigint") - 1)
         .sortWithinPartitions(*car_order, "ts", "lap_number", "row_index")
-        .drop("_list_order")
+        .drop("_list_order", "_task")
     )
 
 
 def find_rejects(feeds: Feeds, sessions: DataFrame) -> DataFrame:
-    """The listed cars left out of a sample table, with the ``reason`` and their ``lost_samples``."""
+    """The listed cars left out of a sample table, with the ``reason`` and ``lost_samples``."""
     lap_checks = feeds.laps.groupBy(*CAR).agg(
         F.bool_or(_is_backwards().eqNullSafe(True)).alias("has_invalid_lap")
     )

@@ -12,7 +12,6 @@ from laplake.functions.columns import ColumnOrName, as_column, div
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"

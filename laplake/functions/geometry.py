@@ -3,6 +3,7 @@
 Points are structs with ``x`` and ``y``. Inside the functions they are complex numbers.
 """
 
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from laplake.functions.columns import ColumnOrName
 
-# Point-to-segment distances held in memory at once.
-_CHUNK = 1_000_000
+# Point-to-segment distances worked on at once; few enough to stay in the processor's cache.
+_CHUNK = 32_768
 
 
 def _unpack(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,6 +33,23 @@ def _onto_segments(points, starts, steps) -> tuple[np.ndarray, np.ndarray]:
     return along, offsets - along * steps
 
 
+def _closest_segments(points: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The index of each point's closest segment, with the pairwise work done by matrix products."""
+    points, starts, steps = (
+        each.view(float).reshape(-1, 2) for each in (points - starts[0], starts - starts[0], steps)
+    )
+    lengths = np.maximum((steps**2).sum(axis=1), np.finfo(float).tiny)
+    closest = []
+    for some in np.array_split(points, len(points) * len(starts) // _CHUNK + 1):
+        reach = some @ steps.T - (starts * steps).sum(axis=1)
+        along = np.clip(reach / lengths, 0, 1)
+        # The squared distance, less the square of the point, which is the same for all segments.
+        excess = (starts**2).sum(axis=1) - 2 * some @ starts.T
+        excess += along * (along * lengths - 2 * reach)
+        closest.append(excess.argmin(axis=1))
+    return np.concatenate(closest)
+
+
 def project_onto_loop(path: ColumnOrName, loop: ColumnOrName) -> Column:
     """For each point of ``path``, its ``distance`` to a closed line and the ``station`` it is at.
 
@@ -41,17 +59,16 @@ def project_onto_loop(path: ColumnOrName, loop: ColumnOrName) -> Column:
     @F.arrow_udf("array<struct<distance:double,station:double>>")
     def project(paths: pa.Array, loops: pa.Array) -> pa.Array:
         (points, bounds), (corners, loop_bounds) = _unpack(paths), _unpack(loops)
-        distance, station = np.empty(len(points)), np.empty(len(points))
-        for (first, end), (low, high) in zip(pairwise(bounds), pairwise(loop_bounds), strict=True):
-            starts = corners[low:high]
-            steps = np.append(starts[1:], starts[0]) - starts
-            size = max(1, _CHUNK // len(starts))
-            for start in range(first, end, size):
-                some = slice(start, min(start + size, end))
-                along, offsets = _onto_segments(points[some, None], starts, steps)
-                squares = offsets.real**2 + offsets.imag**2
-                closest = (np.arange(len(squares)), squares.argmin(axis=1))
-                distance[some], station[some] = squares[closest] ** 0.5, closest[1] + along[closest]
+        on_loop = defaultdict(list)
+        for row, (low, high) in enumerate(pairwise(loop_bounds)):
+            on_loop[corners[low:high].tobytes()].append(np.arange(bounds[row], bounds[row + 1]))
+        distance, station = np.empty((2, len(points)))
+        for shared_loop, rows in on_loop.items():
+            some, starts = np.concatenate(rows), np.frombuffer(shared_loop, complex)
+            steps = np.roll(starts, -1) - starts
+            segment = _closest_segments(points[some], starts, steps)
+            along, offsets = _onto_segments(points[some], starts[segment], steps[segment])
+            distance[some], station[some] = np.abs(offsets), segment + along
         found = pa.StructArray.from_arrays([distance, station], ["distance", "station"])
         return pa.ListArray.from_arrays(bounds.astype(np.int32), found)
 

@@ -24,7 +24,13 @@ from laplake.ingest.run import run_plan
 from laplake.keys import ALL_DATASETS, SCHEDULE, SEASON, SESSION_DATASETS, SESSION_KEY, WEEKEND
 from laplake.operators.frames import tag
 from laplake.operators.windows import row_number, split_window
-from laplake.plans.artifacts import plan_backfill, plan_schedules, plan_sessions
+from laplake.plans.artifacts import (
+    pending,
+    plan_backfill,
+    plan_schedules,
+    plan_sessions,
+    skip_stored,
+)
 from laplake.plans.requests import split_requests, weekend_sessions
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import ready_sessions
@@ -52,6 +58,15 @@ def backfill(
     return run_plan(feeds, lake, plan, ALL_DATASETS, in_parallel)
 
 
+def preview_backfill(
+    feeds: Feeds, weekends: DataFrame, folder: str | Lake, force: bool | Column = False
+) -> DataFrame:
+    """The artifacts that :func:`backfill` would try to write. Nothing is written."""
+    plan = plan_backfill(_sort_out(weekends, WEEKEND, force)[0], feeds)
+    inventory = _open(feeds, folder).inventory(seasons_of=plan)
+    return pending(skip_stored(plan, inventory)).select(*ARTIFACT, "dataset")
+
+
 def store_schedules(
     feeds: Feeds, seasons: DataFrame, folder: str | Lake, force: bool | Column = False
 ) -> DataFrame:
@@ -88,7 +103,10 @@ def store_sessions(
 
 
 def store_catalogue(
-    feeds: Feeds, folder: str | Lake, force: bool = False, datasets: Sequence[str] = SESSION_DATASETS
+    feeds: Feeds,
+    folder: str | Lake,
+    force: bool = False,
+    datasets: Sequence[str] = SESSION_DATASETS,
 ) -> DataFrame:
     """Store every ready session of the catalogue, without a work list."""
     sessions = tag(ready_sessions(feeds.sessions).select(*SESSION_KEY), is_forced=force)
@@ -109,13 +127,20 @@ def _open(feeds: Feeds, folder: str | Lake) -> Lake:
     return folder if isinstance(folder, Lake) else Lake(feeds.spark, folder)
 
 
-def _admit(requests: DataFrame, keys: list[str], lake: Lake, force: bool | Column) -> DataFrame:
-    """Set the invalid requests aside, and return each valid key once with ``is_forced``."""
+def _sort_out(
+    requests: DataFrame, keys: list[str], force: bool | Column
+) -> tuple[DataFrame, DataFrame]:
+    """Each valid key once with ``is_forced``, and the invalid requests."""
     kept = ["request_id", *keys] if "request_id" in requests.columns else keys
     typed = requests.select(
         *[F.col(name).try_cast(_REQUEST_TYPES[name]).alias(name) for name in kept],
         F.lit(force).eqNullSafe(True).alias("is_forced"),
     )
     valid, invalid = split_requests(typed)
+    return valid.groupBy(*keys).agg(F.bool_or("is_forced").alias("is_forced")), invalid
+
+
+def _admit(requests: DataFrame, keys: list[str], lake: Lake, force: bool | Column) -> DataFrame:
+    valid, invalid = _sort_out(requests, keys, force)
     lake.invalid_requests.add(invalid)
-    return valid.groupBy(*keys).agg(F.bool_or("is_forced").alias("is_forced"))
+    return valid

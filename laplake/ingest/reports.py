@@ -4,19 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.functions.naming import session_id
-from laplake.ingest.jobs import (
-    backfill,
-    report_written,
-    store_schedules,
-    store_sessions,
-    store_weekends,
-)
+from laplake.ingest.jobs import backfill, report_written, store_sessions, store_weekends
 from laplake.keys import SESSION_DATASETS, SESSION_KEY
 from laplake.operators.frames import tag
-from laplake.plans.artifacts import pending, plan_backfill, skip_stored
-from laplake.plans.requests import download_requests, requested_seasons, requested_weekends
+from laplake.plans.requests import download_requests
 from laplake.sources.feeds import Feeds
-from laplake.storage.lake import ARTIFACT, NO_DATA, NOT_FOUND, NOT_LOADED, WRITTEN, Lake
+from laplake.storage.lake import ARTIFACT, NO_DATA, NOT_FOUND, NOT_LOADED, WRITTEN
 from laplake.storage.scratch import scratch_folder
 
 
@@ -81,24 +74,3 @@ def written_report(spark: SparkSession, source: str) -> DataFrame:
     return report_written(
         store_weekends(feeds, download_requests(feeds), folder, datasets=["laps", "results"])
     )
-
-
-def _with_schedules_and_drivers(feeds: Feeds) -> Lake:
-    lake = Lake(feeds.spark, scratch_folder(feeds.spark, "lake"))
-    store_schedules(feeds, requested_seasons(feeds), lake)
-    store_weekends(feeds, download_requests(feeds), lake, datasets=["drivers"])
-    return lake
-
-
-def combined_manifest(spark: SparkSession, source: str) -> DataFrame:
-    """Store the schedules in one run and the drivers in another, and list the outcomes of both."""
-    manifest = _with_schedules_and_drivers(Feeds(spark, source)).manifest()
-    return manifest.select("run_id", *ARTIFACT, "status", "row_count")
-
-
-def pending_artifacts(spark: SparkSession, source: str) -> DataFrame:
-    """Store the schedules and drivers, and list what a full backfill would still have to try."""
-    feeds = Feeds(spark, source)
-    inventory = _with_schedules_and_drivers(feeds).inventory()
-    plan = plan_backfill(tag(requested_weekends(feeds), is_forced=False), feeds)
-    return pending(skip_stored(plan, inventory)).select(*ARTIFACT, "dataset")

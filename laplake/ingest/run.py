@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laplake.datasets.builders import NEEDS_ROWS, build_dataset
+from laplake.keys import SCHEDULE, SESSION_DATASETS
 from laplake.plans.artifacts import pending, skip_stored
 from laplake.sources.feeds import Feeds
 from laplake.storage.lake import ARTIFACT, NO_DATA, WRITTEN, Lake, count_rows
@@ -20,8 +21,9 @@ def run_plan(
     """Carry out a plan for the given datasets, and return the run's rows of the manifest.
 
     Each dataset takes one write, however many sessions are pending, and is recorded as soon as it
-    is stored. Datasets don't depend on each other, so by default their jobs share the cluster. An
-    error is raised as it is; what was recorded until then stays, and the next run does the rest.
+    is stored. The schedules go first. The session datasets don't depend on each other, so by
+    default their jobs share the cluster. An error is raised as it is; what was recorded stays, and
+    the next run does the rest.
     """
     run = lake.next_run()
     if run > 1:
@@ -38,14 +40,17 @@ def run_plan(
         stored = count_rows(lake.table(dataset).read([load]), dataset)
         lake.record(dataset, load, _settle(planned, stored, dataset))
 
-    if in_parallel:
-        with ThreadPoolExecutor(len(datasets)) as pool:
-            in_thread = inheritable_thread_target(feeds.spark)
-            for job in [pool.submit(in_thread(store), dataset) for dataset in datasets]:
-                job.result()
-    else:
-        for dataset in datasets:
-            store(dataset)
+    in_turn = [dataset for dataset in datasets if dataset == SCHEDULE or not in_parallel]
+    for dataset in in_turn:
+        store(dataset)
+    with ThreadPoolExecutor(len(SESSION_DATASETS)) as pool:
+        jobs = [
+            pool.submit(inheritable_thread_target(feeds.spark)(store), dataset)
+            for dataset in datasets
+            if dataset not in in_turn
+        ]
+    for job in jobs:
+        job.result()
     return lake.manifest(datasets).where(F.col("run_id") == run)
 
 

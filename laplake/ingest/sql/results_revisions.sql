@@ -1,4 +1,5 @@
-SELECT session_ref, driver_number, (row_number() OVER car)::INT AS revision, finish_position, points,
+SELECT session_ref, driver_number, (row_number() OVER car)::INT AS revision,
+       finish_position, points,
        received_at AS valid_from, lead(received_at) OVER car AS valid_to,
        lead(seq) OVER car IS NULL AS is_current,
        lag(finish_position) OVER car - finish_position AS places_gained

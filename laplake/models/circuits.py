@@ -111,7 +111,7 @@ def _lay_out(medians: pd.DataFrame) -> pd.DataFrame:
 
 
 def learn_layouts(runs: DataFrame) -> DataFrame:
-    """The ``length`` in metres, centre ``line`` and ``corners`` of each circuit with a flying lap."""
+    """Each circuit's ``length`` in metres, centre ``line`` and ``corners``, from flying laps."""
     never_stops = ~F.exists("path", lambda fix: fix.speed.eqNullSafe(0))
     flying = runs.where(F.col("lap_number").isNotNull() & ~visits_pits() & never_stops)
     start = F.col("start_tick")
@@ -125,7 +125,7 @@ def learn_layouts(runs: DataFrame) -> DataFrame:
 
 
 def place_on_line(runs: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Give each run its circuit's ``corners``, and each fix a ``station`` and ``offset`` in metres."""
+    """Give each run its ``corners``, and each fix a ``station`` and ``offset`` in metres."""
     projected = join_lookup(runs, layouts, ["circuit"]).withColumn(
         "places", project_onto_loop("path", "line")
     )

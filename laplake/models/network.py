@@ -14,9 +14,8 @@ def link_teammates(results: DataFrame) -> DataFrame:
     """Each driver's group, named after its lowest id, and the fewest links to that driver."""
     seats = current_results(results, "driver_id", "team_name").dropna(subset=["driver_id"])
     # A driver without a team makes a line-up of one.
-    line_up = F.when(
-        F.col("team_name").isNull(), F.struct(F.col("driver_id").alias("id"), "team_name")
-    ).otherwise(F.struct(F.col("session_ref").alias("id"), "team_name"))
+    team = F.concat(F.col("session_ref").cast("string"), F.lit("/"), "team_name")
+    line_up = F.coalesce(team, F.col("driver_id").cast("string"))
     line_ups = seats.select(F.col("driver_id").alias("member"), line_up.alias("clique"))
     line_ups = materialize(line_ups.distinct(), "line-ups")
 

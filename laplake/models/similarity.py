@@ -18,7 +18,7 @@ def speed_profiles(feeds: Feeds) -> DataFrame:
     """Each lap's ``circuit`` and mean speeds in equal parts of its time, if none is empty."""
     start = F.col("start_tick")
     part = div((F.col("tick") - start) * PROFILE_PARTS, F.col("end_tick") - start)
-    means = [F.avg(F.when(F.col("part") == index, F.col("speed"))) for index in range(PROFILE_PARTS)]
+    means = [F.avg(F.when(F.col("part") == n, F.col("speed"))) for n in range(PROFILE_PARTS)]
     profiles = (
         in_current_laps(speed_samples(feeds.car_data), feeds.laps)
         .withColumn("part", part)

@@ -8,7 +8,8 @@ WITH RECURSIVE links AS (
     UNION ALL
     SELECT DISTINCT p.root, l.mate, p.hops + 1
     FROM paths p JOIN links l ON l.driver_id = p.driver_id
-    WHERE NOT EXISTS (FROM recurring.paths seen WHERE seen.root = p.root AND seen.driver_id = l.mate)
+    WHERE NOT EXISTS (FROM recurring.paths seen
+                      WHERE seen.root = p.root AND seen.driver_id = l.mate)
 )
 SELECT driver_id, min(root) AS group_id, count(*) AS group_size,
        (SELECT count(*) FROM links l WHERE l.driver_id = p.driver_id) AS teammate_count,

@@ -62,7 +62,8 @@ def wet_examples(feeds: Feeds) -> DataFrame:
 def fit_wet_model(examples: DataFrame, folder: str) -> None:
     """Learn from the examples whose rainfall is known, and store the model in ``folder``."""
     labelled = examples.withColumn("label", F.col("rainfall").cast("double")).dropna(subset="label")
-    fit_weights(LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4), labelled, FEATURES, folder)
+    estimator = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
+    fit_weights(estimator, labelled, FEATURES, folder)
 
 
 def score_wetness(examples: DataFrame, folder: str) -> DataFrame:

@@ -1,38 +1,62 @@
-"""Graphs given as cliques: rows of ``member`` and ``clique``, linking all members of a clique.
+"""Graphs given as cliques: rows of a whole-number ``member`` and the name of a ``clique``.
 
-A large clique is never expanded into its links.
+All members of a clique are linked. A large clique is never expanded into its links.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laplake.operators.frames import stack, tag
 from laplake.operators.joins import join_lookup
 from laplake.storage.scratch import materialize
 
 _SMALL_CLIQUE = 16
+_LABELS = "member bigint, root bigint, hops int"
+
+
+def _spread_locally(seats: pd.DataFrame) -> pd.DataFrame:
+    """The best label of each member of one batch, once labels have spread all through the batch."""
+    member, members = pd.factorize(seats["member"])
+    clique, _ = pd.factorize(seats["clique"])
+    root, roots = pd.factorize(seats["root"], sort=True)
+    # A label is one number, which orders by root and then by hops.
+    offers = root * 2**32 + seats["hops"].to_numpy()
+    of_member, of_clique = np.full((2, len(seats)), np.iinfo(np.int64).max)
+    while (offers < of_member[member]).any():
+        np.minimum.at(of_member, member, offers)
+        np.minimum.at(of_clique, clique, of_member[member])
+        offers = of_clique[clique] + 1
+    root, hops = np.divmod(of_member[: len(members)], 2**32)
+    return pd.DataFrame({"member": members, "root": roots[root], "hops": hops})
 
 
 def walk_from_lowest(cliques: DataFrame) -> DataFrame:
     """Each ``member`` with the lowest member connected to it, ``root``, and the ``hops`` there.
 
-    Members whose label improved pass it on through their cliques, until none does.
+    Labels spread until none improves. Each pass carries them across every clique, and then as far
+    as they get within each batch of members with nearby ids, so a long chain takes few passes.
     """
-    labels = cliques.select("member").distinct()
-    labels = labels.selectExpr("member", "struct(member AS root, 0 AS hops) AS label", "true AS is_new")
-    while not (frontier := labels.where("is_new")).isEmpty():
-        best = cliques.join(frontier, "member").groupBy("clique").agg(F.min("label").alias("best"))
+    labels = cliques.selectExpr("member", "member AS root", "0 AS hops").distinct()
+    while True:
+        seats = join_lookup(cliques, labels, ["member"])
+        best = seats.groupBy("clique").agg(F.min(F.struct("root", "hops")).alias("best"))
         offers = join_lookup(cliques, best, ["clique"]).selectExpr(
-            "member", "struct(best.root AS root, best.hops + 1 AS hops) AS label", "true AS is_new"
+            "member", "clique", "best.root", "if(member = best.root, 0, best.hops + 1) AS hops"
+        )
+        spread = offers.orderBy("member").mapInPandas(
+            lambda batches: map(_spread_locally, batches), _LABELS
         )
         # Between equal labels the one already held wins, as false sorts first.
         winners = (
-            labels.withColumn("is_new", F.lit(False))
-            .unionByName(offers)
+            stack([tag(labels, is_new=False), tag(spread, is_new=True)])
             .groupBy("member")
-            .agg(F.min(F.struct("label", "is_new")).alias("winner"))
+            .agg(F.min(F.struct("root", "hops", "is_new")).alias("winner"))
         )
         labels = materialize(winners.select("member", "winner.*"), "graph-labels")
-    return labels.select("member", "label.*")
+        if labels.where("is_new").isEmpty():
+            return labels.drop("is_new")
 
 
 def count_neighbours(cliques: DataFrame, small: int = _SMALL_CLIQUE) -> DataFrame:

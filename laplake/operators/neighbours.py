@@ -101,8 +101,10 @@ def nearest_neighbours(
     Points have a ``group``, a ``vector``, and ``bigint`` columns ``id`` and ``owner``. The result
     has ``id``, ``match_rank`` from 1, ``match_id`` and ``distance``.
     """
-    points, depth = _grow_tree(points.select("group", "id", "owner", "vector"), dimensions, leaf_size)
-    matches = points.groupBy(*_NODE).applyInPandas(lambda leaf: _search(leaf, leaf, count), _MATCHES)
+    points = points.select("group", "id", "owner", "vector")
+    points, depth = _grow_tree(points, dimensions, leaf_size)
+    leaves = points.groupBy(*_NODE)
+    matches = leaves.applyInPandas(lambda leaf: _search(leaf, leaf, count), _MATCHES)
     if depth:
         matches = materialize(matches, "own-leaf-matches")
         radii = matches.groupBy("id").agg(

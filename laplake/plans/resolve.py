@@ -24,7 +24,7 @@ _NAMED_EVENT = [*SEASON, "folded_name"]
 
 
 def resolve_sessions(named: DataFrame, catalogue: DataFrame, *extra: str) -> DataFrame:
-    """Add ``session_ref``, ``is_loaded`` and ``extra`` to rows naming a session; null without one."""
+    """Add ``session_ref``, ``is_loaded`` and ``extra`` of the session that a row names, if any."""
     known = addressable_sessions(catalogue).select(*SESSION_KEY, "session_ref", "is_loaded", *extra)
     return join_lookup(named, known, SESSION_KEY, "left")
 

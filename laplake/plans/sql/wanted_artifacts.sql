@@ -1,6 +1,7 @@
 -- uses: ingest_outcomes, distinct_seasons
 SELECT series_id, year, round_number, session_type, session_ref, dataset,
-       printf('%04d%02d%s_%s.parquet', year, round_number, session_type, dataset) AS artifact, status
+       printf('%04d%02d%s_%s.parquet', year, round_number, session_type, dataset) AS artifact,
+       status
 FROM ingest_outcomes, unnest(['drivers', 'laps', 'weather', 'race_control', 'results', 'status',
                               'telemetry', 'positions']) AS d(dataset)
 UNION ALL

@@ -17,7 +17,7 @@ def _problem(name: str, applies: Column, amount: Column | None = None) -> Column
 
 
 def find_lap_problems(laps: DataFrame) -> DataFrame:
-    """One row per current lap and ``problem``, with its ``amount`` in microseconds if it has one."""
+    """One row per current lap and ``problem``, with its ``amount`` in microseconds, if any."""
     by_lap = Window.partitionBy(*CAR).orderBy("lap_number")
     follows = (F.lag("lap_number").over(by_lap) + 1).eqNullSafe(F.col("lap_number"))
     measured = current_laps(laps, "lap_time", "lap_start", "lap_end").withColumns(

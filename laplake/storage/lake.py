@@ -148,7 +148,7 @@ class Lake:
         return recorded.join(counts, [*ARTIFACT, "load_id"], "left").fillna({"row_count": 0})
 
     def unused_folders(self, dataset: str) -> list[str]:
-        """The folders that hold no current artifact. They may be removed while no job is running."""
+        """The folders that hold no current artifact. They may be removed while no job runs."""
         current = self._versions(dataset).where("is_current").select("load_id").distinct()
         return self.table(dataset).unused_folders([row.load_id for row in current.collect()])
 

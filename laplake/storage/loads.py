@@ -82,7 +82,7 @@ class LoadTable:
         return self.read(loads) if loads else None
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace all loads but the newest, which may yet be retried, by ``reduce`` of their rows."""
+        """Fold all loads but the newest, which may yet be retried, into ``reduce`` of them."""
         older = self.loads()[:-1]
         if len(older) > 1:
             base = f"{load_number(older[-1]):012d}{_BASE}{uuid.uuid4().hex[:12]}"

@@ -45,7 +45,8 @@ def keep_speed_windows(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Stre
 
     A sample is overdue by its own arrival time, so the result does not depend on the batches.
     """
-    counted, overdue = (LoadTable(feeds.spark, f"{folder}/{name}") for name in ("counted", "overdue"))
+    counted = LoadTable(feeds.spark, f"{folder}/counted")
+    overdue = LoadTable(feeds.spark, f"{folder}/overdue")
     windows = window_table(feeds.spark, folder)
     combine = {
         "sample_count": F.sum("sample_count"),
@@ -126,7 +127,8 @@ def watch_red_flags(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Streami
 
     The stoppages are taken from the status feed as it is when the job starts.
     """
-    offences, alerts = LoadTable(feeds.spark, f"{folder}/offences"), alert_table(feeds.spark, folder)
+    offences = LoadTable(feeds.spark, f"{folder}/offences")
+    alerts = alert_table(feeds.spark, folder)
     red = find_periods(feeds.status).where(F.col("status") == "red flagged")
     stoppages = materialize(
         red.select(

@@ -17,6 +17,6 @@ WITH best AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (lap_time),
-       elapsed - first(elapsed) OVER (PARTITION BY session_ref, mark ORDER BY lap_time, driver_number)
-           AS delta
+       elapsed - first(elapsed) OVER (
+           PARTITION BY session_ref, mark ORDER BY lap_time, driver_number) AS delta
 FROM splits

@@ -1,28 +1,20 @@
-"""Where the cars are: merging the two sample feeds, speed maps and traffic."""
+"""Where the cars are: merging the two sample feeds, and mapping speed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.functions.clock import SECOND, from_tick
+from laplake.functions.clock import SECOND
 from laplake.functions.columns import share
 from laplake.keys import CAR
 from laplake.operators.timeline import in_time_order, interleave, is_original
 from laplake.sources.feeds import Feeds
-from laplake.sources.views import (
-    DECIMETRES_PER_METRE,
-    has_speed,
-    is_fix,
-    position_fixes,
-    with_circuit,
-)
+from laplake.sources.views import has_speed, is_fix, with_circuit
 
 MAX_BRIDGED_GAP = 5 * SECOND
 MAX_SAMPLE_AGE = 2 * SECOND
 
-# Lengths on the ground plan, in decimetres.
+# The side of a map cell, in decimetres.
 MAP_CELL = 200
-TRAFFIC_RANGE = 500
-_TRAFFIC_TILE = 8 * TRAFFIC_RANGE
 
 
 def _nearest_known(direction: str, column: str) -> Column:
@@ -93,57 +85,6 @@ def map_speeds(pos_data: DataFrame, car_data: DataFrame, sessions: DataFrame) ->
     )
 
 
-def find_traffic(pos_data: DataFrame) -> DataFrame:
-    """The fixes with other cars in range at the same instant: how many, and which is nearest.
-
-    The ground is tiled, and a fix is also shown to the tiles within range of it. A tile lists at
-    most two cars per point, weighted to stand for all that are there. So its list is bounded by its
-    area even if the whole field stands on one spot, and no pair of cars ever becomes a row.
-    """
-    fixes = position_fixes(pos_data).select(*CAR, "tick", "x", "y")
-    is_home = F.lit(True)
-    for axis in "xy":
-        low, own, high = (
-            F.floor((F.col(axis) + reach) / _TRAFFIC_TILE)
-            for reach in (-TRAFFIC_RANGE, 0, TRAFFIC_RANGE)
-        )
-        fixes = fixes.withColumn(f"tile_{axis}", F.explode(F.sequence(low, high)))
-        is_home &= F.col(f"tile_{axis}") == own
-
-    tile = ["tick", "session_ref", "tile_x", "tile_y"]
-    point = Window.partitionBy(*tile, "x", "y").orderBy("driver_number")
-    whole_point = point.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.row_number().over(point)
-    weight = F.when(place == 1, 1).when(place == 2, F.count("*").over(whole_point) - 1)
-    entry = F.when(F.col("weight").isNotNull(), F.struct("x", "y", "driver_number", "weight"))
-    listed = (
-        fixes.repartition(*tile)
-        .withColumn("weight", weight)
-        .withColumn("cars", F.collect_list(entry).over(Window.partitionBy(*tile)))
-        .where(is_home & (F.size("cars") > 1))
-    )
-
-    def measured(car: Column) -> Column:
-        dx, dy = car.x - F.col("x"), car.y - F.col("y")
-        square = (dx * dx + dy * dy).alias("square")
-        return F.struct(square, car.driver_number.alias("number"), car.weight.alias("weight"))
-
-    in_range = F.filter(F.transform("cars", measured), lambda car: car.square <= TRAFFIC_RANGE**2)
-    nearest = F.array_min(F.filter("in_range", lambda car: car.number != F.col("driver_number")))
-    others = F.aggregate("in_range", F.lit(-1).cast("bigint"), lambda total, car: total + car.weight)
-    # Unpacking by a generator keeps the filter below from evaluating the search a second time.
-    found = listed.withColumn("in_range", in_range).select(
-        *CAR, "tick", F.inline(F.array(F.struct(nearest.alias("nearest"), others.alias("others"))))
-    )
-    return found.where(F.col("others") > 0).select(
-        *CAR,
-        from_tick("tick").alias("ts"),
-        F.col("nearest.number").alias("nearest_number"),
-        (F.sqrt("nearest.square") / DECIMETRES_PER_METRE).alias("distance"),
-        F.col("others").alias("neighbour_count"),
-    )
-
-
 def merge_car_position(spark: SparkSession, source: str) -> DataFrame:
     """Every car sample with the car's place on track at that instant."""
     feeds = Feeds(spark, source)
@@ -155,8 +96,3 @@ def track_speed_map(spark: SparkSession, source: str) -> DataFrame:
     """Speed and braking over each circuit's ground plan, from all sessions held there."""
     feeds = Feeds(spark, source)
     return map_speeds(feeds.pos_data, feeds.car_data, feeds.sessions)
-
-
-def nearest_car(spark: SparkSession, source: str) -> DataFrame:
-    """The moments when a car runs in traffic, and which car is closest."""
-    return find_traffic(Feeds(spark, source).pos_data)

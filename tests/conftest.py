@@ -44,6 +44,6 @@ def odd_source(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "odd"])
 def setting(request):
-    """A session and a source: the sample feeds with default plans, or odd ones with cluster plans."""
+    """A session and a source: sample feeds with default plans, or odd ones with cluster plans."""
     session = "spark" if request.param == "sample" else "cluster_spark"
     return request.getfixturevalue(session), request.getfixturevalue(f"{request.param}_source")

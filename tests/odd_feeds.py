@@ -11,7 +11,11 @@ from datetime import datetime, timedelta
 from laplake.sources.schemas import NUMBERED_FEEDS
 
 # The sessions cross midnight, a jump of British clocks, or the start of 1970.
-_STARTS = [datetime(2023, 5, 13, 23, 59), datetime(2023, 3, 26, 0, 59), datetime(1969, 12, 31, 23, 59)]
+_STARTS = [
+    datetime(2023, 5, 13, 23, 59),
+    datetime(2023, 3, 26, 0, 59),
+    datetime(1969, 12, 31, 23, 59),
+]
 _NAMES = ["Vélo GP", " vélo gp ", "VELO GP", "Vélo  GP", "Ström Prix", "Strom Pri", "", None]
 _CODES = ["ABA", "BOC", "CID", "DUX", "123", None]
 _TEAMS = ["Ant", "Ant", "ant", "Bée", "", None]
@@ -107,8 +111,9 @@ def _car_rows(dice, clock, length):
         }
         yield "results", result
     for ts in _instants(dice, clock, dice.pick(-9, *[length] * 8)):
+        speed = dice.pick(0, 120, 400, -1, 999, *dice.sample(range(300), 15))
         sample = {
-            "speed": dice.maybe(dice.pick(0, 120, 400, -1, 999, *dice.sample(range(300), 15)), 0.03),
+            "speed": dice.maybe(speed, 0.03),
             "rpm": dice.maybe(dice.pick(0, 9_000, 11_500, 20_000, 20_001), 0.03),
             "gear": dice.maybe(dice.pick(0, 1, 2, 2, 3, 4, 5, 8, 15), 0.03),
             "throttle": dice.maybe(dice.pick(0, 30, 50, 70, 100, 100, 104), 0.03),

@@ -43,7 +43,7 @@ def square_source(tmp_path_factory):
         metres, lap_number, lap_start = 0, 1, 0
         for second in range(400):
             speed = _speed(number, second, metres) * dice.uniform(0.97, 1.03)
-            is_wide = (number == WANDERER and 120 <= second < 124) or (number, second) == (GLITCH, 77)
+            is_wide = second in {WANDERER: range(120, 124), GLITCH: [77]}.get(number, [])
             place = _place(metres, 40 * is_wide + dice.uniform(-1, 1))
             sample = {"driver_number": number, "ts": at(second)}
             car_data.append({**sample, "speed": speed})

@@ -25,6 +25,12 @@ def test_ingest_tries_the_whole_season_and_prints_what_it_wrote(spark, source, t
     assert capsys.readouterr().out.count("no longer used") == 2
 
 
+def test_a_dry_run_writes_nothing(source, tmp_path, capsys):
+    main(["ingest", source, f"{tmp_path}/lake", "--dry-run"])
+    assert "202301R_telemetry.parquet" in capsys.readouterr().out
+    assert not (tmp_path / "lake").exists()
+
+
 def test_compare_writes_its_result(spark, source, tmp_path):
     request = ["1", "2023", "harbour prix", "R", "ABA", "2"]
     main(["compare", source, *request, "--output", f"{tmp_path}/out"])

@@ -45,7 +45,7 @@ def test_query_matches_its_statement(query, setting):
 )
 def test_samples_on_lap_boundaries(spark, closed, expected):
     bounds = [(1, 0, 90), (2, 90, 181), (3, 181, None)]
-    laps = [{"lap_number": n, "lap_start": at(start), "lap_end": at(end)} for n, start, end in bounds]
+    laps = [{"lap_number": n, "lap_start": at(a), "lap_end": at(b)} for n, a, b in bounds]
     cut = samples.cut_into_laps(
         feed_frame(spark, "car_data", [{"ts": at(time)} for time in (-5, 0, 45, 90, 181, 200)]),
         feed_frame(spark, "laps", laps),

@@ -31,8 +31,6 @@ from tests.support import (
     reports.ingest_weekend,
     reports.ingest_session,
     reports.written_report,
-    reports.combined_manifest,
-    reports.pending_artifacts,
     corrections.results_revisions,
 )
 def test_query_matches_its_statement(query, setting):
@@ -76,7 +74,8 @@ def _files(lake):
 
 def test_a_rerun_only_retries_what_was_unavailable(feeds, lake):
     datasets = ["status", "telemetry", "positions"]
-    half_loaded = feeds.replace(sessions=feeds.sessions.withColumn("is_loaded", F.expr("session_ref = 1")))
+    catalogue = feeds.sessions.withColumn("is_loaded", F.col("session_ref") == 1)
+    half_loaded = feeds.replace(sessions=catalogue)
     first = store_sessions(half_loaded, feeds.requests, lake.folder, datasets=datasets)
     untouched = _files(lake)
     second = store_sessions(feeds, feeds.requests, lake.folder, datasets=datasets)
@@ -106,7 +105,8 @@ def test_force_replaces_whole_artifacts_even_by_nothing(feeds, lake):
         (1, "202301R_laps.parquet", 2),
         (2, "202301R_weather.parquet", 0),
     ]
-    assert values(lake.read("laps"), "round_number", "compound") == [(1, "WET")] * 2 + [(2, None)] * 2
+    compounds = values(lake.read("laps"), "round_number", "compound")
+    assert compounds == [(1, "WET")] * 2 + [(2, None)] * 2
     assert values(lake.read("weather"), "round_number") == [(2,)]
     assert lake.read("telemetry").count() == 4
 
@@ -123,7 +123,7 @@ def test_a_stopped_backfill_is_finished_without_doubling_rows(feeds, lake, monke
         patch.setattr(LoadTable, "commit", fail_at_weather)
         backfill(feeds, feeds.requests, lake.folder)
     written = report_written(backfill(feeds, feeds.requests, lake.folder))
-    assert values(written, "artifact") == [("202301R_weather.parquet",), ("202302R_weather.parquet",)]
+    assert values(written, "artifact") == [(f"20230{n}R_weather.parquet",) for n in (1, 2)]
     assert [lake.read(name).count() for name in ALL_DATASETS] == [1, 4, 4, 2, 0, 0, 0, 4, 2]
 
 

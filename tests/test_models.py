@@ -27,8 +27,8 @@ def test_query_matches_its_statement(query, setting):
 def _assert_elo(history, source):
     expected = elo_history(stated(source, "race_finishers"))
     for row in history.collect():
-        ratings_of_row = (row.rating_before, row.rating_after)
-        assert ratings_of_row == pytest.approx(expected.pop((row.session_ref, row.driver_id)), 1e-12)
+        wanted = expected.pop((row.session_ref, row.driver_id))
+        assert (row.rating_before, row.rating_after) == pytest.approx(wanted, 1e-12)
     assert not expected
 
 
@@ -62,7 +62,8 @@ def test_similar_laps_are_the_nearest_ones(setting):
 
 def test_forecast_beats_the_previous_lap_on_unseen_weekends(spark, sample_source):
     scored = forecast.lap_time_forecast(spark, sample_source)
-    assert_same_rows(scored.drop("predicted_time"), run_sql(sample_source, load_sql("forecast_laps")))
+    expected = run_sql(sample_source, load_sql("forecast_laps"))
+    assert_same_rows(scored.drop("predicted_time"), expected)
     errors = [F.avg(F.abs(F.col(name) - F.col("lap_time"))) for name in scored.columns[-2:]]
     naive, learned = scored.agg(*errors).first()
     assert learned <= 0.7 * naive
@@ -94,7 +95,8 @@ def test_models_fall_back_when_there_is_nothing_to_learn(spark, odd_source, tmp_
     feeds = Feeds(spark, odd_source)
     laps = forecast.forecast_examples(feeds)
     forecast.fit_forecast(laps.limit(0), f"{tmp_path}/times")
-    assert forecast.predict_lap_times(laps, f"{tmp_path}/times").toPandas().predicted_time.gt(0).all()
+    predicted = forecast.predict_lap_times(laps, f"{tmp_path}/times")
+    assert values(predicted, *LAP, "predicted_time") == values(laps, *LAP, "pace_time")
     laps = wet_laps.wet_examples(feeds)
     wet_laps.fit_wet_model(laps.where("NOT rainfall"), f"{tmp_path}/wet")
     assert set(values(wet_laps.score_wetness(laps, f"{tmp_path}/wet"), "wet_score")) == {(0.5,)}

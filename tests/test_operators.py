@@ -80,12 +80,11 @@ _BOUNDS = st.none() | _TIMES
 )
 def test_span_join_equals_a_loop(spark, times, bounds, closed):
     samples = feed_frame(spark, "car_data", [{"ts": at(time)} for time in times])
-    laps = feed_frame(
-        spark,
-        "laps",
-        [{"lap_number": n, "lap_start": at(a), "lap_end": at(b)} for n, (a, b) in enumerate(bounds)],
-    )
-    spans = lap_spans(laps.drop("seq"))
+    laps = [
+        {"lap_number": number, "lap_start": at(start), "lap_end": at(end)}
+        for number, (start, end) in enumerate(bounds)
+    ]
+    spans = lap_spans(feed_frame(spark, "laps", laps).drop("seq"))
     joined = timeline.join_spans(timeline.on_timeline(samples), spans, CAR, closed)
     assert values(joined, "seq", "lap_number") == [
         (seq, number)
@@ -168,16 +167,15 @@ def test_field_sums_equal_the_sums_over_all_pairs(spark):
     strengths = np.exp(np.random.default_rng(0).normal(0, 3, 1_500))
     members = spark.createDataFrame(list(enumerate(strengths.tolist())), "id int, s double")
     terms = with_field_terms(tag(members, field=1), ["field"], "s")
-    sums = values(terms.groupBy("id").agg(F.sum("term"), F.count("*")), "*")
-    assert np.allclose([s[1] for s in sums], (1 / np.add.outer(strengths, strengths)).sum(0), 1e-13, 0)
-    assert max(s[2] for s in sums) < 200
+    _, sums, bands = np.transpose(values(terms.groupBy("id").agg(F.sum("term"), F.count("*")), "*"))
+    assert np.allclose(sums, (1 / np.add.outer(strengths, strengths)).sum(0), rtol=1e-13, atol=0)
+    assert bands.max() < 200
 
 
 def test_graph_of_a_chain_overlapping_crowds_and_a_loner(spark):
     groups = [[5, 4], [4, 3], [3, 2], [2, 9], [5, *range(10, 20)], range(15, 30), [10, 11], [77]]
-    cliques = spark.createDataFrame(
-        [(member, n) for n, group in enumerate(groups) for member in group], "member int, clique int"
-    )
+    seats = [(member, number) for number, group in enumerate(groups) for member in group]
+    cliques = spark.createDataFrame(seats, "member bigint, clique int")
     hops = {2: 0, 3: 1, 9: 1, 4: 2, 5: 3} | {m: 4 + (m >= 20) for m in range(10, 30)}
     expected = sorted([(member, 2, count) for member, count in hops.items()] + [(77, 77, 0)])
     assert values(walk_from_lowest(cliques), "member", "root", "hops") == expected
@@ -187,6 +185,13 @@ def test_graph_of_a_chain_overlapping_crowds_and_a_loner(spark):
     ]
 
 
+def test_a_long_chain_is_walked_across_many_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    chain = session.range(1_000).selectExpr("id AS clique", "explode(array(id, id + 1)) AS member")
+    assert values(walk_from_lowest(chain), "*") == [(n, 0, n) for n in range(1_001)]
+
+
 def test_neighbours_are_exact_across_many_leaves(spark):
     dice = np.random.default_rng(0)
     # A cloud, a crowd of identical points, a far clump of one owner, and a group of one owner.

@@ -7,7 +7,7 @@ import pytest
 from laplake.analysis import comparison, lap_times, running_order, strategy, weather
 from laplake.catalog import find_queries
 from laplake.datasets import samples, stamping
-from laplake.telemetry import laps, signals, track
+from laplake.telemetry import laps, signals, track, traffic
 from tests.support import for_each_query, plan_of
 
 
@@ -19,17 +19,21 @@ from tests.support import for_each_query, plan_of
         (track.merge_car_position, 1),
         (signals.gear_usage, 3),
         (signals.braking_zones, 2),
-        (track.nearest_car, 2),
         (samples.label_samples_once, 3),
         (laps.lap_telemetry_summary, 4),
     ],
 )
-def test_sample_queries_stay_in_the_jvm_with_few_shuffles(cluster_spark, odd_source, query, shuffles):
+def test_samples_stay_in_the_jvm_with_few_shuffles(cluster_spark, odd_source, query, shuffles):
     plan = plan_of(query(cluster_spark, odd_source))
     assert plan.count("Exchange ") <= shuffles
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan)
 
 
+def test_traffic_needs_no_join(cluster_spark, odd_source):
+    plan = plan_of(traffic.nearest_car(cluster_spark, odd_source))
+    assert plan.count("Exchange ") == 2 and "Join" not in plan
+
+
 @for_each_query(
     stamping.row_index,
     comparison.compare_lap_times,
@@ -48,8 +52,9 @@ def test_only_block_summaries_are_sorted_by_whole_sessions(cluster_spark, odd_so
 
 
 def test_scans_read_only_the_channels_in_use(cluster_spark, odd_source):
-    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(signals.braking_zones(cluster_spark, odd_source)))
-    assert re.findall(r"(\w+)#", scanned) == ["session_ref", "seq", "driver_number", "ts", "speed", "brake"]
+    plan = plan_of(signals.braking_zones(cluster_spark, odd_source))
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert re.sub(r"#\w+", "", scanned) == "session_ref,seq,driver_number,ts,speed,brake"
 
 
 def test_every_query_says_what_it_returns():

@@ -19,7 +19,8 @@ def test_query_matches_its_statement(query, setting):
 
 
 def test_edits_are_counted_in_characters_and_ties_go_to_the_earlier_event(spark):
-    events = [{"round_number": n, "event_name": name} for n, name in enumerate(["Vélo", "Vélos", "Vél"])]
+    names = ["Vélo", "Vélos", "Vél"]
+    events = [{"round_number": n, "event_name": name} for n, name in enumerate(names)]
     asked = [{"event_name": name} for name in (" VÉLO ", "🏁🏁🏁", "🏁🏁🏁🏁", "", None)]
     matched = resolve.closest_events(
         feed_frame(spark, "requests", asked), feed_frame(spark, "schedule", events)

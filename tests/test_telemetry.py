@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 from laplake.keys import LAP
-from laplake.telemetry import laps, lines, signals, sketches, track
+from laplake.telemetry import laps, lines, signals, sketches, track, traffic
 from tests.brute_force import fewest_points, gap_to_segment
 from tests.support import assert_as_stated, at, feed_frame, for_each_query, stated, values
 
@@ -20,7 +20,7 @@ from tests.support import assert_as_stated, at, feed_frame, for_each_query, stat
     signals.chart_downsample,
     track.merge_car_position,
     track.track_speed_map,
-    track.nearest_car,
+    traffic.nearest_car,
     lines.race_line_deviation,
 )
 def test_query_matches_its_statement(query, setting):
@@ -36,8 +36,8 @@ def test_a_braking_zone_over_several_slices_stays_one(spark):
 def test_a_whole_field_on_one_spot_is_counted_exactly(spark):
     crowd = [{"driver_number": str(n), "x": -1, "y": 1} for n in range(100, 3_100)]
     others = [{"driver_number": "7", "x": 299, "y": 401}, {"driver_number": "8", "x": -502, "y": 1}]
-    traffic = track.find_traffic(feed_frame(spark, "pos_data", crowd + others))
-    found = {row[0]: row[1:] for row in values(traffic, "driver_number", *traffic.columns[3:])}
+    near = traffic.find_traffic(feed_frame(spark, "pos_data", crowd + others))
+    found = {row[0]: row[1:] for row in values(near, "driver_number", *near.columns[3:])}
     assert found.pop("7") == ("100", 50, 3_000)
     assert found.pop("100") == ("1000", 0, 3_000)
     assert list(found.values()) == [("100", 0, 3_000)] * 2_999
@@ -63,13 +63,15 @@ def test_simplified_lines_stay_close_with_the_fewest_fixes(setting):
         assert [path[n] for n in kept] == [(fix["x"], fix["y"]) for fix in row["kept"]]
         assert (row["fix_count"], kept[0], kept[-1]) == (len(path), 0, len(path) - 1)
         for a, b in pairwise(kept):
-            assert a < b and max(gap_to_segment(p, path[a], path[b]) for p in path[a:b]) < 100 + 1e-9
+            assert a < b
+            assert max(gap_to_segment(p, path[a], path[b]) for p in path[a:b]) < 100 + 1e-9
         assert len(kept) <= fewest_points(path, 100 - 1e-9)
 
 
 def test_speed_quantiles_are_close_in_rank(setting):
     spark, source = setting
-    exact = {(g["circuit"], g["year"]): g["speeds"] for g in stated(source, "sorted_circuit_speeds")}
+    groups = stated(source, "sorted_circuit_speeds")
+    exact = {(group["circuit"], group["year"]): group["speeds"] for group in groups}
     for row in sketches.approx_speed_quantiles(spark, source).collect():
         speeds = exact.pop((row.circuit, row.year))
         assert row.sample_count == len(speeds)
