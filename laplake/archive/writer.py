@@ -93,7 +93,7 @@ def write_entries(
 def export_archive(feeds: Feeds, datasets: Sequence[str], folder: str) -> None:
     """Publish datasets as a flat archive. Each entry keeps its stamp, so that it reads alone."""
     for dataset in datasets:
-        write_entries(build_dataset(feeds, dataset), dataset, folder)
+        write_entries(build_dataset(feeds, dataset, spread_out=True), dataset, folder)
 
 
 def write_partitioned(rows: DataFrame, dataset: str, folder: str) -> DataFrame:
@@ -121,6 +121,6 @@ def archive_export(spark: SparkSession, source: str) -> DataFrame:
 
 def partitioned_results(spark: SparkSession, source: str) -> DataFrame:
     """Publish the results with a partition per session, and count each partition's rows."""
-    results = build_dataset(Feeds(spark, source), "results")
+    results = build_dataset(Feeds(spark, source), "results", spread_out=True)
     stored = write_partitioned(results, "results", scratch_folder(spark, "results"))
     return count_rows(stored, "results")

@@ -19,7 +19,7 @@ from laplake.ingest.jobs import (
     store_sessions,
 )
 from laplake.keys import ALL_DATASETS, SESSION_TYPES
-from laplake.operators.frames import tag
+from laplake.operators.frames import one_row
 from laplake.plans.requests import DEFAULT_ROUNDS, download_requests
 from laplake.session import build_session
 from laplake.sources.feeds import Feeds
@@ -38,14 +38,10 @@ LIVE_JOBS = {
 }
 
 
-def _one_row(spark: SparkSession, **values) -> DataFrame:
-    return tag(spark.range(1, numPartitions=1), **values).drop("id")
-
-
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     feeds, force = Feeds(spark, args.source), args.force
     if args.years:
-        seasons = _one_row(spark, series_id=args.series).withColumn("year", each(args.years))
+        seasons = one_row(spark, series_id=args.series).withColumn("year", each(args.years))
         requests = seasons.withColumn("round_number", each(args.rounds or DEFAULT_ROUNDS))
     else:
         requests, force = download_requests(feeds), force or F.col("force_rewrite")
@@ -66,7 +62,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     fields = ("series_id", "year", "event_name", "session_type", "driver_a", "driver_b")
-    request = _one_row(spark, request_id=1, **{name: getattr(args, name) for name in fields})
+    request = one_row(spark, request_id=1, **{name: getattr(args, name) for name in fields})
     laps = compare_drivers(Feeds(spark, args.source), request)
     _deliver(laps.drop("request_id").orderBy("lap_number"), args)
 

@@ -6,8 +6,9 @@ from laplake.datasets.drivers import build_drivers
 from laplake.datasets.logs import build_log
 from laplake.datasets.samples import SAMPLE_FEEDS, build_samples
 from laplake.datasets.schedule import build_schedule
-from laplake.keys import ALL_DATASETS, SCHEDULE
-from laplake.operators.sizing import prune
+from laplake.datasets.stamping import SESSION_ORDER
+from laplake.keys import ALL_DATASETS, SCHEDULE, WEEKEND
+from laplake.operators.sizing import most_tasks, prune
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import ready_sessions
 
@@ -15,23 +16,33 @@ from laplake.sources.views import ready_sessions
 NEEDS_ROWS = ("drivers", *SAMPLE_FEEDS)
 
 
-def build_dataset(feeds: Feeds, dataset: str, wanted: DataFrame | None = None) -> DataFrame:
+def build_dataset(
+    feeds: Feeds, dataset: str, wanted: DataFrame | None = None, spread_out: bool = False
+) -> DataFrame:
     """A table in storage order, with the rows of each artifact next to each other.
 
     ``wanted`` holds seasons for the schedule, and for the others ready sessions with their
-    ``session_ref`` and stamp. Without it, all seasons or all ready sessions are built.
+    ``session_ref`` and stamp. Without it, all seasons or all ready sessions are built. A table of
+    few bytes comes in few partitions; ``spread_out`` keeps them many, to write a file per session.
     """
     if dataset not in ALL_DATASETS:
         raise ValueError(f"unknown dataset {dataset!r}")
-    if dataset == SCHEDULE:
-        return build_schedule(feeds.schedule, wanted)
-    sessions = ready_sessions(feeds.sessions) if wanted is None else wanted
 
     def read(feed: str) -> DataFrame:
         return feeds[feed] if wanted is None else prune(feeds[feed], wanted, "session_ref")
 
-    if dataset == "drivers":
-        return build_drivers(read("entrants"), read("driver_info"), sessions)
+    def in_order(rows: DataFrame, *order: str) -> DataFrame:
+        if spread_out:
+            return rows.repartitionByRange(most_tasks(rows), *order).sortWithinPartitions(*order)
+        return rows.orderBy(*order)
+
+    if dataset == SCHEDULE:
+        return in_order(build_schedule(feeds.schedule, wanted), *WEEKEND, "event_date")
+    sessions = ready_sessions(feeds.sessions) if wanted is None else wanted
     if dataset in SAMPLE_FEEDS:
         return build_samples(read(SAMPLE_FEEDS[dataset]), read("laps"), read("entrants"), sessions)
-    return build_log(read(dataset), sessions)
+    if dataset == "drivers":
+        rows = build_drivers(read("entrants"), read("driver_info"), sessions)
+    else:
+        rows = build_log(read(dataset), sessions)
+    return in_order(rows, *SESSION_ORDER, "row_index")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.datasets.stamping import SESSION_ORDER, index_rows, stamp
+from laplake.datasets.stamping import index_rows, stamp
 from laplake.keys import CAR
 from laplake.sources.feeds import Feeds
 
@@ -22,11 +22,10 @@ def pivot_attributes(driver_info: DataFrame, attributes: Sequence[str] = ATTRIBU
 
 
 def build_drivers(entrants: DataFrame, driver_info: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The drivers table of the given sessions, indexed by list order and in storage order."""
+    """The drivers table of the given sessions, indexed by list order and stamped."""
     listed = stamp(entrants.select(*CAR, "driver_order"), sessions)
     indexed = index_rows(listed, "driver_order", "driver_number")
-    described = indexed.join(pivot_attributes(driver_info), CAR, "left")
-    return described.orderBy(*SESSION_ORDER, "row_index")
+    return indexed.join(pivot_attributes(driver_info), CAR, "left")
 
 
 def transpose_drivers(spark: SparkSession, source: str) -> DataFrame:

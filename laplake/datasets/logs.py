@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.datasets.stamping import SESSION_ORDER, index_rows, stamp
+from laplake.datasets.stamping import index_feed, stamp
 from laplake.operators.frames import stack, tag
 from laplake.sources.feeds import Feeds
 from laplake.sources.schemas import NUMBERED_FEEDS, table_name
@@ -11,8 +11,8 @@ from laplake.sources.views import of_sessions, ready_sessions
 
 
 def build_log(feed: DataFrame, sessions: DataFrame) -> DataFrame:
-    """All rows and columns of a feed for the given sessions: indexed, stamped, in storage order."""
-    return index_rows(stamp(feed, sessions), "seq").orderBy(*SESSION_ORDER, "row_index")
+    """All rows and columns of a feed for the given sessions, indexed and stamped."""
+    return index_feed(stamp(feed, sessions))
 
 
 def session_scan(spark: SparkSession, source: str) -> DataFrame:

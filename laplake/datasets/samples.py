@@ -7,6 +7,13 @@ from laplake.datasets.stamping import SESSION_ORDER, stamp
 from laplake.functions.columns import tally
 from laplake.keys import CAR, LAP, STAMP
 from laplake.operators.frames import stack, tag
+from laplake.operators.repeats import (
+    fold_copies,
+    has_hot_repeats,
+    unfold_copies,
+    without_hot_repeats,
+)
+from laplake.operators.sizing import most_tasks
 from laplake.operators.timeline import join_spans, on_timeline
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import current_laps, lap_spans, of_sessions, ready_sessions
@@ -17,6 +24,9 @@ SAMPLE_FEEDS = {"telemetry": "car_data", "positions": "pos_data"}
 
 # Extra feed columns of these names step aside while the lap join uses them.
 _WORKING_COLUMNS = ("tick", "slot", "start_tick", "end_tick")
+
+_CAR_ORDER = [*SESSION_ORDER, "_list_order", "driver_number"]
+_SAMPLE_ORDER = [*_CAR_ORDER, "ts", "lap_number", "row_index"]
 _MIN_LAPS_PER_TASK = 2_000
 
 
@@ -51,6 +61,38 @@ def _with_stretch(laps: DataFrame) -> DataFrame:
     return marked.withColumn("_stretch", tally("_stretch").over(upwards))
 
 
+def _cut_by_ranges(samples: DataFrame, laps: DataFrame, closed: str) -> DataFrame:
+    """Cut, index and order samples with a single shuffle after the join.
+
+    Each task gets a range of laps, so a large session, or even one car, is spread over many tasks
+    and files. The ranges are drawn from the laps, which saves a pass over the samples.
+    """
+    laps = materialize(_with_stretch(laps), "usable-laps")
+    tasks = min(most_tasks(laps), laps.count() // _MIN_LAPS_PER_TASK + 1)
+    laps = laps.repartitionByRange(tasks, *_CAR_ORDER, "_stretch")
+    laps = laps.withColumn("_task", F.spark_partition_id()).drop("_stretch")
+    lap = Window.partitionBy(*LAP, "_task").orderBy("seq")
+    return (
+        cut_into_laps(samples, laps, closed)
+        .repartitionById(tasks, "_task")
+        .withColumn("row_index", F.row_number().over(lap).cast("bigint") - 1)
+        .sortWithinPartitions(*_SAMPLE_ORDER)
+        .drop("_task")
+    )
+
+
+def _cut_folded(samples: DataFrame, laps: DataFrame, closed: str) -> DataFrame:
+    """The same for feeds with hot repeats, which travel as counts until they are indexed."""
+    cut = cut_into_laps(fold_copies(samples, "_copies"), fold_copies(laps, "_lap_copies"), closed)
+    so_far = Window.partitionBy(*LAP).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    totals = (
+        cut.withColumn("_copies", F.col("_copies") * F.col("_lap_copies"))
+        .withColumn("row_index", F.sum("_copies").over(so_far))
+        .drop("_lap_copies")
+    )
+    return unfold_copies(totals, "_copies", "row_index").orderBy(*_SAMPLE_ORDER)
+
+
 def build_samples(
     samples: DataFrame,
     laps: DataFrame,
@@ -60,25 +102,11 @@ def build_samples(
 ) -> DataFrame:
     """A sample table of the given sessions, in storage order: by driver list, then by time.
 
-    ``row_index`` counts from 0 within each lap in source order. One shuffle by ranges of laps
-    serves both the index and the order, and spreads a large session, or even one car, over many
-    tasks and files. The ranges are drawn from the laps, which saves a pass over the samples.
+    ``row_index`` counts from 0 within each lap in source order.
     """
     cars = stamp(entrants.select(*CAR, F.col("driver_order").alias("_list_order")), sessions)
-    car_order = [*SESSION_ORDER, "_list_order", "driver_number"]
-    laps = materialize(_with_stretch(usable_laps(laps, cars)), "usable-laps")
-    most_tasks = int(laps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, laps.count() // _MIN_LAPS_PER_TASK + 1)
-    laps = laps.repartitionByRange(tasks, *car_order, "_stretch")
-    laps = laps.withColumn("_task", F.spark_partition_id()).drop("_stretch")
-    lap = Window.partitionBy(*LAP, "_task").orderBy("seq")
-    return (
-        cut_into_laps(samples.drop(*STAMP), laps, closed)
-        .repartitionById(tasks, "_task")
-        .withColumn("row_index", F.row_number().over(lap).cast("bigint") - 1)
-        .sortWithinPartitions(*car_order, "ts", "lap_number", "row_index")
-        .drop("_list_order", "_task")
-    )
+    cut = _cut_folded if has_hot_repeats(samples) or has_hot_repeats(laps) else _cut_by_ranges
+    return cut(samples.drop(*STAMP), usable_laps(laps, cars), closed).drop("_list_order")
 
 
 def find_rejects(feeds: Feeds, sessions: DataFrame) -> DataFrame:
@@ -111,7 +139,8 @@ def label_once(car_data: DataFrame, laps: DataFrame) -> DataFrame:
     """
     sample = ["session_ref", "seq", "driver_number", "ts", "speed"]
     spans = lap_spans(current_laps(laps, "lap_start", "lap_end"))
-    paired = join_spans(on_timeline(car_data.select(*sample)), spans, CAR, "left", how="left")
+    samples = on_timeline(without_hot_repeats(car_data.select(*sample)))
+    paired = join_spans(samples, spans, CAR, "left", how="left")
     # Grouping by the slot as well keeps the partitioning of the join.
     return (
         paired.groupBy(*sample, "slot")

@@ -15,11 +15,11 @@ def mark_events(schedule: DataFrame) -> DataFrame:
 
 
 def build_schedule(schedule: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
-    """The schedule table of the given seasons, or of all, in storage order."""
+    """The schedule table of the given seasons, or of all."""
     events = mark_events(schedule)
-    if seasons is not None:
-        events = join_lookup(events, seasons.select(*SEASON), SEASON, "left_semi")
-    return events.orderBy(*WEEKEND, "event_date")
+    if seasons is None:
+        return events
+    return join_lookup(events, seasons.select(*SEASON), SEASON, "left_semi")
 
 
 def flag_testing(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from laplake.functions.columns import div
 from laplake.keys import STAMP, WEEKEND
-from laplake.operators.windows import row_number, split_window
+from laplake.operators.repeats import fold_copies, has_hot_repeats, unfold_copies
+from laplake.operators.windows import Running, row_number, running_sum, split_window
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import ready_sessions, with_session
 
@@ -21,18 +22,25 @@ def stamp(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return with_session(rows.drop(*STAMP), sessions, *STAMP)
 
 
+def _count_up(rows: DataFrame, order: list[str], counter: Running) -> DataFrame:
+    block = div(order[0], _INDEX_BLOCK)
+    return split_window(rows, ["session_ref"], order, block, row_index=counter)
+
+
 def index_rows(rows: DataFrame, first: str, *tie_breakers: str) -> DataFrame:
     """Add ``row_index``, counting from 0 within each session by a whole-number column."""
-    numbered = split_window(
-        rows,
-        ["session_ref"],
-        order=[first, *tie_breakers],
-        block=div(first, _INDEX_BLOCK),
-        row_index=row_number(),
-    )
+    numbered = _count_up(rows, [first, *tie_breakers], row_number())
     return numbered.withColumn("row_index", F.col("row_index") - 1)
 
 
+def index_feed(feed: DataFrame) -> DataFrame:
+    """Add ``row_index`` in source order. Repeats stay, and take consecutive values."""
+    if not has_hot_repeats(feed):
+        return index_rows(feed, "seq")
+    totals = _count_up(fold_copies(feed, "_copies"), ["seq"], running_sum("_copies"))
+    return unfold_copies(totals, "_copies", "row_index")
+
+
 def stamp_session(spark: SparkSession, source: str) -> DataFrame:
     """The entry lists of all ready sessions, each row stamped with its session."""
     feeds = Feeds(spark, source)
@@ -42,4 +50,4 @@ def stamp_session(spark: SparkSession, source: str) -> DataFrame:
 def row_index(spark: SparkSession, source: str) -> DataFrame:
     """Every row of the lap feed, with its gapless place in its session's source order."""
     laps = Feeds(spark, source).laps
-    return index_rows(laps.select("session_ref", "seq", "driver_number", "lap_number"), "seq")
+    return index_feed(laps.select("session_ref", "seq", "driver_number", "lap_number"))

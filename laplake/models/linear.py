@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laplake.operators.frames import one_row
+
 _INTERCEPT = "intercept"
 
 
@@ -28,9 +30,8 @@ def fit_weights(
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         model = estimator.fit(assembler.transform(examples).select("label", "features"))
         weights = [model.intercept, *model.coefficients]
-    named = zip([_INTERCEPT, *features], weights, strict=True)
-    row = [F.lit(float(weight)).alias(name) for name, weight in named]
-    examples.sparkSession.range(1, numPartitions=1).select(*row).write.parquet(folder)
+    named = dict(zip([_INTERCEPT, *features], map(float, weights), strict=True))
+    one_row(examples.sparkSession, **named).write.parquet(folder)
 
 
 def weighted_sum(spark: SparkSession, folder: str) -> Column:

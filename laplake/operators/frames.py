@@ -1,9 +1,9 @@
-"""Stacking and tagging whole frames."""
+"""Making, stacking and tagging whole frames."""
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def one_row(spark: SparkSession, **constants) -> DataFrame:
+    """A frame of a single row, such as one request."""
+    return tag(spark.range(1, numPartitions=1).drop("id"), **constants)
+
+
 def tag(rows: DataFrame, **constants) -> DataFrame:
     """Add constants as columns, replacing any columns of the same names."""
     return rows.withColumns({name: F.lit(value) for name, value in constants.items()})

@@ -19,6 +19,11 @@ def is_small(rows: DataFrame) -> bool:
     return sum(sizes) <= threshold
 
 
+def most_tasks(rows: DataFrame) -> int:
+    """The number of partitions that the session allows a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if a count shows them to be few; else leave it to Spark."""
     if is_small(rows) or rows.limit(_MAX_BROADCAST_ROWS + 1).count() <= _MAX_BROADCAST_ROWS:

@@ -15,17 +15,13 @@ from laplake.functions.clock import MINUTE, to_tick
 from laplake.functions.columns import div
 from laplake.keys import CAR
 from laplake.operators.frames import stack, tag
-from laplake.operators.sizing import is_small
+from laplake.operators.repeats import without_hot_repeats
 
 SLICE = 2 * MINUTE
 SLOTS = 2048
 # An end tick for spans that never end.
 FOREVER = 2**62
 
-# A feed is thinned before it is shuffled if some row seems to have this many repeats.
-HOT_REPEATS = 1_000_000
-_PROBED_REPEATS = 20
-
 
 def _slot(tick: Column) -> Column:
     return div(tick, SLICE) % SLOTS
@@ -62,21 +58,8 @@ def in_time_order(*tie_breakers: str) -> WindowSpec:
     return Window.partitionBy(*CAR, "slot").orderBy("tick", *tie_breakers)
 
 
-def _without_hot_repeats(feed: DataFrame) -> DataFrame:
-    """Drop exact repeats on the map side, if a probe finds enough of one row to swamp a task.
-
-    Ordinary repeats are not worth that extra shuffle: they fall out of the sort that follows. The
-    probe only picks the plan; the result is the same either way.
-    """
-    if is_small(feed):
-        return feed
-    probe = feed.sample(fraction=min(1.0, _PROBED_REPEATS / HOT_REPEATS), seed=0)
-    hot = probe.groupBy("session_ref", "seq").count().where(F.col("count") >= _PROBED_REPEATS)
-    return feed if hot.isEmpty() else feed.distinct()
-
-
 def _sample_columns(feed: DataFrame, channels: Sequence[str]) -> DataFrame:
-    return _without_hot_repeats(feed.select(*CAR, "seq", "ts", *channels))
+    return without_hot_repeats(feed.select(*CAR, "seq", "ts", *channels))
 
 
 def _last_of_each(samples: DataFrame, *same: str) -> DataFrame:

@@ -1,8 +1,11 @@
 import pytest
 
 from laplake.datasets import drivers, logs, samples, schedule, stamping
+from laplake.datasets.single import open_session, season_schedule
 from laplake.ingest import tables
-from tests.support import assert_as_stated, at, feed_frame, for_each_query, values
+from laplake.operators import repeats
+from laplake.sources.feeds import Feeds
+from tests.support import assert_as_stated, at, feed_frame, for_each_query, values, write_feeds
 
 
 @for_each_query(
@@ -54,9 +57,57 @@ def test_samples_on_lap_boundaries(spark, closed, expected):
     assert values(cut, "ts", "lap_number") == [(at(time), lap) for time, lap in expected]
 
 
-def test_the_stored_order_holds_across_many_tasks_and_files(spark, odd_source):
+def test_the_stored_order_holds_when_cars_are_split_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(samples, "_MIN_LAPS_PER_TASK", 1)
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "23")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.files.maxRecordsPerFile", "100")
-    assert_as_stated(tables.order_samples, session, odd_source)
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "7")
+    # Laps 3 and 4 overlap, and lap 7 lies before lap 6.
+    bounds = [(0, 9), (9, 20), (20, 33), (28, 40), (40, 50), (60, 70), (50, 60), (70, 80)]
+    cars = [{"driver_number": "9", "driver_order": 0}, {"driver_number": "10", "driver_order": 0}]
+    laps = [
+        {"lap_number": number, "lap_start": at(start), "lap_end": at(end)}
+        for number, (start, end) in enumerate(bounds, 1)
+    ]
+    source = write_feeds(
+        tmp_path,
+        sessions=[{}],
+        entrants=cars,
+        laps=[{**car, **lap} for car in cars for lap in laps],
+        car_data=[{**car, "ts": at(time)} for time in range(80, -1, -1) for car in cars],
+    )
+    assert_as_stated(tables.order_samples, session, source)
+    assert_as_stated(tables.session_telemetry, session, source)
+
+
+@for_each_query(tables.session_laps, tables.session_telemetry, tables.order_samples)
+def test_hot_repeats_are_all_kept_and_numbered(query, cluster_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_REPEATS", 1)
+    monkeypatch.setattr(repeats, "_COPIES_PER_CHUNK", 7)
+    lap = {"lap_start": at(0), "lap_end": at(5)}
+    source = write_feeds(
+        tmp_path,
+        sessions=[{}],
+        entrants=[{}],
+        laps=[lap, *[{**lap, "seq": 1}] * 30, {**lap, "lap_number": 2}],
+        car_data=[{"ts": at(3)}, *[{"seq": 1}] * 50, {"ts": at(1)}],
+    )
+    assert repeats.has_hot_repeats(Feeds(cluster_spark, source).laps)
+    assert_as_stated(query, cluster_spark, source)
+
+
+def test_one_session_by_round_or_by_name(spark, tmp_path):
+    source = write_feeds(
+        tmp_path,
+        schedule=[{"event_name": "Harbour Prix"}, {"season": 2022}],
+        sessions=[{}, {"session_ref": 2, "session_type": "Q", "is_loaded": False}],
+        laps=[{"driver_code": "ABA"}, {"driver_number": "2"}, {"session_ref": 2}],
+    )
+    feeds = Feeds(spark, source)
+    assert values(season_schedule(feeds, 1, 2023), "year", "is_testing") == [(2023, False)]
+    assert open_session(feeds, 1, 2023, 1, "R").table("laps").count() == 2
+    race = open_session(feeds, 1, 2023, "harbour prix", "R")
+    assert values(race.laps_of("ABA"), "driver_number") == [("1",)]
+    assert values(race.laps_of(2), "driver_number") == [("2",)]
+    for event, problem in [(1, "not loaded"), (-1, "not found"), ("Hill Prix", "not found")]:
+        with pytest.raises(LookupError, match=problem):
+            open_session(feeds, 1, 2023, event, "Q")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from laplake.functions.columns import div
 from laplake.keys import CAR
-from laplake.operators import timeline, windows
+from laplake.operators import repeats, timeline, windows
 from laplake.operators.asof import join_asof
-from laplake.operators.counting import count_once
 from laplake.operators.field_sums import with_field_terms
 from laplake.operators.frames import stack, tag
 from laplake.operators.graph import count_neighbours, walk_from_lowest
@@ -95,10 +94,10 @@ def test_span_join_equals_a_loop(spark, times, bounds, closed):
 
 
 def test_hot_repeats_are_dropped_before_the_shuffle(cluster_spark, monkeypatch):
-    monkeypatch.setattr(timeline, "HOT_REPEATS", 100)
+    monkeypatch.setattr(repeats, "HOT_REPEATS", 100)
     ordinary = [{"ts": at(n // 2), "speed": n} for n in range(4)]
-    for repeats, is_thinned in [(1, False), (2_000, True)]:
-        feed = feed_frame(cluster_spark, "car_data", ordinary + [{"seq": 0, "speed": 0}] * repeats)
+    for copies, is_thinned in [(1, False), (2_000, True)]:
+        feed = feed_frame(cluster_spark, "car_data", ordinary + [{"seq": 0, "speed": 0}] * copies)
         samples = timeline.latest_samples(feed, ["speed"])
         assert ("HashAggregate" in plan_of(samples)) == is_thinned
         assert values(samples, "speed") == [(1,), (3,)]
@@ -150,7 +149,8 @@ def test_a_large_group_gives_each_pair_once(spark):
 def test_repeats_count_once_over_the_whole_range_of_seq(spark):
     numbers = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
     feed = feed_frame(spark, "status", [{"seq": seq} for seq in numbers * 2])
-    assert values(count_once(feed, ["session_ref"]), "row_count", "distinct_rows") == [(18, 9)]
+    counts = repeats.count_once(feed, ["session_ref"])
+    assert values(counts, "row_count", "distinct_rows") == [(18, 9)]
 
 
 def test_pruning_reaches_the_scan_of_a_large_table(spark, cluster_spark, tmp_path):
