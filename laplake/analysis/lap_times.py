@@ -10,6 +10,7 @@ from laplake.operators.windows import Running, rank, running_min, split_window
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import (
     current_laps,
+    current_laps_by_car,
     is_timed,
     of_sessions,
     of_type,
@@ -74,7 +75,7 @@ def add_up_sectors(laps: DataFrame) -> DataFrame:
 
 def measure_pace(laps: DataFrame) -> DataFrame:
     """Each car's typical time and its spread over representative laps, ranked by the median."""
-    counted = representative_laps(current_laps(laps, "lap_time", "pit_in", "pit_out"))
+    counted = representative_laps(current_laps_by_car(laps, "lap_time", "pit_in", "pit_out"))
     pace = counted.groupBy(*CAR).agg(
         F.count("*").alias("lap_count"),
         F.median("lap_time").alias("median_time"),

@@ -8,7 +8,7 @@ from laplake.functions.columns import div
 from laplake.keys import CAR, LAP
 from laplake.operators.windows import Running, previous, row_number, running_min, split_window
 from laplake.sources.feeds import Feeds
-from laplake.sources.views import current_laps, of_sessions, of_type, visits_pits
+from laplake.sources.views import current_laps_by_car, of_sessions, of_type, visits_pits
 from laplake.storage.scratch import materialize
 
 _SESSION_LAP = ["session_ref", "lap_number"]
@@ -23,7 +23,7 @@ def in_running_order(laps: DataFrame, *ticks: str, **outputs: Running) -> DataFr
 
 
 def _finished_laps(laps: DataFrame, *columns: str) -> DataFrame:
-    finished = current_laps(laps, "lap_end", *columns).where(F.col("lap_end").isNotNull())
+    finished = current_laps_by_car(laps, "lap_end", *columns).dropna(subset="lap_end")
     return finished.select(*LAP, *columns, to_tick("lap_end").alias("end_tick"))
 
 

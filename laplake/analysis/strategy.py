@@ -11,7 +11,7 @@ from laplake.keys import CAR, LAP
 from laplake.operators.windows import previous
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import (
-    current_laps,
+    current_laps_by_car,
     has_compound,
     is_timed,
     of_sessions,
@@ -35,7 +35,7 @@ def split_stints(laps: DataFrame) -> DataFrame:
         | F.col("pit_out").isNotNull()
     )
     return (
-        current_laps(laps, "lap_time", "pit_in", "pit_out", "compound")
+        current_laps_by_car(laps, "lap_time", "pit_in", "pit_out", "compound")
         .withColumn("begins", begins)
         .withColumn("stint_number", tally("begins").over(_by_lap()).cast("int"))
         .groupBy(*CAR, "stint_number")
@@ -53,7 +53,7 @@ def list_stops(laps: DataFrame) -> DataFrame:
     """Each lap that ends in the pit lane, with the time spent there, its rank and the tyres."""
     has_out_lap = F.lead("lap_number").over(_by_lap()) - 1 == F.col("lap_number")
     lane_time = micros_between("pit_in", F.lead("pit_out").over(_by_lap()))
-    stops = current_laps(laps, "pit_in", "pit_out", "compound").select(
+    stops = current_laps_by_car(laps, "pit_in", "pit_out", "compound").select(
         *LAP,
         F.count("pit_in").over(_by_lap()).cast("int").alias("stop_number"),
         "pit_in",
@@ -74,12 +74,11 @@ def judge_undercuts(laps: DataFrame) -> DataFrame:
     next_stop = F.min(F.when(F.col("pit_in").isNotNull(), lap_number)).over(
         later_laps.rowsBetween(Window.unboundedPreceding, -1)
     )
-    crossings = current_laps(laps, "lap_end", "pit_in").withColumn("end_tick", to_tick("lap_end"))
-    ordered = in_running_order(
-        crossings.select(*LAP, "end_tick", next_stop.alias("next_stop")),
-        "end_tick",
-        rival=previous(F.struct("driver_number", "end_tick", "next_stop")),
+    crossings = current_laps_by_car(laps, "lap_end", "pit_in").select(
+        *LAP, to_tick("lap_end").alias("end_tick"), next_stop.alias("next_stop")
     )
+    ahead = previous(F.struct("driver_number", "end_tick", "next_stop"))
+    ordered = in_running_order(crossings, "end_tick", rival=ahead)
     stop, rival = F.col("next_stop"), F.col("rival")
     attempts = ordered.where(
         (stop - 1 == lap_number) & (rival.next_stop - stop).between(1, UNDERCUT_LAPS)

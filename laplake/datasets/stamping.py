@@ -24,7 +24,7 @@ def stamp(rows: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def _count_up(rows: DataFrame, order: list[str], counter: Running) -> DataFrame:
     block = div(order[0], _INDEX_BLOCK)
-    return split_window(rows, ["session_ref"], order, block, row_index=counter)
+    return split_window(rows, ["session_ref"], order, block, rescan=True, row_index=counter)
 
 
 def index_rows(rows: DataFrame, first: str, *tie_breakers: str) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from laplake.datasets.stamping import SESSION_ORDER
 from laplake.keys import SCHEDULE, SEASON
 from laplake.operators.frames import tag
-from laplake.operators.latest import latest
-from laplake.storage.lake import ARTIFACT, OUTCOME_COLUMNS, WRITTEN, Lake
+from laplake.storage.lake import Lake
 
 
 def compact(lake: Lake, dataset: str) -> list[str]:
@@ -19,8 +18,6 @@ def compact(lake: Lake, dataset: str) -> list[str]:
         place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
         order = SEASON if dataset == SCHEDULE else SESSION_ORDER
         rows = lake.read(dataset).withColumns(place).orderBy(*order, *place).drop(*place)
-        written = lake.manifest([dataset]).where(F.col("status") == WRITTEN)
-        details = [name for name in OUTCOME_COLUMNS if name not in ARTIFACT]
-        outcomes = tag(latest(written, ARTIFACT, details, by="run_id"), message="Compacted")
-        lake.record(dataset, lake.stage(dataset, rows, lake.next_run()), outcomes)
+        load = lake.stage(dataset, rows, lake.next_run(), is_whole=True)
+        lake.record(dataset, load, tag(lake.recorded([dataset]), message="Compacted"))
     return lake.unused_folders(dataset)

@@ -19,11 +19,11 @@ def merge_laps(table: KeyedTable, delivery: DataFrame, number: int | None = None
     """Merge lap rows into the stored table: new laps go in, and a higher ``seq`` replaces a lap.
 
     The table ends up the same whatever the order or repetition of deliveries, and stays as it was
-    if the merge stops halfway. Only the delivery's sessions are read from it.
+    if the merge stops halfway. Only the delivery's sessions and laps are read.
     """
     changes = current_laps(delivery, *[name for name in delivery.columns if name not in LAP])
     if table.exists():
-        stored = table.read(sessions_of=delivery)
+        stored = table.read(like=delivery.select("session_ref", "lap_number"))
         compared = changes.join(stored.select(*LAP, F.col("seq").alias("stored_seq")), LAP, "left")
         is_newer = F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq"))
         changes = compared.where(is_newer).drop("stored_seq")

@@ -7,7 +7,13 @@ from laplake.analysis.lap_times import representative_laps
 from laplake.functions.clock import SECOND
 from laplake.keys import CAR
 from laplake.sources.feeds import Feeds
-from laplake.sources.views import current_laps, has_compound, of_sessions, of_type, with_circuit
+from laplake.sources.views import (
+    current_laps_by_car,
+    has_compound,
+    of_sessions,
+    of_type,
+    with_circuit,
+)
 
 
 def fit_degradation(laps: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -17,7 +23,7 @@ def fit_degradation(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     car contributes separately. It is null if no car ran the compound at two different ages.
     """
     columns = ["lap_time", "pit_in", "pit_out", "compound", "tyre_life"]
-    known = current_laps(of_sessions(laps, sessions), *columns).where(
+    known = current_laps_by_car(of_sessions(laps, sessions), *columns).where(
         has_compound() & F.col("tyre_life").isNotNull()
     )
     seconds = F.col("lap_time") / SECOND

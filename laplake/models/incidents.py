@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.analysis.flags import YELLOW_FLAGS
-from laplake.functions.clock import MINUTE, SECOND, from_tick, to_tick
+from laplake.functions.clock import SECOND, from_tick, to_tick
 from laplake.functions.columns import tally
 from laplake.keys import CAR, LAP
 from laplake.models.circuits import STATIONS, learn_layouts, place_on_line, trace_runs
 from laplake.operators.asof import join_asof
 from laplake.operators.joins import join_lookup
+from laplake.operators.latest import latest
 from laplake.operators.timeline import number_runs
 from laplake.sources.feeds import Feeds
+from laplake.sources.views import current_laps
 from laplake.storage.scratch import materialize
 from laplake.telemetry.track import MAX_BRIDGED_GAP
 
@@ -27,8 +29,8 @@ WIDE_METRES = 12
 MIN_FIXES = 2
 # The share of a lap, at either end, in which a car may be on the grid or in the pit lane.
 PIT_LANE_SHARE = 0.2
-# A car has dropped out of a race if it is last seen this long before the others.
-DROP_OUT_LEAD = 2 * MINUTE
+# A car has dropped out of a race if it is last seen this long before the winner finished.
+DROP_OUT_LEAD = 20 * SECOND
 # A yellow flag within this time of an incident's start backs it up.
 FLAG_DELAY = 30 * SECOND
 
@@ -67,17 +69,21 @@ def _compare_with_usual(placed: DataFrame) -> DataFrame:
     )
 
 
-def _find_drop_outs(runs: DataFrame) -> DataFrame:
-    """The ``tick`` at which each car that left a race early, other than by the pits, last moved."""
+def _find_drop_outs(runs: DataFrame, laps: DataFrame) -> DataFrame:
+    """The ``tick`` at which each car that left a race early, other than by the pits, last moved.
+
+    A car that goes on completing laps has only lost its sample feed.
+    """
     moved = F.array_max(F.filter("path", lambda fix: fix.speed > 0).tick)
-    cars = (
-        runs.where(F.col("session_type").isin("R", "S"))
-        .groupBy(*CAR)
-        .agg(F.max(moved).alias("tick"), F.max_by("pit_in", "lap_number").alias("pit_in"))
-    )
-    ends = cars.groupBy("session_ref").agg(F.max("tick").alias("race_end"))
-    early = join_lookup(cars, ends, ["session_ref"]).where(
-        F.col("pit_in").isNull() & (F.col("race_end") - F.col("tick") > DROP_OUT_LEAD)
+    races = runs.where(F.col("session_type").isin("R", "S"))
+    cars = races.groupBy(*CAR).agg(F.max(moved).alias("tick"))
+    finished = current_laps(laps, "lap_end", "pit_in").dropna(subset="lap_end")
+    last_laps = latest(finished, CAR, ["lap_number", "lap_end", "pit_in"], by="lap_number")
+    first_to_finish = F.min_by("lap_end", F.struct(-F.col("lap_number"), "lap_end"))
+    ends = last_laps.groupBy("session_ref").agg(to_tick(first_to_finish).alias("race_end"))
+    last_seen = F.greatest("tick", to_tick("lap_end"))
+    early = join_lookup(cars.join(last_laps, CAR, "left"), ends, ["session_ref"]).where(
+        F.col("pit_in").isNull() & (F.col("race_end") - last_seen > DROP_OUT_LEAD)
     )
     return early.select(*CAR, "tick", F.lit(True).alias("is_last"))
 
@@ -106,14 +112,16 @@ def _group_episodes(odd_fixes: DataFrame) -> DataFrame:
     return episodes.where(F.col("kind").isNotNull()).drop("run")
 
 
-def find_incidents(runs: DataFrame, layouts: DataFrame, race_control: DataFrame) -> DataFrame:
+def find_incidents(
+    runs: DataFrame, layouts: DataFrame, laps: DataFrame, race_control: DataFrame
+) -> DataFrame:
     """One row per incident, with when and where it began and whether a yellow flag followed.
 
     ``kind`` is ``failure`` if a car stops or falls silent for good on track while the race goes on,
     ``spin`` if it all but stops and carries on, and ``excursion`` if it leaves the line at speed.
     """
     placed = materialize(place_on_line(runs, layouts).drop("corners"), "placed-runs")
-    drop_outs = materialize(_find_drop_outs(runs), "drop-outs")
+    drop_outs = materialize(_find_drop_outs(runs, laps), "drop-outs")
     fixes = _compare_with_usual(placed).join(drop_outs, [*CAR, "tick"], "left")
     odd_fixes = fixes.where(F.col("is_slow") | F.col("is_wide") | F.col("is_last"))
     episodes = materialize(_group_episodes(odd_fixes), "episodes")
@@ -135,4 +143,4 @@ def incident_detection(spark: SparkSession, source: str) -> DataFrame:
     """The likely spins, excursions and failures of all sessions at a known circuit."""
     feeds = Feeds(spark, source)
     runs = trace_runs(feeds)
-    return find_incidents(runs, learn_layouts(runs), feeds.race_control)
+    return find_incidents(runs, learn_layouts(runs), feeds.laps, feeds.race_control)

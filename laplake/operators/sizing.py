@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_BROADCAST_ROWS = 200_000
-_MAX_LISTED_KEYS = 200
+_MAX_LISTED_KEYS = 50
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -26,18 +26,29 @@ def most_tasks(rows: DataFrame) -> int:
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if a count shows them to be few; else leave it to Spark."""
-    if is_small(rows) or rows.limit(_MAX_BROADCAST_ROWS + 1).count() <= _MAX_BROADCAST_ROWS:
-        return F.broadcast(rows)
-    return rows
+    if is_small(rows) or rows.limit(_MAX_BROADCAST_ROWS + 1).count() > _MAX_BROADCAST_ROWS:
+        return rows
+    return F.broadcast(rows)
 
 
-def _passes_all(rows: DataFrame, column: str) -> Column:
+def _constants(rows: DataFrame, limit: int) -> list[Column]:
+    """The first values of a one-column frame as constants. As text, they survive any time zone."""
+    (field,) = rows.schema
+    texts = rows.select(F.col(field.name).cast("string")).take(limit)
+    return [F.lit(text).cast(field.dataType) for (text,) in texts]
+
+
+def _within(column: str, rows: DataFrame, low: str, high: str) -> Column:
+    bounds = rows.agg(F.array(F.min(low), F.max(high)).alias("bounds"))
+    return F.col(column).between(*_constants(bounds.select(F.explode("bounds")), 2))
+
+
+def _among(column: str, rows: DataFrame) -> Column:
     """A condition that lists the values of a column while they are few, else gives their range."""
-    values = rows.select(column).dropna().distinct()
-    lowest = [row[0] for row in values.orderBy(column).take(_MAX_LISTED_KEYS + 1)]
-    if len(lowest) <= _MAX_LISTED_KEYS:
-        return F.col(column).isin(lowest)
-    return F.col(column).between(lowest[0], rows.agg(F.max(column)).first()[0])
+    values = _constants(rows.select(column).dropna().distinct(), _MAX_LISTED_KEYS + 1)
+    if len(values) <= _MAX_LISTED_KEYS:
+        return F.col(column).isin(values)
+    return _within(column, rows, column, column)
 
 
 def prune(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
@@ -48,5 +59,12 @@ def prune(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     """
     if not is_small(table):
         for column in columns:
-            table = table.where(_passes_all(wanted, column))
+            table = table.where(_among(column, wanted))
     return table
+
+
+def prune_to_spans(
+    table: DataFrame, column: str, spans: DataFrame, low: str, high: str
+) -> DataFrame:
+    """Like :func:`prune`, for a column that has to lie within one of the ``spans``."""
+    return table if is_small(table) else table.where(_within(column, spans, low, high))

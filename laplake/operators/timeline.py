@@ -42,10 +42,11 @@ def on_timeline(samples: DataFrame, margin: int = 0) -> DataFrame:
     the copies afterwards with :func:`is_original`.
     """
     tick = F.col("tick")
-    samples = samples.withColumn("tick", to_tick("ts"))
+    # Neither is ever null. Saying so spares a join from working them out again, just to check.
+    samples = samples.withColumn("tick", F.coalesce(to_tick("ts"), F.lit(0)))
     if margin:
         return _copy_to_slots(samples, tick - margin, tick + margin)
-    return samples.withColumn("slot", _slot(tick))
+    return samples.withColumn("slot", F.coalesce(_slot(tick), F.lit(0)))
 
 
 def is_original() -> Column:

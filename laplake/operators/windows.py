@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from laplake.functions.columns import ColumnOrName, as_column
 from laplake.operators.joins import join_lookup
 from laplake.operators.sizing import is_small
+from laplake.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -104,14 +105,22 @@ def _with_inheritance(
 
 
 def split_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **outputs: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    rescan: bool = False,
+    **outputs: Running,
 ) -> DataFrame:
     """Add window functions over each group of non-null ``keys`` in ascending ``order``.
 
     ``block`` must never decrease along the order; the first order column divided by a constant
     will do. Rows with a null block stand outside the order and get nulls. A small input is not cut.
+    A large one is needed twice, and so is stored first, unless it is cheap to ``rescan``.
     """
     carried = {f"_before_{name}": running for name, running in outputs.items()}
+    if not (rescan or is_small(rows)):
+        rows = materialize(rows, "window-input")
     if is_small(rows):
         nothing = dict.fromkeys(carried, F.lit(None))
         blocks = rows.withColumns({"_block": F.when(block.isNotNull(), 0), **nothing})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from laplake.functions.clock import MILLISECOND, micros_between
 from laplake.keys import CAR, LAP
 from laplake.sources.feeds import Feeds
-from laplake.sources.views import current_laps
+from laplake.sources.views import current_laps_by_car
 
 TIME_TOLERANCE = 100 * MILLISECOND
 
@@ -20,7 +20,7 @@ def find_lap_problems(laps: DataFrame) -> DataFrame:
     """One row per current lap and ``problem``, with its ``amount`` in microseconds, if any."""
     by_lap = Window.partitionBy(*CAR).orderBy("lap_number")
     follows = (F.lag("lap_number").over(by_lap) + 1).eqNullSafe(F.col("lap_number"))
-    measured = current_laps(laps, "lap_time", "lap_start", "lap_end").withColumns(
+    measured = current_laps_by_car(laps, "lap_time", "lap_start", "lap_end").withColumns(
         {
             "follows": follows,
             "span": micros_between("lap_start", "lap_end"),

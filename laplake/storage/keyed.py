@@ -1,5 +1,6 @@
 """A table with one current row per key, changed by upserts that cost no more than their rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ class KeyedTable:
     """The table in ``folder``. Each upsert is a load, and a key's newest row is its current one."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
-        self.changes = LoadTable(spark, folder)
+        self.changes = LoadTable(spark, folder, lambda rows: self._newest(rows).orderBy(*keys))
         self.keys = list(keys)
 
     def upsert(
@@ -23,35 +24,31 @@ class KeyedTable:
     ) -> None:
         """Insert or replace rows with distinct keys, and remove others, all at once.
 
-        An upsert whose ``number`` is already stored does nothing, so it is safe to repeat.
+        Repeating the last upsert under the same ``number`` does nothing.
         """
         changes = [tag(rows, is_removed=False)]
         if removed is not None:
             changes.append(tag(removed.select(*self.keys), is_removed=True))
         self.changes.add(stack(changes).sortWithinPartitions(*self.keys), number)
 
-    def exists(self, before: int | None = None) -> bool:
+    def exists(self, before: float = math.inf) -> bool:
         """Whether any upsert was made, or any with a number below ``before``."""
         return bool(self.changes.loads(before))
 
-    def read(self, sessions_of: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(self, like: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """The current rows, or those before an upsert.
 
-        With ``sessions_of``, rows whose ``session_ref`` is not in that frame may be left unread.
+        ``like`` is a frame of some key columns. Rows that match none of it may be left unread.
         """
         loads = self.changes.loads(before)
         rows = self.changes.read(loads)
-        if sessions_of is not None:
-            rows = prune(rows, sessions_of, "session_ref")
-        rows = self._newest(rows) if len(loads) > 1 else rows.where(~F.col("is_removed"))
-        return rows.drop("is_removed", "load_id")
-
-    def compact(self) -> None:
-        """Fold the older upserts into one sorted load, so that reads have less to merge."""
-        self.changes.compact(lambda changes: self._newest(changes).orderBy(*self.keys))
+        if like is not None:
+            rows = prune(rows, like, *like.columns)
+        if len(loads) > 1:
+            rows = self._newest(rows)
+        return rows.where(~F.col("is_removed")).drop("is_removed", "load_id")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         columns = changes.drop("load_id").columns
         values = [name for name in columns if name not in self.keys]
-        newest = latest(changes, self.keys, values, by="load_id")
-        return newest.select(*columns).where(~F.col("is_removed"))
+        return latest(changes, self.keys, values, by="load_id").select(*columns)

@@ -22,7 +22,6 @@ from laplake.functions.naming import schedule_artifact, session_artifact
 from laplake.keys import ALL_DATASETS, SCHEDULE, SEASON, SESSION_KEY
 from laplake.operators.frames import stack, tag
 from laplake.operators.joins import join_lookup
-from laplake.operators.latest import latest
 from laplake.operators.sizing import broadcast_if_few, prune
 from laplake.storage.loads import LoadTable, load_number
 
@@ -85,10 +84,13 @@ class Lake:
         """The number of the run that comes next."""
         return max(self.table(dataset).next_number() for dataset in ALL_DATASETS)
 
-    def stage(self, dataset: str, rows: DataFrame | None, run: int) -> str:
-        """Store a run's rows of a dataset in the order given, unseen until they are recorded."""
+    def stage(self, dataset: str, rows: DataFrame | None, run: int, is_whole: bool = False) -> str:
+        """Store a run's rows of a dataset in the order given, unseen until they are recorded.
+
+        A load that ``is_whole`` holds every artifact of the dataset, and hides all earlier loads.
+        """
         partition_by = [] if dataset == SCHEDULE else ["session_type"]
-        return self.table(dataset).stage(rows, run, partition_by)
+        return self.table(dataset).stage(rows, run, partition_by, since=0 if is_whole else None)
 
     def record(self, dataset: str, load: str, outcomes: DataFrame) -> None:
         """Add a load's outcomes to the manifest, and publish both in one step."""
@@ -101,12 +103,11 @@ class Lake:
 
     def manifest(self, datasets: Sequence[str] = ALL_DATASETS) -> DataFrame:
         """One row per run and wanted artifact, with what came of it."""
-        paths = [
-            self._outcomes(dataset, load)
-            for dataset in datasets
-            for load in self.table(dataset).loads()
-        ]
-        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
+        return self._read_outcomes({name: self.table(name).history() for name in datasets})
+
+    def recorded(self, datasets: Sequence[str] = ALL_DATASETS) -> DataFrame:
+        """The manifest's row on the last writing of each artifact."""
+        return self._versions(datasets).where("is_current").drop("is_current")
 
     def read(self, dataset: str) -> DataFrame:
         """The current rows of a dataset."""
@@ -115,7 +116,7 @@ class Lake:
         rows = table.read(loads)
         if len(loads) > 1:
             version = ["load_id", *artifact_keys(dataset)]
-            replaced = self._versions(dataset).where(~F.col("is_current")).select(*version)
+            replaced = self._versions([dataset]).where(~F.col("is_current")).select(*version)
             rows = join_lookup(rows, broadcast_if_few(replaced), version, "left_anti")
         return rows.drop("load_id")
 
@@ -127,36 +128,39 @@ class Lake:
         The two differ where stored data has gone missing. Only key columns are read. With
         ``seasons_of``, the counts only hold for the seasons that occur in that frame.
         """
-        written = self.manifest(datasets).where(F.col("status") == WRITTEN)
-        recorded = latest(written, ARTIFACT, ["dataset", "load_id", "row_count"], by="run_id")
-        recorded = recorded.withColumnRenamed("row_count", "recorded_rows")
+        recorded = self.recorded(datasets).select(
+            *ARTIFACT, "dataset", "load_id", F.col("row_count").alias("recorded_rows")
+        )
         tables = [
-            tag(self.table(dataset).read().select("load_id", *artifact_keys(dataset)), name=dataset)
-            for dataset in datasets
-            if self.table(dataset).loads()
+            tag(self.table(name).read().select("load_id", *artifact_keys(name)), dataset=name)
+            for name in datasets
+            if self.table(name).loads()
         ]
-        keys = stack([tag(written.select("load_id", *SESSION_KEY).limit(0), name=""), *tables])
+        # The empty frame supplies the key columns while some or all tables don't exist.
+        keys = stack([self.manifest([]).select("load_id", "dataset", *SESSION_KEY), *tables])
         if seasons_of is not None:
             keys = prune(keys, seasons_of, *SEASON)
-        artifact = F.when(F.col("name") == SCHEDULE, schedule_artifact())
-        counts = keys.groupBy(*keys.columns).count().select(
-            "load_id",
-            "series_id",
-            artifact.otherwise(session_artifact("name")).alias("artifact"),
-            F.col("count").alias("row_count"),
-        )
+        is_schedule = F.col("dataset") == SCHEDULE
+        artifact = F.when(is_schedule, schedule_artifact()).otherwise(session_artifact("dataset"))
+        counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
+        counts = counts.select("load_id", "series_id", artifact.alias("artifact"), "row_count")
         return recorded.join(counts, [*ARTIFACT, "load_id"], "left").fillna({"row_count": 0})
 
     def unused_folders(self, dataset: str) -> list[str]:
         """The folders that hold no current artifact. They may be removed while no job runs."""
-        current = self._versions(dataset).where("is_current").select("load_id").distinct()
+        current = self.recorded([dataset]).select("load_id").distinct()
         return self.table(dataset).unused_folders([row.load_id for row in current.collect()])
 
-    def _versions(self, dataset: str) -> DataFrame:
-        """Every writing of the dataset's artifacts, and whether it ``is_current``."""
+    def _versions(self, datasets: Sequence[str]) -> DataFrame:
+        """Every writing of an artifact in the loads now in use, and whether it ``is_current``."""
+        outcomes = self._read_outcomes({name: self.table(name).loads() for name in datasets})
         newest = F.max("run_id").over(Window.partitionBy(*ARTIFACT))
-        written = self.manifest([dataset]).where(F.col("status") == WRITTEN)
+        written = outcomes.where(F.col("status") == WRITTEN)
         return written.withColumn("is_current", F.col("run_id") == newest)
 
+    def _read_outcomes(self, loads: dict[str, list[str]]) -> DataFrame:
+        paths = [self._outcomes(dataset, load) for dataset in loads for load in loads[dataset]]
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
+
     def _outcomes(self, dataset: str, load: str) -> str:
         return f"{self.folder}/manifest/{dataset}-{load}"

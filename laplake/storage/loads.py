@@ -2,11 +2,14 @@
 
 A load is written to a folder of its own, ``load_id=<number>-<attempt>``, and counts once an empty
 file of that name exists in ``_commits``. A job that stops halfway leaves a folder that no reader
-looks at. Compaction adds a *base* load, which stands for all the loads up to its number. A table
-has one writer at a time.
+looks at. A table has one writer at a time.
+
+A load can also stand for a span of numbers, and then hides the loads of that span. That is how a
+long run of small loads is kept from slowing down every read.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -15,37 +18,74 @@ from pyspark.sql.types import StructType
 
 from laplake.storage import files
 
-# Marks a base load, and sorts it after the ordinary load of the same number.
-_BASE = "-upto-"
+# Every so many loads are merged into one, and so on upwards.
+MERGE_FACTOR = 16
+
+# Precedes the first number of a span, and sorts the load after the plain one of its last number.
+_SINCE = "-since-"
 
 
 def load_number(load: str) -> int:
-    """The number in a load's name."""
+    """The number in a load's name; for a span, the last."""
     return int(load.partition("-")[0])
 
 
+def _first_number(load: str) -> int:
+    return load_number(load.rpartition(_SINCE)[2])
+
+
+def _by_first_column(rows: DataFrame) -> DataFrame:
+    return rows.orderBy(rows.columns[0])
+
+
 class LoadTable:
-    """The table in ``folder``. Rows read from it carry ``load_id``, which sorts by number."""
+    """The table in ``folder``. Rows read from it carry ``load_id``, which sorts by number.
+
+    ``merge`` turns the rows of several loads into those of the one that will stand for them.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Callable[[DataFrame], DataFrame] = _by_first_column,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._merge = merge
+
+    def history(self) -> list[str]:
+        """The names of all loads ever committed, oldest first."""
+        return files.list_names(self.spark, f"{self.folder}/_commits")
 
-    def loads(self, before: int | None = None) -> list[str]:
+    def loads(self, before: float = math.inf) -> list[str]:
         """The names of the loads that make up the table, or did before a number, oldest first."""
-        names = files.list_names(self.spark, f"{self.folder}/_commits")
-        names = [name for name in names if before is None or load_number(name) < before]
-        base = max((name for name in names if _BASE in name), default="")
-        return [name for name in names if name >= base]
+        loads = []
+        for load in reversed(self.history()):
+            if load_number(load) < before:
+                loads.append(load)
+                before = _first_number(load)
+        return loads[::-1]
 
     def next_number(self) -> int:
         """The number that follows the last committed load."""
         return max(map(load_number, self.loads()), default=0) + 1
 
-    def stage(self, rows: DataFrame | None, number: int, partition_by: Sequence[str] = ()) -> str:
+    def stage(
+        self,
+        rows: DataFrame | None,
+        number: int,
+        partition_by: Sequence[str] = (),
+        since: int | None = None,
+    ) -> str:
         """Write a load, possibly without rows, and return its name. Readers don't see it yet."""
-        load = f"{number:012d}-{uuid.uuid4().hex[:12]}"
-        self._write(load, rows, partition_by)
+        span = "" if since is None else f"{_SINCE}{since}"
+        load = f"{number:012d}{span}-{uuid.uuid4().hex[:12]}"
+        schema = self._schema(self.loads())
+        if rows is not None:
+            schema = _widen(schema, rows.schema)
+            rows.write.partitionBy(*partition_by).parquet(self._data(load))
+        files.create_file(self.spark, f"{self.folder}/_schemas/{load}.json", schema.json())
         return load
 
     def commit(self, load: str) -> None:
@@ -53,12 +93,18 @@ class LoadTable:
         files.create_file(self.spark, f"{self.folder}/_commits/{load}")
 
     def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Store a load and return it as read back. A number already stored is not written again."""
+        """Store a load and return it as read back.
+
+        Numbers must not go back. The last may be given again by a retry, which writes nothing.
+        """
+        load = max(self.loads(), default=None)
         number = self.next_number() if number is None else number
-        load = next((load for load in self.loads() if load_number(load) == number), None)
-        if load is None:
+        if load is None or number > load_number(load):
+            self._merge_before(number)
             load = self.stage(rows, number)
             self.commit(load)
+        elif number < load_number(load):
+            raise ValueError(f"{self.folder} is already past load {number}")
         return self.read([load]).drop("load_id")
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
@@ -81,14 +127,6 @@ class LoadTable:
         loads = self.loads(before=number)
         return self.read(loads) if loads else None
 
-    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold all loads but the newest, which may yet be retried, into ``reduce`` of them."""
-        older = self.loads()[:-1]
-        if len(older) > 1:
-            base = f"{load_number(older[-1]):012d}{_BASE}{uuid.uuid4().hex[:12]}"
-            self._write(base, reduce(self.read(older)).drop("load_id"))
-            self.commit(base)
-
     def unused_folders(self, in_use: Collection[str] | None = None) -> list[str]:
         """The folders of loads that are not in use. They may be removed while no job is running."""
         used = {f"load_id={load}" for load in (self.loads() if in_use is None else in_use)}
@@ -98,12 +136,15 @@ class LoadTable:
             if name.startswith("load_id=") and name not in used
         ]
 
-    def _write(self, load: str, rows: DataFrame | None, partition_by: Sequence[str] = ()) -> None:
-        schema = self._schema(self.loads())
-        if rows is not None:
-            schema = _widen(schema, rows.schema)
-            rows.write.partitionBy(*partition_by).parquet(self._data(load))
-        files.create_file(self.spark, f"{self.folder}/_schemas/{load}.json", schema.json())
+    def _merge_before(self, number: int) -> None:
+        """Merge the widest span that ends before this number. A row is copied once per width."""
+        span = 1
+        while number and number % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        loads = [load for load in self.loads(number) if load_number(load) >= number - span]
+        if len(loads) > 1:
+            merged = self._merge(self.read(loads)).drop("load_id")
+            self.commit(self.stage(merged, number - 1, since=_first_number(loads[0])))
 
     def _data(self, load: str) -> str:
         return f"{self.folder}/load_id={load}"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from laplake.operators.sizing import prune
 from laplake.storage.keyed import KeyedTable
 from laplake.storage.loads import LoadTable
+from laplake.storage.scratch import materialize
 
 _ROW = ["session_ref", "seq"]
 
@@ -46,12 +47,11 @@ def land_new(table: LoadTable, rows: DataFrame, number: int) -> DataFrame:
     return table.add(new.sortWithinPartitions(*_ROW), number)
 
 
-def accumulate(
-    table: KeyedTable, totals: DataFrame, number: int, rows: DataFrame, **combine: Column
-) -> None:
-    """Fold the ``totals`` of a batch's ``rows`` into the stored totals of the same keys."""
+def accumulate(table: KeyedTable, totals: DataFrame, number: int, **combine: Column) -> None:
+    """Fold a batch's ``totals`` into the stored totals of the same keys."""
     if table.exists(before=number):
-        stored = table.read(sessions_of=rows, before=number)
+        totals = materialize(totals, "batch-totals")
+        stored = table.read(like=totals.select(*table.keys), before=number)
         totals = (
             totals.unionByName(stored.join(totals, table.keys, "left_semi"))
             .groupBy(*table.keys)

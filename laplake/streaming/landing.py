@@ -8,7 +8,7 @@ from laplake.datasets.samples import cut_into_laps
 from laplake.ingest.jobs import store_catalogue
 from laplake.keys import CAR, LAP
 from laplake.operators.frames import stack, tag
-from laplake.operators.sizing import prune
+from laplake.operators.sizing import prune, prune_to_spans
 from laplake.sources.feeds import Feeds
 from laplake.sources.schemas import payload_columns
 from laplake.storage.lake import ARTIFACT, NO_DATA, WRITTEN, Lake
@@ -66,8 +66,10 @@ def label_positions(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Streami
         pairs = [pair(new_samples, new_laps)]
         old_samples, old_laps = samples.read_before(number), laps.read_before(number)
         if old_samples is not None:
-            pairs.append(pair(new_samples, prune(old_laps, new_samples, "session_ref")))
-            pairs.append(pair(prune(old_samples, new_laps, "session_ref"), new_laps))
+            old_laps = prune(old_laps, new_samples, "session_ref")
+            old_samples = prune(old_samples, new_laps, "session_ref")
+            old_samples = prune_to_spans(old_samples, "ts", new_laps, "lap_start", "lap_end")
+            pairs += [pair(new_samples, old_laps), pair(old_samples, new_laps)]
         labelled.add(stack(pairs), number)
 
     both = stack(

@@ -31,7 +31,7 @@ def keep_leaderboard(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Stream
         merge_laps(laps, batch.select(*LAP, "seq", "lap_time"), number)
         sessions = batch.select("session_ref").distinct()
         cars = (
-            laps.read(sessions_of=batch)
+            laps.read(like=sessions)
             .join(batch, CAR, "left_semi")
             .groupBy(*CAR)
             .agg(
@@ -42,7 +42,7 @@ def keep_leaderboard(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Stream
             )
         )
         if board.exists(before=number):
-            standing = of_sessions(board.read(sessions_of=batch, before=number), sessions)
+            standing = of_sessions(board.read(like=sessions, before=number), sessions)
             cars = cars.unionByName(standing.join(batch, CAR, "left_anti").select(*cars.columns))
         board.upsert(rank_in_session(cars, "best_time", "board_position"), number)
 

@@ -70,7 +70,7 @@ def keep_speed_windows(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Stre
             .groupBy(*windows.keys)
             .agg(*[column.alias(name) for name, column in combine.items()])
         )
-        accumulate(windows, totals, number, new, **combine)
+        accumulate(windows, totals, number, **combine)
 
     return start_stream(feeds.stream("car_data", pace.files_per_batch), handle, folder, pace)
 
@@ -105,8 +105,8 @@ def keep_running_spells(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Str
         )
         pieces, stored = _join_up(moments, [*CAR, "slot"]), None
         if spells.exists(before=number):
-            stored = spells.read(sessions_of=new, before=number)
-            stored = stored.join(new.select(*CAR).distinct(), CAR, "left_semi")
+            cars = new.select(*CAR).distinct()
+            stored = spells.read(like=cars, before=number).join(cars, CAR, "left_semi")
             bounds = {"start_tick": to_tick("spell_start"), "end_tick": to_tick("spell_end")}
             pieces = pieces.unionByName(stored.withColumns(bounds).select(*pieces.columns))
         joined = _join_up(pieces, CAR).select(
@@ -116,8 +116,12 @@ def keep_running_spells(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Str
             "sample_count",
             "top_speed",
         )
-        absorbed = None if stored is None else stored.join(joined, spells.keys, "left_anti")
-        spells.upsert(joined, number, removed=absorbed)
+        if stored is None:
+            spells.upsert(joined, number)
+        else:
+            joined = materialize(joined, "spells")
+            absorbed = stored.join(joined, spells.keys, "left_anti")
+            spells.upsert(joined.subtract(stored), number, removed=absorbed)
 
     return start_stream(feeds.stream("car_data", pace.files_per_batch), handle, folder, pace)
 
@@ -153,7 +157,6 @@ def watch_red_flags(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Streami
             alerts,
             totals,
             number,
-            new,
             first_ts=F.min("first_ts"),
             sample_count=F.sum("sample_count"),
             top_speed=F.max("top_speed"),

@@ -30,12 +30,13 @@ def estimate_speed_quantiles(car_data: DataFrame, sessions: DataFrame) -> DataFr
 def estimate_ground_used(pos_data: DataFrame, sessions: DataFrame) -> DataFrame:
     """The distinct square metres with a fix per circuit and year; a null year means all years."""
     cell = F.xxhash64(*[F.floor(F.col(axis) / DECIMETRES_PER_METRE) for axis in "xy"])
-    years = (
-        with_circuit(position_fixes(pos_data).withColumn("cell", cell), sessions, "year")
-        .groupBy("circuit", "year")
-        .agg(F.count("*").alias("fixes"), F.hll_sketch_agg("cell", SKETCH_BITS).alias("cells"))
+    by_session = (
+        position_fixes(pos_data)
+        .groupBy("session_ref")
+        .agg(F.count("*").alias("fixes"), F.hll_sketch_agg(cell, SKETCH_BITS).alias("cells"))
     )
-    return years.groupingSets([["circuit", "year"], ["circuit"]], "circuit", "year").agg(
+    located = with_circuit(by_session, sessions, "year")
+    return located.groupingSets([["circuit", "year"], ["circuit"]], "circuit", "year").agg(
         F.sum("fixes").alias("fix_count"),
         F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("cell_count"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.functions.clock import SECOND
-from laplake.functions.columns import share
+from laplake.functions.columns import tally
 from laplake.keys import CAR
 from laplake.operators.timeline import in_time_order, interleave, is_original
 from laplake.sources.feeds import Feeds
@@ -72,15 +72,25 @@ def map_speeds(pos_data: DataFrame, car_data: DataFrame, sessions: DataFrame) ->
         .withColumn("sample", _nearest_known("lag", "sample"))
         .where(is_fix() & is_original() & (F.col("tick") - sample.tick <= MAX_SAMPLE_AGE))
     )
-    cell = [F.floor(F.col(axis) / MAP_CELL).alias(f"cell_{axis}") for axis in "xy"]
+    cell = {f"cell_{axis}": F.floor(F.col(axis) / MAP_CELL) for axis in "xy"}
+    by_session = (
+        pairs.withColumns(cell)
+        .groupBy("session_ref", *cell)
+        .agg(
+            F.count("*").alias("fixes"),
+            F.sum(sample.speed).alias("speed_sum"),
+            F.max(sample.speed).alias("top_speed"),
+            tally(sample.brake).alias("braking"),
+        )
+    )
     return (
-        with_circuit(pairs, sessions)
+        with_circuit(by_session, sessions)
         .groupBy("circuit", *cell)
         .agg(
-            F.count("*").alias("fix_count"),
-            F.avg(sample.speed).alias("mean_speed"),
-            F.max(sample.speed).alias("top_speed"),
-            share(sample.brake.eqNullSafe(True)).alias("brake_share"),
+            F.sum("fixes").alias("fix_count"),
+            (F.sum("speed_sum") / F.sum("fixes")).alias("mean_speed"),
+            F.max("top_speed").alias("top_speed"),
+            (F.sum("braking") / F.sum("fixes")).alias("brake_share"),
         )
     )
 

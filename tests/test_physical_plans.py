@@ -17,13 +17,14 @@ from tests.support import for_each_query, plan_of
         (signals.resample_telemetry, 1),
         (signals.chart_downsample, 1),
         (track.merge_car_position, 1),
+        (strategy.tyre_stints, 1),
         (signals.gear_usage, 3),
         (signals.braking_zones, 2),
         (samples.label_samples_once, 3),
         (laps.lap_telemetry_summary, 4),
     ],
 )
-def test_samples_stay_in_the_jvm_with_few_shuffles(cluster_spark, odd_source, query, shuffles):
+def test_queries_stay_in_the_jvm_with_few_shuffles(cluster_spark, odd_source, query, shuffles):
     plan = plan_of(query(cluster_spark, odd_source))
     assert plan.count("Exchange ") <= shuffles
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan)

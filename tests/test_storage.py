@@ -1,7 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from laplake.storage import loads
 from laplake.storage.keyed import KeyedTable
 from laplake.storage.loads import LoadTable
 from laplake.storage.scratch import materialize, scratch_folder
@@ -23,6 +26,8 @@ def test_a_repeated_number_is_not_stored_again(spark, tmp_path):
     table.add(spark.range(1), 7)
     assert values(table.add(spark.range(5), 7), "id") == [(0,)]
     assert table.read_before(7) is None and table.read_before(8).count() == 1
+    with pytest.raises(ValueError, match="already past load 0"):
+        table.add(spark.range(1), 0)
 
 
 def test_columns_may_be_added_but_not_retyped(spark, tmp_path):
@@ -34,24 +39,35 @@ def test_columns_may_be_added_but_not_retyped(spark, tmp_path):
         table.add(spark.sql("SELECT 'x' AS a"))
 
 
-def test_upserts_replace_and_remove_rows_also_after_compaction(spark, tmp_path):
+def test_many_loads_are_merged_without_changing_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "MERGE_FACTOR", 2)
+    table = LoadTable(spark, tmp_path)
+    for number in [*range(11), 10]:
+        table.add(spark.range(number, number + 1), number)
+    assert [loads.load_number(load) for load in table.loads()] == [7, 9, 10]
+    assert values(table.read(), "id") == [(number,) for number in range(11)]
+    assert table.read_before(10).count() == 10
+
+
+def test_upserts_replace_and_remove_rows_also_once_they_are_merged(spark, tmp_path, monkeypatch):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "key int, value string")
 
+    monkeypatch.setattr(loads, "MERGE_FACTOR", 2)
     table = KeyedTable(spark, tmp_path, ["key"])
-    table.upsert(rows((1, "a"), (2, "b"), (3, "c")))
-    table.upsert(rows((1, None)), removed=rows((2, None)))
+    table.upsert(rows((1, "a"), (2, "b"), (3, "c")), 3)
+    table.upsert(rows((1, "x")), removed=rows((2, None)))
+    table.upsert(rows((1, None)))
     table.upsert(rows((3, "d")))
-    for _ in range(2):
-        assert values(table.read(), "*") == [(1, None), (3, "d")]
-        assert values(table.read(before=3), "*") == [(1, None), (3, "c")]
-        table.compact()
-    assert len(table.changes.loads()) == len(table.changes.unused_folders()) == 2
+    assert len(table.changes.unused_folders()) == 2
+    assert values(table.read(), "*") == [(1, None), (3, "d")]
+    assert values(table.read(before=6), "*") == [(1, None), (3, "c")]
 
 
 def test_working_space_is_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in file for file in materialize(spark.range(3), "numbers").inputFiles())
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path).parent
+    files = materialize(spark.range(3), "numbers").inputFiles()
+    assert files and all(str(shared) in file for file in files)
     assert scratch_folder(spark, "numbers") != scratch_folder(spark, "numbers")
 
 

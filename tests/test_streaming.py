@@ -75,6 +75,7 @@ JOBS = {
 
 @pytest.mark.parametrize("statement", JOBS)
 def test_disorder_and_crashes_change_nothing(cluster_spark, tmp_path, monkeypatch, statement):
+    monkeypatch.setattr("laplake.storage.loads.MERGE_FACTOR", 2)
     job, followed, read = JOBS[statement]
     rows, folder = make_odd_feeds(seed=2), f"{tmp_path}/job"
     for feed in followed:
