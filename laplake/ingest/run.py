@@ -34,11 +34,14 @@ def run_plan(
     def store(dataset: str) -> None:
         planned = plan.where(F.col("dataset") == dataset)
         # A table's first load is written even if empty, which gives the table its columns.
-        must_write = dataset in with_work or not lake.table(dataset).loads()
-        rows = build_dataset(feeds, dataset, pending(planned)) if must_write else None
-        load = lake.stage(dataset, rows, run)
-        stored = count_rows(lake.table(dataset).read([load]), dataset)
-        lake.record(dataset, load, _settle(planned, stored, dataset))
+        if dataset in with_work or not lake.table(dataset).loads():
+            load = lake.stage(dataset, build_dataset(feeds, dataset, pending(planned)), run)
+            stored = count_rows(lake.table(dataset).read([load]), dataset)
+            counted = planned.join(stored, ARTIFACT, "left")
+        else:
+            load = lake.stage(dataset, None, run)
+            counted = planned.withColumn("row_count", F.lit(None).cast("bigint"))
+        lake.record(dataset, load, _settle(counted, dataset))
 
     in_turn = [dataset for dataset in datasets if dataset == SCHEDULE or not in_parallel]
     for dataset in in_turn:
@@ -54,10 +57,10 @@ def run_plan(
     return lake.manifest(datasets).where(F.col("run_id") == run)
 
 
-def _settle(planned: DataFrame, stored: DataFrame, dataset: str) -> DataFrame:
+def _settle(counted: DataFrame, dataset: str) -> DataFrame:
     """Give the pending artifacts their status, from the row counts read back."""
     if_empty = NO_DATA if dataset in NEEDS_ROWS else WRITTEN
     status = F.coalesce("status", F.when(F.col("row_count") > 0, WRITTEN).otherwise(if_empty))
-    return planned.join(stored, ARTIFACT, "left").withColumns(
+    return counted.withColumns(
         {"status": status, "row_count": F.when(status == WRITTEN, F.zeroifnull("row_count"))}
     )

@@ -33,6 +33,7 @@ HARMONICS = 20
 MAX_CORNER_RADIUS = 200
 MIN_CORNER_DEGREES = 25
 
+_GATES = ("entry", "apex", "exit")
 _LAYOUT = (
     "circuit string, length double, line array<struct<x:double,y:double>>,"
     " corners array<struct<corner_number:int,direction:string,degrees:double,radius:double,"
@@ -137,41 +138,32 @@ def place_on_line(runs: DataFrame, layouts: DataFrame) -> DataFrame:
     return projected.withColumn("path", F.zip_with("path", "places", placed)).drop("places", "line")
 
 
-def _speed_at(station: Column) -> Column:
-    """The speed at which a lap's ``steps`` first pass a station; null if none is seen to."""
-
-    def along(step: Column) -> Column:
-        return F.pmod(station - step.station, F.lit(STATIONS))
-
-    passing = F.filter("steps", lambda step: along(step) < step.advance)
-    speeds = F.transform(passing, lambda step: step.speed + step.gain * along(step) / step.advance)
-    return F.get(speeds, 0)
-
-
 def measure_corners(runs: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per lap and corner of its circuit, with the speeds at entry, apex and exit."""
-
-    def step(fix: Column, index: Column) -> Column:
-        following = F.get("path", index + 1)
-        advance = F.pmod(following.station - fix.station, F.lit(STATIONS))
-        is_sound = (following.tick - fix.tick <= MAX_BRIDGED_GAP) & (advance < STATIONS / 4)
-        return F.struct(
-            fix.station.alias("station"),
-            fix.speed.alias("speed"),
-            F.when(is_sound, advance).alias("advance"),
-            (following.speed - fix.speed).alias("gain"),
-        )
+    """One row per lap and corner that it is seen in, with the speeds at entry, apex and exit.
 
+    A speed is interpolated along the step between two fixes that first passes the station.
+    """
     laps = place_on_line(runs.where(F.col("lap_number").isNotNull()), layouts)
-    stepped = laps.withColumn("steps", F.transform("path", step))
-    return stepped.select("circuit", *LAP, "steps", F.inline("corners")).select(
-        *LAP,
-        "circuit",
-        "corner_number",
-        "direction",
-        "apex_x",
-        "apex_y",
-        *[_speed_at(F.col(gate)).alias(f"{gate}_speed") for gate in ("entry", "apex", "exit")],
+    fix, following = F.col("fix"), F.get("path", F.col("index") + 1)
+    advance = F.pmod(following.station - fix.station, F.lit(STATIONS))
+    steps = (
+        laps.select("*", F.posexplode("path").alias("index", "fix"))
+        .where((following.tick - fix.tick <= MAX_BRIDGED_GAP) & (advance < STATIONS / 4))
+        .withColumns({"advance": advance, "gain": following.speed - fix.speed})
+    )
+    along = {gate: F.pmod(F.col(gate) - fix.station, F.lit(STATIONS)) for gate in _GATES}
+    speeds = [
+        F.min_by(
+            fix.speed + F.col("gain") * F.try_divide(along[gate], "advance"),
+            F.when(along[gate] < F.col("advance"), fix.tick),
+        ).alias(f"{gate}_speed")
+        for gate in _GATES
+    ]
+    return (
+        steps.select("circuit", *LAP, "fix", "advance", "gain", F.inline("corners"))
+        .where(F.least(*along.values()) < F.col("advance"))
+        .groupBy(*LAP, "circuit", "corner_number", "direction", "apex_x", "apex_y")
+        .agg(*speeds)
     )
 
 

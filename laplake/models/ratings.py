@@ -9,7 +9,7 @@ from laplake.analysis.championship import official_results
 from laplake.functions.columns import div, tally
 from laplake.keys import WEEKEND
 from laplake.operators.field_sums import with_field_terms
-from laplake.operators.frames import stack, tag
+from laplake.operators.frames import no_rows, stack, tag
 from laplake.operators.joins import join_lookup
 from laplake.operators.latest import latest
 from laplake.operators.windows import running_sum, split_window
@@ -139,7 +139,7 @@ def follow_ratings(
     driver = ["series_id", "driver_id"]
     # Score and expectation both count a draw with oneself, which cancels out.
     score = (F.col("beaten") + F.col("level") / 2).alias("score")
-    history = ratings = finishers.sparkSession.createDataFrame([], _RATED).limit(0)
+    history = ratings = no_rows(finishers.sparkSession, _RATED)
     for leg, is_large in sorted(legs.select("leg", "is_large").distinct().collect()):
         races = legs.where((F.col("leg") == leg) & (F.col("is_large") == is_large))
         entries = (

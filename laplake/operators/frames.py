@@ -12,6 +12,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame, which the optimiser removes from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def one_row(spark: SparkSession, **constants) -> DataFrame:
     """A frame of a single row, such as one request."""
     return tag(spark.range(1, numPartitions=1).drop("id"), **constants)

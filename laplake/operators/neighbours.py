@@ -51,16 +51,18 @@ def _grow_tree(points: DataFrame, dimensions: int, leaf_size: int) -> tuple[Data
 def _route(queries: DataFrame, points: DataFrame, dimensions: int, depth: int) -> DataFrame:
     """Walk each query down to every other leaf whose box lies within its ``radius``."""
     axes = range(dimensions)
-    low, high = [f"low{axis}" for axis in axes], [f"high{axis}" for axis in axes]
+    at, low, high = ([f"{name}{axis}" for axis in axes] for name in ("at", "low", "high"))
+    coordinates = {at[axis]: F.col("vector")[axis] for axis in axes}
     leaves = points.groupBy(*_NODE).agg(
-        *[F.min(F.col("vector")[axis]).alias(low[axis]) for axis in axes],
-        *[F.max(F.col("vector")[axis]).alias(high[axis]) for axis in axes],
+        *[F.min(coordinates[at[axis]]).alias(low[axis]) for axis in axes],
+        *[F.max(coordinates[at[axis]]).alias(high[axis]) for axis in axes],
     )
     leaves = materialize(leaves, "leaf-boxes")
-    gaps = [f"greatest({low[a]} - vector[{a}], vector[{a}] - {high[a]}, 0D)" for a in axes]
-    in_reach = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) < F.col("radius") ** 2
+    squares = [f"pow(greatest({low[a]} - {at[a]}, {at[a]} - {high[a]}, 0D), 2)" for a in axes]
+    in_reach = F.expr(" + ".join(squares)) < F.col("radius") ** 2
 
-    queries = queries.withColumns({"home": F.col("node"), "node": F.lit(0).cast("bigint")})
+    start = {"home": F.col("node"), "node": F.lit(0).cast("bigint")}
+    queries = queries.withColumns({**start, **coordinates}).drop("vector")
     for levels_below in reversed(range(depth)):
         boxes = (
             leaves.groupBy("group", div("node", _FAN_OUT**levels_below).alias("child"))
@@ -69,7 +71,9 @@ def _route(queries: DataFrame, points: DataFrame, dimensions: int, depth: int) -
         )
         reached = join_lookup(queries, boxes, _NODE).where(in_reach)
         queries = reached.withColumn("node", F.col("child")).select(*queries.columns)
-    return queries.where(F.col("node") != F.col("home"))
+    return queries.where(F.col("node") != F.col("home")).select(
+        *_NODE, "id", "owner", F.array(*at).alias("vector")
+    )
 
 
 def _search(queries: pd.DataFrame, leaf: pd.DataFrame, count: int) -> pd.DataFrame:

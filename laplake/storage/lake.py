@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from laplake.functions.naming import schedule_artifact, session_artifact
 from laplake.keys import ALL_DATASETS, SCHEDULE, SEASON, SESSION_KEY
-from laplake.operators.frames import stack, tag
+from laplake.operators.frames import no_rows, stack, tag
 from laplake.operators.joins import join_lookup
 from laplake.operators.sizing import broadcast_if_few, prune
 from laplake.storage.loads import LoadTable, load_number
@@ -160,6 +160,8 @@ class Lake:
 
     def _read_outcomes(self, loads: dict[str, list[str]]) -> DataFrame:
         paths = [self._outcomes(dataset, load) for dataset in loads for load in loads[dataset]]
+        if not paths:
+            return no_rows(self.spark, _MANIFEST_SCHEMA)
         return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
 
     def _outcomes(self, dataset: str, load: str) -> str:
