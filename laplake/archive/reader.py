@@ -27,6 +27,15 @@ def _keys_in(path: Column, dataset: str) -> dict[str, Column]:
     return keys
 
 
+def list_entries(spark: SparkSession, folder: str, dataset: str) -> DataFrame | None:
+    """The sessions or seasons that have an entry of a dataset, or None if there is no entry."""
+    pattern = entry_pattern(folder, dataset)
+    if not files.has_match(spark, pattern):
+        return None
+    keys = _keys_in(F.col("path"), dataset)
+    return spark.read.format("binaryFile").load(pattern).withColumns(keys).select(*keys).distinct()
+
+
 def read_archive(
     spark: SparkSession,
     folder: str,

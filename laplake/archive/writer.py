@@ -1,5 +1,6 @@
 """Publishing tables with one named entry, or one partition, per session."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -12,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.archive.filesystem import open_path
-from laplake.archive.reader import entry_pattern, read_archive
+from laplake.archive.reader import list_entries, read_archive
 from laplake.datasets.builders import build_dataset
+from laplake.datasets.schedule import mark_events
 from laplake.functions import naming
 from laplake.functions.batches import starts_group
 from laplake.keys import SCHEDULE, SESSION_KEY
 from laplake.operators.frames import stack
 from laplake.sources.feeds import Feeds
+from laplake.sources.views import ready_sessions
 from laplake.storage import files
 from laplake.storage.lake import artifact_keys, artifact_of, count_rows
-from laplake.storage.scratch import scratch_folder
+from laplake.storage.scratch import materialize, scratch_folder
 
 _ROWS_PER_FILE = 2_000_000
 
@@ -56,17 +59,14 @@ def _file_sized(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def write_entries(
     rows: DataFrame, dataset: str, folder: str, columns: Sequence[str] | None = None
 ) -> int:
-    """Write a dataset into an archive that does not hold it yet, and return the number of rows.
+    """Write entries that an archive does not hold yet, and return the number of their rows.
 
     The rows should be sorted so that each artifact's lie together. They keep their order, across
     an entry's files by name. Spark's own writer cannot name its output, so each task writes its
     share of the entries with Arrow. A file appears by rename, under a name that depends only on its
     place in the input, so a retried task leaves the same archive.
     """
-    spark = rows.sparkSession
-    if files.has_match(spark, entry_pattern(folder, dataset)):
-        raise FileExistsError(f"{folder} already holds {dataset}; export to a new folder")
-    archive = files.qualify(spark, folder)
+    archive = files.qualify(rows.sparkSession, folder)
     keys, columns = artifact_keys(dataset), list(columns or rows.columns)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,10 +90,33 @@ def write_entries(
     return rows.mapInArrow(write, "rows bigint").agg(F.zeroifnull(F.sum("rows"))).first()[0]
 
 
+def _not_yet_archived(feeds: Feeds, dataset: str, folder: str) -> DataFrame | None:
+    """The seasons or ready sessions without an entry, or None if that is all of them."""
+    archived = list_entries(feeds.spark, folder, dataset)
+    if archived is None:
+        return None
+    known = mark_events(feeds.schedule) if dataset == SCHEDULE else ready_sessions(feeds.sessions)
+    return materialize(known.join(archived, archived.columns, "left_anti"), "not-archived")
+
+
 def export_archive(feeds: Feeds, datasets: Sequence[str], folder: str) -> None:
-    """Publish datasets as a flat archive. Each entry keeps its stamp, so that it reads alone."""
-    for dataset in datasets:
-        write_entries(build_dataset(feeds, dataset, spread_out=True), dataset, folder)
+    """Add the entries that a flat archive lacks. Each keeps its stamp, so that it reads alone.
+
+    Existing entries stay as they are. A large entry has several files, and may be incomplete after
+    an export that died; such an archive is not added to.
+    """
+    journal = f"{folder}/_exports"
+    stages = Counter(name.rpartition(".")[2] for name in files.list_names(feeds.spark, journal))
+    if stages["started"] != stages["finished"]:
+        raise RuntimeError(f"an export to {folder} did not finish; export to a new folder")
+    tables = {
+        name: build_dataset(feeds, name, _not_yet_archived(feeds, name, folder), spread_out=True)
+        for name in datasets
+    }
+    files.create_file(feeds.spark, f"{journal}/{stages['started']}.started")
+    for dataset, rows in tables.items():
+        write_entries(rows, dataset, folder)
+    files.create_file(feeds.spark, f"{journal}/{stages['started']}.finished")
 
 
 def write_partitioned(rows: DataFrame, dataset: str, folder: str) -> DataFrame:

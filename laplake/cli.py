@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from laplake.analysis.comparison import compare_drivers
 from laplake.archive.writer import export_archive
 from laplake.catalog import find_queries
+from laplake.datasets.single import open_session
 from laplake.functions.columns import each
 from laplake.ingest.compaction import compact
 from laplake.ingest.jobs import (
@@ -63,7 +64,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     fields = ("series_id", "year", "event_name", "session_type", "driver_a", "driver_b")
     request = one_row(spark, request_id=1, **{name: getattr(args, name) for name in fields})
-    laps = compare_drivers(Feeds(spark, args.source), request)
+    feeds = Feeds(spark, args.source)
+    try:
+        open_session(feeds, args.series_id, args.year, args.event_name, args.session_type)
+    except LookupError as problem:
+        raise SystemExit(str(problem)) from None
+    laps = compare_drivers(feeds, request)
     _deliver(laps.drop("request_id").orderBy("lap_number"), args)
 
 
@@ -131,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("source")
 
-    export = command("export", _export, "publish datasets as a flat archive")
+    export = command("export", _export, "add what is new to a flat archive")
     export.add_argument("source")
     export.add_argument("folder")
 

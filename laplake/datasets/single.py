@@ -9,7 +9,7 @@ from laplake.datasets.builders import build_dataset
 from laplake.functions.text import is_car_number
 from laplake.keys import SCHEDULE
 from laplake.operators.frames import one_row, tag
-from laplake.plans.resolve import resolve_by_name, resolve_sessions
+from laplake.plans.resolve import closest_events, resolve_by_name, resolve_sessions
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import ready_sessions
 
@@ -39,10 +39,14 @@ def open_session(
     """Find a session by round number or event name. ``LookupError`` says why there is none."""
     request = one_row(feeds.spark, series_id=series_id, year=year, session_type=session_type)
     if isinstance(event, str):
-        resolved = resolve_by_name(tag(request, event_name=event), feeds.schedule, feeds.sessions)
+        request = tag(request, event_name=event)
+        found = resolve_by_name(request, feeds.schedule, feeds.sessions).first()
     else:
-        resolved = resolve_sessions(tag(request, round_number=event), feeds.sessions)
-    found = resolved.first()
+        found = resolve_sessions(tag(request, round_number=event), feeds.sessions).first()
+    if found.round_number is None:
+        similar = closest_events(request, feeds.schedule).first().matched_name
+        hint = f"; did you mean {similar!r}?" if similar else ""
+        raise LookupError(f"Event not found: {year} {event}{hint}")
     if not found.is_loaded:
         problem = "not found" if found.session_ref is None else "not loaded"
         raise LookupError(f"Session {problem}: {year} {event} {session_type}")

@@ -39,7 +39,7 @@ _RATED = (
 def list_finishers(results: DataFrame) -> DataFrame:
     """Each classified driver's best ``position`` in a session, and how the ``field`` compares.
 
-    ``beaten`` counts the drivers behind, and ``level`` those in that position, the driver included.
+    ``beaten`` counts those who finished behind, and ``level`` all who share that position.
     """
     finishers = (
         results.dropna(subset=["driver_id", "finish_position"])

@@ -17,12 +17,12 @@ _PROBED_REPEATS = 20
 _COPIES_PER_CHUNK = 10_000
 
 
-def has_hot_repeats(feed: DataFrame) -> bool:
-    """Whether a thin probe of the feed finds a row with about ``HOT_REPEATS`` copies or more."""
+def has_hot_repeats(feed: DataFrame, keys: Sequence[str] = ("session_ref", "seq")) -> bool:
+    """Whether a thin probe finds about ``HOT_REPEATS`` or more rows that agree in ``keys``."""
     if is_small(feed):
         return False
     probe = feed.sample(fraction=min(1.0, _PROBED_REPEATS / HOT_REPEATS), seed=0)
-    counts = probe.groupBy("session_ref", "seq").count()
+    counts = probe.groupBy(*keys).count()
     return not counts.where(F.col("count") >= _PROBED_REPEATS).isEmpty()
 
 

@@ -15,7 +15,8 @@ from laplake.functions.clock import MINUTE, to_tick
 from laplake.functions.columns import div
 from laplake.keys import CAR
 from laplake.operators.frames import stack, tag
-from laplake.operators.repeats import without_hot_repeats
+from laplake.operators.latest import latest
+from laplake.operators.repeats import has_hot_repeats
 
 SLICE = 2 * MINUTE
 SLOTS = 2048
@@ -60,7 +61,11 @@ def in_time_order(*tie_breakers: str) -> WindowSpec:
 
 
 def _sample_columns(feed: DataFrame, channels: Sequence[str]) -> DataFrame:
-    return without_hot_repeats(feed.select(*CAR, "seq", "ts", *channels))
+    """The columns in use; reduced before the shuffle if a stuck source or clock piles up rows."""
+    instant = [*CAR, "ts"]
+    if has_hot_repeats(feed, instant):
+        return latest(feed, instant, ["seq", *channels])
+    return feed.select(*instant, "seq", *channels)
 
 
 def _last_of_each(samples: DataFrame, *same: str) -> DataFrame:

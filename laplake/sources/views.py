@@ -7,7 +7,7 @@ from laplake.functions.clock import to_tick
 from laplake.keys import CAR, LAP, STAMP
 from laplake.operators.joins import join_lookup
 from laplake.operators.latest import latest
-from laplake.operators.repeats import without_hot_repeats
+from laplake.operators.repeats import has_hot_repeats
 from laplake.operators.timeline import join_spans, latest_samples
 
 MAX_SPEED = 400
@@ -57,8 +57,9 @@ def current_laps(laps: DataFrame, *columns: str) -> DataFrame:
 
 def current_laps_by_car(laps: DataFrame, *columns: str) -> DataFrame:
     """The same, partitioned by car, so that windows over a car's laps need no further shuffle."""
-    versions = without_hot_repeats(laps.select(*LAP, "seq", *columns))
-    return current_laps(versions.repartition(*CAR), *columns)
+    if has_hot_repeats(laps, LAP):
+        return current_laps(laps, *columns).repartition(*CAR)
+    return current_laps(laps.repartition(*CAR), *columns)
 
 
 def current_results(results: DataFrame, *columns: str) -> DataFrame:

@@ -20,11 +20,12 @@ from laplake.streaming.batches import CATCH_UP, Pace, land_new, start_stream
 def follow_catalogue(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Store each ready session in the save folder as it appears in the catalogue.
 
-    A repeated batch finds its artifacts in the manifest and skips them.
+    A repeated batch or session finds its artifacts in the manifest, and they are skipped.
     """
 
     def handle(sessions: DataFrame, number: int) -> None:
-        store_catalogue(feeds.replace(sessions=sessions), folder)
+        loaded = sessions.where("is_loaded").dropDuplicates(["session_ref"])
+        store_catalogue(feeds.replace(sessions=loaded), folder)
 
     return start_stream(feeds.stream("sessions", pace.files_per_batch), handle, folder, pace)
 

@@ -134,14 +134,13 @@ def watch_red_flags(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Streami
     offences = LoadTable(feeds.spark, f"{folder}/offences")
     alerts = alert_table(feeds.spark, folder)
     red = find_periods(feeds.status).where(F.col("status") == "red flagged")
-    stoppages = materialize(
+    stoppages = LoadTable(feeds.spark, f"{folder}/stoppages").add(
         red.select(
             "session_ref",
             F.col("period_start").alias("red_since"),
             to_tick("period_start").alias("start_tick"),
             F.coalesce(to_tick("period_end"), F.lit(FOREVER)).alias("end_tick"),
-        ),
-        "stoppages",
+        )
     )
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -2,7 +2,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
+from pyspark.sql import functions as F
 
 from laplake.archive import mixed, writer
 from laplake.archive.reader import read_archive
@@ -19,16 +20,25 @@ def test_query_matches_its_statement(query, setting):
     assert_as_stated(query, *setting)
 
 
-def test_an_archive_reads_back_as_written_and_each_entry_alone(spark, odd_source, tmp_path):
+def test_a_growing_archive_reads_back_whole_and_each_entry_alone(spark, odd_source, tmp_path):
     feeds, folder = Feeds(spark, odd_source), f"{tmp_path}/an archive"
-    writer.export_archive(feeds, ["schedule", "race_control", "status"], folder)
+    earlier = {name: feeds[name].where("series_id = 1") for name in ("schedule", "sessions")}
+    for seen in (feeds.replace(**earlier), feeds):
+        writer.export_archive(seen, ["schedule", "race_control", "status"], folder)
     for dataset in ("schedule", "race_control"):
         expected = build_dataset(feeds, dataset).toArrow()
         assert_same_rows(read_archive(spark, folder, dataset), expected)
     assert set(pd.read_parquet(f"{folder}/1/2023_schedule.parquet")["year"]) == {2023}
     assert read_archive(spark, folder, "laps", LAPS).count() == 0
-    with pytest.raises(FileExistsError):
-        writer.export_archive(feeds, ["status"], folder)
+
+
+def test_an_archive_is_not_added_to_after_a_failed_export(spark, odd_source, tmp_path):
+    feeds = Feeds(spark, odd_source)
+    broken = feeds.status.withColumn("status", F.raise_error("power cut").cast("string"))
+    with pytest.raises(PySparkException, match="power cut"):
+        writer.export_archive(feeds.replace(status=broken), ["status"], str(tmp_path))
+    with pytest.raises(RuntimeError, match="did not finish"):
+        writer.export_archive(feeds, ["status"], str(tmp_path))
 
 
 def test_a_large_entry_keeps_its_order_across_tasks_and_files(spark, tmp_path, monkeypatch):

@@ -1,5 +1,9 @@
+import re
+from pathlib import Path
+
 import pytest
 
+from laplake.catalog import find_queries
 from laplake.cli import main
 from laplake.storage.lake import Lake
 from tests.support import values, write_feeds
@@ -37,6 +41,11 @@ def test_compare_writes_its_result(spark, source, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/out"), "difference") == [(-3,)]
 
 
+def test_compare_suggests_the_event_that_was_probably_meant(source):
+    with pytest.raises(SystemExit, match="did you mean 'Harbour Prix'"):
+        main(["compare", source, "1", "2023", "Harbor Prix", "R", "ABA", "2"])
+
+
 def test_query_export_and_follow(source, tmp_path, capsys):
     main(["query", "fastest_laps", source])
     assert "gap_to_best" in capsys.readouterr().out
@@ -46,6 +55,11 @@ def test_query_export_and_follow(source, tmp_path, capsys):
     assert (tmp_path / "live" / "board").exists()
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == find_queries().keys()
+
+
 def test_years_need_a_series(capsys):
     with pytest.raises(SystemExit):
         main(["ingest", "feeds", "lake", "--years", "2023"])

@@ -99,7 +99,7 @@ def test_hot_repeats_are_dropped_before_the_shuffle(cluster_spark, monkeypatch):
     for copies, is_thinned in [(1, False), (2_000, True)]:
         feed = feed_frame(cluster_spark, "car_data", ordinary + [{"seq": 0, "speed": 0}] * copies)
         samples = timeline.latest_samples(feed, ["speed"])
-        assert ("HashAggregate" in plan_of(samples)) == is_thinned
+        assert ("partial_max_by" in plan_of(samples)) == is_thinned
         assert values(samples, "speed") == [(1,), (3,)]
 
 

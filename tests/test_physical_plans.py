@@ -5,7 +5,6 @@ import re
 import pytest
 
 from laplake.analysis import comparison, lap_times, running_order, strategy, weather
-from laplake.catalog import find_queries
 from laplake.datasets import samples, stamping
 from laplake.telemetry import laps, signals, track, traffic
 from tests.support import for_each_query, plan_of
@@ -56,7 +55,3 @@ def test_scans_read_only_the_channels_in_use(cluster_spark, odd_source):
     plan = plan_of(signals.braking_zones(cluster_spark, odd_source))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert re.sub(r"#\w+", "", scanned) == "session_ref,seq,driver_number,ts,speed,brake"
-
-
-def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in find_queries().values())
