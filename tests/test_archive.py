@@ -1,7 +1,10 @@
+import time
+
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
@@ -41,11 +44,20 @@ def test_an_archive_is_not_added_to_after_a_failed_export(spark, odd_source, tmp
         writer.export_archive(feeds, ["status"], str(tmp_path))
 
 
-def test_a_large_entry_keeps_its_order_across_tasks_and_files(spark, tmp_path, monkeypatch):
+def test_a_large_entry_keeps_its_order_though_tasks_fail(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(writer, "_ROWS_PER_FILE", 10_000)
     rows = spark.range(60_000, numPartitions=2).selectExpr(
         "id", "1 AS series_id", "2023 AS year", "1 AS round_number", "'SQ' AS session_type"
     )
+
+    def fail_once_near_the_end(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                time.sleep(1)
+                raise OSError("executor lost")
+            yield batch
+
+    rows = rows.mapInArrow(fail_once_near_the_end, rows.schema)
     assert writer.write_entries(rows, "telemetry", str(tmp_path), ["id"]) == 60_000
     parts = sorted((tmp_path / "1" / "202301SQ_telemetry.parquet").iterdir())
     assert len(parts) == 6
