@@ -114,7 +114,7 @@ def find_rejects(feeds: Feeds, sessions: DataFrame) -> DataFrame:
     lap_checks = feeds.laps.groupBy(*CAR).agg(
         F.bool_or(_is_backwards().eqNullSafe(True)).alias("has_invalid_lap")
     )
-    cars = of_sessions(feeds.entrants, sessions).join(lap_checks, CAR, "left")
+    cars = of_sessions(feeds.entrants.select(*CAR), sessions).join(lap_checks, CAR, "left")
     reason = (
         F.when(F.col("has_invalid_lap").isNull(), "no_laps")
         .when(F.col("has_invalid_lap"), "invalid_lap")

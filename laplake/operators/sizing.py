@@ -43,8 +43,8 @@ def _within(column: str, rows: DataFrame, low: str, high: str) -> Column:
     return F.col(column).between(*_constants(bounds.select(F.explode("bounds")), 2))
 
 
-def _among(column: str, rows: DataFrame) -> Column:
-    """A condition that lists the values of a column while they are few, else gives their range."""
+def among(column: str, rows: DataFrame) -> Column:
+    """A condition that all the rows pass: their values while those are few, else their range."""
     values = _constants(rows.select(column).dropna().distinct(), _MAX_LISTED_KEYS + 1)
     if len(values) <= _MAX_LISTED_KEYS:
         return F.col(column).isin(values)
@@ -59,7 +59,7 @@ def prune(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     """
     if not is_small(table):
         for column in columns:
-            table = table.where(_among(column, wanted))
+            table = table.where(among(column, wanted))
     return table
 
 

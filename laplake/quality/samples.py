@@ -54,7 +54,8 @@ def validate_samples(car_data: DataFrame, folder: str) -> tuple[DataFrame, DataF
     )
     verdict = F.when(F.col("bad_channels").isNull(), "clean").otherwise("quarantine")
     judged = checked.withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(folder)
+    in_order = judged.sortWithinPartitions("verdict", "session_ref", "seq")
+    in_order.write.partitionBy("verdict").parquet(folder)
     stored = car_data.sparkSession.read.schema(judged.schema).parquet(folder)
     return (
         stored.where(F.col("verdict") == "clean").drop("verdict", "bad_channels"),

@@ -22,7 +22,7 @@ from laplake.functions.naming import schedule_artifact, session_artifact
 from laplake.keys import ALL_DATASETS, SCHEDULE, SEASON, SESSION_KEY
 from laplake.operators.frames import no_rows, stack, tag
 from laplake.operators.joins import join_lookup
-from laplake.operators.sizing import broadcast_if_few, prune
+from laplake.operators.sizing import among, broadcast_if_few, is_small
 from laplake.storage.loads import LoadTable, load_number
 
 # What identifies an artifact.
@@ -126,11 +126,8 @@ class Lake:
         """Every artifact ever written, with its ``recorded_rows`` and ``row_count`` as read back.
 
         The two differ where stored data has gone missing. Only key columns are read. With
-        ``seasons_of``, the counts only hold for the seasons that occur in that frame.
+        ``seasons_of``, seasons that don't occur in that frame may be left out.
         """
-        recorded = self.recorded(datasets).select(
-            *ARTIFACT, "dataset", "load_id", F.col("row_count").alias("recorded_rows")
-        )
         tables = [
             tag(self.table(name).read().select("load_id", *artifact_keys(name)), dataset=name)
             for name in datasets
@@ -138,8 +135,13 @@ class Lake:
         ]
         # The empty frame supplies the key columns while some or all tables don't exist.
         keys = stack([self.manifest([]).select("load_id", "dataset", *SESSION_KEY), *tables])
-        if seasons_of is not None:
-            keys = prune(keys, seasons_of, *SEASON)
+        recorded = self.recorded(datasets)
+        if seasons_of is not None and not is_small(keys):
+            in_seasons = among("series_id", seasons_of) & among("year", seasons_of)
+            keys, recorded = keys.where(in_seasons), recorded.where(in_seasons)
+        recorded = recorded.select(
+            *ARTIFACT, "dataset", "load_id", F.col("row_count").alias("recorded_rows")
+        )
         is_schedule = F.col("dataset") == SCHEDULE
         artifact = F.when(is_schedule, schedule_artifact()).otherwise(session_artifact("dataset"))
         counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))

@@ -81,3 +81,25 @@ def test_passes_in_a_large_shuffled_field_with_ties(cluster_spark):
     assert values(passes, "passing_number", "passed_number") == sorted(
         (a, b) for a in ends for b in ends if ends[a][0] > ends[b][0] and ends[a][1] < ends[b][1]
     )
+
+
+def test_an_undercut_must_be_answered_within_three_laps(spark):
+    # In session n the leader stops n laps after the chaser, who is ahead from lap 5 on.
+    laps = [
+        {
+            "session_ref": answer,
+            "driver_number": number,
+            "lap_number": lap,
+            "lap_end": at(lap * 40 + behind),
+            "pit_in": at(lap * 40) if lap == stop else None,
+        }
+        for answer in range(5)
+        for lap in range(1, 9)
+        for number, stop, behind in [("1", 2 + answer, 0), ("2", 2, 1 if lap < 5 else -1)]
+    ]
+    attempts = strategy.judge_undercuts(feed_frame(spark, "laps", laps))
+    assert values(attempts, "session_ref", "driver_number", "rival_lap", "succeeded") == [
+        (1, "2", 3, False),
+        (2, "2", 4, True),
+        (3, "2", 5, True),
+    ]
