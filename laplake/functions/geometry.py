@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from laplake.functions.columns import ColumnOrName
 
 # Point-to-segment distances worked on at once; few enough to stay in the processor's cache.
-_CHUNK = 32_768
+_CHUNK = 16_384
+
+# The directions, from ``low`` to ``high`` radians off its ``axis``, in which a ray from the point
+# ``anchor`` passes close to all points since. The farthest of those is ``reach`` away.
+_CONE = np.dtype([("anchor", int), *[(name, float) for name in ("axis", "low", "high", "reach")]])
 
 
 def _unpack(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -26,28 +30,11 @@ def _unpack(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _onto_segments(points, starts, steps) -> tuple[np.ndarray, np.ndarray]:
-    """How far along each segment a point's closest place is, and the offset from there."""
+    """How far along each segment a point's closest place is, and the squared distance to it."""
+    dx, dy = points.real - starts.real, points.imag - starts.imag
     lengths = np.maximum(steps.real**2 + steps.imag**2, np.finfo(float).tiny)
-    offsets = points - starts
-    along = np.clip((offsets * np.conj(steps)).real / lengths, 0, 1)
-    return along, offsets - along * steps
-
-
-def _closest_segments(points: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The index of each point's closest segment, with the pairwise work done by matrix products."""
-    points, starts, steps = (
-        each.view(float).reshape(-1, 2) for each in (points - starts[0], starts - starts[0], steps)
-    )
-    lengths = np.maximum((steps**2).sum(axis=1), np.finfo(float).tiny)
-    closest = []
-    for some in np.array_split(points, len(points) * len(starts) // _CHUNK + 1):
-        reach = some @ steps.T - (starts * steps).sum(axis=1)
-        along = np.clip(reach / lengths, 0, 1)
-        # The squared distance, less the square of the point, which is the same for all segments.
-        excess = (starts**2).sum(axis=1) - 2 * some @ starts.T
-        excess += along * (along * lengths - 2 * reach)
-        closest.append(excess.argmin(axis=1))
-    return np.concatenate(closest)
+    along = np.clip((dx * steps.real + dy * steps.imag) / lengths, 0, 1)
+    return along, (dx - along * steps.real) ** 2 + (dy - along * steps.imag) ** 2
 
 
 def project_onto_loop(path: ColumnOrName, loop: ColumnOrName) -> Column:
@@ -64,56 +51,67 @@ def project_onto_loop(path: ColumnOrName, loop: ColumnOrName) -> Column:
             on_loop[corners[low:high].tobytes()].append(np.arange(bounds[row], bounds[row + 1]))
         distance, station = np.empty((2, len(points)))
         for shared_loop, rows in on_loop.items():
-            some, starts = np.concatenate(rows), np.frombuffer(shared_loop, complex)
-            steps = np.roll(starts, -1) - starts
-            segment = _closest_segments(points[some], starts, steps)
-            along, offsets = _onto_segments(points[some], starts[segment], steps[segment])
-            distance[some], station[some] = np.abs(offsets), segment + along
+            indexes, starts = np.concatenate(rows), np.frombuffer(shared_loop, complex)
+            steps = np.diff(starts, append=starts[0])
+            for some in np.array_split(indexes, len(indexes) * len(starts) // _CHUNK + 1):
+                along, squares = _onto_segments(points[some, None], starts, steps)
+                row, segment = np.arange(len(some)), squares.argmin(axis=1)
+                distance[some] = np.sqrt(squares[row, segment])
+                station[some] = segment + along[row, segment]
         found = pa.StructArray.from_arrays([distance, station], ["distance", "station"])
         return pa.ListArray.from_arrays(bounds.astype(np.int32), found)
 
     return project(path, loop)
 
 
+def _open_cones(anchors: np.ndarray) -> np.ndarray:
+    cones = np.zeros(len(anchors), _CONE)
+    cones["anchor"], cones["low"], cones["high"] = anchors, -np.inf, np.inf
+    return cones
+
+
+def _aim(cones: np.ndarray, targets: np.ndarray, points: np.ndarray, tolerance: float):
+    """Whether each anchor may be joined straight to its target. Then narrow its cone by that."""
+    anchors = cones["anchor"]
+    offset = points[targets] - points[anchors]
+    length = np.abs(offset)
+    cones["axis"] = np.where(cones["reach"] > tolerance, cones["axis"], np.angle(offset))
+    bearing = np.angle(offset * np.exp(-1j * cones["axis"]))
+    valid = (cones["low"] <= bearing) & (bearing <= cones["high"])
+    # A cone vouches for a ray. Where the path has doubled back, check the segment itself.
+    for each in np.flatnonzero(valid & (cones["reach"] > np.maximum(length, tolerance))):
+        skipped = points[anchors[each] + 1 : targets[each]]
+        _, squares = _onto_segments(skipped, points[anchors[each]], offset[each])
+        valid[each] = squares.max() <= tolerance**2
+
+    spread = np.arcsin(tolerance / np.maximum(length, tolerance))
+    spread[length <= tolerance] = np.inf
+    cones["low"] = np.maximum(cones["low"], bearing - spread)
+    cones["high"] = np.minimum(cones["high"], bearing + spread)
+    cones["reach"] = np.maximum(cones["reach"], length)
+    return valid
+
+
 def _shortest_chains(points: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
     """Each point's predecessor on a shortest chain of valid shortcuts from its path's start.
 
-    This is the cone method of Chan and Chin, run on all paths in step. Every earlier point is an
-    anchor for as long as some direction from it passes within tolerance of all points since.
+    This is the cone method of Chan and Chin, run on all paths in step. An earlier point can start
+    a shortcut until its cone closes, which on a bending path takes only a few steps.
     """
     parent, links = np.arange(len(points)), np.zeros(len(points), int)
-    path_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    heads, anchor = bounds[:-1], np.empty(0, int)
-    low, high, reach, axis = np.empty((4, 0))
-    for step in range(1, np.diff(bounds).max(initial=0)):
-        heads = heads[heads + step < bounds[path_of[heads] + 1]]
-        anchor = np.concatenate([anchor, heads + step - 1])
-        fresh = np.repeat([[-np.inf], [np.inf], [0], [0]], len(heads), axis=1)
-        cones = np.hstack([[low, high, reach, axis], fresh])
-        target = bounds[path_of[anchor]] + step
-        alive = (cones[0] <= cones[1]) & (target < bounds[path_of[anchor] + 1])
-        anchor, target, (low, high, reach, axis) = anchor[alive], target[alive], cones[:, alive]
-
-        offset = points[target] - points[anchor]
-        length = np.abs(offset)
-        axis = np.where(reach > tolerance, axis, np.angle(offset))
-        bearing = np.angle(offset * np.exp(-1j * axis))
-        valid = (low <= bearing) & (bearing <= high)
-        # A cone vouches for a ray. Where the path has doubled back, check the segment itself.
-        for each in np.flatnonzero(valid & (reach > np.maximum(length, tolerance))):
-            skipped = points[anchor[each] + 1 : target[each]]
-            _, gaps = _onto_segments(skipped, points[anchor[each]], offset[each])
-            valid[each] = np.abs(gaps).max() <= tolerance
-
-        by_links = np.flatnonzero(valid)[np.argsort(links[anchor[valid]], kind="stable")]
-        reached, best = np.unique(target[by_links], return_index=True)
-        parent[reached] = anchor[by_links[best]]
+    firsts, sizes = bounds[:-1], np.diff(bounds)
+    path_of, cones = np.repeat(np.arange(len(sizes)), sizes), _open_cones(firsts[:0])
+    for step in range(1, sizes.max(initial=0)):
+        is_open = (cones["low"] <= cones["high"]) & (sizes[path_of[cones["anchor"]]] > step)
+        cones = np.concatenate([cones[is_open], _open_cones(firsts[sizes > step] + step - 1)])
+        targets = firsts[path_of[cones["anchor"]]] + step
+        valid = _aim(cones, targets, points, tolerance)
+        anchors, targets = cones["anchor"][valid], targets[valid]
+
+        by_links = np.argsort(links[anchors], kind="stable")
+        reached, best = np.unique(targets[by_links], return_index=True)
+        parent[reached] = anchors[by_links[best]]
         links[reached] = links[parent[reached]] + 1
-
-        spread = np.arcsin(tolerance / np.maximum(length, tolerance))
-        spread[length <= tolerance] = np.inf
-        low, high = np.maximum(low, bearing - spread), np.minimum(high, bearing + spread)
-        reach = np.maximum(reach, length)
     return parent
 
 

@@ -81,10 +81,9 @@ def fit_strengths(finishers: DataFrame, updates: int = STRENGTH_UPDATES) -> Data
     against_opponents = F.sum(F.col("sign") * F.col("term")) - F.col("alone") / (2 * strength)
     updated = ((F.col("wins") + 1) / (2 / (strength + 1) + against_opponents)).alias("strength")
     for _ in range(updates):
-        seated = join_lookup(seats, drivers, ["driver_id"])
+        seated = materialize(join_lookup(seats, drivers, ["driver_id"]), "strengths")
         terms = with_field_terms(seated, [*_PLACE, "sign"], "strength")
         drivers = terms.groupBy("driver_id", "duels", "wins", "alone").agg(updated)
-        drivers = materialize(drivers, "strengths")
     return drivers.drop("alone")
 
 

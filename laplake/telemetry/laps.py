@@ -121,8 +121,8 @@ def _best_lap_samples(car_data: DataFrame, laps: DataFrame) -> DataFrame:
     )
 
 
-def compare_best_laps(car_data: DataFrame, laps: DataFrame, marks: int = MARKS) -> DataFrame:
-    """The seconds in which each car's best lap reaches each mark, against the session's fastest."""
+def split_best_laps(car_data: DataFrame, laps: DataFrame, marks: int = MARKS) -> DataFrame:
+    """The seconds ``elapsed`` when each car's best lap first reaches each ``mark``."""
     samples = _with_travel(_best_lap_samples(car_data, laps))
     samples = samples.withColumn("travel_before", F.lag("travel").over(_along_lap()))
     target = F.col("mark") * F.col("in_all")
@@ -131,12 +131,16 @@ def compare_best_laps(car_data: DataFrame, laps: DataFrame, marks: int = MARKS)
     # A lap without distance is at every mark from its start.
     early = F.coalesce(F.try_divide(overshoot / marks, "speed"), "step")
     elapsed = (F.col("tick") - F.col("start_tick") - early) / SECOND
-    splits = materialize(
+    return materialize(
         samples.withColumn("mark", each(range(1, marks + 1)))
         .where((overshoot >= 0) & not_yet)
         .select(*CAR, "mark", "lap_number", "lap_time", elapsed.alias("elapsed")),
         "split-times",
     )
+
+
+def compare_splits(splits: DataFrame) -> DataFrame:
+    """Add each split's ``delta`` to that of the session's fastest lap."""
     fastest = splits.groupBy("session_ref", "mark").agg(
         F.min_by("elapsed", F.struct("lap_time", "driver_number")).alias("fastest")
     )
@@ -147,6 +151,21 @@ def compare_best_laps(car_data: DataFrame, laps: DataFrame, marks: int = MARKS)
     )
 
 
+def find_sector_leaders(splits: DataFrame) -> DataFrame:
+    """The car that is quickest from each mark to the next, and its lead over the mean car.
+
+    Times that agree to the microsecond go to the faster lap, then to the lower number.
+    """
+    entered = F.lag("elapsed", default=0).over(Window.partitionBy(*CAR).orderBy("mark"))
+    sectors = splits.withColumn("seconds", F.col("elapsed") - entered)
+    leader = F.min(F.struct(F.round("seconds", 6), "lap_time", "driver_number", "seconds"))
+    return sectors.groupBy("session_ref", F.col("mark").alias("mini_sector")).agg(
+        leader.driver_number.alias("driver_number"),
+        leader.seconds.alias("seconds"),
+        (F.avg("seconds") - leader.seconds).alias("lead_over_mean"),
+    )
+
+
 def lap_telemetry_summary(spark: SparkSession, source: str) -> DataFrame:
     """Telemetry reduced to one row per lap."""
     feeds = Feeds(spark, source)
@@ -162,4 +181,10 @@ def lap_distance_trace(spark: SparkSession, source: str) -> DataFrame:
 def fastest_lap_delta(spark: SparkSession, source: str) -> DataFrame:
     """Where along the lap each driver's best lap gains or loses against the session's fastest."""
     feeds = Feeds(spark, source)
-    return compare_best_laps(feeds.car_data, feeds.laps)
+    return compare_splits(split_best_laps(feeds.car_data, feeds.laps))
+
+
+def mini_sector_leaders(spark: SparkSession, source: str) -> DataFrame:
+    """Whose best lap is quickest through each twentieth of the lap, for colouring a track map."""
+    feeds = Feeds(spark, source)
+    return find_sector_leaders(split_best_laps(feeds.car_data, feeds.laps))

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,10 +14,12 @@ from tests.brute_force import elo_history
 from tests.support import (
     assert_as_stated,
     assert_same_rows,
+    at,
     for_each_query,
     run_sql,
     stated,
     values,
+    write_feeds,
 )
 
 
@@ -91,6 +95,38 @@ def test_wet_laps_are_recognised_on_unseen_weekends(spark, sample_source):
     assert laps["wet_score"].between(0, 1).all() and (wet[:, None] > dry).mean() >= 0.95
 
 
+def test_odd_laps_all_get_a_sound_score(cluster_spark, odd_source):
+    times = forecast.lap_time_forecast(cluster_spark, odd_source)
+    assert_same_rows(times.drop("predicted_time"), run_sql(odd_source, load_sql("forecast_laps")))
+    assert times.toPandas()["predicted_time"].between(1, 1e9).all()
+    wetness = wet_laps.wet_lap_classifier(cluster_spark, odd_source)
+    assert_same_rows(wetness.drop("wet_score"), run_sql(odd_source, load_sql("wet_lap_labels")))
+    assert wetness.toPandas()["wet_score"].between(0, 1).all()
+
+
+def test_planted_effects_are_learned_from_the_odd_weekend_alone(spark, tmp_path):
+    # A stop costs a fifth of a lap and rain halves the throttle. Weekend 2 says otherwise.
+    laps, car_data, weather = [], [], []
+    for weekend, lap in product((1, 2), range(1, 41)):
+        start, stops, lifts = lap * 40, lap % 5 == 0, lap % 2 == 0
+        session = {"session_ref": weekend}
+        time = 40_000_000 + lap % 3 * 1_000 + stops * weekend**3 * 8_000_000
+        bounds = {"lap_start": at(start), "lap_end": at(start + 40)}
+        pit_out = at(start) if stops else None
+        laps.append({**session, **bounds, "lap_number": lap, "lap_time": time, "pit_out": pit_out})
+        weather.append({**session, "ts": at(start), "rainfall": lifts == (weekend == 1)})
+        sample = {**session, "speed": 200, "throttle": 50 if lifts else 100}
+        car_data += [{**sample, "ts": at(start + second)} for second in range(10)]
+    sessions = [{"session_ref": weekend, "round_number": weekend} for weekend in (1, 2)]
+    source = write_feeds(tmp_path, sessions=sessions, laps=laps, car_data=car_data, weather=weather)
+
+    times = values(forecast.lap_time_forecast(spark, source), "lap_number", "predicted_time")
+    planted = [48e6 if lap % 5 == 0 else 40e6 for lap in range(2, 41)]
+    assert [time for _, time in times] == pytest.approx(planted, rel=0.01)
+    scores = values(wet_laps.wet_lap_classifier(spark, source), "lap_number", "wet_score")
+    assert [score for _, score in scores] == pytest.approx([0, 1] * 20, abs=0.05)
+
+
 def test_models_fall_back_when_there_is_nothing_to_learn(spark, odd_source, tmp_path):
     feeds = Feeds(spark, odd_source)
     laps = forecast.forecast_examples(feeds)

@@ -14,6 +14,7 @@ from tests.support import assert_as_stated, at, feed_frame, for_each_query, stat
     laps.lap_telemetry_summary,
     laps.lap_distance_trace,
     laps.fastest_lap_delta,
+    laps.mini_sector_leaders,
     signals.resample_telemetry,
     signals.braking_zones,
     signals.gear_usage,
@@ -46,7 +47,8 @@ def test_a_whole_field_on_one_spot_is_counted_exactly(spark):
 def test_a_lap_without_distance_is_at_every_mark_at_once(spark):
     samples = feed_frame(spark, "car_data", [{"speed": 90}, {"ts": at(1), "speed": 0}])
     lap = feed_frame(spark, "laps", [{"lap_time": 9, "lap_start": at(0), "lap_end": at(9)}])
-    assert values(laps.compare_best_laps(samples, lap), "elapsed", "delta") == [(0, 0)] * 20
+    splits = laps.compare_splits(laps.split_best_laps(samples, lap))
+    assert values(splits, "elapsed", "delta") == [(0, 0)] * 20
 
 
 def test_simplified_lines_stay_close_with_the_fewest_fixes(setting):
