@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from laplake.datasets.stamping import index_feed, stamp
 from laplake.operators.frames import stack, tag
+from laplake.operators.sizing import is_small
 from laplake.sources.feeds import Feeds
 from laplake.sources.schemas import NUMBERED_FEEDS, table_name
 from laplake.sources.views import of_sessions, ready_sessions
@@ -12,7 +13,10 @@ from laplake.sources.views import of_sessions, ready_sessions
 
 def build_log(feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """All rows and columns of a feed for the given sessions, indexed and stamped."""
-    return index_feed(stamp(feed, sessions))
+    # Indexing reads its input more than once, so a join goes first only if it needs no shuffle.
+    if is_small(sessions):
+        return index_feed(stamp(feed, sessions))
+    return stamp(index_feed(feed), sessions)
 
 
 def session_scan(spark: SparkSession, source: str) -> DataFrame:

@@ -45,6 +45,10 @@ class Feeds:
         """The feeds as they are now, with some of them swapped for other frames."""
         return Feeds(self.spark, self.folder, **{**self._given, **frames})
 
+    def reopen(self) -> Feeds:
+        """The feeds as they are now, with the files that have landed since they were opened."""
+        return self.replace()
+
     def schema(self, feed: str) -> StructType:
         """The declared columns of a stored feed, then its extra ones.
 

@@ -8,6 +8,7 @@ from laplake.analysis.flags import find_periods
 from laplake.functions.clock import MINUTE, SECOND, from_tick, micros_between, to_tick
 from laplake.functions.columns import div, each
 from laplake.keys import CAR
+from laplake.operators.sizing import prune
 from laplake.operators.timeline import FOREVER, join_spans, number_runs, on_timeline
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import has_speed, is_moving
@@ -126,24 +127,27 @@ def keep_running_spells(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Str
     return start_stream(feeds.stream("car_data", pace.files_per_batch), handle, folder, pace)
 
 
+def _stoppages(status: DataFrame) -> DataFrame:
+    red = find_periods(status).where(F.col("status") == "red flagged")
+    spans = red.select(
+        "session_ref",
+        F.col("period_start").alias("red_since"),
+        to_tick("period_start").alias("start_tick"),
+        F.coalesce(to_tick("period_end"), F.lit(FOREVER)).alias("end_tick"),
+    )
+    return materialize(spans, "stoppages")
+
+
 def watch_red_flags(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep one alert per car and stoppage in which it is still at racing speed.
 
-    The stoppages are taken from the status feed as it is when the job starts.
+    Each batch is judged by the status feed as it is then; a later report changes no past alert.
     """
     offences = LoadTable(feeds.spark, f"{folder}/offences")
     alerts = alert_table(feeds.spark, folder)
-    red = find_periods(feeds.status).where(F.col("status") == "red flagged")
-    stoppages = LoadTable(feeds.spark, f"{folder}/stoppages").add(
-        red.select(
-            "session_ref",
-            F.col("period_start").alias("red_since"),
-            to_tick("period_start").alias("start_tick"),
-            F.coalesce(to_tick("period_end"), F.lit(FOREVER)).alias("end_tick"),
-        )
-    )
 
     def handle(batch: DataFrame, number: int) -> None:
+        stoppages = _stoppages(prune(feeds.reopen().status, batch, "session_ref"))
         fast = on_timeline(batch.where((F.col("speed") > RED_FLAG_SPEED) & has_speed()))
         offending = join_spans(fast, stoppages, ["session_ref"], closed="left")
         new = land_new(offences, offending.select(*_SAMPLE, "red_since"), number)

@@ -1,10 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from laplake.session import build_session
 from tests.odd_feeds import make_odd_feeds
-from tests.support import write_feeds
+from tests.support import assert_as_stated, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +49,28 @@ def odd_source(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("odd"), **make_odd_feeds(seed=1))
 
 
+def _setting(request, name):
+    session = {"sample": "spark", "odd": "cluster_spark"}[name]
+    return request.getfixturevalue(session), request.getfixturevalue(f"{name}_source")
+
+
 @pytest.fixture(params=["sample", "odd"])
 def setting(request):
     """A session and a source: sample feeds with default plans, or odd ones with cluster plans."""
-    session = "spark" if request.param == "sample" else "cluster_spark"
-    return request.getfixturevalue(session), request.getfixturevalue(f"{request.param}_source")
+    return _setting(request, request.param)
+
+
+@pytest.fixture(scope="module")
+def assert_matches_statement(request):
+    """``assert_as_stated`` for a query and setting, worked out ahead for the module's tests.
+
+    Small queries spend most of their time being planned on one core, so several run at once.
+    """
+    cases = [
+        (item.callspec.params["query"], _setting(request, item.callspec.params["setting"]))
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(5) as pool:
+        checks = {case: pool.submit(assert_as_stated, case[0], *case[1]) for case in cases}
+    return lambda query, setting: checks[query, setting].result()

@@ -10,7 +10,7 @@ from laplake.analysis import (
     strategy,
     weather,
 )
-from tests.support import assert_as_stated, at, feed_frame, for_each_query, values, write_feeds
+from tests.support import at, feed_frame, for_each_query, values, write_feeds
 
 
 @for_each_query(
@@ -39,8 +39,8 @@ from tests.support import assert_as_stated, at, feed_frame, for_each_query, valu
     championship.teammate_head_to_head,
     championship.driver_team_history,
 )
-def test_query_matches_its_statement(query, setting):
-    assert_as_stated(query, *setting)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 def test_a_comparison_takes_corrections_and_keeps_laps_that_only_one_drove(spark, tmp_path):

@@ -13,14 +13,14 @@ from laplake.archive.reader import read_archive
 from laplake.datasets.builders import build_dataset
 from laplake.keys import SESSION_KEY
 from laplake.sources.feeds import Feeds
-from tests.support import assert_as_stated, assert_same_rows, at, for_each_query, values
+from tests.support import assert_same_rows, at, for_each_query, values
 
 LAPS = "lap_number int, lap_time bigint, lap_start timestamp_ntz, compound string"
 
 
 @for_each_query(writer.archive_export, writer.partitioned_results)
-def test_query_matches_its_statement(query, setting):
-    assert_as_stated(query, *setting)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 def test_a_growing_archive_reads_back_whole_and_each_entry_alone(spark, odd_source, tmp_path):

@@ -35,8 +35,8 @@ from tests.support import assert_as_stated, at, feed_frame, for_each_query, valu
     tables.order_samples,
     tables.driver_rejects,
 )
-def test_query_matches_its_statement(query, setting):
-    assert_as_stated(query, *setting)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 @pytest.mark.parametrize(

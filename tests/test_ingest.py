@@ -15,7 +15,6 @@ from laplake.statements import load_sql
 from laplake.storage.lake import Lake
 from laplake.storage.loads import LoadTable
 from tests.support import (
-    assert_as_stated,
     assert_same_rows,
     at,
     feed_frame,
@@ -33,8 +32,8 @@ from tests.support import (
     reports.written_report,
     corrections.results_revisions,
 )
-def test_query_matches_its_statement(query, setting):
-    assert_as_stated(query, *setting)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 def _in_both_races(*rows):

@@ -12,7 +12,6 @@ from laplake.sources.feeds import Feeds
 from laplake.statements import load_sql
 from tests.brute_force import elo_history
 from tests.support import (
-    assert_as_stated,
     assert_same_rows,
     at,
     for_each_query,
@@ -24,8 +23,8 @@ from tests.support import (
 
 
 @for_each_query(ratings.driver_strength, network.teammate_network, degradation.tyre_degradation)
-def test_query_matches_its_statement(query, setting):
-    assert_as_stated(query, *setting)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 def _assert_elo(history, source):

@@ -1,5 +1,5 @@
 from laplake.plans import artifacts, requests, resolve
-from tests.support import assert_as_stated, feed_frame, for_each_query, values
+from tests.support import feed_frame, for_each_query, values
 
 
 @for_each_query(
@@ -14,8 +14,8 @@ from tests.support import assert_as_stated, feed_frame, for_each_query, values
     resolve.session_ids,
     artifacts.artifact_names,
 )
-def test_query_matches_its_statement(query, setting):
-    assert_as_stated(query, *setting)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 def test_edits_are_counted_in_characters_and_ties_go_to_the_earlier_event(spark):

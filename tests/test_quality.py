@@ -1,6 +1,6 @@
 from laplake.quality import feeds, laps, samples
 from laplake.sources.feeds import Feeds
-from tests.support import assert_as_stated, for_each_query, values
+from tests.support import for_each_query, values
 
 
 @for_each_query(
@@ -11,8 +11,8 @@ from tests.support import assert_as_stated, for_each_query, values
     samples.sample_dropouts,
     samples.telemetry_validation,
 )
-def test_query_matches_its_statement(query, setting):
-    assert_as_stated(query, *setting)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 def test_every_distinct_sample_is_either_clean_or_quarantined(spark, odd_source, tmp_path):

@@ -11,7 +11,6 @@ from laplake.streaming import landing, leaderboard, monitors
 from laplake.streaming.batches import Pace
 from tests.odd_feeds import make_odd_feeds
 from tests.support import (
-    assert_as_stated,
     assert_same_rows,
     deliver,
     for_each_query,
@@ -29,8 +28,9 @@ from tests.support import (
     monitors.stream_running_spells,
     monitors.stream_red_flag_alerts,
 )
-def test_query_matches_its_statement(query, spark, sample_source):
-    assert_as_stated(query, spark, sample_source)
+@pytest.mark.parametrize("setting", ["sample"], indirect=True)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 def _appended(name):

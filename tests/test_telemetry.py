@@ -7,7 +7,7 @@ import pytest
 from laplake.keys import LAP
 from laplake.telemetry import laps, lines, signals, sketches, track, traffic
 from tests.brute_force import fewest_points, gap_to_segment
-from tests.support import assert_as_stated, at, feed_frame, for_each_query, stated, values
+from tests.support import at, feed_frame, for_each_query, stated, values
 
 
 @for_each_query(
@@ -24,8 +24,8 @@ from tests.support import assert_as_stated, at, feed_frame, for_each_query, stat
     traffic.nearest_car,
     lines.race_line_deviation,
 )
-def test_query_matches_its_statement(query, setting):
-    assert_as_stated(query, *setting)
+def test_query_matches_its_statement(query, setting, assert_matches_statement):
+    assert_matches_statement(query, setting)
 
 
 def test_a_braking_zone_over_several_slices_stays_one(spark):
