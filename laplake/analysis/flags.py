@@ -8,6 +8,7 @@ from laplake.functions.columns import each
 from laplake.keys import LAP
 from laplake.operators.asof import in_log_order, join_asof
 from laplake.operators.frames import stack
+from laplake.operators.repeats import without_hot_repeats
 from laplake.operators.windows import previous, row_number, running_sum
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import current_laps
@@ -21,7 +22,7 @@ _PERIOD = ["session_ref", "period_number"]
 
 def find_periods(status: DataFrame) -> DataFrame:
     """Each session's runs of one status. A period ends as the next starts, and the last never."""
-    reports = status.select("session_ref", "seq", "ts", "status").dropna()
+    reports = without_hot_repeats(status.select("session_ref", "seq", "ts", "status").dropna())
     changes = in_log_order(reports, _SESSION, before=previous("status")).where(
         ~F.col("status").eqNullSafe(F.col("before"))
     )
@@ -60,8 +61,9 @@ def yellow_switches(race_control: DataFrame) -> DataFrame:
     states = flags.select(
         "session_ref", "sector", "seq", "ts", (flag != "CLEAR").cast("int").alias("is_yellow")
     )
+    sector = ["session_ref", "sector"]
     sector_steps = (
-        in_log_order(states, ["session_ref", "sector"], was_yellow=previous("is_yellow"))
+        in_log_order(without_hot_repeats(states), sector, was_yellow=previous("is_yellow"))
         .withColumn("step", F.col("is_yellow") - F.zeroifnull("was_yellow"))
         .where(step != 0)
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from laplake.functions.clock import to_tick
 from laplake.functions.columns import div
 from laplake.operators.frames import stack, tag
+from laplake.operators.latest import latest
+from laplake.operators.repeats import has_hot_repeats
 from laplake.operators.timeline import SLICE
 from laplake.operators.windows import Running, previous, split_window
 
@@ -34,6 +36,8 @@ def join_asof(
         F.col("seq").alias("_seq"),
         F.struct(*columns).alias("_entry"),
     )
+    if has_hot_repeats(entries, [*keys, "_at"]):
+        entries = latest(entries, [*keys, "_at"], ["_seq", "_entry"], by="_seq")
     merged = stack(
         [tag(entries, _is_row=False), tag(rows.withColumn("_at", F.col(at)), _is_row=True)]
     )

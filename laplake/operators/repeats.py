@@ -48,17 +48,15 @@ def unfold_copies(rows: DataFrame, copies: str, index: str) -> DataFrame:
     return chunks.withColumn(index, F.explode(numbers)).drop("_chunk", copies)
 
 
-def count_once(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``row_count`` and ``distinct_rows`` of each group. ``keys`` must include ``session_ref``.
+def count_in_parts(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``row_count`` and ``distinct_rows`` add up to those of each group of ``keys``.
 
     Each run of 64 ``seq`` values is folded into one bit mask before the shuffle, which then moves
-    a fraction of what a distinct count would.
+    a fraction of what a distinct count would. ``keys`` must include ``session_ref``.
     """
     place = F.col("seq").bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    masks = feed.groupBy(*keys, F.shiftright("seq", 6)).agg(
-        F.count("*").alias("row_count"), F.bit_or(bit).alias("mask")
-    )
-    return masks.groupBy(*keys).agg(
-        F.sum("row_count").alias("row_count"), F.sum(F.bit_count("mask")).alias("distinct_rows")
+    parts = feed.groupBy(*keys, F.shiftright("seq", 6)).agg(
+        F.count("*").alias("row_count"), F.bit_count(F.bit_or(bit)).alias("distinct_rows")
     )
+    return parts.select(*keys, "row_count", "distinct_rows")

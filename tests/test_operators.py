@@ -149,8 +149,8 @@ def test_a_large_group_gives_each_pair_once(spark):
 def test_repeats_count_once_over_the_whole_range_of_seq(spark):
     numbers = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
     feed = feed_frame(spark, "status", [{"seq": seq} for seq in numbers * 2])
-    counts = repeats.count_once(feed, ["session_ref"])
-    assert values(counts, "row_count", "distinct_rows") == [(18, 9)]
+    counts = repeats.count_in_parts(feed, ["session_ref"])
+    assert values(counts, F.sum("row_count"), F.sum("distinct_rows")) == [(18, 9)]
 
 
 def test_pruning_reaches_the_scan_of_a_large_table(spark, cluster_spark, tmp_path):

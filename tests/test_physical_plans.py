@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from laplake.analysis import comparison, lap_times, running_order, strategy, weather
+from laplake.analysis import comparison, flags, lap_times, running_order, strategy, weather
 from laplake.datasets import samples, stamping
+from laplake.operators import repeats
 from laplake.telemetry import laps, signals, track, traffic
-from tests.support import for_each_query, plan_of
+from tests.support import assert_as_stated, for_each_query, plan_of
 
 
 @pytest.mark.parametrize(
@@ -51,6 +52,20 @@ def test_only_block_summaries_are_sorted_by_whole_sessions(cluster_spark, odd_so
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Broadcast", plan)
 
 
+@for_each_query(
+    flags.status_periods,
+    flags.laps_under_yellow,
+    weather.lap_weather,
+    strategy.tyre_stints,
+    samples.label_samples_once,
+    track.merge_car_position,
+)
+def test_plans_for_hot_repeats_give_the_same_rows(query, cluster_spark, odd_source, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_REPEATS", 1)
+    monkeypatch.setattr(repeats, "_PROBED_REPEATS", 1)
+    assert_as_stated(query, cluster_spark, odd_source)
+
+
 def test_scans_read_only_the_channels_in_use(cluster_spark, odd_source):
     plan = plan_of(signals.braking_zones(cluster_spark, odd_source))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
