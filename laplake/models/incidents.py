@@ -13,6 +13,7 @@ from laplake.functions.columns import tally
 from laplake.keys import CAR, LAP
 from laplake.models.circuits import STATIONS, learn_layouts, place_on_line, trace_runs
 from laplake.operators.asof import join_asof
+from laplake.operators.frames import stack, tag
 from laplake.operators.joins import join_lookup
 from laplake.operators.latest import latest
 from laplake.operators.timeline import number_runs
@@ -69,28 +70,30 @@ def _compare_with_usual(placed: DataFrame) -> DataFrame:
     )
 
 
-def _find_drop_outs(runs: DataFrame, laps: DataFrame) -> DataFrame:
-    """The ``tick`` at which each car that left a race early, other than by the pits, last moved.
+def _find_drop_outs(placed: DataFrame, laps: DataFrame) -> DataFrame:
+    """The last moving fix of each car that left a race early, other than by the pits.
 
     A car that goes on completing laps has only lost its sample feed.
     """
-    moved = F.array_max(F.filter("path", lambda fix: fix.speed > 0).tick)
-    races = runs.where(F.col("session_type").isin("R", "S"))
-    cars = races.groupBy(*CAR).agg(F.max(moved).alias("tick"))
+    moved = F.array_max(F.filter("path", lambda fix: fix.speed > 0))
+    races = placed.where(F.col("session_type").isin("R", "S")).withColumn("moved", moved)
+    place = ["lap_number", "circuit", "tick", "x", "y", "offset"]
+    cars = latest(races.dropna(subset="moved").select("*", "moved.*"), CAR, place, by="tick")
     finished = current_laps(laps, "lap_end", "pit_in").dropna(subset="lap_end")
     last_laps = latest(finished, CAR, ["lap_number", "lap_end", "pit_in"], by="lap_number")
     first_to_finish = F.min_by("lap_end", F.struct(-F.col("lap_number"), "lap_end"))
     ends = last_laps.groupBy("session_ref").agg(to_tick(first_to_finish).alias("race_end"))
     last_seen = F.greatest("tick", to_tick("lap_end"))
-    early = join_lookup(cars.join(last_laps, CAR, "left"), ends, ["session_ref"]).where(
+    cars = cars.join(last_laps.drop("lap_number"), CAR, "left")
+    early = join_lookup(cars, ends, ["session_ref"]).where(
         F.col("pit_in").isNull() & (F.col("race_end") - last_seen > DROP_OUT_LEAD)
     )
-    return early.select(*CAR, "tick", F.lit(True).alias("is_last"))
+    return tag(early.select(*CAR, *place), is_last=True)
 
 
 def _group_episodes(odd_fixes: DataFrame) -> DataFrame:
     tick = F.col("tick")
-    moments = odd_fixes.dropDuplicates([*CAR, "tick"])
+    moments = odd_fixes.dropDuplicates([*CAR, "tick", "is_last"])
     moments = moments.withColumns({"start_tick": tick, "end_tick": tick})
     kind = (
         F.when(tally("is_last") > 0, "failure")
@@ -121,9 +124,8 @@ def find_incidents(
     ``spin`` if it all but stops and carries on, and ``excursion`` if it leaves the line at speed.
     """
     placed = materialize(place_on_line(runs, layouts).drop("corners"), "placed-runs")
-    drop_outs = materialize(_find_drop_outs(runs, laps), "drop-outs")
-    fixes = _compare_with_usual(placed).join(drop_outs, [*CAR, "tick"], "left")
-    odd_fixes = fixes.where(F.col("is_slow") | F.col("is_wide") | F.col("is_last"))
+    unusual = _compare_with_usual(placed).where(F.col("is_slow") | F.col("is_wide"))
+    odd_fixes = stack([unusual, _find_drop_outs(placed, laps)])
     episodes = materialize(_group_episodes(odd_fixes), "episodes")
 
     flag, session = F.col("flag"), ["session_ref"]
