@@ -1,23 +1,15 @@
 """Publishing tables with one named entry, or one partition, per session."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.archive.filesystem import open_path
+from laplake.archive.entries import write_entries
 from laplake.archive.reader import list_entries, read_archive
 from laplake.datasets.builders import build_dataset
 from laplake.datasets.schedule import mark_events
-from laplake.functions import naming
-from laplake.functions.batches import starts_group
 from laplake.keys import SCHEDULE, SESSION_KEY
 from laplake.operators.frames import stack
 from laplake.sources.feeds import Feeds
@@ -26,69 +18,6 @@ from laplake.storage import files
 from laplake.storage.lake import artifact_keys, artifact_of, count_rows
 from laplake.storage.scratch import materialize, scratch_folder
 
-_ROWS_PER_FILE = 2_000_000
-
-
-def _entry_path(dataset: str, key: tuple) -> str:
-    series, *rest = key
-    if dataset == SCHEDULE:
-        return f"{series}/{naming.SCHEDULE_ARTIFACT_FORMAT % tuple(rest)}"
-    session = naming.SESSION_ID_FORMAT % tuple(rest)
-    return f"{series}/{naming.SESSION_ARTIFACT_FORMAT % (session, dataset)}"
-
-
-def _runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple]:
-    """Cut batches wherever the key changes, giving ``(key, rows)``."""
-    for batch in filter(len, batches):
-        for start, end in pairwise([*np.flatnonzero(starts_group(batch, keys)), len(batch)]):
-            yield tuple(batch[key][start].as_py() for key in keys), batch.slice(start, end - start)
-
-
-def _file_sized(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for piece in pieces:
-        held.append(piece)
-        rows += len(piece)
-        if rows >= _ROWS_PER_FILE:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def write_entries(
-    rows: DataFrame, dataset: str, folder: str, columns: Sequence[str] | None = None
-) -> int:
-    """Write entries that an archive does not hold yet, and return the number of their rows.
-
-    The rows should be sorted so that each artifact's lie together. They keep their order, across
-    an entry's files by name. Spark's own writer cannot name its output, so each task writes its
-    share of the entries with Arrow. A file appears by rename, under a name that depends only on its
-    place in the input, so a retried task leaves the same archive.
-    """
-    archive = files.qualify(rows.sparkSession, folder)
-    keys, columns = artifact_keys(dataset), list(columns or rows.columns)
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        filesystem, root = open_path(archive)
-        tables = (
-            (f"{root}/{_entry_path(dataset, key)}", table)
-            for key, run in groupby(_runs(batches, keys), key=itemgetter(0))
-            for table in _file_sized(piece.select(columns) for _, piece in run)
-        )
-        written = 0
-        for number, (entry, table) in enumerate(tables):
-            name = f"part-{task.partitionId():07d}-{number:07d}.parquet"
-            hidden = f"{entry}/.{name}.{task.taskAttemptId()}"
-            filesystem.create_dir(entry)
-            pq.write_table(table, hidden, filesystem=filesystem)
-            filesystem.move(hidden, f"{entry}/{name}")
-            written += len(table)
-        yield pa.record_batch({"rows": [written]})
-
-    return rows.mapInArrow(write, "rows bigint").agg(F.zeroifnull(F.sum("rows"))).first()[0]
-
 
 def _not_yet_archived(feeds: Feeds, dataset: str, folder: str) -> DataFrame | None:
     """The seasons or ready sessions without an entry, or None if that is all of them."""

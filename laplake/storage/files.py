@@ -12,22 +12,31 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """A path with the scheme and root under which Spark would resolve it."""
-    filesystem, location = _locate(spark, path)
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    # The listing comes over as one text, since a call per path is slow for thousands of them.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder if it is missing, and return its path with scheme and root."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
     return filesystem.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    # The listing comes over as one text, since a call per name is slow for thousands of them.
-    statuses = filesystem.listStatus(location)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    paths = _paths(spark, filesystem.listStatus(location)) if filesystem.exists(location) else []
+    return sorted(path.rpartition("/")[2] for path in paths)
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    matches = filesystem.globStatus(location)
+    return _paths(spark, matches) if matches else []
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
@@ -36,6 +45,14 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (filesystem, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     filesystem, location = _locate(spark, path)

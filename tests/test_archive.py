@@ -8,12 +8,12 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
-from laplake.archive import mixed, writer
+from laplake.archive import entries, mixed, writer
 from laplake.archive.reader import read_archive
 from laplake.datasets.builders import build_dataset
 from laplake.keys import SESSION_KEY
 from laplake.sources.feeds import Feeds
-from tests.support import assert_same_rows, at, for_each_query, values
+from tests.support import assert_same_rows, at, for_each_query, stated, values
 
 LAPS = "lap_number int, lap_time bigint, lap_start timestamp_ntz, compound string"
 
@@ -35,6 +35,16 @@ def test_a_growing_archive_reads_back_whole_and_each_entry_alone(spark, odd_sour
     assert read_archive(spark, folder, "laps", LAPS).count() == 0
 
 
+def test_exported_telemetry_is_in_reading_order(cluster_spark, odd_source, tmp_path):
+    writer.export_archive(Feeds(cluster_spark, odd_source), ["telemetry"], str(tmp_path))
+    rows = pd.concat(map(pd.read_parquet, sorted(tmp_path.glob("*/*_telemetry.parquet/part-*"))))
+    stored = rows.sort_values("session_ref", kind="stable")
+    expected = pd.DataFrame(stated(odd_source, "order_samples"))
+    expected = expected.sort_values(["session_ref", "stored_position"])
+    columns = ["session_ref", "driver_number", "ts", "lap_number"]
+    assert stored[columns].values.tolist() == expected[columns].values.tolist()
+
+
 def test_an_archive_is_not_added_to_after_a_failed_export(spark, odd_source, tmp_path):
     feeds = Feeds(spark, odd_source)
     broken = feeds.status.withColumn("status", F.raise_error("power cut").cast("string"))
@@ -44,8 +54,10 @@ def test_an_archive_is_not_added_to_after_a_failed_export(spark, odd_source, tmp
         writer.export_archive(feeds, ["status"], str(tmp_path))
 
 
-def test_a_large_entry_keeps_its_order_though_tasks_fail(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(writer, "_ROWS_PER_FILE", 10_000)
+@pytest.mark.parametrize("in_place", [True, False])
+def test_a_large_entry_keeps_its_order_though_tasks_fail(spark, tmp_path, monkeypatch, in_place):
+    monkeypatch.setattr(entries, "_arrow_reaches", lambda folder: in_place)
+    monkeypatch.setattr(entries, "_ROWS_PER_FILE", 10_000)
     rows = spark.range(60_000, numPartitions=2).selectExpr(
         "id", "1 AS series_id", "2023 AS year", "1 AS round_number", "'SQ' AS session_type"
     )
@@ -58,14 +70,13 @@ def test_a_large_entry_keeps_its_order_though_tasks_fail(spark, tmp_path, monkey
             yield batch
 
     rows = rows.mapInArrow(fail_once_near_the_end, rows.schema)
-    assert writer.write_entries(rows, "telemetry", str(tmp_path), ["id"]) == 60_000
-    parts = sorted((tmp_path / "1" / "202301SQ_telemetry.parquet").iterdir())
+    entries.write_entries(rows, "telemetry", str(tmp_path), ["id"])
+    parts = sorted((tmp_path / "1" / "202301SQ_telemetry.parquet").glob("[!.]*"))
     assert len(parts) == 6
     assert pd.concat(map(pd.read_parquet, parts))["id"].tolist() == list(range(60_000))
 
 
-def test_files_of_other_tools_are_converted_each_by_its_own_schema(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(mixed, "_SPLIT_BYTES", 500)
+def test_files_of_other_tools_are_converted_each_by_its_own_schema(spark, tmp_path):
     folder, start = tmp_path / "100% laps", pd.Timestamp(at(0.000001))
     folder.mkdir()
     from_pandas = {
