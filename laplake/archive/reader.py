@@ -1,12 +1,15 @@
 """Reading one dataset across an archive, with each row's session taken from its entry's name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.archive.mixed import read_mixed
 from laplake.keys import SCHEDULE, SESSION_TYPES
 from laplake.storage import files
 
+# Beyond this many folders, Spark lists them on the executors.
+_MANY_SERIES = 32
+
 
 def entry_pattern(folder: str, dataset: str, by_series: bool = True) -> str:
     """A glob for exactly the entries of one dataset."""
@@ -27,13 +30,27 @@ def _keys_in(path: Column, dataset: str) -> dict[str, Column]:
     return keys
 
 
-def list_entries(spark: SparkSession, folder: str, dataset: str) -> DataFrame | None:
-    """The sessions or seasons that have an entry of a dataset, or None if there is no entry."""
-    pattern = entry_pattern(folder, dataset)
-    if not files.has_match(spark, pattern):
-        return None
+def _scan(
+    spark: SparkSession, reader: DataFrameReader, folder: str, dataset: str, by_series: bool = True
+) -> DataFrame:
+    """Load the files of a dataset's entries, if there are any.
+
+    A glob is expanded in one place, folder by folder. So a large archive is rather listed whole, a
+    series per task, and the other files are dropped by their paths.
+    """
+    if by_series and len(files.list_names(spark, folder)) > _MANY_SERIES:
+        stem = r"\d{4}" if dataset == SCHEDULE else rf"\d{{6}}({'|'.join(SESSION_TYPES)})"
+        is_wanted = F.col("_metadata.file_path").rlike(rf"/{stem}_{dataset}\.parquet(/[^/]+)?$")
+        return reader.option("recursiveFileLookup", True).load(folder).where(is_wanted)
+    pattern = entry_pattern(folder, dataset, by_series)
+    return reader.load([pattern] if files.has_match(spark, pattern) else [])
+
+
+def list_entries(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """The sessions or seasons that have an entry of a dataset."""
     keys = _keys_in(F.col("path"), dataset)
-    return spark.read.format("binaryFile").load(pattern).withColumns(keys).select(*keys).distinct()
+    listing = _scan(spark, spark.read.format("binaryFile"), folder, dataset)
+    return listing.withColumns(keys).select(*keys).distinct()
 
 
 def read_archive(
@@ -50,15 +67,16 @@ def read_archive(
     one. With ``series_id``, ``folder`` is the flat folder of that one series. Set ``mixed`` if the
     files differ from ``schema`` in types or time units, as files written by pandas do.
     """
-    pattern = entry_pattern(folder, dataset, by_series=series_id is None)
-    if mixed:
-        if schema is None:
+    by_series = series_id is None
+    pattern, path = entry_pattern(folder, dataset, by_series), F.col("_metadata.file_path")
+    if schema is None:
+        if mixed:
             raise ValueError("reading mixed files needs a schema to convert them to")
+        rows = spark.read.parquet(pattern)
+    elif mixed:
         rows, path = read_mixed(spark, pattern, schema), F.col("file_path")
     else:
-        paths = [pattern] if schema is None or files.has_match(spark, pattern) else []
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        rows, path = reader.parquet(*paths), F.col("_metadata.file_path")
+        rows = _scan(spark, spark.read.format("parquet").schema(schema), folder, dataset, by_series)
     keys = _keys_in(path, dataset)
     if series_id is not None:
         keys["series_id"] = F.lit(series_id).cast("bigint")

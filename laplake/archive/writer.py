@@ -20,10 +20,10 @@ from laplake.storage.scratch import materialize, scratch_folder
 
 
 def _not_yet_archived(feeds: Feeds, dataset: str, folder: str) -> DataFrame | None:
-    """The seasons or ready sessions without an entry, or None if that is all of them."""
-    archived = list_entries(feeds.spark, folder, dataset)
-    if archived is None:
+    """The seasons or ready sessions without an entry, or None if the archive is new."""
+    if not files.list_names(feeds.spark, folder):
         return None
+    archived = list_entries(feeds.spark, folder, dataset)
     known = mark_events(feeds.schedule) if dataset == SCHEDULE else ready_sessions(feeds.sessions)
     return materialize(known.join(archived, archived.columns, "left_anti"), "not-archived")
 

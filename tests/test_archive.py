@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from laplake.archive import entries, mixed, writer
-from laplake.archive.reader import read_archive
+from laplake.archive.reader import list_entries, read_archive
 from laplake.datasets.builders import build_dataset
 from laplake.keys import SESSION_KEY
 from laplake.sources.feeds import Feeds
@@ -101,6 +101,21 @@ def test_files_of_other_tools_are_converted_each_by_its_own_schema(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("series_count", [2, 40])
+def test_only_the_entries_of_the_dataset_are_opened(spark, tmp_path, series_count):
+    for series in range(series_count):
+        entry = tmp_path / str(series) / "202301S_laps.parquet"
+        entry.mkdir(parents=True)
+        for path in (entry / "part-0.parquet", entry.with_name("202301SS_laps.parquet")):
+            pq.write_table(pa.table({"lap_time": [series]}), path)
+        # Made up to be unreadable.
+        entry.with_name("202301S_old_laps.parquet").write_text("not Parquet")
+    expected = [(series, kind) for series in range(series_count) for kind in ("S", "SS")]
+    laps = read_archive(spark, str(tmp_path), "laps", LAPS).where("lap_time = series_id")
+    for found in (laps, list_entries(spark, str(tmp_path), "laps")):
+        assert values(found, "series_id", "session_type") == expected
+
+
 def test_a_conversion_that_would_lose_data_is_an_error(spark, tmp_path):
     pq.write_table(pa.table({"lap_number": [1.5]}), tmp_path / "laps.parquet")
     with pytest.raises(PythonException, match="truncated"):
