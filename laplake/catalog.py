@@ -1,4 +1,4 @@
-"""The ready-made queries: every public function of the package that takes ``(spark, source)``."""
+"""The ready-made queries on timing feeds: every public function that takes ``(spark, source)``."""
 
 import importlib
 import inspect
@@ -7,15 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import laplake
+_PACKAGES = "analysis archive datasets ingest models plans quality streaming telemetry".split()
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries by name, in the order of their modules."""
-    modules = pkgutil.walk_packages(laplake.__path__, "laplake.")
+    packages = [importlib.import_module(f"laplake.{name}") for name in _PACKAGES]
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
