@@ -8,7 +8,7 @@ is a count that tasks pre-aggregate, so a text with millions of copies is no bur
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laplake.llm.rows import attach, mark_likely, spare_name, text_key
+from laplake.llm.rows import keep_only, mark_likely, spare_name, text_key
 from laplake.operators.joins import join_lookup
 from laplake.storage.scratch import materialize
 
@@ -65,9 +65,5 @@ def find_copies(docs: DataFrame, prefix_length: int = 64) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, prefix_length: int = 64) -> DataFrame:
-    """The documents that :func:`find_copies` keeps, with all their columns."""
-    found = find_copies(docs.select("doc_id", "text", text_key().alias("key")), prefix_length)
-    dropped = found.where("NOT kept").select("key", F.lit(True).alias("value")).distinct()
-    is_copy = spare_name(docs, "is_copy")
-    marked = attach(docs, materialize(dropped, "copies"), is_copy)
-    return marked.where(F.col(is_copy).isNull()).drop(is_copy)
+    """The documents that :func:`find_copies` keeps, and a repeated row only once."""
+    return keep_only(docs, find_copies(docs.select("doc_id", "text", text_key().alias("key")), prefix_length))

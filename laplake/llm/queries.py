@@ -5,17 +5,29 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source),
 the cleaned text is the point.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.llm.boilerplate import remove_boilerplate
 from laplake.llm.contamination import find_contamination
 from laplake.llm.copies import find_copies, normalise
+from laplake.llm.jaccard import TokenGroupMatrix
+from laplake.llm.language import fit_languages, identify_languages
+from laplake.llm.lattice import read_vocabulary
 from laplake.llm.mixing import cycle_weights, plan_mix
+from laplake.llm.passages import remove_repeats
+from laplake.llm.quality import fit_quality, quality
+from laplake.llm.rows import fetch
 from laplake.llm.sharding import assign_shards
+from laplake.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from laplake.storage.scratch import materialize
 
 SHARDS = 8
+TOXIC_FROM = 0.7
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -23,11 +35,36 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a row is in the third of all ids that models do not learn from. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the rows that are not held out. Labels of clean texts only give the prior."""
+    labels = labels.where(~is_held_out()).dropna(subset=["doc_id", "toxic"])
+    verdicts = labels.groupBy(F.col("doc_id").cast("bigint").alias("key")).agg(F.max("toxic").alias("toxic"))
+    verdicts = materialize(verdicts, "toxic-labels")
+    training = docs.where(~is_held_out()).select("doc_id", "text")
+    keyed = training.withColumn("key", F.col("doc_id").cast("bigint"))
+    confirmed = materialize(fetch(keyed, verdicts.where("toxic = 1")), "toxic-texts")
+    return fit_toxicity(confirmed, training, prior=verdicts.agg(F.avg("toxic")).first()[0] or 0.0)
+
+
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
     """Half as many words again, from sources weighted 3, 1, 2 in turn, with no text over twice."""
     return plan_mix(docs, cycle_weights(docs, (3, 1, 2)), share=1.5, max_copies=2)
 
 
+def document_languages(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's language. The vocabulary is in ``tokenizers``, by default ``$TOKENIZER_DIR``."""
+    vocabulary = read_vocabulary(Path(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    docs = read_table(spark, source)
+    model = fit_languages(docs.where(~is_held_out()), vocabulary)
+    identified = identify_languages(docs.select("doc_id", "text"), model)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document with the one that stays of all that equal it up to white space."""
     digest = F.sha2(normalise(F.col("text")), 256).alias("text_sha256")
@@ -52,12 +89,33 @@ def shard_layout(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_copy_components(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's component, where links are 90% Jaccard similarity of three-word shingles."""
+    matrix = TokenGroupMatrix(read_table(spark, source), width=3, threshold=0.9)
+    return matrix.components().select("doc_id", "n_shingles", "component_id")
+
+
 def texts_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     """Each document without the lines that five or more sources carry."""
     cleaned = remove_boilerplate(read_table(spark, source).select("doc_id", "source", "text"))
     return cleaned.select("doc_id", "source", "n_lines", "n_removed", "text")
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The probability that each document is good prose, learnt without any labels."""
+    docs = read_table(spark, source)
+    scored = docs.select("doc_id", quality(F.col("text"), fit_quality(docs)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is enough to reject it."""
+    docs = read_table(spark, source)
+    score = toxicity(F.col("text"), learn_toxicity(docs, read_table(spark, source, "labels")))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words that the standard mix takes from each document, beside its source's target."""
     plan = plan_standard_mix(read_table(spark, source).select("doc_id", "source", "text"))
@@ -65,6 +123,19 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses when every 100-byte string is kept only where it first occurs."""
+    cleaned = remove_repeats(read_table(spark, source).select("doc_id", "text"), length=100)
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's words lie in a ten-word window of a benchmark item."""
     docs = read_table(spark, source).select("doc_id", "text")

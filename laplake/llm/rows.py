@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laplake.storage.scratch import materialize
+
 _PAGE_BITS = 32_768
 _BITS_PER_KEY = 32
 MAX_SIEVE_BITS = 2**30
@@ -31,7 +33,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def text_key() -> Column:
     """A document's id and a hash of its text, which tells apart texts under one id. Never null."""
-    return F.struct(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
 
 
 def row_key(rows: DataFrame) -> Column:
@@ -91,12 +93,15 @@ def mark_likely(rows: DataFrame, key: Column, wanted: DataFrame, name: str) -> D
     return sifted.withColumn(name, is_set).drop(page, bits)
 
 
+def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` :func:`mark_likely` lets through."""
+    likely = spare_name(rows, "likely")
+    return mark_likely(rows, F.col("key"), wanted, likely).where(likely).drop(likely)
+
+
 def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join wide rows to a stored table on ``key``, shuffling hardly any that have no match."""
-    likely = spare_name(rows, "likely")
-    return mark_likely(rows, F.col("key"), wanted, likely).where(likely).drop(likely).join(
-        wanted, "key"
-    )
+    return sift(rows, wanted).join(wanted, "key")
 
 
 def attach(
@@ -116,3 +121,18 @@ def attach(
     joined = marked.where(likely).join(values, key, "left").drop(key, likely)
     others = marked.where(~F.col(likely)).drop(key, likely)
     return then(joined).unionByName(others, allowMissingColumns=True)
+
+
+def keep_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that are ``kept``, given a verdict per row under its :func:`text_key`.
+
+    Rows that are equal in id and text stay once.
+    """
+    tallies = verdicts.groupBy("key").agg(F.bool_and("kept").alias("value"), F.count("*").alias("n"))
+    exceptions = materialize(tallies.where("NOT value OR n > 1"), "dropped")
+    kept = spare_name(docs, "kept")
+
+    def settle(joined: DataFrame) -> DataFrame:
+        return joined.where(~F.col(kept).eqNullSafe(False)).dropDuplicates(["doc_id", "text"])
+
+    return attach(docs, exceptions, kept, settle).drop(kept)
