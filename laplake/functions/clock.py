@@ -12,6 +12,8 @@ from laplake.functions.columns import ColumnOrName, as_column, div
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
+# The tick at the start of 1970.
+UNIX_EPOCH = 62_135_596_800 * SECOND
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"

@@ -31,3 +31,8 @@ def share(condition: ColumnOrName) -> Column:
 def tally(condition: ColumnOrName) -> Column:
     """The number of rows of a group in which ``condition`` holds."""
     return F.count(F.when(as_column(condition), 1))
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters the name holds."""
+    return F.col("`" + name.replace("`", "``") + "`")

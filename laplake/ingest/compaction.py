@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 from laplake.datasets.stamping import SESSION_ORDER
 from laplake.keys import SCHEDULE, SEASON
 from laplake.operators.frames import tag
-from laplake.storage.lake import Lake
+from laplake.storage.lake import ARTIFACT, Lake
 
 
-def compact(lake: Lake, dataset: str) -> list[str]:
-    """Copy a dataset's current rows into one sorted load, and return the folders it made unused.
+def compact(lake: Lake, dataset: str) -> None:
+    """Copy a dataset's current rows into one sorted load, and set the earlier loads aside.
 
-    Each artifact keeps its rows in their order, and its recorded row count, so data that had gone
-    missing is still noticed by the next run.
+    Each artifact keeps its rows in their order. Files that had gone missing stay on its record, so
+    the next run still notices the loss.
     """
+    lake.tidy(dataset)
     if len(lake.table(dataset).loads()) > 1:
         place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
         order = SEASON if dataset == SCHEDULE else SESSION_ORDER
         rows = lake.read(dataset).withColumns(place).orderBy(*order, *place).drop(*place)
         load = lake.stage(dataset, rows, lake.next_run(), is_whole=True)
-        lake.record(dataset, load, tag(lake.recorded([dataset]), message="Compacted"))
-    return lake.unused_folders(dataset)
+        moved = lake.contents(dataset, load).select(*ARTIFACT, F.col("files").alias("moved"))
+        records = lake.losses([dataset]).join(moved, ARTIFACT, "left")
+        files = F.concat(F.coalesce("moved", F.array()), "lost")
+        lake.record(dataset, load, tag(records, message="Compacted", files=files))

@@ -63,8 +63,8 @@ def preview_backfill(
 ) -> DataFrame:
     """The artifacts that :func:`backfill` would try to write. Nothing is written."""
     plan = plan_backfill(_sort_out(weekends, WEEKEND, force)[0], feeds)
-    inventory = _open(feeds, folder).inventory(seasons_of=plan)
-    return pending(skip_stored(plan, inventory)).select(*ARTIFACT, "dataset")
+    losses = _open(feeds, folder).losses(seasons_of=plan)
+    return pending(skip_stored(plan, losses)).select(*ARTIFACT, "dataset")
 
 
 def store_schedules(

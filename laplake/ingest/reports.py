@@ -69,8 +69,6 @@ def ingest_session(spark: SparkSession, source: str) -> DataFrame:
 
 
 def written_report(spark: SparkSession, source: str) -> DataFrame:
-    """Store the laps and results of the requested weekends, and list what was written in order."""
-    feeds, folder = Feeds(spark, source), scratch_folder(spark, "lake")
-    return report_written(
-        store_weekends(feeds, download_requests(feeds), folder, datasets=["laps", "results"])
-    )
+    """Backfill the work list, and list everything that was written, in order."""
+    feeds = Feeds(spark, source)
+    return report_written(backfill(feeds, download_requests(feeds), scratch_folder(spark, "lake")))

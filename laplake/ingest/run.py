@@ -11,7 +11,7 @@ from laplake.datasets.builders import NEEDS_ROWS, build_dataset
 from laplake.keys import SCHEDULE, SESSION_DATASETS
 from laplake.plans.artifacts import pending, skip_stored
 from laplake.sources.feeds import Feeds
-from laplake.storage.lake import ARTIFACT, NO_DATA, WRITTEN, Lake, count_rows
+from laplake.storage.lake import ARTIFACT, NO_DATA, WRITTEN, Lake
 from laplake.storage.scratch import materialize
 
 
@@ -25,23 +25,28 @@ def run_plan(
     default their jobs share the cluster. An error is raised as it is; what was recorded stays, and
     the next run does the rest.
     """
+    for dataset in datasets:
+        lake.tidy(dataset)
     run = lake.next_run()
     if run > 1:
-        plan = skip_stored(plan, lake.inventory(datasets, seasons_of=plan))
+        plan = skip_stored(plan, lake.losses(datasets, seasons_of=plan))
     plan = materialize(plan, "plan")
     with_work = {row.dataset for row in pending(plan).select("dataset").distinct().collect()}
+    loads = {}
 
     def store(dataset: str) -> None:
         planned = plan.where(F.col("dataset") == dataset)
         # A table's first load is written even if empty, which gives the table its columns.
         if dataset in with_work or not lake.table(dataset).loads():
             load = lake.stage(dataset, build_dataset(feeds, dataset, pending(planned)), run)
-            stored = count_rows(lake.table(dataset).read([load]), dataset)
-            counted = planned.join(stored, ARTIFACT, "left")
+            counted = planned.join(lake.contents(dataset, load), ARTIFACT, "left")
         else:
             load = lake.stage(dataset, None, run)
-            counted = planned.withColumn("row_count", F.lit(None).cast("bigint"))
+            counted = planned.selectExpr(
+                "*", "bigint(NULL) AS row_count", "cast(NULL AS array<string>) AS files"
+            )
         lake.record(dataset, load, _settle(counted, dataset))
+        loads[dataset] = [load]
 
     in_turn = [dataset for dataset in datasets if dataset == SCHEDULE or not in_parallel]
     for dataset in in_turn:
@@ -54,7 +59,7 @@ def run_plan(
         ]
     for job in jobs:
         job.result()
-    return lake.manifest(datasets).where(F.col("run_id") == run)
+    return lake.outcomes(loads)
 
 
 def _settle(counted: DataFrame, dataset: str) -> DataFrame:

@@ -1,10 +1,20 @@
 """Plan choices that depend on how much data there is. None of them changes a result."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+MAX_BROADCAST_ROWS = 200_000
+_MAX_LISTED_KEYS = 5_000
+_MAX_RANGES = 24
 
-_MAX_BROADCAST_ROWS = 200_000
-_MAX_LISTED_KEYS = 50
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads, as Spark knows it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -14,9 +24,7 @@ def is_small(rows: DataFrame) -> bool:
     With ``spark.sql.autoBroadcastJoinThreshold`` at -1, nothing is small.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return sum(sizes) <= threshold
+    return input_bytes(rows) <= threshold
 
 
 def most_tasks(rows: DataFrame) -> int:
@@ -26,7 +34,7 @@ def most_tasks(rows: DataFrame) -> int:
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if a count shows them to be few; else leave it to Spark."""
-    if is_small(rows) or rows.limit(_MAX_BROADCAST_ROWS + 1).count() > _MAX_BROADCAST_ROWS:
+    if is_small(rows) or rows.limit(MAX_BROADCAST_ROWS + 1).count() > MAX_BROADCAST_ROWS:
         return rows
     return F.broadcast(rows)
 
@@ -43,12 +51,34 @@ def _within(column: str, rows: DataFrame, low: str, high: str) -> Column:
     return F.col(column).between(*_constants(bounds.select(F.explode("bounds")), 2))
 
 
+def _in_ranges(column: str, cells: list[tuple[int, int]]) -> Column:
+    """A few ranges that cover the sorted cells, and leave out the widest gaps between them."""
+    gaps = sorted(range(1, len(cells)), key=lambda cell: cells[cell - 1][1] - cells[cell][0])
+    cuts = [0, *sorted(gaps[: _MAX_RANGES - 1]), len(cells)]
+    bounds = [(cells[first][0], cells[end - 1][1]) for first, end in pairwise(cuts)]
+    tests = [f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in bounds]
+    return F.expr(" OR ".join(tests))
+
+
 def among(column: str, rows: DataFrame) -> Column:
-    """A condition that all the rows pass: their values while those are few, else their range."""
-    values = _constants(rows.select(column).dropna().distinct(), _MAX_LISTED_KEYS + 1)
-    if len(values) <= _MAX_LISTED_KEYS:
-        return F.col(column).isin(values)
-    return _within(column, rows, column, column)
+    """A condition of bounded size that all the rows pass, and few others.
+
+    Whole numbers are covered by ranges, which skip Parquet pages. Up to some thousands are listed
+    as well, which skips the partitions and row groups without any, and all other rows.
+    """
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return _within(column, rows, column, column)
+    values = rows.select(column).dropna()
+    listed = sorted(value for (value,) in values.distinct().take(_MAX_LISTED_KEYS + 1))
+    if not listed:
+        return F.lit(False)
+    if len(listed) <= _MAX_LISTED_KEYS:
+        is_listed = F.expr(f"`{column}` IN ({', '.join(map(str, listed))})")
+        return is_listed & _in_ranges(column, [(value, value) for value in listed])
+    low, high = values.agg(F.min(column), F.max(column)).first()
+    cells = values.groupBy(F.expr(f"`{column}` DIV {(high - low) // _MAX_LISTED_KEYS + 1}"))
+    cells = cells.agg(F.min(column), F.max(column)).collect()
+    return _in_ranges(column, sorted(cell[1:] for cell in cells))
 
 
 def prune(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:

@@ -60,9 +60,9 @@ def plan_backfill(weekends: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
-def skip_stored(plan: DataFrame, inventory: DataFrame) -> DataFrame:
+def skip_stored(plan: DataFrame, losses: DataFrame) -> DataFrame:
     """Mark as skipped the unforced artifacts that are recorded and still whole in storage."""
-    whole = inventory.where(F.col("row_count") == F.col("recorded_rows"))
+    whole = losses.where(F.size("lost") == 0)
     marked = plan.join(tag(whole.select(*ARTIFACT), is_stored=True), ARTIFACT, "left")
     skip = F.col("is_stored").isNotNull() & ~F.col("is_forced")
     return marked.withColumns(

@@ -1,5 +1,14 @@
 """Small file operations through Hadoop, so that any path Spark can write to will do."""
 
+import math
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -18,13 +27,29 @@ def _paths(spark: SparkSession, statuses) -> list[str]:
     return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
 
 
-def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder if it is missing, and return its path with scheme and root."""
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root."""
+    filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
+def as_pattern(uri: str) -> str:
+    """What a reader must be given to open just the file whose ``_metadata.file_path`` this is."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     filesystem, location = _locate(spark, folder)
@@ -39,12 +64,6 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return _paths(spark, matches) if matches else []
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a glob pattern."""
-    filesystem, location = _locate(spark, pattern)
-    return bool(filesystem.globStatus(location))
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is not taken yet."""
     (filesystem, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
@@ -53,12 +72,30 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder of a random name within ``parent``, which is gone again afterwards."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
+    return read_end(spark, path, math.inf).decode()
+
+
+def read_end(spark: SparkSession, path: str, size: float) -> bytes:
+    """Up to ``size`` bytes from the end of a file."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        stream.seek(max(0, filesystem.getFileStatus(location).getLen() - size))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -71,3 +108,19 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a qualified path, and the path within it. Tasks have no Hadoop."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
+def tasks_reach(folder: str) -> bool:
+    """Whether :func:`open_in_task` works for a qualified folder."""
+    try:
+        filesystem, path = open_in_task(folder)
+        return filesystem.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False

@@ -10,20 +10,26 @@ The unit of replacement is the *artifact*: one dataset of one session, or the sc
 season. A run stores all its artifacts of a dataset in one sorted load, so the number of files
 follows the volume of data and not the number of sessions. An artifact consists of its rows in the
 last load that the manifest records it as written in. Recording a load therefore replaces its
-artifacts whole and at once, even by zero rows, and touches no file of any other artifact.
+artifacts whole and at once, even by zero rows.
+
+The replaced rows are then moved to ``<folder>/<dataset>/_replaced``, and so is any load that was
+never recorded. Once a run has ended, any Parquet reader finds just the current rows in
+``<folder>/<dataset>``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laplake.functions.naming import schedule_artifact, session_artifact
 from laplake.keys import ALL_DATASETS, SCHEDULE, SEASON, SESSION_KEY
-from laplake.operators.frames import no_rows, stack, tag
+from laplake.operators.frames import no_rows, stack
 from laplake.operators.joins import join_lookup
-from laplake.operators.sizing import among, broadcast_if_few, is_small
+from laplake.operators.sizing import broadcast_if_few, prune
+from laplake.storage import files
 from laplake.storage.loads import LoadTable, load_number
+from laplake.storage.trimming import file_in_table, finish_trimming, trim
 
 # What identifies an artifact.
 ARTIFACT = ["series_id", "artifact"]
@@ -42,11 +48,12 @@ OUTCOME_COLUMNS = [
     "status",
     "row_count",
     "message",
+    "files",
 ]
 _MANIFEST_SCHEMA = (
     "run_id bigint, series_id bigint, year int, round_number int, session_type string,"
     " session_ref bigint, dataset string, artifact string, status string, row_count bigint,"
-    " message string, load_id string"
+    " message string, files array<string>, load_id string"
 )
 
 
@@ -75,7 +82,7 @@ class Lake:
         self.invalid_requests = LoadTable(spark, f"{self.folder}/invalid_requests")
 
     def table(self, dataset: str) -> LoadTable:
-        """Every stored version of a dataset. Use :meth:`read` for the current one."""
+        """The loads of a dataset. Use :meth:`read` for its current rows."""
         if dataset not in ALL_DATASETS:
             raise ValueError(f"unknown dataset {dataset!r}")
         return LoadTable(self.spark, f"{self.folder}/{dataset}")
@@ -92,6 +99,18 @@ class Lake:
         partition_by = [] if dataset == SCHEDULE else ["session_type"]
         return self.table(dataset).stage(rows, run, partition_by, since=0 if is_whole else None)
 
+    def contents(self, dataset: str, load: str) -> DataFrame:
+        """The ``row_count`` and the ``files`` of each artifact that has rows in a load."""
+        keys = artifact_keys(dataset)
+        rows = self.table(dataset).read([load])
+        path = F.struct("_metadata.file_path").alias("_metadata")
+        return (
+            rows.groupBy(*keys, path)
+            .count()
+            .groupBy("series_id", artifact_of(dataset).alias("artifact"))
+            .agg(F.sum("count").alias("row_count"), F.collect_list(file_in_table()).alias("files"))
+        )
+
     def record(self, dataset: str, load: str, outcomes: DataFrame) -> None:
         """Add a load's outcomes to the manifest, and publish both in one step."""
         outcomes.select(
@@ -100,71 +119,115 @@ class Lake:
             F.lit(load).alias("load_id"),
         ).write.parquet(self._outcomes(dataset, load))
         self.table(dataset).commit(load)
+        self.tidy(dataset)
+
+    def tidy(self, dataset: str) -> None:
+        """Leave only current rows in a dataset's folder. Nothing may be staged meanwhile."""
+        table = self.table(dataset)
+        finish_trimming(table)
+        table.sweep()
+        loads = table.loads()
+        if loads and not self._is_tidy(dataset, loads[-1]):
+            if len(loads) > 1 and table.stored_folders(loads[-1:]):
+                self._move_out_replaced(dataset, loads[-1])
+            files.create_file(self.spark, f"{table.folder}/_tidied/{loads[-1]}")
+
+    def outcomes(self, loads: Mapping[str, Iterable[str]]) -> DataFrame:
+        """The manifest's rows on the given loads of each dataset."""
+        paths = [self._outcomes(dataset, load) for dataset in loads for load in loads[dataset]]
+        if not paths:
+            return no_rows(self.spark, _MANIFEST_SCHEMA)
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
 
     def manifest(self, datasets: Sequence[str] = ALL_DATASETS) -> DataFrame:
         """One row per run and wanted artifact, with what came of it."""
-        return self._read_outcomes({name: self.table(name).history() for name in datasets})
+        history = {
+            name: {*table.loads(), *files.list_names(self.spark, f"{table.folder}/_tidied")}
+            for name, table in zip(datasets, map(self.table, datasets), strict=True)
+        }
+        return self.outcomes(history)
 
     def recorded(self, datasets: Sequence[str] = ALL_DATASETS) -> DataFrame:
         """The manifest's row on the last writing of each artifact."""
-        return self._versions(datasets).where("is_current").drop("is_current")
+        newest = F.max("run_id").over(Window.partitionBy(*ARTIFACT, "year"))
+        marked = self._writings(datasets).withColumn("newest", newest)
+        return marked.where("run_id = newest").drop("newest")
 
     def read(self, dataset: str) -> DataFrame:
-        """The current rows of a dataset."""
+        """The current rows of a dataset, also while a run is under way or after one has died."""
         table = self.table(dataset)
         loads = table.loads()
         rows = table.read(loads)
-        if len(loads) > 1:
-            version = ["load_id", *artifact_keys(dataset)]
-            replaced = self._versions([dataset]).where(~F.col("is_current")).select(*version)
-            rows = join_lookup(rows, broadcast_if_few(replaced), version, "left_anti")
+        if len(loads) > 1 and not self._is_tidy(dataset, loads[-1]):
+            rows = self._without_replaced(rows, dataset, loads[-1])
         return rows.drop("load_id")
 
-    def inventory(
+    def losses(
         self, datasets: Sequence[str] = ALL_DATASETS, seasons_of: DataFrame | None = None
     ) -> DataFrame:
-        """Every artifact ever written, with its ``recorded_rows`` and ``row_count`` as read back.
+        """:meth:`recorded`, with those of each artifact's files that are ``lost`` from storage.
 
-        The two differ where stored data has gone missing. Only key columns are read. With
-        ``seasons_of``, seasons that don't occur in that frame may be left out.
+        Folders are listed, but no stored row is read. With ``seasons_of``, seasons that don't occur
+        in that frame may be left out.
         """
-        tables = [
-            tag(self.table(name).read().select("load_id", *artifact_keys(name)), dataset=name)
-            for name in datasets
-            if self.table(name).loads()
-        ]
-        # The empty frame supplies the key columns while some or all tables don't exist.
-        keys = stack([self.manifest([]).select("load_id", "dataset", *SESSION_KEY), *tables])
+        tables = map(self.table, datasets)
+        folders = [f"{t.folder}/{name}" for t in tables for name in t.stored_folders(t.loads())]
+        listing = self.spark.read.option("recursiveFileLookup", True).load(folders, "binaryFile")
         recorded = self.recorded(datasets)
-        if seasons_of is not None and not is_small(keys):
-            in_seasons = among("series_id", seasons_of) & among("year", seasons_of)
-            keys, recorded = keys.where(in_seasons), recorded.where(in_seasons)
-        recorded = recorded.select(
+        if seasons_of is not None:
+            recorded = prune(recorded, seasons_of, *SEASON)
+        expected = recorded.withColumn("file", F.explode_outer("files"))
+        present = listing.select(file_in_table().alias("file"), F.lit(True).alias("is_there"))
+        lost = F.collect_list(F.when(F.col("is_there").isNull(), F.col("file"))).alias("lost")
+        return join_lookup(expected, present, ["file"], "left").groupBy(*recorded.columns).agg(lost)
+
+    def inventory(self, datasets: Sequence[str] = ALL_DATASETS) -> DataFrame:
+        """Every artifact ever written, with its ``recorded_rows`` and ``row_count`` as read back.
+
+        This audit reads the key columns of all stored rows; runs make do with :meth:`losses`.
+        """
+        stored = [name for name in datasets if self.table(name).loads()]
+        counts = [count_rows(self.read(name), name) for name in stored]
+        counts = stack([self.outcomes({}).select(*ARTIFACT, "row_count"), *counts])
+        recorded = self.recorded(datasets).select(
             *ARTIFACT, "dataset", "load_id", F.col("row_count").alias("recorded_rows")
         )
-        is_schedule = F.col("dataset") == SCHEDULE
-        artifact = F.when(is_schedule, schedule_artifact()).otherwise(session_artifact("dataset"))
-        counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
-        counts = counts.select("load_id", "series_id", artifact.alias("artifact"), "row_count")
-        return recorded.join(counts, [*ARTIFACT, "load_id"], "left").fillna({"row_count": 0})
-
-    def unused_folders(self, dataset: str) -> list[str]:
-        """The folders that hold no current artifact. They may be removed while no job runs."""
-        current = self.recorded([dataset]).select("load_id").distinct()
-        return self.table(dataset).unused_folders([row.load_id for row in current.collect()])
-
-    def _versions(self, datasets: Sequence[str]) -> DataFrame:
-        """Every writing of an artifact in the loads now in use, and whether it ``is_current``."""
-        outcomes = self._read_outcomes({name: self.table(name).loads() for name in datasets})
-        newest = F.max("run_id").over(Window.partitionBy(*ARTIFACT))
-        written = outcomes.where(F.col("status") == WRITTEN)
-        return written.withColumn("is_current", F.col("run_id") == newest)
-
-    def _read_outcomes(self, loads: dict[str, list[str]]) -> DataFrame:
-        paths = [self._outcomes(dataset, load) for dataset in loads for load in loads[dataset]]
-        if not paths:
-            return no_rows(self.spark, _MANIFEST_SCHEMA)
-        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
+        return recorded.join(counts, ARTIFACT, "left").fillna({"row_count": 0})
+
+    def _is_tidy(self, dataset: str, load: str) -> bool:
+        return files.exists(self.spark, f"{self.table(dataset).folder}/_tidied/{load}")
+
+    def _writings(self, datasets: Sequence[str]) -> DataFrame:
+        """Every writing of an artifact in the loads now in use."""
+        outcomes = self.outcomes({name: self.table(name).loads() for name in datasets})
+        return outcomes.where(F.col("status") == WRITTEN)
+
+    def _without_replaced(self, rows: DataFrame, dataset: str, load: str) -> DataFrame:
+        keys = artifact_keys(dataset)
+        written = self.outcomes({dataset: [load]}).where(F.col("status") == WRITTEN)
+        newest = broadcast_if_few(written.select(*keys, F.col("load_id").alias("_newest")))
+        marked = join_lookup(rows, newest, keys, "left")
+        return marked.where("_newest IS NULL OR _newest = load_id").drop("_newest")
+
+    def _move_out_replaced(self, dataset: str, load: str) -> None:
+        """Only files that hold an artifact which ``load`` has replaced are touched."""
+        successor = F.lead("load_id").over(Window.partitionBy(*ARTIFACT).orderBy("run_id"))
+        touched = (
+            self._writings([dataset])
+            .withColumn("successor", successor)
+            .select("successor", F.explode("files").alias("file"))
+            .groupBy("file")
+            .agg(F.max("successor").alias("last"), F.expr("any(successor IS NULL) AS is_shared"))
+            .where(F.col("last") == load)
+            .collect()
+        )
+        table = self.table(dataset)
+        table.set_aside(row.file for row in touched if not row.is_shared)
+        shared = [
+            row.file for row in touched if files.exists(self.spark, f"{table.folder}/{row.file}")
+        ]
+        if shared:
+            trim(table, shared, lambda rows: self._without_replaced(rows, dataset, load))
 
     def _outcomes(self, dataset: str, load: str) -> str:
         return f"{self.folder}/manifest/{dataset}-{load}"

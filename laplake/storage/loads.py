@@ -5,13 +5,14 @@ file of that name exists in ``_commits``. A job that stops halfway leaves a fold
 looks at. A table has one writer at a time.
 
 A load can also stand for a span of numbers, and then hides the loads of that span. That is how a
-long run of small loads is kept from slowing down every read.
+long run of small loads is kept from slowing down every read. What is no longer used is never
+deleted, but set aside under ``_replaced``.
 """
 
 import json
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ from laplake.storage import files
 
 # Every so many loads are merged into one, and so on upwards.
 MERGE_FACTOR = 16
+ROWS_PER_FILE = 5_000_000
 
 # Precedes the first number of a span, and sorts the load after the plain one of its last number.
 _SINCE = "-since-"
@@ -54,14 +56,10 @@ class LoadTable:
         self.folder = str(folder).rstrip("/")
         self._merge = merge
 
-    def history(self) -> list[str]:
-        """The names of all loads ever committed, oldest first."""
-        return files.list_names(self.spark, f"{self.folder}/_commits")
-
     def loads(self, before: float = math.inf) -> list[str]:
         """The names of the loads that make up the table, or did before a number, oldest first."""
         loads = []
-        for load in reversed(self.history()):
+        for load in reversed(files.list_names(self.spark, f"{self.folder}/_commits")):
             if load_number(load) < before:
                 loads.append(load)
                 before = _first_number(load)
@@ -84,7 +82,8 @@ class LoadTable:
         schema = self._schema(self.loads())
         if rows is not None:
             schema = _widen(schema, rows.schema)
-            rows.write.partitionBy(*partition_by).parquet(self._data(load))
+            writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            writer.partitionBy(*partition_by).parquet(f"{self.folder}/load_id={load}")
         files.create_file(self.spark, f"{self.folder}/_schemas/{load}.json", schema.json())
         return load
 
@@ -112,14 +111,21 @@ class LoadTable:
         loads = self.loads() if loads is None else loads
         if not loads:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        schema = self._schema(loads)
-        columns = [f"`{name}`" for name in schema.names]
-        schema.add("load_id", "string")
+        return self.read_files(self.stored_folders(loads), loads)
+
+    def stored_folders(self, loads: Sequence[str]) -> list[str]:
+        """The folders within the table of those of the loads that have one."""
         present = set(files.list_names(self.spark, self.folder))
-        paths = [self._data(load) for load in loads if f"load_id={load}" in present]
-        reader = self.spark.read.schema(schema)
-        if paths:
+        return [name for load in loads if (name := f"load_id={load}") in present]
+
+    def read_files(self, names: Sequence[str], loads: Sequence[str] | None = None) -> DataFrame:
+        """The rows of files or folders within the table, with its columns as of ``loads``."""
+        schema = self._schema(loads or self.loads())
+        columns = [f"`{name}`" for name in schema.names]
+        reader = self.spark.read.schema(schema.add("load_id", "string"))
+        if names:
             reader = reader.option("basePath", self.folder)
+        paths = [f"{self.folder}/{name}" for name in names]
         return reader.parquet(*paths).select(*columns, "load_id")
 
     def read_before(self, number: int) -> DataFrame | None:
@@ -127,14 +133,24 @@ class LoadTable:
         loads = self.loads(before=number)
         return self.read(loads) if loads else None
 
-    def unused_folders(self, in_use: Collection[str] | None = None) -> list[str]:
-        """The folders of loads that are not in use. They may be removed while no job is running."""
-        used = {f"load_id={load}" for load in (self.loads() if in_use is None else in_use)}
-        return [
-            f"{self.folder}/{name}"
-            for name in files.list_names(self.spark, self.folder)
-            if name.startswith("load_id=") and name not in used
-        ]
+    def set_aside(self, names: Iterable[str]) -> None:
+        """Move files or folders of the table, where they exist, to ``_replaced``."""
+        aside = f"{self.folder}/_replaced/{uuid.uuid4().hex}"
+        for name in names:
+            if files.exists(self.spark, f"{self.folder}/{name}"):
+                files.rename(self.spark, f"{self.folder}/{name}", f"{aside}/{name}")
+
+    def sweep(self) -> None:
+        """Set aside the loads that are hidden or were never committed, so listings stay short."""
+        schemas = files.list_names(self.spark, f"{self.folder}/_schemas")
+        folders = files.find(self.spark, f"{self.folder}/load_id=*")
+        staged = {name.removesuffix(".json") for name in schemas}
+        staged |= {folder.rpartition("load_id=")[2] for folder in folders}
+        self.set_aside(
+            name
+            for load in sorted(staged - set(self.loads()))
+            for name in (f"_commits/{load}", f"load_id={load}", f"_schemas/{load}.json")
+        )
 
     def _merge_before(self, number: int) -> None:
         """Merge the widest span that ends before this number. A row is copied once per width."""
@@ -143,12 +159,11 @@ class LoadTable:
             span *= MERGE_FACTOR
         loads = [load for load in self.loads(number) if load_number(load) >= number - span]
         if len(loads) > 1:
+            # What the last merge hid has been left in place until now, for readers under way.
+            self.sweep()
             merged = self._merge(self.read(loads)).drop("load_id")
             self.commit(self.stage(merged, number - 1, since=_first_number(loads[0])))
 
-    def _data(self, load: str) -> str:
-        return f"{self.folder}/load_id={load}"
-
     def _schema(self, loads: Sequence[str]) -> StructType:
         """The table's columns as of the last of these loads."""
         if not loads:

@@ -3,9 +3,15 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laplake.storage import files
+
+_OWN_FOLDER = "laplake.scratch"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,9 +24,27 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _working_space(spark: SparkSession) -> str:
+    shared = f"{_shared_folder(spark)}/laplake"
+    return spark.sparkContext.getLocalProperty(_OWN_FOLDER) or shared
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder in the shared working space."""
-    return f"{_shared_folder(spark)}/laplake/{label}-{uuid.uuid4().hex}"
+    return f"{_working_space(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the working tables that this thread makes in a new folder, which goes afterwards."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_OWN_FOLDER)
+    with files.temporary_folder(spark, _working_space(spark)) as folder:
+        context.setLocalProperty(_OWN_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_OWN_FOLDER, outer)
 
 
 def save(rows: DataFrame, folder: str) -> DataFrame:
@@ -35,3 +59,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Spark also learns their true size from the files, and so when it is safe to broadcast them.
     """
     return save(rows, scratch_folder(rows.sparkSession, label))
+
+
+def distil(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` the result of ``compute``, and let go of the working tables behind it."""
+    folder = scratch_folder(spark, label)
+    with short_lived_scratch(spark):
+        return save(compute(), folder)

@@ -1,3 +1,4 @@
+import itertools
 import shutil
 from pathlib import Path
 
@@ -10,8 +11,10 @@ from laplake.ingest.jobs import backfill, report_written, store_schedules, store
 from laplake.ingest.tables import with_stored_position
 from laplake.keys import ALL_DATASETS
 from laplake.operators.frames import tag
+from laplake.plans.requests import distinct_seasons
 from laplake.sources.feeds import Feeds
 from laplake.statements import load_sql
+from laplake.storage import files
 from laplake.storage.lake import Lake
 from laplake.storage.loads import LoadTable
 from tests.support import (
@@ -36,6 +39,12 @@ def test_query_matches_its_statement(query, setting, assert_matches_statement):
     assert_matches_statement(query, setting)
 
 
+def test_seasons_and_outcomes_come_in_order(spark, sample_source):
+    for query in (distinct_seasons, reports.ingest_seasons):
+        keys = [row[:2] for row in query(spark, sample_source).collect()]
+        assert len(keys) > 1 and keys == sorted(keys)
+
+
 def _in_both_races(*rows):
     return [{**row, "session_ref": race} for race in (1, 2) for row in rows]
 
@@ -71,6 +80,12 @@ def _files(lake):
     return {path: path.stat().st_mtime_ns for path in Path(lake.folder).rglob("*.parquet")}
 
 
+def _assert_plain_readers_agree(lake, dataset):
+    current = lake.read(dataset)
+    plain = lake.spark.read.parquet(f"{lake.folder}/{dataset}")
+    assert values(plain, *current.columns) == values(current, "*")
+
+
 def test_a_rerun_only_retries_what_was_unavailable(feeds, lake):
     datasets = ["status", "telemetry", "positions"]
     catalogue = feeds.sessions.withColumn("is_loaded", F.col("session_ref") == 1)
@@ -108,6 +123,30 @@ def test_force_replaces_whole_artifacts_even_by_nothing(feeds, lake):
     assert compounds == [(1, "WET")] * 2 + [(2, None)] * 2
     assert values(lake.read("weather"), "round_number") == [(2,)]
     assert lake.read("telemetry").count() == 4
+    for dataset in datasets:
+        _assert_plain_readers_agree(lake, dataset)
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_stop_while_replaced_rows_are_moved_out_loses_nothing(feeds, lake, monkeypatch, renames):
+    def store(seen, force=False):
+        return store_sessions(seen, feeds.requests, lake, force, ["laps"])
+
+    def rename_until_the_power_fails(*arguments):
+        if next(counter) == renames:
+            raise OSError("power cut")
+        rename(*arguments)
+
+    store(feeds)
+    counter, rename = itertools.count(), files.rename
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files, "rename", rename_until_the_power_fails)
+        store(feeds.replace(laps=tag(feeds.laps, compound="WET")), F.col("force_rewrite"))
+    assert values(lake.read("laps").where("round_number = 1"), "compound") == [("WET",)] * 2
+    assert set(_statuses(store(feeds)).values()) == {"skipped"}
+    compounds = values(lake.read("laps"), "round_number", "compound")
+    assert compounds == [(1, "WET")] * 2 + [(2, None)] * 2
+    _assert_plain_readers_agree(lake, "laps")
 
 
 def test_a_stopped_backfill_is_finished_without_doubling_rows(feeds, lake, monkeypatch):
@@ -124,6 +163,24 @@ def test_a_stopped_backfill_is_finished_without_doubling_rows(feeds, lake, monke
     written = report_written(backfill(feeds, feeds.requests, lake.folder))
     assert values(written, "artifact") == [(f"20230{n}R_weather.parquet",) for n in (1, 2)]
     assert [lake.read(name).count() for name in ALL_DATASETS] == [1, 4, 4, 2, 0, 0, 0, 4, 2]
+    _assert_plain_readers_agree(lake, "weather")
+
+
+def test_a_rerun_reads_no_stored_rows_but_notices_one_lost_file(feeds, lake, monkeypatch):
+    def status():
+        outcomes = store_sessions(feeds, feeds.requests, lake, datasets=["telemetry"])
+        return _statuses(outcomes)["202301R_telemetry.parquet"]
+
+    monkeypatch.setattr("laplake.storage.loads.ROWS_PER_FILE", 2)
+    assert status() == "written"
+    first, second = Path(lake.folder, "telemetry").glob("load_id=*/*/part-*")
+    # Made up to be unreadable: a rerun must not open the files.
+    for file in (first, second):
+        file.write_text("not Parquet")
+    assert status() == "skipped"
+    second.unlink()
+    assert status() == "written"
+    assert lake.read("telemetry").count() == 4
 
 
 def test_data_that_went_missing_is_written_again(feeds, lake):
@@ -170,10 +227,10 @@ def test_extra_columns_pass_through_and_the_stamp_replaces_its_namesakes(feeds,
 def test_compaction_keeps_rows_and_order_and_frees_the_old_loads(feeds, lake):
     for _ in range(2):
         store_sessions(feeds, feeds.requests, lake, force=True, datasets=["telemetry"])
-    unused = compact(lake, "telemetry")
-    assert len(unused) == 2
-    for folder in unused:
-        shutil.rmtree(folder)
+    compact(lake, "telemetry")
+    assert len(list(Path(lake.folder, "telemetry").glob("load_id=*"))) == 1
+    shutil.rmtree(Path(lake.folder, "telemetry", "_replaced"))
+    assert lake.manifest().select("run_id").distinct().count() == 3
     stored = with_stored_position(lake.read("telemetry"))
     assert values(stored, "stored_position", "driver_number", "ts") == [
         (0, "9", at(1)),

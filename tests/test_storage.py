@@ -7,7 +7,7 @@ import pytest
 from laplake.storage import loads
 from laplake.storage.keyed import KeyedTable
 from laplake.storage.loads import LoadTable
-from laplake.storage.scratch import materialize, scratch_folder
+from laplake.storage.scratch import materialize, scratch_folder, short_lived_scratch
 from tests.support import values
 
 
@@ -18,7 +18,9 @@ def test_only_committed_loads_are_seen(spark, tmp_path):
     table.add(spark.range(2))
     unfinished = table.stage(spark.range(5, 9), 2)
     assert values(table.read(), "id") == [(0,), (1,)]
-    assert table.unused_folders() == [f"{table.folder}/load_id={unfinished}"]
+    table.sweep()
+    assert values(spark.read.parquet(table.folder), "id") == [(0,), (1,)]
+    assert len(list(Path(table.folder).glob(f"_replaced/*/load_id={unfinished}"))) == 1
 
 
 def test_a_repeated_number_is_not_stored_again(spark, tmp_path):
@@ -47,6 +49,8 @@ def test_many_loads_are_merged_without_changing_the_table(spark, tmp_path, monke
     assert [loads.load_number(load) for load in table.loads()] == [7, 9, 10]
     assert values(table.read(), "id") == [(number,) for number in range(11)]
     assert table.read_before(10).count() == 10
+    # Besides the loads in use, only the two that the last merge hid are still listed.
+    assert len(list(tmp_path.glob("_commits/[!.]*"))) == len(list(tmp_path.glob("load_id=*"))) == 5
 
 
 def test_upserts_replace_and_remove_rows_also_once_they_are_merged(spark, tmp_path, monkeypatch):
@@ -59,7 +63,7 @@ def test_upserts_replace_and_remove_rows_also_once_they_are_merged(spark, tmp_pa
     table.upsert(rows((1, "x")), removed=rows((2, None)))
     table.upsert(rows((1, None)))
     table.upsert(rows((3, "d")))
-    assert len(table.changes.unused_folders()) == 2
+    assert len(table.changes.loads()) == 3
     assert values(table.read(), "*") == [(1, None), (3, "d")]
     assert values(table.read(before=6), "*") == [(1, None), (3, "c")]
 
@@ -71,6 +75,14 @@ def test_working_space_is_in_the_shared_folder(spark):
     assert scratch_folder(spark, "numbers") != scratch_folder(spark, "numbers")
 
 
+def test_short_lived_tables_go_and_others_stay(spark):
+    before = materialize(spark.range(3), "numbers")
+    with short_lived_scratch(spark):
+        (file, *_) = materialize(spark.range(3), "numbers").inputFiles()
+    assert not Path(urlparse(file).path).parents[1].exists()
+    assert before.count() == materialize(spark.range(3), "numbers").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
