@@ -42,7 +42,7 @@ def build_dataset(
     if dataset in SAMPLE_FEEDS:
         return build_samples(read(SAMPLE_FEEDS[dataset]), read("laps"), read("entrants"), sessions)
     if dataset == "drivers":
-        rows = build_drivers(read("entrants"), read("driver_info"), sessions)
+        rows = build_drivers(read("entrants"), read("driver_info"), sessions, feeds.attributes)
     else:
         rows = build_log(read(dataset), sessions)
     return in_order(rows, *SESSION_ORDER, "row_index")

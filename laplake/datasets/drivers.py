@@ -21,11 +21,20 @@ def pivot_attributes(driver_info: DataFrame, attributes: Sequence[str] = ATTRIBU
     return driver_info.where(F.col("attr_name").isin(*attributes)).groupBy(*CAR).agg(*values)
 
 
-def build_drivers(entrants: DataFrame, driver_info: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The drivers table of the given sessions, indexed by list order and stamped."""
+def build_drivers(
+    entrants: DataFrame, driver_info: DataFrame, sessions: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The drivers table of the given sessions, indexed by list order and stamped.
+
+    The ``extra`` attributes follow the usual ones.
+    """
     listed = stamp(entrants.select(*CAR, "driver_order"), sessions)
     indexed = index_rows(listed, "driver_order", "driver_number")
-    return indexed.join(pivot_attributes(driver_info), CAR, "left")
+    attributes = list(dict.fromkeys([*ATTRIBUTES, *extra]))
+    names = [name.lower() for name in [*indexed.columns, *attributes]]
+    if len(set(names)) < len(names):
+        raise ValueError(f"one of {', '.join(extra)} is, in some case, already a column")
+    return indexed.join(pivot_attributes(driver_info, attributes), CAR, "left")
 
 
 def transpose_drivers(spark: SparkSession, source: str) -> DataFrame:

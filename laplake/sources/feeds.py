@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from laplake.functions.columns import named
 from laplake.sources.schemas import FEEDS, required_columns, table_name
+from laplake.storage import files
 
 
 class MissingColumnError(ValueError):
@@ -17,15 +21,19 @@ class Feeds:
 
     A feed is opened on first use, as ``feeds.laps`` or ``feeds["laps"]``, with its declared
     schema followed by whatever extra columns it has. A frame passed by keyword stands in for the
-    stored feed of that name.
+    stored feed of that name. ``attributes`` names records of ``driver_info``, beyond the usual
+    five, that become columns of the drivers table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **frames: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, attributes: Sequence[str] = (), **frames: DataFrame
+    ):
         unknown = sorted(frames.keys() - FEEDS.keys())
         if unknown:
             raise ValueError(f"unknown feeds: {', '.join(unknown)}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.attributes = tuple(attributes)
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
 
@@ -33,7 +41,10 @@ class Feeds:
         if feed in self._given:
             return self._given[feed]
         if feed not in self._opened:
-            self._opened[feed] = self.spark.read.schema(self.schema(feed)).parquet(self._path(feed))
+            schema = self.schema(feed)
+            rows = self.spark.read.schema(schema).parquet(self._path(feed))
+            # Spark puts the columns that a feed is partitioned by last.
+            self._opened[feed] = rows.select(*map(named, schema.names))
         return self._opened[feed]
 
     def __getattr__(self, feed: str) -> DataFrame:
@@ -43,7 +54,7 @@ class Feeds:
 
     def replace(self, **frames: DataFrame) -> Feeds:
         """The feeds as they are now, with some of them swapped for other frames."""
-        return Feeds(self.spark, self.folder, **{**self._given, **frames})
+        return Feeds(self.spark, self.folder, self.attributes, **{**self._given, **frames})
 
     def reopen(self) -> Feeds:
         """The feeds as they are now, with the files that have landed since they were opened."""
@@ -66,10 +77,13 @@ class Feeds:
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(self.schema(feed))
+        schema = self.schema(feed)
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a glob the path may be a single file too, which the file source otherwise refuses.
+        if files.is_folder(self.spark, self._path(feed)):
+            return reader.parquet(self._path(feed)).select(*map(named, schema.names))
+        # The file source takes a single file only as a glob.
         return reader.parquet(f"{self.folder}/{{{table_name(feed)}.parquet}}")
 
     def _path(self, feed: str) -> str:

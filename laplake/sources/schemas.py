@@ -82,6 +82,14 @@ DURATION_COLUMNS = (
     "session_start_time",
 )
 
+# Columns that hold an instant.
+TIMESTAMP_COLUMNS = frozenset(
+    column.split()[0]
+    for _, columns in FEEDS.values()
+    for column in columns.split(",")
+    if column.endswith("timestamp_ntz")
+)
+
 
 def table_name(feed: str) -> str:
     """The name under which a feed is stored."""

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from laplake.functions.columns import div
+from laplake.operators.repeats import without_hot_repeats
 from laplake.operators.sizing import prune
 from laplake.storage.keyed import KeyedTable
 from laplake.storage.loads import LoadTable
-from laplake.storage.scratch import materialize
+from laplake.storage.scratch import materialize, short_lived_scratch
 
 _ROW = ["session_ref", "seq"]
+_STRETCH = 250_000
 
 
 @dataclass(frozen=True)
@@ -33,18 +36,31 @@ def start_stream(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> StreamingQuery:
     """Call ``handle(batch, number)`` for each batch, resuming from the checkpoint in ``folder``."""
+
+    def handle_and_clear_up(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(stream.sparkSession):
+            handle(batch, number)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(handle_and_clear_up).trigger(**trigger).start()
+
+
+def unseen(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows that are not among the earlier ones, of which only the same sessions are read."""
+    return rows.join(prune(earlier, rows, *_ROW), _ROW, "left_anti")
 
 
 def land_new(table: LoadTable, rows: DataFrame, number: int) -> DataFrame:
-    """Store the feed rows that no earlier batch brought, once each, and return them as stored."""
-    new = rows.distinct()
+    """Store the feed rows that no earlier batch brought, once each, and return them as stored.
+
+    A session's rows are kept together, in stretches, so later batches can skip the other files.
+    """
     earlier = table.read_before(number)
-    if earlier is not None:
-        new = new.join(prune(earlier, rows, *_ROW), _ROW, "left_anti")
-    return table.add(new.sortWithinPartitions(*_ROW), number)
+    rows = without_hot_repeats(rows)
+    new = rows if earlier is None else unseen(rows, earlier)
+    new = new.withColumn("_stretch", div("seq", _STRETCH)).repartition("session_ref", "_stretch")
+    return table.add(new.distinct().drop("_stretch").sortWithinPartitions(*_ROW), number)
 
 
 def accumulate(table: KeyedTable, totals: DataFrame, number: int, **combine: Column) -> None:

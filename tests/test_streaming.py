@@ -1,14 +1,20 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from laplake.catalog import find_queries
 from laplake.sources.feeds import Feeds
+from laplake.sources.schemas import FEEDS, table_name
 from laplake.statements import load_sql
+from laplake.storage import files
 from laplake.storage.lake import Lake
 from laplake.storage.loads import LoadTable
+from laplake.storage.scratch import scratch_folder
 from laplake.streaming import landing, leaderboard, monitors
-from laplake.streaming.batches import Pace
+from laplake.streaming.batches import Pace, land_new, unseen
 from tests.odd_feeds import make_odd_feeds
 from tests.support import (
     assert_same_rows,
@@ -33,6 +39,51 @@ def test_query_matches_its_statement(query, setting, assert_matches_statement):
     assert_matches_statement(query, setting)
 
 
+def test_every_job_follows_feeds_that_are_partitioned_by_session(spark, odd_source, tmp_path):
+    for feed in FEEDS:
+        name = f"{table_name(feed)}.parquet"
+        table = pq.read_table(f"{odd_source}/{name}")
+        by_session = ["session_ref"] if "session_ref" in table.column_names else None
+        pq.write_to_dataset(table, tmp_path / name, by_session)
+
+    def check(statement):
+        expected = run_sql(odd_source, load_sql(statement))
+        assert_same_rows(find_queries()[statement](spark, str(tmp_path)), expected)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(check, JOBS))
+
+
+def _rows_scanned(frame):
+    """How many rows the Parquet scans of a plan without adaptive execution produce."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [
+        leaves.apply(n) for n in range(leaves.size()) if "parquet" in leaves.apply(n).nodeName()
+    ]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_the_history_that_a_batch_reads_does_not_grow_with_other_sessions(cluster_spark, tmp_path):
+    session = cluster_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def batch(number, seq="id DIV 60"):
+        """Sixty sessions, whose ids lie between those of every other batch."""
+        return session.range(6_000).selectExpr(
+            f"id % 60 * 10 + {number} AS session_ref", f"{seq} AS seq"
+        )
+
+    table, scanned = LoadTable(session, tmp_path), []
+    for number in range(4):
+        land_new(table, batch(number), number)
+        late = unseen(batch(0, seq="id DIV 60 - 1"), table.read())
+        scanned.append(_rows_scanned(late))
+        assert late.count() == 60
+    assert scanned == [6_000] * 4
+
+
 def _appended(name):
     return lambda spark, folder: LoadTable(spark, f"{folder}/{name}").read().drop("load_id")
 
@@ -89,6 +140,8 @@ def test_disorder_and_crashes_change_nothing(cluster_spark, tmp_path, monkeypatc
         commit(table, load)
         raise OSError("power cut")
 
+    working_space = scratch_folder(cluster_spark, "any").rpartition("/")[0]
+    working_tables = files.list_names(cluster_spark, working_space)
     catch_up()
     for feed in followed:
         deliver(source, feed, rows[feed][1::3])
@@ -101,6 +154,7 @@ def test_disorder_and_crashes_change_nothing(cluster_spark, tmp_path, monkeypatc
             catch_up()
     catch_up()
     assert_same_rows(read(cluster_spark, folder), run_sql(source, load_sql(statement)))
+    assert files.list_names(cluster_spark, working_space) == working_tables
 
 
 def test_overdue_samples_are_set_aside_once(spark, odd_source, tmp_path):
