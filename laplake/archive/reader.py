@@ -1,56 +1,67 @@
-"""Reading one dataset across an archive, with each row's session taken from its entry's name."""
+"""Reading one dataset across an archive, with each row's session taken from its entry's name.
+
+Spark lists the archive, a series per task if there are many, and drops files by their paths before
+it opens any. An entry counts only directly within the folder of a series.
+"""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from laplake.archive.mixed import read_mixed
 from laplake.keys import SCHEDULE, SESSION_TYPES
 from laplake.storage import files
 
-# Beyond this many folders, Spark lists them on the executors.
-_MANY_SERIES = 32
-
 
-def entry_pattern(folder: str, dataset: str, by_series: bool = True) -> str:
-    """A glob for exactly the entries of one dataset."""
-    stem = "[0-9]" * 4 if dataset == SCHEDULE else "[0-9]" * 6 + f"{{{','.join(SESSION_TYPES)}}}"
-    return f"{folder}/{'*/' if by_series else ''}{stem}_{dataset}.parquet"
+class _Layout:
+    """Where the files of a dataset lie under ``folder``, which may be that of a single series."""
 
+    def __init__(
+        self, spark: SparkSession, folder: str, dataset: str, series_id: int | None = None
+    ):
+        self.folders = [folder] if files.exists(spark, folder) else []
+        self._dataset, self._series_id = dataset, series_id
+        depth = len([step for step in files.qualify(spark, folder).split("/") if step])
+        series = r"(-?\d+)/" if series_id is None else "()"
+        session = "" if dataset == SCHEDULE else rf"(\d\d)({'|'.join(SESSION_TYPES)})"
+        entry = rf"(\d{{4}}){session}_{dataset}\.parquet"
+        self._pattern = rf"^(?:[^/]+/+){{{depth}}}{series}{entry}(?:/[^/]+)?$"
 
-def _keys_in(path: Column, dataset: str) -> dict[str, Column]:
-    entry = F.regexp_extract(F.substring_index(path, "/", -3), rf"([^/]*/\w+)_{dataset}\.", 1)
-    stem = F.substring_index(entry, "/", -1)
-    keys = {
-        "series_id": F.substring_index(entry, "/", 1).try_cast("bigint"),
-        "year": F.substring(stem, 1, 4).cast("int"),
-    }
-    if dataset != SCHEDULE:
-        keys["round_number"] = F.substring(stem, 5, 2).cast("int")
-        keys["session_type"] = F.substring(stem, 7, 3)
-    return keys
+    def is_entry(self) -> Column:
+        return F.col("_metadata.file_path").rlike(self._pattern)
 
+    def scan(self, reader: DataFrameReader) -> DataFrame:
+        return reader.option("recursiveFileLookup", True).load(self.folders).where(self.is_entry())
 
-def _scan(
-    spark: SparkSession, reader: DataFrameReader, folder: str, dataset: str, by_series: bool = True
-) -> DataFrame:
-    """Load the files of a dataset's entries, if there are any.
-
-    A glob is expanded in one place, folder by folder. So a large archive is rather listed whole, a
-    series per task, and the other files are dropped by their paths.
-    """
-    if by_series and len(files.list_names(spark, folder)) > _MANY_SERIES:
-        stem = r"\d{4}" if dataset == SCHEDULE else rf"\d{{6}}({'|'.join(SESSION_TYPES)})"
-        is_wanted = F.col("_metadata.file_path").rlike(rf"/{stem}_{dataset}\.parquet(/[^/]+)?$")
-        return reader.option("recursiveFileLookup", True).load(folder).where(is_wanted)
-    pattern = entry_pattern(folder, dataset, by_series)
-    return reader.load([pattern] if files.has_match(spark, pattern) else [])
+    def keys(self, path: str = "_metadata.file_path") -> dict[str, Column]:
+        # The path is known to match, so plain string functions, which are cheaper per row, will do.
+        end = F.substring_index(path, f"_{self._dataset}.parquet", -2)
+        entry = F.substring_index(end, f"_{self._dataset}.parquet", 1)
+        stem = F.substring_index(entry, "/", -1)
+        series = F.substring_index(F.substring_index(entry, "/", -2), "/", 1)
+        if self._series_id is not None:
+            series = F.lit(self._series_id)
+        keys = {
+            "series_id": series.try_cast("bigint"),
+            "year": F.substring(stem, 1, 4).try_cast("int"),
+        }
+        if self._dataset != SCHEDULE:
+            keys["round_number"] = F.substring(stem, 5, 2).try_cast("int")
+            keys["session_type"] = F.substring(stem, 7, 3)
+        return keys
 
 
 def list_entries(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """The sessions or seasons that have an entry of a dataset."""
-    keys = _keys_in(F.col("path"), dataset)
-    listing = _scan(spark, spark.read.format("binaryFile"), folder, dataset)
-    return listing.withColumns(keys).select(*keys).distinct()
+    layout = _Layout(spark, folder, dataset)
+    keys = layout.keys()
+    return layout.scan(spark.read.format("binaryFile")).withColumns(keys).select(*keys).distinct()
+
+
+def _newest_schema(spark: SparkSession, layout: _Layout) -> StructType:
+    newest = F.max(F.struct("modificationTime", "_metadata.file_path")).file_path
+    (path,) = layout.scan(spark.read.format("binaryFile")).agg(newest).first()
+    return spark.read.parquet(files.as_pattern(path)).schema if path else StructType()
 
 
 def read_archive(
@@ -61,24 +72,17 @@ def read_archive(
     series_id: int | None = None,
     mixed: bool = False,
 ) -> DataFrame:
-    """All rows of a dataset's entries. Other entries are never opened.
+    """All rows of a dataset's entries, if it has any. Other files are never opened.
 
-    ``schema`` names the columns to read; without it they are taken from a file, so there must be
-    one. With ``series_id``, ``folder`` is the flat folder of that one series. Set ``mixed`` if the
-    files differ from ``schema`` in types or time units, as files written by pandas do.
+    ``schema`` names the columns to read; without it they are those of the newest file. With
+    ``series_id``, ``folder`` is the flat folder of that one series. Set ``mixed`` if the files
+    differ from ``schema`` in types or time units, as files written by pandas do.
     """
-    by_series = series_id is None
-    pattern, path = entry_pattern(folder, dataset, by_series), F.col("_metadata.file_path")
-    if schema is None:
-        if mixed:
-            raise ValueError("reading mixed files needs a schema to convert them to")
-        rows = spark.read.parquet(pattern)
-    elif mixed:
-        rows, path = read_mixed(spark, pattern, schema), F.col("file_path")
-    else:
-        rows = _scan(spark, spark.read.format("parquet").schema(schema), folder, dataset, by_series)
-    keys = _keys_in(path, dataset)
-    if series_id is not None:
-        keys["series_id"] = F.lit(series_id).cast("bigint")
-    keyed = rows.withColumns(keys)
-    return keyed.drop("file_path") if mixed else keyed
+    if mixed and schema is None:
+        raise ValueError("reading mixed files needs a schema to convert them to")
+    layout = _Layout(spark, folder, dataset, series_id)
+    if mixed and layout.folders:
+        rows = read_mixed(spark, folder, schema, layout.is_entry())
+        return rows.withColumns(layout.keys("file_path")).drop("file_path")
+    reader = spark.read.format("parquet").schema(schema or _newest_schema(spark, layout))
+    return layout.scan(reader).withColumns(layout.keys())

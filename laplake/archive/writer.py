@@ -1,58 +1,77 @@
 """Publishing tables with one named entry, or one partition, per session."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.archive.entries import write_entries
 from laplake.archive.reader import list_entries, read_archive
-from laplake.datasets.builders import build_dataset
+from laplake.datasets.builders import NEEDS_ROWS, build_dataset
 from laplake.datasets.schedule import mark_events
-from laplake.keys import SCHEDULE, SESSION_KEY
-from laplake.operators.frames import stack
+from laplake.keys import ALL_DATASETS, SCHEDULE, SEASON, SESSION_KEY
+from laplake.operators.frames import stack, tag
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import ready_sessions
-from laplake.storage import files
 from laplake.storage.lake import artifact_keys, artifact_of, count_rows
+from laplake.storage.loads import ROWS_PER_FILE
 from laplake.storage.scratch import materialize, scratch_folder
 
 
-def _not_yet_archived(feeds: Feeds, dataset: str, folder: str) -> DataFrame | None:
-    """The seasons or ready sessions without an entry, or None if the archive is new."""
-    if not files.list_names(feeds.spark, folder):
-        return None
-    archived = list_entries(feeds.spark, folder, dataset)
-    known = mark_events(feeds.schedule) if dataset == SCHEDULE else ready_sessions(feeds.sessions)
-    return materialize(known.join(archived, archived.columns, "left_anti"), "not-archived")
+def _requested(
+    feeds: Feeds, dataset: str, requests: DataFrame | None, force: bool | Column = False
+) -> DataFrame:
+    """The seasons or ready sessions that the requests name, each once and with ``is_forced``."""
+    if dataset == SCHEDULE:
+        known = mark_events(feeds.schedule).select(*SEASON).distinct()
+    else:
+        known = ready_sessions(feeds.sessions)
+    is_forced = F.lit(force).eqNullSafe(True)
+    if requests is None:
+        return tag(known, is_forced=is_forced)
+    keys = [key for key in artifact_keys(dataset) if key in requests.columns]
+    return known.join(requests.groupBy(*keys).agg(F.bool_or(is_forced).alias("is_forced")), keys)
 
 
-def export_archive(feeds: Feeds, datasets: Sequence[str], folder: str) -> None:
+def export_archive(
+    feeds: Feeds,
+    datasets: Sequence[str],
+    folder: str,
+    requests: DataFrame | None = None,
+    force: bool | Column = False,
+) -> None:
     """Add the entries that a flat archive lacks. Each keeps its stamp, so that it reads alone.
 
-    Existing entries stay as they are. A large entry has several files, and may be incomplete after
-    an export that died; such an archive is not added to.
+    ``requests`` limits the export to some seasons, weekends or sessions, by whichever of their key
+    columns it has. ``force`` replaces existing entries too: all, or those of the requests that meet
+    it. Other entries are not touched, and an export that stopped is finished by running it again.
     """
-    journal = f"{folder}/_exports"
-    stages = Counter(name.rpartition(".")[2] for name in files.list_names(feeds.spark, journal))
-    if stages["started"] != stages["finished"]:
-        raise RuntimeError(f"an export to {folder} did not finish; export to a new folder")
-    tables = {
-        name: build_dataset(feeds, name, _not_yet_archived(feeds, name, folder), spread_out=True)
-        for name in datasets
-    }
-    files.create_file(feeds.spark, f"{journal}/{stages['started']}.started")
-    for dataset, rows in tables.items():
-        write_entries(rows, dataset, folder)
-    files.create_file(feeds.spark, f"{journal}/{stages['started']}.finished")
+    for dataset in datasets:
+        archived = tag(list_entries(feeds.spark, folder, dataset), is_archived=True)
+        wanted = _requested(feeds, dataset, requests, force)
+        wanted = wanted.join(archived, artifact_keys(dataset), "left")
+        pending = materialize(wanted.where("is_forced OR is_archived IS NULL"), "not-archived")
+        if not pending.isEmpty():
+            # As in a save folder, a dataset that is unavailable now keeps what it had.
+            outdated = None if dataset in NEEDS_ROWS else pending.where("is_archived")
+            rows = build_dataset(feeds, dataset, pending, spread_out=True)
+            write_entries(rows, dataset, folder, outdated=outdated)
 
 
-def write_partitioned(rows: DataFrame, dataset: str, folder: str) -> DataFrame:
-    """Publish a dataset as a new table with a partition per artifact, and return it as read."""
-    keys = artifact_keys(dataset)
-    rows.write.partitionBy(*keys).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def export_partitioned(
+    feeds: Feeds, datasets: Sequence[str], folder: str, requests: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Publish datasets as new tables with a partition per artifact, and return them as read."""
+    tables = {}
+    for dataset in datasets:
+        wanted = None if requests is None else _requested(feeds, dataset, requests)
+        rows = build_dataset(feeds, dataset, wanted, spread_out=True)
+        keys = artifact_keys(dataset)
+        numbered = rows.withColumn("of_row", F.monotonically_increasing_id())
+        writer = numbered.sortWithinPartitions(*keys, "of_row").drop("of_row").write
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{folder}/{dataset}", None, keys)
+        tables[dataset] = feeds.spark.read.schema(rows.schema).parquet(f"{folder}/{dataset}")
+    return tables
 
 
 def archive_export(spark: SparkSession, source: str) -> DataFrame:
@@ -71,8 +90,7 @@ def archive_export(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def partitioned_results(spark: SparkSession, source: str) -> DataFrame:
-    """Publish the results with a partition per session, and count each partition's rows."""
-    results = build_dataset(Feeds(spark, source), "results", spread_out=True)
-    stored = write_partitioned(results, "results", scratch_folder(spark, "results"))
-    return count_rows(stored, "results")
+def partitioned_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Publish all nine tables with a partition per artifact, and count each partition's rows."""
+    tables = export_partitioned(Feeds(spark, source), ALL_DATASETS, scratch_folder(spark, "tables"))
+    return stack(count_rows(rows, dataset) for dataset, rows in tables.items())

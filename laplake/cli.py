@@ -3,11 +3,11 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.analysis.comparison import compare_drivers
-from laplake.archive.writer import export_archive
+from laplake.archive.writer import export_archive, export_partitioned
 from laplake.catalog import find_queries
 from laplake.datasets.single import open_session
 from laplake.functions.columns import each
@@ -39,16 +39,19 @@ LIVE_JOBS = {
 }
 
 
+def _work_list(feeds: Feeds, args: argparse.Namespace) -> tuple[DataFrame, bool | Column]:
+    """The weekends that the arguments name, or else the source's own, and which are forced."""
+    if not args.years:
+        return download_requests(feeds), args.force or F.col("force_rewrite")
+    seasons = one_row(feeds.spark, series_id=args.series).withColumn("year", each(args.years))
+    return seasons.withColumn("round_number", each(args.rounds or DEFAULT_ROUNDS)), args.force
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    feeds, force = Feeds(spark, args.source), args.force
-    if args.years:
-        seasons = one_row(spark, series_id=args.series).withColumn("year", each(args.years))
-        requests = seasons.withColumn("round_number", each(args.rounds or DEFAULT_ROUNDS))
-    else:
-        requests, force = download_requests(feeds), force or F.col("force_rewrite")
+    feeds = Feeds(spark, args.source, args.attributes)
+    requests, force = _work_list(feeds, args)
     if args.dry_run:
-        wanted = preview_backfill(feeds, requests, args.folder, force)
-        wanted.orderBy(*ARTIFACT).show(args.rows, truncate=False)
+        _deliver(preview_backfill(feeds, requests, args.folder, force).orderBy(*ARTIFACT), args)
         return
     if args.schedule_only:
         outcomes = store_schedules(feeds, requests, args.folder, force)
@@ -57,7 +60,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         outcomes = store_sessions(feeds, sessions, args.folder, force)
     else:
         outcomes = backfill(feeds, requests, args.folder, force)
-    report_written(outcomes).show(args.rows, truncate=False)
+    _deliver(report_written(outcomes), args)
     outcomes.groupBy("status").count().orderBy("status").show()
 
 
@@ -80,12 +83,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
-    else:
+    elif args.rows:
         result.show(args.rows, truncate=False)
+    else:
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    export_archive(Feeds(spark, args.source), args.datasets, args.folder)
+    feeds = Feeds(spark, args.source, args.attributes)
+    requests, force = None, args.force
+    if args.years or args.requested:
+        requests, force = _work_list(feeds, args)
+    if args.partitioned:
+        export_partitioned(feeds, args.datasets, args.folder, requests)
+    else:
+        export_archive(feeds, args.datasets, args.folder, requests, force)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,8 +109,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     for dataset in args.datasets:
-        for folder in compact(Lake(spark, args.folder), dataset):
-            print(f"no longer used: {folder}")
+        compact(Lake(spark, args.folder), dataset)
+    print(f"what is no longer used is in {args.folder}/*/_replaced")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -112,14 +126,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "store what is new in a save folder")
     ingest.add_argument("source", help="folder of the feeds")
     ingest.add_argument("folder", help="save folder")
-    ingest.add_argument("--series", type=int)
-    ingest.add_argument("--years", type=int, nargs="+", help="instead of the source's work list")
-    ingest.add_argument("--rounds", type=int, nargs="+", help="by default 0 to 29")
     part = ingest.add_mutually_exclusive_group()
     part.add_argument("--sessions", nargs="+", choices=SESSION_TYPES, help="only these types")
     part.add_argument("--schedule-only", action="store_true")
     part.add_argument("--dry-run", action="store_true", help="only list what would be tried")
-    ingest.add_argument("--force", action="store_true", help="rewrite what is already stored")
 
     compare = command("compare", _compare, "compare two drivers lap by lap")
     compare.add_argument("source")
@@ -140,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, "add what is new to a flat archive")
     export.add_argument("source")
     export.add_argument("folder")
+    export.add_argument("--requested", action="store_true", help="only the source's work list")
+    export.add_argument("--partitioned", action="store_true", help="new partitioned tables instead")
 
     follow = command("follow", _follow, "run a job on the live feeds")
     follow.add_argument("job", choices=LIVE_JOBS)
@@ -151,9 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     tidy = command("compact", _compact, "gather each table of a save folder into one load")
     tidy.add_argument("folder")
 
-    for shows in (ingest, compare, query):
-        shows.add_argument("--rows", type=int, default=100, help="rows to show")
-    for delivers in (compare, query):
+    for stores in (ingest, export):
+        stores.add_argument("--series", type=int)
+        stores.add_argument("--years", type=int, nargs="+", help="only these seasons of the series")
+        stores.add_argument("--rounds", type=int, nargs="+", help="by default 0 to 29")
+        stores.add_argument("--force", action="store_true", help="rewrite what is already stored")
+        stores.add_argument("--attributes", nargs="+", default=(), help="more driver attributes")
+    for delivers, rows in ((ingest, 0), (compare, 0), (query, 100)):
+        delivers.add_argument("--rows", type=int, default=rows, help="rows to show; 0 for all")
         delivers.add_argument("--output", help="write the whole result to this new Parquet folder")
     for picks in (export, tidy):
         picks.add_argument("--datasets", nargs="+", choices=ALL_DATASETS, default=ALL_DATASETS)
@@ -164,7 +181,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    if args.run is _ingest:
+    if args.run in (_ingest, _export):
         names_season = args.series is not None and args.years
         if (args.series is not None or args.years or args.rounds) and not names_season:
             parser.error("naming seasons or rounds takes both --series and --years")

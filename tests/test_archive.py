@@ -5,20 +5,30 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PySparkException, PythonException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from laplake.archive import entries, mixed, writer
 from laplake.archive.reader import list_entries, read_archive
 from laplake.datasets.builders import build_dataset
 from laplake.keys import SESSION_KEY
+from laplake.operators.frames import tag
 from laplake.sources.feeds import Feeds
-from tests.support import assert_same_rows, at, for_each_query, stated, values
+from laplake.storage import files
+from tests.support import (
+    assert_same_rows,
+    at,
+    feed_frame,
+    for_each_query,
+    stated,
+    values,
+    write_feeds,
+)
 
 LAPS = "lap_number int, lap_time bigint, lap_start timestamp_ntz, compound string"
 
 
-@for_each_query(writer.archive_export, writer.partitioned_results)
+@for_each_query(writer.archive_export, writer.partitioned_tables)
 def test_query_matches_its_statement(query, setting, assert_matches_statement):
     assert_matches_statement(query, setting)
 
@@ -45,19 +55,44 @@ def test_exported_telemetry_is_in_reading_order(cluster_spark, odd_source, tmp_p
     assert stored[columns].values.tolist() == expected[columns].values.tolist()
 
 
-def test_an_archive_is_not_added_to_after_a_failed_export(spark, odd_source, tmp_path):
-    feeds = Feeds(spark, odd_source)
+def test_a_rerun_finishes_an_export_that_was_killed(spark, odd_source, tmp_path, monkeypatch):
+    def rename_once(*arguments):
+        rename(*arguments)
+        raise OSError("power cut")
+
+    feeds, rename = Feeds(spark, odd_source), files.rename
     broken = feeds.status.withColumn("status", F.raise_error("power cut").cast("string"))
     with pytest.raises(PySparkException, match="power cut"):
         writer.export_archive(feeds.replace(status=broken), ["status"], str(tmp_path))
-    with pytest.raises(RuntimeError, match="did not finish"):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files, "tasks_reach", lambda folder: False)
+        patch.setattr(files, "rename", rename_once)
         writer.export_archive(feeds, ["status"], str(tmp_path))
-
-
-@pytest.mark.parametrize("in_place", [True, False])
-def test_a_large_entry_keeps_its_order_though_tasks_fail(spark, tmp_path, monkeypatch, in_place):
-    monkeypatch.setattr(entries, "_arrow_reaches", lambda folder: in_place)
-    monkeypatch.setattr(entries, "_ROWS_PER_FILE", 10_000)
+    assert list_entries(spark, str(tmp_path), "status").count() == 1
+    writer.export_archive(feeds, ["status"], str(tmp_path))
+    expected = build_dataset(feeds, "status").toArrow()
+    assert_same_rows(read_archive(spark, str(tmp_path), "status"), expected)
+
+
+def test_only_requested_entries_are_added_and_only_forced_ones_replaced(spark, tmp_path):
+    races = [{"session_ref": n, "round_number": n} for n in (1, 2, 3, 4)]
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", sessions=races, laps=races))
+    asked = [{"round_number": n, "force_rewrite": n != 1} for n in (1, 2, 3, None)]
+    requests, folder = feed_frame(spark, "requests", asked), f"{tmp_path}/flat"
+    writer.export_archive(feeds, ["laps"], folder, requests)
+    untouched = list(tmp_path.glob("flat/1/202301R_laps.parquet/*"))
+
+    changed = feeds.replace(laps=tag(feeds.laps.where("session_ref != 3"), compound="WET"))
+    writer.export_archive(changed, ["laps"], folder, requests, F.col("force_rewrite"))
+    stored = values(read_archive(spark, folder, "laps"), "round_number", "compound")
+    assert stored == [(1, None), (2, "WET")]
+    assert untouched and all(path.exists() for path in untouched)
+
+
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_a_large_entry_keeps_its_order_though_tasks_fail(spark, tmp_path, monkeypatch, in_tasks):
+    monkeypatch.setattr(entries, "_tasks_can_rename", lambda folder: in_tasks)
+    monkeypatch.setattr(entries, "ROWS_PER_FILE", 10_000)
     rows = spark.range(60_000, numPartitions=2).selectExpr(
         "id", "1 AS series_id", "2023 AS year", "1 AS round_number", "'SQ' AS session_type"
     )
@@ -76,7 +111,10 @@ def test_a_large_entry_keeps_its_order_though_tasks_fail(spark, tmp_path, monkey
     assert pd.concat(map(pd.read_parquet, parts))["id"].tolist() == list(range(60_000))
 
 
-def test_files_of_other_tools_are_converted_each_by_its_own_schema(spark, tmp_path):
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_files_of_other_tools_are_each_converted(cluster_spark, tmp_path, monkeypatch, in_tasks):
+    if not in_tasks:
+        monkeypatch.setattr(files, "tasks_reach", lambda folder: False)
     folder, start = tmp_path / "100% laps", pd.Timestamp(at(0.000001))
     folder.mkdir()
     from_pandas = {
@@ -92,7 +130,7 @@ def test_files_of_other_tools_are_converted_each_by_its_own_schema(spark, tmp_pa
     # Made up to be unreadable: other entries must not even be opened.
     (folder / "202301S_status.parquet").write_text("not Parquet")
 
-    laps = read_archive(spark, str(folder), "laps", LAPS, series_id=7, mixed=True)
+    laps = read_archive(cluster_spark, str(folder), "laps", LAPS, series_id=7, mixed=True)
     assert values(laps, *SESSION_KEY, *laps.columns[:4]) == [
         (7, 2023, 0, "SQ", 3, 2_000, at(0), "WET"),
         (7, 2023, 1, "S", None, None, None, None),
@@ -101,6 +139,21 @@ def test_files_of_other_tools_are_converted_each_by_its_own_schema(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("columns", [LAPS, "lap_time bigint"])
+def test_a_files_time_unit_does_not_depend_on_the_columns_asked_for(spark, tmp_path, columns):
+    start = pd.Timestamp(at(0)).as_unit("ns")
+    shapes = [
+        {"lap_time": [40_000], "lap_start": [start.value]},
+        {"Lap_Time": [40_000], "lap_end": pa.array([start], pa.timestamp("ns"))},
+        {"lap_time": [40], "lap_start": [at(0)]},
+    ]
+    for number, shape in enumerate(shapes):
+        pq.write_table(pa.table(shape), tmp_path / f"{number}.parquet")
+    legacy = {"use_deprecated_int96_timestamps": True}
+    pq.write_table(pa.table(shapes[-1]), tmp_path / "legacy.parquet", **legacy)
+    assert values(mixed.read_mixed(spark, str(tmp_path), columns), "lap_time") == [(40,)] * 4
+
+
 @pytest.mark.parametrize("series_count", [2, 40])
 def test_only_the_entries_of_the_dataset_are_opened(spark, tmp_path, series_count):
     for series in range(series_count):
@@ -110,13 +163,18 @@ def test_only_the_entries_of_the_dataset_are_opened(spark, tmp_path, series_coun
             pq.write_table(pa.table({"lap_time": [series]}), path)
         # Made up to be unreadable.
         entry.with_name("202301S_old_laps.parquet").write_text("not Parquet")
+    for nested in (tmp_path / "backup" / "1", tmp_path / "1" / "old", tmp_path / "1" / "0"):
+        nested.mkdir(parents=True)
+        pq.write_table(pa.table({"lap_time": [1]}), nested / "202301R_laps.parquet")
     expected = [(series, kind) for series in range(series_count) for kind in ("S", "SS")]
-    laps = read_archive(spark, str(tmp_path), "laps", LAPS).where("lap_time = series_id")
+    laps = read_archive(spark, str(tmp_path), "laps")
+    assert laps.where("lap_time != series_id").isEmpty()
+    assert read_archive(spark, str(tmp_path), "weather").isEmpty()
     for found in (laps, list_entries(spark, str(tmp_path), "laps")):
         assert values(found, "series_id", "session_type") == expected
 
 
 def test_a_conversion_that_would_lose_data_is_an_error(spark, tmp_path):
     pq.write_table(pa.table({"lap_number": [1.5]}), tmp_path / "laps.parquet")
-    with pytest.raises(PythonException, match="truncated"):
+    with pytest.raises(PySparkException, match="truncated"):
         mixed.read_mixed(spark, str(tmp_path), LAPS).collect()

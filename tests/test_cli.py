@@ -1,6 +1,7 @@
 import re
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from laplake.catalog import find_queries
@@ -16,6 +17,8 @@ def source(spark, tmp_path):
         requests=[{"kind": "download"}],
         schedule=[{"event_name": "Harbour Prix"}],
         sessions=[{}],
+        entrants=[{}],
+        driver_info=[{"attr_name": "helmet", "attr_value": "teal"}],
         laps=[{"driver_code": "ABA", "lap_time": 90}, {"driver_number": "2", "lap_time": 93}],
     )
 
@@ -26,7 +29,18 @@ def test_ingest_tries_the_whole_season_and_prints_what_it_wrote(spark, source, t
     assert Lake(spark, f"{tmp_path}/lake").manifest().count() == 30 * 8 * 8 + 1
     main(["ingest", source, f"{tmp_path}/lake", "--schedule-only", "--force"])
     main(["compact", f"{tmp_path}/lake", "--datasets", "schedule"])
-    assert capsys.readouterr().out.count("no longer used") == 2
+    assert len(list(tmp_path.glob("lake/schedule/load_id=*"))) == 1
+
+
+def test_reports_are_whole_on_screen_and_on_disk(spark, tmp_path, capsys):
+    races = [{"session_ref": n, "round_number": n} for n in range(1, 30)]
+    source = write_feeds(tmp_path, sessions=races)
+    season = [source, f"{tmp_path}/lake", "--series", "1", "--years", "2023"]
+    main(["ingest", *season, "--dry-run"])
+    assert capsys.readouterr().out.count(".parquet") == 29 * 8
+    main(["ingest", *season, "--output", f"{tmp_path}/report"])
+    report = pd.read_parquet(tmp_path / "report")
+    assert len(report) == 29 * 5 and report["artifact"].is_monotonic_increasing
 
 
 def test_a_dry_run_writes_nothing(source, tmp_path, capsys):
@@ -51,6 +65,9 @@ def test_query_export_and_follow(source, tmp_path, capsys):
     assert "gap_to_best" in capsys.readouterr().out
     main(["export", source, f"{tmp_path}/flat", "--datasets", "laps"])
     assert (tmp_path / "flat" / "1" / "202301R_laps.parquet").exists()
+    options = ["--partitioned", "--requested", "--datasets", "drivers", "--attributes", "helmet"]
+    main(["export", source, f"{tmp_path}/tables", *options])
+    assert pd.read_parquet(tmp_path / "tables" / "drivers")["helmet"].tolist() == ["teal"]
     main(["follow", "leaderboard", source, f"{tmp_path}/live"])
     assert (tmp_path / "live" / "board").exists()
 
