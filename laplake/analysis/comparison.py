@@ -11,10 +11,12 @@ from laplake.functions.text import is_car_number
 from laplake.keys import CAR
 from laplake.operators.joins import pair_up
 from laplake.operators.latest import latest
+from laplake.operators.sizing import prune
 from laplake.plans.requests import compare_requests
 from laplake.plans.resolve import resolve_by_name
 from laplake.sources.feeds import Feeds
-from laplake.sources.views import current_laps, current_results
+from laplake.sources.views import current_laps, current_results, of_sessions
+from laplake.storage.scratch import materialize
 
 _PICK = ["session_ref", "driver"]
 _PICKED_LAP = [*_PICK, "seq", "driver_number", "lap_number", "lap_time"]
@@ -51,8 +53,9 @@ def lap_series(feeds: Feeds, requests: DataFrame) -> DataFrame:
     resolved = resolve_by_name(requests, feeds.schedule, feeds.sessions)
     found = resolved.where(F.col("outcome") == "found")
     sides = _one_row_per_side(found, "driver", "driver_a", "driver_b")
-    sides = sides.select("request_id", "side", *_PICK)
-    times = latest(pick_laps(feeds.laps, sides), [*_PICK, "lap_number"], ["lap_time"])
+    sides = materialize(sides.select("request_id", "side", *_PICK), "sides")
+    laps = of_sessions(prune(feeds.laps, sides, "session_ref"), sides)
+    times = latest(pick_laps(laps, sides), [*_PICK, "lap_number"], ["lap_time"])
     return sides.join(times, _PICK).select("request_id", "side", *_PICK, "lap_number", "lap_time")
 
 
