@@ -138,8 +138,13 @@ def follow_ratings(
     driver = ["series_id", "driver_id"]
     # Score and expectation both count a draw with oneself, which cancels out.
     score = (F.col("beaten") + F.col("level") / 2).alias("score")
-    history = ratings = no_rows(finishers.sparkSession, _RATED)
+    ratings = no_rows(finishers.sparkSession, _RATED)
+    history = [ratings]
     for leg, is_large in sorted(legs.select("leg", "is_large").distinct().collect()):
+        if len(history) > 1:
+            newest = latest(history[-1], driver, ["rating_after"], by=F.struct(*_RACE_ORDER))
+            others = ratings.select(*newest.columns).join(newest, driver, "left_anti")
+            ratings = materialize(newest.unionByName(others), "current-ratings")
         races = legs.where((F.col("leg") == leg) & (F.col("is_large") == is_large))
         entries = (
             join_lookup(finishers, races, ["session_ref"], "left_semi")
@@ -151,9 +156,8 @@ def follow_ratings(
             rated = _rate_at_once(entries)
         else:
             rated = entries.groupBy("series_id").applyInPandas(_rate_in_turn, _RATED)
-        history = history.unionByName(materialize(rated, "ratings"))
-        ratings = latest(history, driver, ["rating_after"], by=F.struct(*_RACE_ORDER))
-    return history.drop("year", "round_number")
+        history.append(materialize(rated, "ratings"))
+    return stack(history).drop("year", "round_number")
 
 
 def driver_strength(spark: SparkSession, source: str) -> DataFrame:

@@ -64,7 +64,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``node`` that is connected to a lower one by links (``a``, ``b``), and the lowest ``root``.
+    """Each ``node`` that links (``a``, ``b``) connect to a lower one, and the lowest, ``root``.
 
     Large-star and small-star steps alternate, so passes grow with the logarithm of the longest
     chain. Between them, each task contracts what it holds, about ``links_per_task`` links.

@@ -3,60 +3,82 @@
 All members of a clique are linked. A large clique is never expanded into its links.
 """
 
-import numpy as np
-import pandas as pd
+from collections import defaultdict, deque
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laplake.operators.frames import stack, tag
+from laplake.functions.batches import whole_groups
+from laplake.operators.components import LINKS_PER_TASK, connected_components
+from laplake.operators.frames import tag
 from laplake.operators.joins import join_lookup
-from laplake.storage.scratch import materialize
+from laplake.operators.sizing import prune
+from laplake.storage.scratch import materialize, save, scratch_folder
 
 _SMALL_CLIQUE = 16
 _LABELS = "member bigint, root bigint, hops int"
 
 
-def _spread_locally(seats: pd.DataFrame) -> pd.DataFrame:
-    """The best label of each member of one batch, once labels have spread all through the batch."""
-    member, members = pd.factorize(seats["member"])
-    clique, _ = pd.factorize(seats["clique"])
-    root, roots = pd.factorize(seats["root"], sort=True)
-    # A label is one number, which orders by root and then by hops.
-    offers = root * 2**32 + seats["hops"].to_numpy()
-    of_member, of_clique = np.full((2, len(seats)), np.iinfo(np.int64).max)
-    while (offers < of_member[member]).any():
-        np.minimum.at(of_member, member, offers)
-        np.minimum.at(of_clique, clique, of_member[member])
-        offers = of_clique[clique] + 1
-    root, hops = np.divmod(of_member[: len(members)], 2**32)
-    return pd.DataFrame({"member": members, "root": roots[root], "hops": hops})
+def _walk_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search whole components breadth first, from their roots."""
+    for batch in whole_groups(batches, ["root"]):
+        cliques_of, members_of, labels = defaultdict(list), defaultdict(list), {}
+        for member, clique, root in zip(*batch.to_pydict().values(), strict=True):
+            cliques_of[member].append(clique)
+            members_of[clique].append(member)
+            labels[root] = root, 0
+        queue = deque(labels)
+        while queue:
+            root, hops = labels[queue[0]]
+            for clique in cliques_of[queue.popleft()]:
+                new = [member for member in members_of.pop(clique, ()) if member not in labels]
+                labels |= dict.fromkeys(new, (root, hops + 1))
+                queue += new
+        roots, hops = zip(*labels.values(), strict=True)
+        columns = {"member": list(labels), "root": roots, "hops": pa.array(hops, "int32")}
+        yield pa.record_batch(columns)
+
 
+def _walk_by_levels(seats: DataFrame) -> DataFrame:
+    """The same for components that no task could hold, with one pass over the frontier per hop."""
+    by_member = materialize(seats.orderBy("member"), "seats-by-member")
+    by_clique = materialize(seats.orderBy("clique"), "seats-by-clique")
+    folder = scratch_folder(seats.sparkSession, "graph-levels")
+    frontier = by_member.where("member = root").select("member", "root").distinct()
+    before = frontier.limit(0)
+    for hops in count():
+        frontier = save(tag(frontier, hops=hops), f"{folder}/{hops}").drop("hops")
+        if frontier.isEmpty():
+            return seats.sparkSession.read.schema(_LABELS).parquet(f"{folder}/*")
+        entered = prune(by_member, frontier, "member").join(frontier, "member", "left_semi")
+        entered = entered.select("clique").distinct()
+        reached = join_lookup(prune(by_clique, entered, "clique"), entered, ["clique"], "left_semi")
+        # A neighbour of the frontier is either new, or on it, or one level before it.
+        new = reached.select("member", "root").join(frontier.union(before), "member", "left_anti")
+        before, frontier = frontier, new.distinct()
 
-def walk_from_lowest(cliques: DataFrame) -> DataFrame:
+
+def walk_from_lowest(cliques: DataFrame, seats_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``member`` with the lowest member connected to it, ``root``, and the ``hops`` there.
 
-    Labels spread until none improves. Each pass carries them across every clique, and then as far
-    as they get within each batch of members with nearby ids, so a long chain takes few passes.
+    A component of up to ``seats_per_task`` rows is walked in one go, however long its chains are.
     """
-    labels = cliques.selectExpr("member", "member AS root", "0 AS hops").distinct()
-    while True:
-        seats = join_lookup(cliques, labels, ["member"])
-        best = seats.groupBy("clique").agg(F.min(F.struct("root", "hops")).alias("best"))
-        offers = join_lookup(cliques, best, ["clique"]).selectExpr(
-            "member", "clique", "best.root", "if(member = best.root, 0, best.hops + 1) AS hops"
-        )
-        spread = offers.orderBy("member").mapInPandas(
-            lambda batches: map(_spread_locally, batches), _LABELS
-        )
-        # Between equal labels the one already held wins, as false sorts first.
-        winners = (
-            stack([tag(labels, is_new=False), tag(spread, is_new=True)])
-            .groupBy("member")
-            .agg(F.min(F.struct("root", "hops", "is_new")).alias("winner"))
-        )
-        labels = materialize(winners.select("member", "winner.*"), "graph-labels")
-        if labels.where("is_new").isEmpty():
-            return labels.drop("is_new")
+    lowest = cliques.groupBy("clique").agg(F.min("member").alias("b"))
+    links = join_lookup(cliques, lowest, ["clique"]).selectExpr("member AS a", "b")
+    roots = connected_components(links).withColumnRenamed("node", "member")
+    seats = join_lookup(cliques, roots, ["member"], "left")
+    seats = materialize(seats.selectExpr("member", "clique", "nvl(root, member) AS root"), "seats")
+
+    large = seats.groupBy("root").count().where(F.col("count") > seats_per_task)
+    large = materialize(large, "large-components")
+    small = join_lookup(seats, large, ["root"], "left_anti").repartition("root")
+    labels = small.sortWithinPartitions("root").mapInArrow(_walk_in_task, _LABELS)
+    if not large.isEmpty():
+        labels = labels.union(_walk_by_levels(join_lookup(seats, large, ["root"], "left_semi")))
+    return materialize(labels, "graph-labels")
 
 
 def count_neighbours(cliques: DataFrame, small: int = _SMALL_CLIQUE) -> DataFrame:

@@ -7,7 +7,7 @@ the other leaves whose bounding boxes come closer than the bound.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from laplake.functions.columns import div
@@ -19,6 +19,7 @@ LEAF_SIZE = 3_000
 _NODE = ["group", "node"]
 _FAN_OUT = 4
 _QUERIES_AT_ONCE = 256
+_VISITORS_PER_RESIDENT = 8
 _MATCHES = "id bigint, match_id bigint, distance double"
 
 
@@ -76,6 +77,21 @@ def _route(queries: DataFrame, points: DataFrame, dimensions: int, depth: int) -
     )
 
 
+def _in_shifts(visitors: DataFrame, residents: DataFrame, shift_size: int) -> PandasCogroupedOps:
+    """Group each leaf's visitors into shifts of bounded size, each with all of its residents."""
+    shifts = visitors.groupBy(*_NODE).agg(F.ceil(F.count("*") / shift_size).alias("shifts"))
+    shifts = materialize(shifts, "shifts")
+
+    def grouped(points: DataFrame, shift: Column) -> GroupedData:
+        own = [F.col(name).alias(name) for name in points.columns]
+        in_shifts = join_lookup(points, shifts, _NODE).select(*own, shift.alias("shift"))
+        return in_shifts.groupBy(*_NODE, "shift")
+
+    own_shift = F.pmod(F.xxhash64("id"), F.col("shifts"))
+    every_shift = F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))
+    return grouped(visitors, own_shift).cogroup(grouped(residents, every_shift))
+
+
 def _search(queries: pd.DataFrame, leaf: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each query's nearest points of other owners in one leaf."""
     found = [pd.DataFrame({"id": np.int64([]), "match_id": np.int64([]), "distance": []})]
@@ -115,9 +131,8 @@ def nearest_neighbours(
             F.when(F.count("*") == count, F.max("distance")).alias("radius")
         )
         queries = points.join(radii, "id", "left").fillna({"radius": float("inf")})
-        visitors = _route(queries, points, dimensions, depth)
-        residents = points.select(*[F.col(name).alias(name) for name in points.columns])
-        visits = visitors.groupBy(*_NODE).cogroup(residents.groupBy(*_NODE))
+        visitors = materialize(_route(queries, points, dimensions, depth), "visitors")
+        visits = _in_shifts(visitors, points, leaf_size * _VISITORS_PER_RESIDENT)
         matches = matches.unionByName(
             visits.applyInPandas(lambda visiting, leaf: _search(visiting, leaf, count), _MATCHES)
         )

@@ -7,7 +7,7 @@ from laplake.functions.clock import SECOND
 from laplake.functions.columns import div, each, tally
 from laplake.keys import CAR, LAP
 from laplake.operators.joins import join_lookup
-from laplake.operators.timeline import SLICE
+from laplake.operators.timeline import SLICE, join_spans
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import (
     DRS_OPEN,
@@ -110,15 +110,13 @@ def trace_distance(car_data: DataFrame, laps: DataFrame) -> DataFrame:
 
 def _best_lap_samples(car_data: DataFrame, laps: DataFrame) -> DataFrame:
     """The samples of each car's best lap among those in which it is seen to move."""
-    timed = in_current_laps(speed_samples(car_data), laps, "lap_time").where(is_timed())
-    traces = timed.groupBy(*LAP, "lap_time", "start_tick").agg(
-        F.collect_list(F.struct("tick", "speed")).alias("trace"), F.max("speed").alias("top_speed")
-    )
-    lap = F.struct("lap_time", "lap_number", "start_tick", "trace")
-    best = traces.where(F.col("top_speed") > 0).groupBy(*CAR).agg(F.min(lap).alias("best"))
-    return best.select(
-        *CAR, "best.lap_number", "best.lap_time", "best.start_tick", F.inline("best.trace")
-    )
+    samples = speed_samples(car_data)
+    moving = in_current_laps(samples, laps, "lap_time").where(is_timed() & (F.col("speed") > 0))
+    lap = ["lap_time", "lap_number", "start_tick", "end_tick"]
+    # Grouping by the slot first keeps the partitioning, so the samples are shuffled only once.
+    seen = moving.select(*CAR, "slot", *lap).distinct()
+    best = seen.groupBy(*CAR).agg(F.min(F.struct(*lap)).alias("best")).select(*CAR, "best.*")
+    return join_spans(samples, best, CAR, closed="left")
 
 
 def split_best_laps(car_data: DataFrame, laps: DataFrame, marks: int = MARKS) -> DataFrame:

@@ -115,3 +115,4 @@ def test_failures_on_the_sample_circuits_are_retirements(spark, sample_source):
     failures = incident_detection(spark, sample_source).where("kind = 'failure'")
     verdicts = [statuses.get(car) for car in values(failures, "session_ref", "driver_number")]
     assert verdicts.count("Retired") >= 0.8 * len(verdicts) > 0
+    assert verdicts.count("Retired") >= 0.5 * list(statuses.values()).count("Retired")

@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laplake.functions.columns import div
 from laplake.keys import CAR
-from laplake.operators import repeats, timeline, windows
+from laplake.operators import components, repeats, timeline, windows
 from laplake.operators.asof import join_asof
 from laplake.operators.field_sums import with_field_terms
 from laplake.operators.frames import stack, tag
@@ -154,12 +155,14 @@ def test_repeats_count_once_over_the_whole_range_of_seq(spark):
 
 
 def test_pruning_reaches_the_scan_of_a_large_table(spark, cluster_spark, tmp_path):
-    spark.range(1_000).write.parquet(str(tmp_path / "table"))
+    spark.range(100_000).write.parquet(str(tmp_path / "table"))
     assert is_small(spark.read.parquet(str(tmp_path / "table")))
     table = cluster_spark.read.parquet(str(tmp_path / "table"))
     listed = prune(table, cluster_spark.range(3, 900, 400), "id")
-    assert "PushedFilters: [In(id" in plan_of(listed) and listed.count() == 3
-    assert prune(table, cluster_spark.range(100, 701, 2), "id").count() == 601
+    assert "In(id, [" in plan_of(listed).partition("PushedFilters")[2] and listed.count() == 3
+    assert prune(table, cluster_spark.range(100, 701, 2), "id").count() == 301
+    far_apart = cluster_spark.range(100_000).where("id % 30000 < 2000")
+    assert prune(table, far_apart, "id").count() == 8_000
     assert prune(table, cluster_spark.range(0), "id").count() == 0
 
 
@@ -178,7 +181,8 @@ def test_graph_of_a_chain_overlapping_crowds_and_a_loner(spark):
     cliques = spark.createDataFrame(seats, "member bigint, clique int")
     hops = {2: 0, 3: 1, 9: 1, 4: 2, 5: 3} | {m: 4 + (m >= 20) for m in range(10, 30)}
     expected = sorted([(member, 2, count) for member, count in hops.items()] + [(77, 77, 0)])
-    assert values(walk_from_lowest(cliques), "member", "root", "hops") == expected
+    for seats_per_task in (5, 500):
+        assert values(walk_from_lowest(cliques, seats_per_task), "*") == expected
     assert values(count_neighbours(cliques, small=3), "*") == [
         (member, len({m for group in groups if member in group for m in group}) - 1)
         for member, _, _ in expected
@@ -192,6 +196,19 @@ def test_a_long_chain_is_walked_across_many_batches(spark):
     assert values(walk_from_lowest(chain), "*") == [(n, 0, n) for n in range(1_001)]
 
 
+def test_a_shuffled_chain_is_contracted_in_few_passes_by_tasks_that_hold_little(spark, monkeypatch):
+    passes, are_stars = [], components._are_stars
+    monkeypatch.setattr(
+        components, "_are_stars", lambda links: passes.append(1) or are_stars(links)
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    chain = pairwise(np.random.default_rng(0).permutation(128).tolist())
+    roots = components.connected_components(session.createDataFrame(chain, "a int, b int"), 2)
+    assert values(roots, "*") == [(node, 0) for node in range(1, 128)]
+    assert len(passes) <= 9
+
+
 def test_neighbours_are_exact_across_many_leaves(spark):
     dice = np.random.default_rng(0)
     # A cloud, a crowd of identical points, a far clump of one owner, and a group of one owner.
