@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laplake.datasets.stamping import SESSION_ORDER, stamp
-from laplake.functions.columns import tally
+from laplake.functions.columns import named, tally
 from laplake.keys import CAR, LAP, STAMP
 from laplake.operators.frames import stack, tag
 from laplake.operators.repeats import (
@@ -13,7 +13,7 @@ from laplake.operators.repeats import (
     unfold_copies,
     without_hot_repeats,
 )
-from laplake.operators.sizing import most_tasks
+from laplake.operators.sizing import MAX_BROADCAST_ROWS, most_tasks
 from laplake.operators.timeline import join_spans, on_timeline
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import current_laps, lap_spans, of_sessions, ready_sessions
@@ -26,7 +26,7 @@ SAMPLE_FEEDS = {"telemetry": "car_data", "positions": "pos_data"}
 _WORKING_COLUMNS = ("tick", "slot", "start_tick", "end_tick")
 
 _CAR_ORDER = [*SESSION_ORDER, "_list_order", "driver_number"]
-_SAMPLE_ORDER = [*_CAR_ORDER, "ts", "lap_number", "row_index"]
+_TIME_ORDER = ["ts", "lap_number", "row_index"]
 _MIN_LAPS_PER_TASK = 2_000
 
 
@@ -65,20 +65,32 @@ def _cut_by_ranges(samples: DataFrame, laps: DataFrame, closed: str) -> DataFram
     """Cut, index and order samples with a single shuffle after the join.
 
     Each task gets a range of laps, so a large session, or even one car, is spread over many tasks
-    and files. The ranges are drawn from the laps, which saves a pass over the samples.
+    and files. The ranges are drawn from the laps, which saves a pass over the samples. A sample
+    carries its ``_place`` in the order as one number, and gets its stamp last if that can be
+    broadcast.
     """
     laps = materialize(_with_stretch(laps), "usable-laps")
-    tasks = min(most_tasks(laps), laps.count() // _MIN_LAPS_PER_TASK + 1)
-    laps = laps.repartitionByRange(tasks, *_CAR_ORDER, "_stretch")
-    laps = laps.withColumn("_task", F.spark_partition_id()).drop("_stretch")
-    lap = Window.partitionBy(*LAP, "_task").orderBy("seq")
-    return (
-        cut_into_laps(samples, laps, closed)
+    lap_count, session_count = laps.agg(F.count("*"), F.count_distinct("session_ref")).first()
+    tasks = min(most_tasks(laps), lap_count // _MIN_LAPS_PER_TASK + 1)
+    late = STAMP if session_count <= MAX_BROADCAST_ROWS else []
+
+    stretch = [*_CAR_ORDER, "_stretch"]
+    placed = (
+        laps.repartitionByRange(tasks, *stretch)
+        .sortWithinPartitions(*stretch)
+        .withColumns({"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumn("_place", F.min("_place").over(Window.partitionBy(*stretch)))
+    )
+    lap = Window.partitionBy("_place", "lap_number", "_task").orderBy("seq")
+    cut = (
+        cut_into_laps(samples, placed.drop("_stretch", "_list_order", *late), closed)
         .repartitionById(tasks, "_task")
         .withColumn("row_index", F.row_number().over(lap).cast("bigint") - 1)
-        .sortWithinPartitions(*_SAMPLE_ORDER)
-        .drop("_task")
     )
+    if late:
+        cut = stamp(cut, F.broadcast(laps.select("session_ref", *late).distinct()))
+    # The type is implied by the place, but tells a write by type that it need not sort again.
+    return cut.sortWithinPartitions("session_type", "_place", *_TIME_ORDER).drop("_task", "_place")
 
 
 def _cut_folded(samples: DataFrame, laps: DataFrame, closed: str) -> DataFrame:
@@ -90,7 +102,7 @@ def _cut_folded(samples: DataFrame, laps: DataFrame, closed: str) -> DataFrame:
         .withColumn("row_index", F.sum("_copies").over(so_far))
         .drop("_lap_copies")
     )
-    return unfold_copies(totals, "_copies", "row_index").orderBy(*_SAMPLE_ORDER)
+    return unfold_copies(totals, "_copies", "row_index").orderBy(*_CAR_ORDER, *_TIME_ORDER)
 
 
 def build_samples(
@@ -106,7 +118,10 @@ def build_samples(
     """
     cars = stamp(entrants.select(*CAR, F.col("driver_order").alias("_list_order")), sessions)
     cut = _cut_folded if has_hot_repeats(samples) or has_hot_repeats(laps) else _cut_by_ranges
-    return cut(samples.drop(*STAMP), usable_laps(laps, cars), closed).drop("_list_order")
+    added = ["lap_number", *STAMP, "row_index"]
+    samples = samples.drop(*added)
+    rows = cut(samples, usable_laps(laps, cars), closed)
+    return rows.select(*map(named, samples.columns), *added)
 
 
 def find_rejects(feeds: Feeds, sessions: DataFrame) -> DataFrame:

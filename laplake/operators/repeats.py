@@ -6,24 +6,42 @@ and then reduce the copies on the map side first. The probe only picks the plan,
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laplake.operators.sizing import is_small, most_tasks
+from laplake.operators.sizing import input_bytes, is_small, most_tasks
 
 HOT_REPEATS = 1_000_000
 _PROBED_REPEATS = 20
 _COPIES_PER_CHUNK = 10_000
 
 
+@lru_cache(maxsize=64)
+def _probe_record(*identity) -> tuple[Lock, list[bool]]:
+    """Where the outcome of one probe is kept, and the lock of the thread that makes it."""
+    return Lock(), []
+
+
+def _probe(feed: DataFrame, keys: Sequence[str]) -> bool:
+    sample = feed.sample(fraction=min(1.0, _PROBED_REPEATS / HOT_REPEATS), seed=0)
+    return not sample.groupBy(*keys).count().where(F.col("count") >= _PROBED_REPEATS).isEmpty()
+
+
 def has_hot_repeats(feed: DataFrame, keys: Sequence[str] = ("session_ref", "seq")) -> bool:
-    """Whether a thin probe finds about ``HOT_REPEATS`` or more rows that agree in ``keys``."""
+    """Whether a thin probe finds about ``HOT_REPEATS`` or more rows that agree in ``keys``.
+
+    The probe reads just those columns, and only once for the same rows of the same files.
+    """
     if is_small(feed):
         return False
-    probe = feed.sample(fraction=min(1.0, _PROBED_REPEATS / HOT_REPEATS), seed=0)
-    counts = probe.groupBy(*keys).count()
-    return not counts.where(F.col("count") >= _PROBED_REPEATS).isEmpty()
+    lock, outcome = _probe_record(feed.semanticHash(), input_bytes(feed), HOT_REPEATS, *keys)
+    with lock:
+        if not outcome:
+            outcome.append(_probe(feed, keys))
+    return outcome[0]
 
 
 def without_hot_repeats(feed: DataFrame) -> DataFrame:

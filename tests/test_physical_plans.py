@@ -6,9 +6,11 @@ import pytest
 
 from laplake.analysis import comparison, flags, lap_times, running_order, strategy, weather
 from laplake.datasets import samples, stamping
+from laplake.datasets.builders import build_dataset
 from laplake.operators import repeats
+from laplake.sources.feeds import Feeds
 from laplake.telemetry import laps, signals, track, traffic
-from tests.support import assert_as_stated, for_each_query, plan_of
+from tests.support import assert_as_stated, for_each_query, plan_of, write_feeds
 
 
 @pytest.mark.parametrize(
@@ -66,6 +68,23 @@ def test_plans_for_hot_repeats_give_the_same_rows(query, cluster_spark, odd_sour
     assert_as_stated(query, cluster_spark, odd_source)
 
 
+def test_a_comparison_reads_and_splits_only_the_laps_of_its_sessions(cluster_spark, odd_source):
+    plan = plan_of(comparison.compare_lap_times(cluster_spark, odd_source))
+    assert "event_name" not in plan
+    (lap_scan,) = re.findall(r"FileScan parquet \[[^\]]*lap_time.*", plan)
+    assert re.search(r"DataFilters: \[.*session_ref#\d+L (IN|=)", lap_scan)
+    assert "LeftSemi" in plan[plan.index("Generate explode") : plan.index(lap_scan)]
+
+
+def test_a_feed_is_probed_for_repeats_once(cluster_spark, tmp_path, monkeypatch):
+    probed = []
+    monkeypatch.setattr(repeats, "_probe", lambda feed, keys: bool(probed.append(feed)))
+    feeds = Feeds(cluster_spark, write_feeds(tmp_path))
+    for dataset in ("laps", "telemetry", "positions"):
+        build_dataset(feeds, dataset)
+    assert len(probed) == 3
+
+
 def test_scans_read_only_the_channels_in_use(cluster_spark, odd_source):
     plan = plan_of(signals.braking_zones(cluster_spark, odd_source))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
