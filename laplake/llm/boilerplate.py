@@ -9,7 +9,8 @@ too near the threshold to trust have their sites counted exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laplake.llm.rows import attach, column, spare_name, text_key
+from laplake.functions.columns import named
+from laplake.llm.rows import attach, spare_name, text_key
 from laplake.operators.joins import join_lookup
 from laplake.storage.scratch import materialize
 
@@ -21,15 +22,15 @@ def _lines() -> Column:
 
 
 def list_lines(docs: DataFrame, site: str) -> DataFrame:
-    """Each line that is not blank: its document's ``key``, ``site``, ``place`` and hash ``line``."""
-    keyed = docs.select(text_key().alias("key"), column(site).cast("string").alias("site"), "text")
+    """Each non-blank line's hash, ``line``, with its ``place``, ``site`` and document ``key``."""
+    keyed = docs.select(text_key().alias("key"), named(site).cast("string").alias("site"), "text")
     lines = keyed.select("key", "site", F.posexplode(_lines()).alias("place", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(" \t\r")))
     return trimmed.where("line != ''").withColumn("line", F.xxhash64("line"))
 
 
 def find_boilerplate(lines: DataFrame, min_sites: int, precision: int = 12) -> DataFrame:
-    """Each ``line`` on at least ``min_sites`` sites, with its ``sites`` and whether it ``is_exact``.
+    """Each ``line`` with at least ``min_sites`` ``sites``, and whether that count ``is_exact``.
 
     A sketch has up to ``2 ** precision`` registers. Estimates within six standard errors of the
     threshold are replaced by exact counts.

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -108,7 +109,9 @@ def _verified_hits(words: Words, index: _Windows) -> tuple[np.ndarray, np.ndarra
     return tuple(np.concatenate(hits, axis=1))
 
 
-def _items_by_text(owners: np.ndarray, windows: np.ndarray, index: _Windows, texts: int) -> pa.Array:
+def _items_by_text(
+    owners: np.ndarray, windows: np.ndarray, index: _Windows, texts: int
+) -> pa.Array:
     owners, windows = np.divmod(np.unique(owners * 2**32 + windows), 2**32)
     counts = index.item_bounds[windows + 1] - index.item_bounds[windows]
     items = index.items[ranges(index.item_bounds[windows], counts)]
@@ -122,7 +125,7 @@ def _scan(texts: pa.Array, earlier_spans: pa.Array, index: _Windows) -> pa.Array
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
     found = Spans(owners, words.starts[firsts], words.ends[firsts + index.lengths[windows] - 1])
     spans = merge_spans(found, read_spans(earlier_spans, words.byte_bounds))
-    covered = np.searchsorted(words.starts, spans.ends) - np.searchsorted(words.starts, spans.starts)
+    covered = words.starts.searchsorted(spans.ends) - words.starts.searchsorted(spans.starts)
     columns = {
         "n_words": np.diff(words.bounds),
         "n_hit": sums(covered, np.searchsorted(spans.owners, np.arange(len(texts) + 1))),
@@ -148,7 +151,7 @@ def _parts(benchmark: DataFrame, limit: int) -> Iterator[list[Row]]:
     yield part
 
 
-def _scanner(shared) -> Callable[[Column, Column], Column]:
+def _scanner(shared: Broadcast) -> Callable[[Column, Column], Column]:
     return text_function(lambda texts, spans: _scan(texts, spans, _Windows(*shared.value)), _FOUND)
 
 
@@ -171,13 +174,13 @@ def find_contamination(
     all_ids = F.concat(F.coalesce(F.col(earlier).item_ids, F.array()), F.col(found).item_ids)
     item_ids = F.sort_array(F.array_distinct(F.array_compact(all_ids)))
 
-    rows, scanned = docs.withColumn(earlier, F.lit(None).cast(_EARLIER)), None
+    rows, scanned, shared = docs.withColumn(earlier, F.lit(None).cast(_EARLIER)), None, None
     for part in _parts(benchmark, broadcast_bytes):
         if scanned is not None:
             value = F.struct(item_ids.alias("item_ids"), F.col(found).spans.alias("spans"))
-            hits = scanned.where(F.col(found).n_hit > 0)
-            hits = hits.select(text_key().alias("key"), value.alias("value")).dropDuplicates(["key"])
-            rows = attach(docs, materialize(hits, "benchmark-hits"), earlier)
+            hits = scanned.where(F.col(found).n_hit > 0).groupBy(text_key().alias("key"))
+            hits = materialize(hits.agg(F.first(value).alias("value")), "benchmark-hits")
+            rows = attach(docs, hits, earlier)
             shared.destroy()
         shared = docs.sparkSession.sparkContext.broadcast(tuple(_index(part, width)))
         scanned = rows.withColumn(found, _scanner(shared)(F.col("text"), F.col(earlier).spans))
@@ -204,4 +207,5 @@ def decontaminate(
     packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     found = find_contamination(packed, benchmark, **settings)
     kept = found.where("n_hit = 0") if remove == "documents" else found
-    return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.col("clean_text"))
+    return kept.select(cleaned.alias("row")).select("row.*")

@@ -66,4 +66,5 @@ def find_copies(docs: DataFrame, prefix_length: int = 64) -> DataFrame:
 
 def drop_copies(docs: DataFrame, prefix_length: int = 64) -> DataFrame:
     """The documents that :func:`find_copies` keeps, and a repeated row only once."""
-    return keep_only(docs, find_copies(docs.select("doc_id", "text", text_key().alias("key")), prefix_length))
+    keyed = docs.select("doc_id", "text", text_key().alias("key"))
+    return keep_only(docs, find_copies(keyed, prefix_length))

@@ -4,7 +4,7 @@ Similar documents are partitioned into groups of bounded size, and each group is
 union of its members' tokens. The matrix says which groups hold which tokens. It is sparse, and kept
 for the members' rarest tokens, where any two linked sets must meet. A document is compared with a
 group in three steps: the matrix names the groups that could reach the threshold, the overlap with
-a group's union bounds the overlap with each member, and only a group that still qualifies is opened.
+a group's union bounds that with each member, and only a group that still qualifies is opened.
 
 Components need not know every link, so a document skips the groups that it is already connected
 with. A huge family of near copies thus costs about as much as its members, not its pairs.
@@ -24,7 +24,7 @@ from laplake.llm.rows import fetch, keep_only, sift
 from laplake.llm.shingles import Similarity, candidate_sets, classify_sets, outline_sets
 from laplake.operators.components import connected_components, stars
 from laplake.operators.joins import join_lookup
-from laplake.storage.scratch import materialize
+from laplake.storage.scratch import distil, materialize
 
 _GROUP_TOKENS = 2**18
 _BLOCK_CELLS = 2**22
@@ -54,8 +54,10 @@ def _overlaps(ours: tuple, theirs: tuple, shape: tuple[int, int], columns: int)
     return overlaps
 
 
-def _search_group(queries: _Sets, members: _Sets, union: np.ndarray, rule: Similarity) -> np.ndarray:
-    """The links between queries and members, as four rows: both ids, intersection and union size."""
+def _search_group(
+    queries: _Sets, members: _Sets, union: np.ndarray, rule: Similarity
+) -> np.ndarray:
+    """Links from queries to members, as four rows: both ids, intersection size and union size."""
     places = np.searchsorted(union, queries.tokens).clip(max=len(union) - 1)
     inside = union[places] == queries.tokens
     sizes, member_sizes = np.diff(queries.bounds), np.diff(members.bounds)
@@ -72,10 +74,11 @@ def _search_group(queries: _Sets, members: _Sets, union: np.ndarray, rule: Simil
     overlaps = _overlaps(ours, theirs, (len(ids), len(member_sizes)), len(union))
     query, member = np.nonzero(overlaps >= rule.least_overlap(sizes[:, None], member_sizes))
     shared = overlaps[query, member]
-    return np.stack([ids[query], members.ids[member], shared, sizes[query] + member_sizes[member] - shared])
+    united = sizes[query] + member_sizes[member] - shared
+    return np.stack([ids[query], members.ids[member], shared, united])
 
 
-def _search(visits: DataFrame, rule: Similarity, every_link: bool) -> DataFrame:
+def _search(visits: DataFrame, rule: Similarity, every_link: bool = False) -> DataFrame:
     """Links ``a``, ``b`` from rows of ``queries``, ``members`` and ``union``: all, or enough."""
     names = ["a", "b", "intersection", "union"] if every_link else ["a", "b"]
 
@@ -83,7 +86,9 @@ def _search(visits: DataFrame, rule: Similarity, every_link: bool) -> DataFrame:
         for batch in batches:
             links, held = [], 0
             for number, (queries, members, union) in enumerate(zip(*batch.columns, strict=True), 1):
-                found = _search_group(_Sets.of(queries), _Sets.of(members), union.values.to_numpy(), rule)
+                found = _search_group(
+                    _Sets.of(queries), _Sets.of(members), union.values.to_numpy(), rule
+                )
                 links.append(found if every_link else np.stack(stars(*found[:2])))
                 held += links[-1].size
                 if held > _BLOCK_CELLS or number == len(batch):
@@ -156,24 +161,25 @@ class TokenGroupMatrix:
         self._groups = materialize(groups.withColumn("union", union), "jaccard-groups")
 
     def membership(self) -> DataFrame:
-        """Each ``doc_id`` with a set, and the smallest with an equal one, its ``representative``."""
+        """Each ``doc_id`` with words, and its ``representative``: the first with an equal set."""
         return self._classes.selectExpr("key.doc_id", "first.doc_id AS representative")
 
     def pairs(self) -> DataFrame:
         """Every link between representatives ``a`` < ``b``, with its ``similarity``."""
         cells = self._cells(self._members.withColumn("component", F.col("key.doc_id")))
         probes = self._probes(cells, cells).where("group < target")
-        links = _search(self._home_visits().unionByName(self._visits(probes)), self._rule, True)
+        visits = self._home_visits().unionByName(self._visits(probes))
+        links = _search(visits, self._rule, every_link=True)
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         similarity = F.max(F.col("intersection") / F.col("union")).alias("similarity")
         return links.where("a != b").groupBy(*ends).agg(similarity)
 
     def components(self) -> DataFrame:
-        """Each row's ``key``, ``doc_id``, ``n_shingles`` and smallest reachable ``component_id``."""
-        # Nearly all of a family is connected once its members have met their own and its lead group.
-        to_lead = self._members.where("group != lead").selectExpr("key.doc_id", "group", "lead AS target")
-        visits = self._home_visits().unionByName(self._visits(to_lead))
-        known = connected_components(_search(visits, self._rule, False))
+        """Each row's ``key``, ``doc_id``, ``n_shingles`` and least reachable ``component_id``."""
+        # Most of a family is connected once its members have met their own and its lead group.
+        to_lead = self._members.selectExpr("key.doc_id", "group", "lead AS target")
+        visits = self._home_visits().unionByName(self._visits(to_lead.where("group != target")))
+        known = connected_components(_search(visits, self._rule))
 
         # A missing link has two components under its first token, so one of its ends is outside
         # the component that is largest there.
@@ -183,9 +189,10 @@ class TokenGroupMatrix:
         contested = shares.agg(largest, F.count("*").alias("rivals")).where("rivals > 1")
         cells = materialize(join_lookup(cells, contested, ["token"]), "jaccard-cells")
         probes = self._probes(cells.where("component != largest"), cells)
-        links = _search(self._visits(probes), self._rule, False).union(known).union(self.membership())
+        links = _search(self._visits(probes), self._rule)
 
-        labelled = _with_component(self._outlines, connected_components(links), "component_id")
+        roots = connected_components(links.union(known).union(self.membership()))
+        labelled = _with_component(self._outlines, roots, "component_id")
         return labelled.selectExpr("key", "key.doc_id", "size AS n_shingles", "component_id")
 
     @staticmethod
@@ -193,14 +200,15 @@ class TokenGroupMatrix:
         return members.select("key.doc_id", "size", "group", "component", F.inline("cells"))
 
     def _probes(self, queries: DataFrame, cells: DataFrame) -> DataFrame:
-        """For the cells in ``queries``, each other group, ``target``, that the matrix leaves open."""
+        """The cells in ``queries``, with each ``target`` group that the matrix leaves open."""
         size, remaining = F.col("size"), F.col("size") - F.col("place")
         matrix = cells.groupBy("token", F.col("group").alias("target")).agg(
             F.min("size").alias("least_size"),
             F.max(remaining).alias("most_remaining"),
             F.when(F.min("component") == F.max("component"), F.min("component")).alias("only"),
         )
-        needed = self._rule.least_overlap(size, F.greatest("least_size", size - self._rule.misses(size)))
+        smallest = F.greatest("least_size", size - self._rule.misses(size))
+        needed = self._rule.least_overlap(size, smallest)
         return queries.join(matrix, "token").where(
             (F.col("group") != F.col("target"))
             & ~F.col("component").eqNullSafe(F.col("only"))
@@ -215,10 +223,11 @@ class TokenGroupMatrix:
         """Bring the probing members of each group to each of their targets, together."""
         parties = probes.groupBy("group", "target").agg(F.collect_set("doc_id").alias("ids"))
         parties = materialize(parties, "jaccard-probes")
-        homes = fetch(self._groups.selectExpr("group AS key", "members"), parties.withColumnRenamed("group", "key"))
+        groups = self._groups.withColumnRenamed("group", "key")
+        homes = fetch(groups, parties.withColumnRenamed("group", "key"))
         queries = F.filter("members", lambda member: F.array_contains("ids", member["doc_id"]))
         travellers = homes.select(F.col("target").alias("key"), queries.alias("queries"))
-        targets = sift(self._groups.withColumnRenamed("group", "key"), parties.selectExpr("target AS key"))
+        targets = sift(groups, parties.selectExpr("target AS key"))
         return travellers.join(targets, "key").select("queries", "members", "union")
 
 
@@ -227,10 +236,16 @@ def _with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFr
     return joined.withColumn(name, F.coalesce("root", "node")).drop("root", "node")
 
 
+def find_near_copies(docs: DataFrame, **settings) -> DataFrame:
+    """The components of a :class:`TokenGroupMatrix` that is needed for nothing else."""
+    spark = docs.sparkSession
+    return distil(spark, "near-copies", lambda: TokenGroupMatrix(docs, **settings).components())
+
+
 def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
-    """The document with the smallest id of each component of a :class:`TokenGroupMatrix`.
+    """The document with the smallest id of each component that :func:`find_near_copies` finds.
 
     Documents without links all stay, except that rows equal in id and text stay only once.
     """
-    components = TokenGroupMatrix(docs, **settings).components()
+    components = find_near_copies(docs, **settings)
     return keep_only(docs, components.selectExpr("key", "doc_id <=> component_id AS kept"))

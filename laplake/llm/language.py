@@ -6,7 +6,7 @@ probabilities are learnt by expectation-maximisation from the counts of all the
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laplake.functions.columns import named
 from laplake.llm.arrays import owners_of, text_chunks, text_function
 from laplake.llm.lattice import Lattice, Vocabulary, split_units
-from laplake.llm.rows import column, spare_name
-from laplake.storage.scratch import materialize
+from laplake.llm.rows import spare_name
+from laplake.storage.scratch import materialize, short_lived_scratch
 
 UNDETERMINED = "und"
 
@@ -56,10 +57,11 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 def _count_units(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, batch in _by_language(batches):
-            texts = batch["text"]
-            units = [split_units(pc.utf8_lower(texts[part]), vocabulary)[0] for part in text_chunks(texts)]
+            texts = pc.utf8_lower(batch["text"])
+            units = [split_units(texts[part], vocabulary)[0] for part in text_chunks(texts)]
             units, counts = pa.chunked_array(units).value_counts().flatten()
-            yield pa.record_batch({"lang": pa.repeat(language, len(units)), "unit": units, "n": counts})
+            languages = pa.repeat(language, len(units))
+            yield pa.record_batch({"lang": languages, "unit": units, "n": counts})
 
     counts = examples.mapInArrow(count, "lang string, unit binary, n bigint")
     return materialize(counts.groupBy("lang", "unit").agg(F.sum("n").alias("n")), "language-units")
@@ -94,14 +96,20 @@ def _maximise(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(
-    docs: DataFrame, vocabulary: Vocabulary, label: str = "lang", steps: int = 3, max_languages: int = 500
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    label: str = "lang",
+    steps: int = 3,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn the languages in the column ``label`` from all rows that have one and a text.
 
     Repeated rows count each time. Without any such row, the model knows no language. A model has a
     number per piece and language, and more than ``max_languages`` are refused.
     """
-    examples = docs.select(column(label).cast("string").alias("lang"), F.make_valid_utf8("text").alias("text"))
+    examples = docs.select(
+        named(label).cast("string").alias("lang"), F.make_valid_utf8("text").alias("text")
+    )
     examples = examples.where("lang IS NOT NULL AND text != ''")
     sizes = sorted(examples.groupBy("lang").count().take(max_languages + 1))
     if len(sizes) > max_languages:
@@ -111,9 +119,10 @@ def fit_languages(
     uniform = np.full((vocabulary.size, len(languages)), -np.log(vocabulary.size))
     model = LanguageModel(vocabulary, languages, log_priors, uniform)
     if languages:
-        units = _count_units(examples, vocabulary)
-        for _ in range(steps):
-            model = LanguageModel(vocabulary, languages, log_priors, _maximise(_expect(units, model)))
+        with short_lived_scratch(docs.sparkSession):
+            units = _count_units(examples, vocabulary)
+            for _ in range(steps):
+                model = replace(model, log_probs=_maximise(_expect(units, model)))
     return model
 
 
@@ -139,4 +148,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "lang_pred": F.when(has_letter, F.col(found).lang).otherwise(UNDETERMINED),
         "score": F.when(has_letter, F.col(found).score).otherwise(0.0),
     }
-    return docs.withColumn(found, likeliest(F.make_valid_utf8("text"))).withColumns(outputs).drop(found)
+    identified = docs.withColumn(found, likeliest(F.make_valid_utf8("text")))
+    return identified.withColumns(outputs).drop(found)

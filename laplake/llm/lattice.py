@@ -14,9 +14,9 @@ from laplake.llm.arrays import as_binary, as_bytes, owners_of, runs
 class Vocabulary(NamedTuple):
     """A trie of pieces.
 
-    Node ``n`` is the piece ``pieces[n]``, or -1, and goes on by a byte to the node ``steps[n, byte]``
-    places after ``first_child[n] - 1``, or nowhere for 0. ``joins`` has the pairs of bytes that are
-    neighbours in some piece.
+    Node ``n`` is the piece ``pieces[n]``, or -1. Its children are consecutive nodes, and
+    ``steps[step_rows[n], byte]`` says to which of them a byte leads, from 1, or 0 for none.
+    ``joins`` has the pairs of bytes that are neighbours in some piece.
     """
 
     size: int
@@ -93,9 +93,12 @@ class Lattice:
         starts, ends, self.pieces = map(np.concatenate, zip(*edges, strict=True))
         self.units = owners[starts]
         self._tails, self._heads = starts + self.units, ends + self.units
-        self._firsts, self._lasts = bounds[:-1] + np.arange(len(units)), bounds[1:] + np.arange(len(units))
+        self._firsts = bounds[:-1] + np.arange(len(units))
+        self._lasts = self._firsts + np.diff(bounds)
 
-    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
+    def _sweep(
+        self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, log_probs: np.ndarray
+    ) -> np.ndarray:
         """The log of the summed probability of all paths from its unit's origin to each node."""
         totals = np.full((self._lasts[-1] + 1, *log_probs.shape[1:]), -np.inf)
         totals[origins] = 0

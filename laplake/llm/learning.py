@@ -52,7 +52,10 @@ def collect_features(
 
     def list_features(texts: pa.Array) -> pa.Array:
         features = describe(texts)
-        entries = {"column": features.columns.astype(np.int32), "value": features.values.astype(np.float32)}
+        entries = {
+            "column": features.columns.astype(np.int32),
+            "value": features.values.astype(np.float32),
+        }
         bounds = np.searchsorted(features.rows, np.arange(len(texts) + 1))
         return as_lists(pa.record_batch(entries).to_struct_array(), bounds)
 

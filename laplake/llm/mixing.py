@@ -28,8 +28,8 @@ def count_words(text: Column) -> Column:
 def cycle_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``: ``pattern`` repeated along the sorted names, null last."""
     names = docs.select(F.col("source").isNull().alias("unnamed"), "source").distinct()
-    ranges = names.repartitionByRange("unnamed", "source").withColumn("part", F.spark_partition_id())
-    ranges = materialize(ranges, "mix-names")
+    ranges = names.repartitionByRange("unnamed", "source")
+    ranges = materialize(ranges.withColumn("part", F.spark_partition_id()), "mix-names")
     numbered = split_window(
         ranges, [], ["unnamed", "source"], F.col("part"), rescan=True, place=row_number()
     )
@@ -85,7 +85,9 @@ def round_pivotally(items: DataFrame, leaves: int, fan_in: int, seed: int) -> Da
             draw(F.lit(seed), F.lit("coin"), level, "ticket").alias("coin"),
             *("ticket", "size", "mass"),
         )
-        queues = items.groupBy("stratum", "node").agg(F.sort_array(F.collect_list(item)).alias("queue"))
+        queues = items.groupBy("stratum", "node").agg(
+            F.sort_array(F.collect_list(item)).alias("queue")
+        )
         start = F.struct(
             F.col("queue")[0].alias("residual"), F.slice("queue.ticket", 1, 0).alias("chosen")
         )
@@ -121,7 +123,9 @@ def plan_mix(
         raise ValueError("need share >= 0, max_copies >= 1 and fan_in >= 2")
     # Wrapped in a struct, a null source is a join key too.
     stratum = F.struct("source").alias("stratum")
-    rows = docs.select(row_key(docs).alias("key"), stratum, count_words(F.col("text")).alias("size"))
+    rows = docs.select(
+        row_key(docs).alias("key"), stratum, count_words(F.col("text")).alias("size")
+    )
     rows = number_repeats(rows).select(F.struct("key", "repeat").alias("ticket"), "stratum", "size")
     rows = materialize(rows, "mix-sizes")
 
@@ -129,7 +133,8 @@ def plan_mix(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
     )
     weights = weights.where("weight > 0").groupBy(stratum).agg(F.max("weight").alias("weight"))
-    sources = materialize(sizes.join(weights, "stratum", "left").fillna({"weight": 0}), "mix-sources")
+    sources = sizes.join(weights, "stratum", "left").fillna({"weight": 0})
+    sources = materialize(sources, "mix-sources")
     targets = sources.withColumn("target", _target(sources, share, max_copies))
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = join_lookup(rows, targets, ["stratum"]).withColumn("rate", rate)

@@ -89,7 +89,9 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "plain_words": share((symbols < np.minimum(lengths, 2)) & (capitals < 2) & ~echoes),
         "stutter": share(echoes),
         "commonest_word": commonest / np.maximum(sizes, 1),
-        "variety": np.diff(tally(triples, triple_bounds)[2]) / np.maximum(np.diff(triple_bounds), 1),
+        "variety": np.diff(tally(triples, triple_bounds)[2]) / np.maximum(
+            np.diff(triple_bounds), 1
+        ),
         "sentence_ends": share(np.isin(words.data[words.ends - 1], list(b".!?"))),
     }
 
@@ -187,7 +189,9 @@ def fit_quality(
     """
     ballot = text_function(_ballots, "bigint")
     texts = docs.select("doc_id", "text")
-    poll = texts.select(ballot("text").alias("ballot"), F.zeroifnull(F.octet_length("text")).alias("size"))
+    poll = texts.select(
+        ballot("text").alias("ballot"), F.zeroifnull(F.octet_length("text")).alias("size")
+    )
     poll = poll.groupBy("ballot").agg(F.count("*"), F.sum("size")).toArrow().sort_by("ballot")
     ballots, counts, sizes = (values.to_numpy() for values in poll.columns)
     labels = fit_label_model(_votes(ballots), counts)
@@ -197,12 +201,16 @@ def fit_quality(
     total = int(counts.sum())
     max_rows = min(max_rows, 1 + total * sample_bytes // (int(sizes.sum()) + 1))
     sample = sample_rows(texts, max_rows, seed, total).withColumn("ballot", ballot("text"))
-    features, ballots = collect_features(sample, lambda part: _hashed_features(part, buckets), "ballot")
+    features, ballots = collect_features(
+        sample, lambda part: _hashed_features(part, buckets), "ballot"
+    )
     targets = labels.posteriors(_votes(ballots))
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         slopes = (sigmoid(features.times(weights) + weights[-1]) - targets) / max(1, len(targets))
-        return np.append(features.transposed_times(slopes, buckets) + _RIDGE * weights[:-1], slopes.sum())
+        return np.append(
+            features.transposed_times(slopes, buckets) + _RIDGE * weights[:-1], slopes.sum()
+        )
 
     weights = descend(gradient, np.zeros(buckets + 1), _STEPS, _RATE)
     return QualityModel(labels, weights[:-1], weights[-1])

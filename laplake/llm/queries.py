@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from laplake.llm.boilerplate import remove_boilerplate
 from laplake.llm.contamination import find_contamination
 from laplake.llm.copies import find_copies, normalise
-from laplake.llm.jaccard import TokenGroupMatrix
+from laplake.llm.jaccard import find_near_copies
 from laplake.llm.language import fit_languages, identify_languages
 from laplake.llm.lattice import read_vocabulary
 from laplake.llm.mixing import cycle_weights, plan_mix
@@ -23,7 +23,7 @@ from laplake.llm.quality import fit_quality, quality
 from laplake.llm.rows import fetch
 from laplake.llm.sharding import assign_shards
 from laplake.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
-from laplake.storage.scratch import materialize
+from laplake.storage.scratch import materialize, short_lived_scratch
 
 SHARDS = 8
 TOXIC_FROM = 0.7
@@ -41,14 +41,22 @@ def is_held_out() -> Column:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the rows that are not held out. Labels of clean texts only give the prior."""
+    """Learn from the rows that are not held out.
+
+    Labels of clean texts only give the prior; without any, it is the confirmed share of the corpus.
+    Null labels are ignored, and where an id has several, toxic wins.
+    """
     labels = labels.where(~is_held_out()).dropna(subset=["doc_id", "toxic"])
-    verdicts = labels.groupBy(F.col("doc_id").cast("bigint").alias("key")).agg(F.max("toxic").alias("toxic"))
-    verdicts = materialize(verdicts, "toxic-labels")
     training = docs.where(~is_held_out()).select("doc_id", "text")
-    keyed = training.withColumn("key", F.col("doc_id").cast("bigint"))
-    confirmed = materialize(fetch(keyed, verdicts.where("toxic = 1")), "toxic-texts")
-    return fit_toxicity(confirmed, training, prior=verdicts.agg(F.avg("toxic")).first()[0] or 0.0)
+    key = F.col("doc_id").cast("bigint").alias("key")
+    with short_lived_scratch(docs.sparkSession):
+        verdicts = materialize(labels.groupBy(key).agg(F.max("toxic").alias("toxic")), "labels")
+        confirmed = fetch(training.select(key, "*"), verdicts.where("toxic = 1"))
+        confirmed = materialize(confirmed, "toxic-texts")
+        prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
+        if prior == 1:
+            prior = confirmed.count() / max(1, training.count())
+        return fit_toxicity(confirmed, training, prior)
 
 
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
@@ -56,8 +64,10 @@ def plan_standard_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, cycle_weights(docs, (3, 1, 2)), share=1.5, max_copies=2)
 
 
-def document_languages(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """Each document's language. The vocabulary is in ``tokenizers``, by default ``$TOKENIZER_DIR``."""
+def document_languages(
+    spark: SparkSession, source: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Each document's language, by the vocabulary in ``tokenizers`` or in ``$TOKENIZER_DIR``."""
     vocabulary = read_vocabulary(Path(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     docs = read_table(spark, source)
     model = fit_languages(docs.where(~is_held_out()), vocabulary)
@@ -91,8 +101,8 @@ def shard_layout(spark: SparkSession, source: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, source: str) -> DataFrame:
     """Each document's component, where links are 90% Jaccard similarity of three-word shingles."""
-    matrix = TokenGroupMatrix(read_table(spark, source), width=3, threshold=0.9)
-    return matrix.components().select("doc_id", "n_shingles", "component_id")
+    components = find_near_copies(read_table(spark, source), width=3, threshold=0.9)
+    return components.select("doc_id", "n_shingles", "component_id")
 
 
 def texts_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:

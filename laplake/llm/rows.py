@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laplake.functions.columns import named
 from laplake.storage.scratch import materialize
 
 _PAGE_BITS = 32_768
@@ -17,11 +18,6 @@ _BITS_PER_KEY = 32
 MAX_SIEVE_BITS = 2**30
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, whatever characters the name holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {own.lower() for own in rows.columns}
@@ -33,12 +29,13 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def text_key() -> Column:
     """A document's id and a hash of its text, which tells apart texts under one id. Never null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("version"))
 
 
 def row_key(rows: DataFrame) -> Column:
     """Like :func:`text_key`, with a hash of all the columns."""
-    values = map(column, rows.columns)
+    values = map(named, rows.columns)
     parts = [part for value in values for part in (value.isNull(), value.cast("string"))]
     return F.struct("doc_id", F.xxhash64(*parts).alias("version"))
 
@@ -58,7 +55,7 @@ def number_repeats(rows: DataFrame) -> DataFrame:
 
 
 def restore(rows: DataFrame, picks: DataFrame) -> DataFrame:
-    """For each of ``picks``, the row whose :func:`row_key` is its ``key``, and its other columns."""
+    """Each of ``picks``, with its ``key`` replaced by the row that has this :func:`row_key`."""
     key, pick = spare_name(rows, "key"), spare_name(rows, "pick")
     distinct = rows.withColumn(key, row_key(rows)).dropDuplicates([key])
     joined = distinct.join(picks.select(F.col("key").alias(key), F.struct("*").alias(pick)), key)
@@ -128,8 +125,8 @@ def keep_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Rows that are equal in id and text stay once.
     """
-    tallies = verdicts.groupBy("key").agg(F.bool_and("kept").alias("value"), F.count("*").alias("n"))
-    exceptions = materialize(tallies.where("NOT value OR n > 1"), "dropped")
+    tallies = verdicts.groupBy("key", F.col("kept").alias("value")).count()
+    exceptions = materialize(tallies.where("NOT value OR count > 1"), "dropped")
     kept = spare_name(docs, "kept")
 
     def settle(joined: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ source may be of any size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laplake.llm.rows import column, draw, number_repeats, restore, row_key
+from laplake.functions.columns import named
+from laplake.llm.rows import draw, number_repeats, restore, row_key
 from laplake.operators.joins import join_lookup
 from laplake.operators.sizing import most_tasks
 from laplake.operators.windows import row_number, split_window
@@ -18,7 +19,9 @@ from laplake.storage.scratch import materialize
 _BLOCKS_PER_TASK = 8
 
 
-def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0
+) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, both gapless from 0.
 
     Shards differ by at most one row, and the result does not depend on how the input is split or
@@ -30,7 +33,7 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
         raise ValueError("there must be at least one shard")
     blocks = most_tasks(docs) * _BLOCKS_PER_TASK
     # Wrapped in a struct, a null stratum is a join key too.
-    keys = docs.select(row_key(docs).alias("key"), F.struct(column(stratum)).alias("stratum"))
+    keys = docs.select(row_key(docs).alias("key"), F.struct(named(stratum)).alias("stratum"))
     keys = number_repeats(keys).withColumn("draw", draw(F.lit(seed), "key", "repeat"))
     keys = materialize(keys, "shard-keys")
     total = max(1, keys.count())
@@ -46,7 +49,8 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
 
     shard = F.expr(f"(place - 1) * {shards}L DIV {total}L").cast("int")
     slot = F.expr(f"place - 1 - (shard * {total}L + {shards - 1}) DIV {shards}")
-    return restore(docs, placed.withColumn("shard", shard).select("key", "shard", slot.alias("slot")))
+    places = placed.withColumn("shard", shard).select("key", "shard", slot.alias("slot"))
+    return restore(docs, places)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

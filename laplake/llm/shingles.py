@@ -91,7 +91,9 @@ def _outline(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterat
             digests = pa.array(digests.view("S16").ravel(), pa.binary(16)).cast(pa.binary())
             columns = {"key": batch["key"][part], "size": np.diff(bounds), "digest": digests}
             outlines = pa.record_batch(columns).to_struct_array()
-            yield pa.record_batch({"outline": outlines, "sketch": pa.nulls(len(outlines), no_sketch)})
+            yield pa.record_batch(
+                {"outline": outlines, "sketch": pa.nulls(len(outlines), no_sketch)}
+            )
     if counts.any():
         bounds = np.arange(0, len(counts) + 1, _SLICE_COUNTERS)
         columns = {"slice": np.arange(len(bounds) - 1), "counts": as_lists(counts, bounds)}
@@ -132,7 +134,9 @@ def _margin(rule: Similarity, size):
     return _floor(rule.misses(size), Fraction(1, 2)) + 1
 
 
-def _with_company(docs: DataFrame, outlines: DataFrame, rule: Similarity, order: Broadcast) -> DataFrame:
+def _with_company(
+    docs: DataFrame, outlines: DataFrame, rule: Similarity, order: Broadcast
+) -> DataFrame:
     """Each ``doc_id`` with how many of its first tokens, ``shared``, are among another's first."""
 
     def first_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -150,13 +154,15 @@ def _with_company(docs: DataFrame, outlines: DataFrame, rule: Similarity, order:
 
 
 def classify_sets(outlines: DataFrame) -> DataFrame:
-    """The outlines that have an id and a token, each with the ``first`` key that has an equal set."""
+    """The outlines with an id and a token, each with the ``first`` key that has an equal set."""
     usable = outlines.where("key.doc_id IS NOT NULL AND size > 0")
     firsts = usable.groupBy("digest").agg(F.min("key").alias("first"))
     return materialize(join_lookup(usable, firsts, ["digest"]).drop("digest"), "shingle-classes")
 
 
-def candidate_sets(docs: DataFrame, classes: DataFrame, rule: Similarity, order: Broadcast) -> DataFrame:
+def candidate_sets(
+    docs: DataFrame, classes: DataFrame, rule: Similarity, order: Broadcast
+) -> DataFrame:
     """The ``key`` and ``tokens`` of the first of each class of equal sets that could have a link.
 
     This bounds a set's overlap with the rest of the corpus taken as one group. Two linked sets

@@ -12,7 +12,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 class Spans(NamedTuple):
-    """Ranges within texts that lie end to end: the text of each, and its ends in all their bytes."""
+    """Ranges in texts that lie end to end: the text of each, and its ends in all their bytes."""
 
     owners: np.ndarray
     starts: np.ndarray
@@ -47,7 +47,9 @@ def cut_spans(merged: Spans, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """What is left of each text that has a span, and null for the others."""
     per_text = np.searchsorted(merged.owners, np.arange(len(bounds)))
     is_cut, sizes = np.diff(per_text) > 0, np.diff(bounds)
-    edges = np.concatenate([[0], np.column_stack([merged.starts, merged.ends]).ravel(), [len(data)]])
+    edges = np.concatenate(
+        [[0], np.column_stack([merged.starts, merged.ends]).ravel(), [len(data)]]
+    )
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges)) & np.repeat(is_cut, sizes)
     left = (sizes - sums(merged.ends - merged.starts, per_text)) * is_cut
     return pc.if_else(is_cut, as_binary(data[stays], bounds_of(left)), None)

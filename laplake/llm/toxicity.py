@@ -38,13 +38,15 @@ _STEPS, _RATE = 300, 0.2
 
 
 def _cue_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and for each length of stem, all their hashes and the bounds of each text's."""
+    """For whole words and each length of stem, all their hashes and the bounds of each text's."""
     words = find_words(pc.utf8_lower(texts), ALPHANUMERIC)
     yield words.hashes(), words.bounds
     for size in _STEM_BYTES:
         long_enough = np.flatnonzero(words.ends - words.starts >= size)
         starts = words.starts[long_enough]
-        yield ~hash_spans(words.data, starts, starts + size), np.searchsorted(long_enough, words.bounds)
+        yield ~hash_spans(words.data, starts, starts + size), np.searchsorted(
+            long_enough, words.bounds
+        )
 
 
 def _count_cues(texts: pa.Array, cues: HashSet) -> Features:
@@ -77,12 +79,16 @@ def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cues, cue, counts = np.unique(hashes, return_inverse=True, return_counts=True)
                 confirmed = np.bincount(cue[is_confirmed[owners_of(bounds)]], minlength=len(cues))
                 yield pa.record_batch(
-                    {"cue": cues.view(np.int64), "confirmed": confirmed, "unlabelled": counts - confirmed}
+                    {
+                        "cue": cues.view(np.int64),
+                        "confirmed": confirmed,
+                        "unlabelled": counts - confirmed,
+                    }
                 )
 
 
 def _choose_cues(sample: DataFrame, ratio: float, max_cues: int) -> tuple[HashSet, np.ndarray]:
-    """The cues in surprisingly many confirmed texts, and that surprise as a log-likelihood ratio."""
+    """The cues in surprisingly many confirmed texts, with the log-likelihood ratio of each."""
     texts = sample.select(F.make_valid_utf8("text").alias("text"), "is_confirmed")
     counts = texts.mapInArrow(_tally_cues, "cue bigint, confirmed bigint, unlabelled bigint")
     totals = counts.groupBy("cue").agg(
@@ -97,7 +103,7 @@ def _choose_cues(sample: DataFrame, ratio: float, max_cues: int) -> tuple[HashSe
 
 
 def sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cost of these margins on clean text, and its slope. It is bounded, so it forgives noise."""
+    """The cost of margins on clean text, and its slope. It is bounded, so it forgives noise."""
     loss = sigmoid(margins)
     return loss, loss * (1 - loss)
 
@@ -124,7 +130,9 @@ def _fit_linear(
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         slopes = risk_slopes(features.times(weights) + weights[-1], is_confirmed, prior, loss)
-        return np.append(features.transposed_times(slopes, len(penalties)) + penalties, slopes.sum())
+        return np.append(
+            features.transposed_times(slopes, len(penalties)) + penalties, slopes.sum()
+        )
 
     zeros = np.zeros(len(penalties))
     start = np.append(zeros, np.log(prior / (1 - prior)))
@@ -150,7 +158,10 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be between 0 and 1")
-    sides = [sample_rows(side.select("doc_id", "text"), max_rows, seed) for side in (confirmed, unlabelled)]
+    sides = [
+        sample_rows(side.select("doc_id", "text"), max_rows, seed)
+        for side in (confirmed, unlabelled)
+    ]
     n_confirmed, n_unlabelled = (side.count() for side in sides)
     if not (n_confirmed and n_unlabelled and 0 < prior < 1):
         log_odds = np.log((prior + 1e-12) / (1 - prior + 1e-12))
@@ -158,7 +169,9 @@ def fit_toxicity(
 
     sample = tag(sides[0], is_confirmed=True).union(tag(sides[1], is_confirmed=False))
     cues, surprise = _choose_cues(sample, n_confirmed / (n_unlabelled + 1), max_cues)
-    features, is_confirmed = collect_features(sample, lambda texts: _count_cues(texts, cues), "is_confirmed")
+    features, is_confirmed = collect_features(
+        sample, lambda texts: _count_cues(texts, cues), "is_confirmed"
+    )
     # A cue that chance could have put in the confirmed texts is made to pay more for its weight.
     penalties = prior / n_confirmed / surprise
     weights = sum(
@@ -175,5 +188,5 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows that score below ``threshold``. Only the text is looked at, and no column changes."""
+    """The rows whose text scores below ``threshold``, unchanged, whatever else they hold."""
     return docs.where(toxicity(F.col("text"), model) < threshold)

@@ -61,7 +61,9 @@ def corpus(spark, rows, partitions=3):
 def odd_corpus(spark):
     """The odd rows, with extra columns of clashing names and of a type that cannot be compared."""
     extras = {name: F.lit(name) for name in CLASHING}
-    return corpus(spark, ODD_ROWS).withColumns({**extras, "tags": F.create_map(F.lit("k"), "source")})
+    return corpus(spark, ODD_ROWS).withColumns(
+        {**extras, "tags": F.create_map(F.lit("k"), "source")}
+    )
 
 
 def write_corpus(folder, rows, labels=(), benchmark=()):

@@ -35,7 +35,9 @@ def assert_precision_and_recall(predicted, actual, floor):
 def test_a_sample_is_bounded_and_the_same_however_the_rows_are_split(spark):
     rows = [(number, "text") for number in range(500)]
     for seed in range(3):
-        first, second = (values(sample_rows(corpus(spark, rows, n), 50, seed), "doc_id") for n in (1, 4))
+        first, second = (
+            values(sample_rows(corpus(spark, rows, n), 50, seed), "doc_id") for n in (1, 4)
+        )
         assert first == second and 30 < len(first) <= 50
     assert sample_rows(corpus(spark, rows), 500, 0).count() == 500
 
@@ -73,7 +75,9 @@ def test_held_out_toxic_documents_are_caught(spark, larger_source):
 
 
 def test_held_out_labels_teach_nothing(spark, sample_source):
-    docs, labels = (queries.read_table(spark, sample_source, name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.read_table(spark, sample_source, name) for name in ("documents", "labels")
+    )
     flipped = labels.withColumn("toxic", F.abs(F.col("toxic") - queries.is_held_out().cast("int")))
     first, second = (queries.learn_toxicity(docs, each) for each in (labels, flipped))
     assert first.weights.any() and first.weights.tolist() == second.weights.tolist()
@@ -94,7 +98,9 @@ def test_odd_rows(cluster_spark):
     model = fit_toxicity(docs.where("doc_id IN (1, 5)"), docs, prior=0.3)
     scored = docs.select("text", toxicity(docs.text, model), quality(docs.text, fit_quality(docs)))
     scores = scored.collect()
-    assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for row in scores for score in row[1:])
+    assert len(scores) == len(ODD_ROWS) and all(
+        0 <= score <= 1 for row in scores for score in row[1:]
+    )
     blank = {tuple(row[1:]) for row in scores if not (row.text or "").strip()}
     assert blank == {(min(row[1] for row in scores), 0)}
     assert_extras_survive(drop_toxic(docs, model, 0.7))

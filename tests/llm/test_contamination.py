@@ -65,9 +65,15 @@ def test_random_texts_match_brute_force_in_any_number_of_parts(cluster_spark, br
 
 def test_hits_are_verified_though_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(arrays.Words, "hashes", lambda words: np.ones(len(words.starts), np.uint64))
-    items = [Row(item_id="1", text="a b c"), Row(item_id="2", text="x y"), Row(item_id="3", text="a b")]
+    items = [
+        Row(item_id="1", text="a b c"),
+        Row(item_id="2", text="x y"),
+        Row(item_id="3", text="a b"),
+    ]
     no_spans = pa.nulls(2, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
-    found = contamination._scan(pa.array(["q a b q", "b a"]), no_spans, contamination._index(items, 2))
+    found = contamination._scan(
+        pa.array(["q a b q", "b a"]), no_spans, contamination._index(items, 2)
+    )
     assert found.field("n_hit").to_pylist() == [2, 0]
     assert found.field("item_ids").to_pylist() == [["1", "3"], []]
 

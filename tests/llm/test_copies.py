@@ -42,8 +42,12 @@ def test_texts_are_told_apart_at_each_step_of_the_refinement(cluster_spark):
 
 
 def test_only_texts_that_share_length_and_beginning_are_hashed_in_full(spark, monkeypatch):
+    def materialize_and_keep(rows, label):
+        kept[label] = materialize(rows, label)
+        return kept[label]
+
     kept, materialize = {}, copies.materialize
-    monkeypatch.setattr(copies, "materialize", lambda rows, label: kept.update({label: materialize(rows, label)}) or kept[label])
+    monkeypatch.setattr(copies, "materialize", materialize_and_keep)
     rows = [(number, f"{number % 295:03d} {prose(0, 30)}") for number in range(300)]
     assert_no_python(find_copies(corpus(spark, rows)))
     assert kept["copy-digests"].where("digest IS NOT NULL").count() == 10

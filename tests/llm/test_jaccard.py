@@ -74,7 +74,9 @@ def test_borderline_links_match_brute_force(cluster_spark, width, threshold, gro
 
 def test_a_large_family_is_connected_without_pairing_its_groups(spark, monkeypatch):
     visits, search = [], jaccard._search
-    monkeypatch.setattr(jaccard, "_search", lambda rows, *rest: visits.append(rows) or search(rows, *rest))
+    monkeypatch.setattr(
+        jaccard, "_search", lambda rows, *rest: visits.append(rows) or search(rows, *rest)
+    )
     words = prose(0, 200).split()
     rows = [(n, " ".join([*words[: n % 200], str(n), *words[n % 200 + 1 :]])) for n in range(1_500)]
     found = components(TokenGroupMatrix(corpus(spark, rows), 3, 0.9, group_size=30))
@@ -87,5 +89,7 @@ def test_odd_rows(spark):
     assert components(TokenGroupMatrix(docs)) == brute_force(ODD_ROWS, 5, 0.8)
     remaining = drop_near_copies(docs)
     assert remaining.columns == docs.columns
-    assert values(remaining, "doc_id", "text") == in_order({row[:2] for row in ODD_ROWS if row[0] != 6})
+    assert values(remaining, "doc_id", "text") == in_order(
+        {row[:2] for row in ODD_ROWS if row[0] != 6}
+    )
     assert_extras_survive(remaining)

@@ -53,7 +53,7 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability():
 def test_held_out_documents_get_their_language(spark, sample_source):
     found = queries.document_languages(spark, sample_source).toPandas()
     found = found.merge(stored(sample_source), how="outer", validate="1:1")
-    assert found.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in found.doc_id]
+    assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 3 == 1 for n in found.doc_id]
     assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.99
     assert found.score.between(0, 1).all()
 
@@ -62,7 +62,9 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
     training = corpus(spark, [(1, prose(1, 99, "ab"), "", "x"), (2, prose(2, 99, "cd"), "", "y")])
     mostly_y = f"{prose(3, 5_000, 'ab')} {prose(4, 9_000, 'CD')}"
     docs = corpus(spark, enumerate([None, "", "12 + 3!", "abba", mostly_y]))
-    found = values(identify_languages(docs, fit_languages(training, VOCABULARY)), "doc_id", "lang_pred")
+    found = values(
+        identify_languages(docs, fit_languages(training, VOCABULARY)), "doc_id", "lang_pred"
+    )
     assert [language for _, language in found] == ["und", "und", "und", "x", "y"]
     untrained = identify_languages(docs, fit_languages(docs, VOCABULARY))
     assert set(values(untrained, "lang_pred", "score")) == {("und", 0)}

@@ -45,7 +45,10 @@ def assert_matches_brute_force(cleaned, rows, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"aaaaaaaaa"])).map(b"".join)), st.integers(1, 14))
+@given(
+    st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"aaaaaaaaa"])).map(b"".join)),
+    st.integers(1, 14),
+)
 def test_a_family_knows_every_window_it_was_given(batches, length):
     family, seen, filled = SuffixFamily(length), set(), 0
     for batch in batches:
@@ -63,14 +66,22 @@ def test_a_family_knows_every_window_it_was_given(batches, length):
 def test_the_report_matches_brute_force(spark, sample_source):
     results = brute_force(stored(sample_source).values.tolist(), 100)
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for (doc_id, text), (spans, kept) in results.items()
     ]
     assert values(queries.repeated_passages(spark, sample_source), "*") == expected
 
 
-@pytest.mark.parametrize("length, shard_pieces", [(1, 9), (7, 10_000), (30, 4), (100, 6), (150, 10_000)])
-def test_spliced_texts_match_brute_force_across_tasks_and_shards(cluster_spark, length, shard_pieces):
+@pytest.mark.parametrize(
+    "length, shard_pieces", [(1, 9), (7, 10_000), (30, 4), (100, 6), (150, 10_000)]
+)
+def test_spliced_texts_match_brute_force_across_shards(cluster_spark, length, shard_pieces):
     session = cluster_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -83,12 +94,20 @@ def test_spliced_texts_match_brute_force_across_tasks_and_shards(cluster_spark,
 
     ids = rng.sample(range(-99, 999), 150)
     rows = [(doc_id, "".join(cutting() for _ in range(rng.randrange(4)))) for doc_id in ids]
-    assert_matches_brute_force(remove_repeats(corpus(session, rows), length, shard_pieces), rows, length)
+    assert_matches_brute_force(
+        remove_repeats(corpus(session, rows), length, shard_pieces), rows, length
+    )
 
 
 def test_matches_do_not_cross_documents_and_need_the_full_length(spark):
     text = prose(0, 100)
-    rows = [(1, text[:60]), (2, text[60:120]), (3, text[:200]), (4, text[:99] + "!"), (5, f"!{text[:100]}!")]
+    rows = [
+        (1, text[:60]),
+        (2, text[60:120]),
+        (3, text[:200]),
+        (4, text[:99] + "!"),
+        (5, f"!{text[:100]}!"),
+    ]
     cleaned = remove_repeats(corpus(spark, rows, 1))
     assert values(cleaned.where("size(removed_spans) > 0"), "doc_id", "kept_bytes") == [(5, b"!!")]
 

@@ -26,7 +26,9 @@ ROWS = [
 def assert_even_and_gapless(layout, shards):
     counts = layout.groupby("shard").size().reindex(range(shards), fill_value=0)
     assert counts.sum() == len(layout) and counts.max() - counts.min() <= 1
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in layout.groupby("shard").slot)
+    assert all(
+        sorted(slots) == list(range(len(slots))) for _, slots in layout.groupby("shard").slot
+    )
 
 
 def test_the_report_has_each_document_once(spark, sample_source):
