@@ -1,9 +1,11 @@
 """From a raw corpus to training shards, in five stages.
 
-``sf_dir`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage takes all
-that the one before kept, and its result is stored before the next begins.
+``sf_dir`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage takes
+all that the one before kept, and its result is stored before the next begins.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laplake.llm.contamination import decontaminate
@@ -12,7 +14,7 @@ from laplake.llm.mixing import apply_mix
 from laplake.llm.queries import SHARDS, TOXIC_FROM, learn_toxicity, plan_standard_mix, read_table
 from laplake.llm.sharding import assign_shards
 from laplake.llm.toxicity import drop_toxic
-from laplake.storage.scratch import materialize
+from laplake.storage.scratch import distil
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents after all the stages."""
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = distil(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
