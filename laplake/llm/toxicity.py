@@ -6,8 +6,8 @@ the *prior*. A model that overfits drives this estimate below zero, so it is hel
 (Kiryo et al., 2017).
 
 The classifiers are linear in counts of *cues*: words, and stems of words, that are more common in
-the confirmed texts. Weights are sparse and never negative, so harmless text can neither hide an
-insult nor add up to one.
+the confirmed texts. Weights are sparse and never negative, so no amount of harmless text can hide
+an insult.
 """
 
 from collections.abc import Iterator
@@ -35,6 +35,8 @@ from laplake.operators.frames import tag
 _STEM_BYTES = range(4, 9)
 _MOST_MENTIONS = 3
 _STEPS, _RATE = 300, 0.2
+# The ``forgiveness`` and the strength of the penalty of each classifier. They are averaged.
+_CLASSIFIERS = ((0.25, 0.7), (0.5, 0.5))
 
 
 def _cue_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,34 +104,40 @@ def _choose_cues(sample: DataFrame, ratio: float, max_cues: int) -> tuple[HashSe
     return HashSet.of(cues[order]), best["surprise"].to_numpy()[order]
 
 
-def sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cost of margins on clean text, and its slope. It is bounded, so it forgives noise."""
-    loss = sigmoid(margins)
-    return loss, loss * (1 - loss)
+def _cost_if_clean(margins: np.ndarray, forgiveness: float) -> tuple[np.ndarray, np.ndarray]:
+    """Generalised cross-entropy and its slope.
 
-
-def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`sigmoid_loss`, but unbounded, so it gives up on no confirmed text."""
-    return np.logaddexp(0, margins), sigmoid(margins)
+    It runs from the logistic loss, as ``forgiveness`` nears 0, to the sigmoid loss at 1. Being
+    bounded, it lets go of a wrongly confirmed text rather than learn its words.
+    """
+    credit = sigmoid(-margins) ** forgiveness
+    return (1 - credit) / forgiveness, credit * sigmoid(margins)
 
 
-def risk_slopes(margins: np.ndarray, is_confirmed: np.ndarray, prior: float, loss) -> np.ndarray:
+def risk_slopes(
+    margins: np.ndarray, is_confirmed: np.ndarray, prior: float, forgiveness: float
+) -> np.ndarray:
     """For each margin, the slope to descend on the non-negative risk estimate."""
     toxic = prior * is_confirmed / is_confirmed.sum()
     clean = ~is_confirmed / (~is_confirmed).sum() - toxic
-    cost_if_clean, slope_if_clean = loss(margins)
-    if clean @ cost_if_clean < 0:
-        return -clean * slope_if_clean
-    return clean * slope_if_clean - toxic * loss(-margins)[1]
+    costs, slopes = _cost_if_clean(margins, forgiveness)
+    if clean @ costs < 0:
+        return -clean * slopes
+    return clean * slopes - toxic * _cost_if_clean(-margins, forgiveness)[1]
 
 
 def _fit_linear(
-    features: Features, is_confirmed: np.ndarray, prior: float, loss, penalties: np.ndarray
+    features: Features,
+    is_confirmed: np.ndarray,
+    prior: float,
+    forgiveness: float,
+    penalties: np.ndarray,
 ) -> np.ndarray:
-    """The weights of the cues under an L1 penalty, and last the bias."""
+    """The weights of the features under an L1 penalty, and last the bias."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        slopes = risk_slopes(features.times(weights) + weights[-1], is_confirmed, prior, loss)
+        margins = features.times(weights) + weights[-1]
+        slopes = risk_slopes(margins, is_confirmed, prior, forgiveness)
         return np.append(
             features.transposed_times(slopes, len(penalties)) + penalties, slopes.sum()
         )
@@ -139,10 +147,6 @@ def _fit_linear(
     return descend(gradient, start, _STEPS, _RATE, lowest=np.append(zeros, -np.inf))
 
 
-# The loss of each classifier, the strength of its penalty, and its share of the final margin.
-_CLASSIFIERS = ((sigmoid_loss, 0.3, 0.5), (logistic_loss, 1.0, 0.5))
-
-
 def fit_toxicity(
     confirmed: DataFrame,
     unlabelled: DataFrame,
@@ -174,10 +178,11 @@ def fit_toxicity(
     )
     # A cue that chance could have put in the confirmed texts is made to pay more for its weight.
     penalties = prior / n_confirmed / surprise
-    weights = sum(
-        share * _fit_linear(features, is_confirmed, prior, loss, strength * penalties)
-        for loss, strength, share in _CLASSIFIERS
-    )
+    classifiers = [
+        _fit_linear(features, is_confirmed, prior, forgiveness, strength * penalties)
+        for forgiveness, strength in _CLASSIFIERS
+    ]
+    weights = np.mean(classifiers, axis=0)
     return ToxicityModel(cues, weights[:-1], weights[-1])
 
 

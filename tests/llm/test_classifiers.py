@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from laplake.llm import queries
 from laplake.llm.learning import sample_rows
 from laplake.llm.quality import ABSTAIN, fit_label_model, fit_quality, quality
-from laplake.llm.toxicity import drop_toxic, fit_toxicity, risk_slopes, sigmoid_loss, toxicity
+from laplake.llm.toxicity import drop_toxic, fit_toxicity, risk_slopes, toxicity
 from tests.llm.support import ODD_ROWS, assert_extras_survive, corpus, odd_corpus, prose, stored
 from tests.support import values
 
@@ -61,8 +61,8 @@ def test_junk_is_found_without_seeing_a_label(spark, larger_source):
 
 def test_a_negative_risk_on_clean_text_is_pushed_back_up():
     is_confirmed = np.array([True, False, False])
-    usual = risk_slopes(np.zeros(3), is_confirmed, 0.3, sigmoid_loss)
-    overfitted = risk_slopes(np.array([4.0, -4.0, -4.0]), is_confirmed, 0.3, sigmoid_loss)
+    usual = risk_slopes(np.zeros(3), is_confirmed, prior=0.3, forgiveness=1)
+    overfitted = risk_slopes(np.array([4.0, -4.0, -4.0]), is_confirmed, prior=0.3, forgiveness=1)
     assert np.sign(usual).tolist() == [-1, 1, 1]
     assert np.sign(overfitted).tolist() == [1, -1, -1]
 
