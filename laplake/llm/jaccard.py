@@ -100,7 +100,7 @@ def _search(visits: DataFrame, rule: Similarity, every_link: bool = False) -> Da
 
 
 def _partition(sets: DataFrame, rule: Similarity, group_size: int) -> DataFrame:
-    """Each set's ``group``, the ``lead`` group of its family, and its ``cells`` of the matrix.
+    """Each set's ``cells`` of the matrix, ``group``, and family's ``parts`` and ``lead`` group.
 
     A family is the sets that have the same token as the most widely shared of their rarest ones.
     This keeps a token in few groups. A set that shares none of those tokens needs no group.
@@ -121,7 +121,7 @@ def _partition(sets: DataFrame, rule: Similarity, group_size: int) -> DataFrame:
         "group": F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("parts"))),
         "lead": F.xxhash64("family", F.lit(0).cast("bigint")),
     }
-    return materialize(sized.withColumns(groups).drop("family", "parts"), "jaccard-members")
+    return materialize(sized.withColumns(groups).drop("family"), "jaccard-members")
 
 
 class TokenGroupMatrix:
@@ -176,9 +176,7 @@ class TokenGroupMatrix:
 
     def components(self) -> DataFrame:
         """Each row's ``key``, ``doc_id``, ``n_shingles`` and least reachable ``component_id``."""
-        # Most of a family is connected once its members have met their own and its lead group.
-        to_lead = self._members.selectExpr("key.doc_id", "group", "lead AS target")
-        visits = self._home_visits().unionByName(self._visits(to_lead.where("group != target")))
+        visits = self._home_visits().unionByName(self._visits(self._probes_of_leads()))
         known = connected_components(_search(visits, self._rule))
 
         # A missing link has two components under its first token, so one of its ends is outside
@@ -199,6 +197,18 @@ class TokenGroupMatrix:
     def _cells(members: DataFrame) -> DataFrame:
         return members.select("key.doc_id", "size", "group", "component", F.inline("cells"))
 
+    def _probes_of_leads(self) -> DataFrame:
+        """Two probes that connect most members of large families.
+
+        They go to the lead group of their own family, and of the largest that shares a token.
+        """
+        large = self._members.where("parts > 1")
+        cells = large.select("key.doc_id", "group", "parts", "lead", F.inline("cells"))
+        largest = cells.groupBy("token").agg(F.max(F.struct("parts", "lead")).alias("largest"))
+        members = join_lookup(cells, largest, ["token"]).groupBy("doc_id", "group", "lead")
+        leads = members.agg(F.array("lead", F.max("largest")["lead"]).alias("leads"))
+        return leads.withColumn("target", F.explode("leads")).where("group != target")
+
     def _probes(self, queries: DataFrame, cells: DataFrame) -> DataFrame:
         """The cells in ``queries``, with each ``target`` group that the matrix leaves open."""
         size, remaining = F.col("size"), F.col("size") - F.col("place")

@@ -46,10 +46,10 @@ def components(matrix):
 
 def drifting_copies(seed, count):
     """Texts that are mostly small edits of earlier ones, so that many pairs are borderline."""
-    rng, vocabulary, texts = random.Random(seed), prose(seed, 60).split(), []
+    rng, vocabulary, texts = random.Random(seed), prose(seed, 200).split(), []
+    sizes = [1, 2, 4, 12, 30, 60, 60, 90, 90, 150] * 3
     for _ in range(count):
-        fresh = rng.choices(vocabulary, k=rng.choice([1, 2, 4, 12, 40, 90]))
-        words = list(rng.choice(texts)) if texts and rng.random() < 0.92 else fresh
+        words = rng.choices(vocabulary, k=sizes.pop()) if sizes else list(rng.choice(texts))
         for _ in range(rng.randint(0, 2)):
             place = rng.randint(0, len(words))
             words[place : place + rng.randint(0, 2)] = rng.choices(vocabulary, k=rng.randint(0, 2))
@@ -63,7 +63,7 @@ def test_the_report_matches_its_statement(spark, sample_source):
 
 @pytest.mark.parametrize("width, threshold, group_size", [(3, 0.9, 256), (5, 0.8, 3), (1, 0.75, 8)])
 def test_borderline_links_match_brute_force(cluster_spark, width, threshold, group_size):
-    rows = drifting_copies(width, 400)
+    rows = drifting_copies(width, 600)
     matrix = TokenGroupMatrix(corpus(cluster_spark, rows), width, threshold, group_size, 10)
     assert components(matrix) == brute_force(rows, width, threshold)
     firsts = {first for _, first in matrix.membership().collect()}
@@ -79,9 +79,9 @@ def test_a_large_family_is_connected_without_pairing_its_groups(spark, monkeypat
     )
     words = prose(0, 200).split()
     rows = [(n, " ".join([*words[: n % 200], str(n), *words[n % 200 + 1 :]])) for n in range(1_500)]
-    found = components(TokenGroupMatrix(corpus(spark, rows), 3, 0.9, group_size=30))
+    found = components(TokenGroupMatrix(corpus(spark, rows), 3, 0.9, group_size=6))
     assert {component for _, _, component in found} == {0}
-    assert sum(rows.count() for rows in visits) < 3 * 1_500 / 30
+    assert sum(rows.count() for rows in visits) < 3 * 1_500 / 6
 
 
 def test_odd_rows(spark):
