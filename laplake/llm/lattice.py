@@ -10,6 +10,8 @@ import pyarrow as pa
 
 from laplake.llm.arrays import as_binary, as_bytes, owners_of, runs
 
+MAX_UNIT = 1024
+
 
 class Vocabulary(NamedTuple):
     """A trie of pieces.
@@ -64,13 +66,19 @@ def split_units(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.n
     """Cut texts wherever no piece could span the cut, and give the bounds of each text's units.
 
     Every segmentation has these cuts, so a text's probability is the product of its units'. Units
-    are about words, and recur, so each distinct one is worked out once.
+    are about words, and recur, so each distinct one is worked out once. A stretch that offers no
+    such place is also cut after every ``MAX_UNIT`` bytes, which bounds the depth of a lattice.
     """
     data, bounds = as_bytes(texts)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~vocabulary.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
+    overlong = np.flatnonzero(np.diff(cuts) > MAX_UNIT)
+    if len(overlong):
+        for unit in overlong:
+            is_cut[cuts[unit] : cuts[unit + 1] : MAX_UNIT] = True
+        cuts = np.flatnonzero(is_cut)
     return as_binary(data, cuts), np.searchsorted(cuts, bounds)
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from laplake.llm import queries
 from laplake.llm.language import LanguageModel, fit_languages, identify_languages
-from laplake.llm.lattice import Lattice, build_vocabulary
+from laplake.llm.lattice import MAX_UNIT, Lattice, build_vocabulary, split_units
 from tests.llm.support import ODD_ROWS, assert_extras_survive, corpus, odd_corpus, prose, stored
 from tests.support import values
 
@@ -50,6 +50,12 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability():
     assert counts == pytest.approx(expected)
 
 
+def test_an_endless_word_is_scored_whole_in_bounded_units():
+    units, bounds = split_units(pa.array(["b", "a" * 3_000_000]), VOCABULARY)
+    assert b"".join(units[bounds[1] :].to_pylist()) == b"a" * 3_000_000
+    assert max(map(len, units.to_pylist())) == MAX_UNIT
+
+
 def test_held_out_documents_get_their_language(spark, sample_source):
     found = queries.document_languages(spark, sample_source).toPandas()
     found = found.merge(stored(sample_source), how="outer", validate="1:1")
