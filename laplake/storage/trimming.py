@@ -26,6 +26,7 @@ def finish_trimming(table: LoadTable) -> None:
         name = unquote(copy.split("/")[-2].removeprefix("of_file="))
         table.set_aside([name])
         files.rename(table.spark, copy, f"{table.folder}/{name}")
+    table.set_aside(["_trimming"])
 
 
 def trim(table: LoadTable, names: Sequence[str], keep: Callable[[DataFrame], DataFrame]) -> None:
