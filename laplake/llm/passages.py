@@ -6,8 +6,8 @@ itself that depends on its bytes alone, and equal windows meet in the shard of t
 Neighbouring windows mostly pick the same anchor, and travel together as one *piece* of text.
 
 1. Later copies of whole texts are set aside, and so are windows whose anchor occurs only once.
-2. Each task passes its remaining windows through a :class:`SuffixFamily` of its own, and sends on
-   only those that are new to it. A frequent anchor is spread over several shards by window hash.
+2. Windows that could repeat within one batch of texts pass through a :class:`SuffixFamily` there,
+   and only the new ones travel on. A frequent anchor is spread over shards by window hash.
 3. Each shard takes its pieces in corpus order, a batch at a time, into one family.
 
 Hashes only route windows; a window counts as repeated when a suffix array holds its very bytes.
@@ -47,7 +47,7 @@ from laplake.storage.scratch import materialize
 _PIECE_WINDOWS = 64
 _BATCH_WINDOWS = 2**17
 _BATCH_PIECES = 2**12
-_TASK_WINDOWS = 2**21
+_TASK_WINDOWS = 2**20
 _SHARDS_PER_TASK = 8
 _POSITION = np.uint64(2**32 - 1)
 
@@ -60,15 +60,15 @@ _SPAN_NAMES = ["doc_id", "version", "start", "end"]
 class _Slab(NamedTuple):
     """Some consecutive windows of a batch of texts, in runs that share an anchor.
 
-    ``data`` holds the batch's bytes from ``base`` on. Run ``n`` is the ``counts[n]`` windows from
-    ``firsts[n]`` in there, and lies in text ``owners[n]``.
+    Run ``n`` is the ``counts[n]`` windows from ``firsts[n]`` in ``data``, which is ``offsets[n]``
+    in text ``owners[n]``.
     """
 
     data: np.ndarray
-    base: int
     firsts: np.ndarray
     counts: np.ndarray
     owners: np.ndarray
+    offsets: np.ndarray
     anchors: np.ndarray
 
 
@@ -77,7 +77,9 @@ def _anchor_choices(length: int) -> int:
     return min(_PIECE_WINDOWS, 2 ** int(math.log2(max(1, length * 2 / 3))))
 
 
-def _slabs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[_Slab]:
+def _slabs(texts: pa.Array, length: int) -> Iterator[_Slab]:
+    """All windows of the texts, a bounded number at a time however long a text is."""
+    data, bounds = as_bytes(texts)
     choices = _anchor_choices(length)
     anchor_length = length - choices + 1
     for base in range(0, len(data) - length + 1, _BATCH_WINDOWS):
@@ -96,13 +98,15 @@ def _slabs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[_Slab]
         cuts = np.unique(cuts.clip(0, count))
         owners = np.searchsorted(bounds, base + cuts[:-1], "right") - 1
         fits = base + cuts[:-1] + length <= bounds[owners + 1]
-        firsts = cuts[:-1][fits]
+        firsts, counts, owners = cuts[:-1][fits], np.diff(cuts)[fits], owners[fits]
         places = (lowest[firsts] & _POSITION).astype(np.int64)
         anchors = hash_spans(slab, places, places + anchor_length)
-        yield _Slab(slab, base, firsts, np.diff(cuts)[fits], owners[fits], anchors)
+        yield _Slab(slab, firsts, counts, owners, base + firsts - bounds[owners], anchors)
 
 
-def _located(batch: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
+def _located(
+    batch: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> dict:
     keys = {name: batch[name].to_numpy()[owners] for name in ("doc_id", "version")}
     return {**keys, "start": starts, "end": ends}
 
@@ -121,41 +125,52 @@ def _finished(spans: dict, shards: int) -> pa.RecordBatch:
     return pa.record_batch({**spans, "shard": shard.view(np.int64), **empty})
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _recurring_runs(
+    batch: pa.RecordBatch, length: int
+) -> Iterator[tuple[_Slab, np.ndarray, np.ndarray]]:
+    """Slabs of just the runs whose anchor recurs.
+
+    With each run come the ``ways`` that its anchor is spread, and whether it recurs in this batch.
+    """
+    hashes, ways = (side.to_numpy() for side in batch["anchors"].flatten().flatten())
+    hashes, distinct = np.unique(hashes.view(np.uint64), return_index=True)
+    recurring, ways = HashSet.of(hashes), ways[distinct].astype(np.uint64)
+    slabs, counts = [], np.zeros(len(hashes), np.int64)
+    for slab in _slabs(batch["text"], length):
+        run, anchor = recurring.find(slab.anchors)
+        np.add.at(counts, anchor, 1)
+        slabs.append((_Slab(slab.data, *[values[run] for values in slab[1:]]), anchor))
+    return ((slab, ways[anchor], counts[anchor] > 1) for slab, anchor in slabs)
+
+
+def _cut_pieces(batch: pa.RecordBatch, length: int, shards: int) -> Iterator[pa.RecordBatch]:
     """From texts in corpus order, the spans that repeat within them, and pieces for the shards."""
     family = SuffixFamily(length)
-    for batch in batches:
-        hashes, ways = (side.to_numpy() for side in batch["anchors"].flatten().flatten())
-        hashes, distinct = np.unique(hashes.view(np.uint64), return_index=True)
-        recurring, ways = HashSet.of(hashes), ways[distinct].astype(np.uint64)
-        data, bounds = as_bytes(batch["text"])
-        for slab in _slabs(data, bounds, length):
-            if len(family) > _TASK_WINDOWS:
-                family = SuffixFamily(length)
-            run, anchor = recurring.find(slab.anchors)
-            starts = ranges(slab.firsts[run], slab.counts[run])
-            run, anchor = np.repeat([run, anchor], slab.counts[run], axis=1)
-            owners = slab.owners[run]
-            offsets = slab.base + starts - bounds[owners]
-            seen = family.add(slab.data, starts)
-            yield _finished(_covered(batch, owners[seen], offsets[seen], length), shards)
-
-            routes, spread = hashes[anchor], np.flatnonzero(ways[anchor] > 1)
-            whole = hash_spans(slab.data, starts[spread], starts[spread] + length)
-            routes[spread] += whole % ways[anchor[spread]]
-            new = np.flatnonzero(~seen)
-            new = new[np.lexsort([routes[new], run[new]])] if len(spread) else new
-            edges = runs(run[new], routes[new])
-            first, last = new[edges[:-1]], new[edges[1:] - 1]
-            sizes = starts[last] - starts[first] + length
-            bits = np.int64(1) << (starts[new] - starts[first][owners_of(edges)])
-            pieces = {
-                **_located(batch, owners[first], offsets[first], offsets[first] + sizes),
-                "shard": (mix(routes[first]) % np.uint64(shards)).view(np.int64),
-                "data": as_binary(slab.data[ranges(starts[first], sizes)], bounds_of(sizes)),
-                "windows": np.bitwise_or.reduceat(bits, edges[:-1]),
-            }
-            yield pa.record_batch(pieces)
+    for slab, ways, recurs_here in _recurring_runs(batch, length):
+        if len(family) > _TASK_WINDOWS:
+            family = SuffixFamily(length)
+        run, starts = owners_of(bounds_of(slab.counts)), ranges(slab.firsts, slab.counts)
+        owners, offsets = slab.owners[run], ranges(slab.offsets, slab.counts)
+        seen = recurs_here[run]
+        seen[seen] = family.add(slab.data, starts[seen])
+        yield _finished(_covered(batch, owners[seen], offsets[seen], length), shards)
+
+        routes, spread = slab.anchors[run], np.flatnonzero(ways[run] > 1)
+        whole = hash_spans(slab.data, starts[spread], starts[spread] + length)
+        routes[spread] += whole % ways[run[spread]]
+        new = np.flatnonzero(~seen)
+        new = new[np.lexsort([routes[new], run[new]])] if len(spread) else new
+        edges = runs(run[new], routes[new])
+        first, last = new[edges[:-1]], new[edges[1:] - 1]
+        sizes = starts[last] - starts[first] + length
+        bits = np.int64(1) << (starts[new] - starts[first][owners_of(edges)])
+        pieces = {
+            **_located(batch, owners[first], offsets[first], offsets[first] + sizes),
+            "shard": (mix(routes[first]) % np.uint64(shards)).view(np.int64),
+            "data": as_binary(slab.data[ranges(starts[first], sizes)], bounds_of(sizes)),
+            "windows": np.bitwise_or.reduceat(bits, edges[:-1]),
+        }
+        yield pa.record_batch(pieces)
 
 
 def _match_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -186,7 +201,9 @@ def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int]:
         F.octet_length("text").cast("bigint").alias("value"),
     )
     digests = materialize(digests, "passage-digests")
-    firsts = digests.groupBy("digest").agg(F.min("key.doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = digests.groupBy("digest").agg(
+        F.min("key.doc_id").alias("first"), F.count("*").alias("n")
+    )
     copies = join_lookup(digests, firsts.where("n > 1"), ["digest"]).where("key.doc_id > first")
     copies = materialize(copies.select("key", "value").distinct(), "passage-copies")
     return copies, digests.agg(F.sum("value")).first()[0] or 0
@@ -197,10 +214,12 @@ def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFram
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     copies, size = _whole_copies(texts)
-    originals = attach(texts, copies, "copy", lambda joined: joined.where("copy IS NULL")).drop("copy")
+    originals = attach(
+        texts, copies, "copy", lambda joined: joined.where("copy IS NULL")
+    ).drop("copy")
 
     def anchors_of(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return ((slab.owners, slab.anchors) for slab in _slabs(*as_bytes(batch), length))
+        return ((slab.owners, slab.anchors) for slab in _slabs(batch, length))
 
     recurring = find_recurring(originals, anchors_of, 2 * size // _anchor_choices(length))
     recurring = materialize(recurring, "passage-anchors")
@@ -214,12 +233,16 @@ def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFram
     )
     shards = max(most_tasks(docs) * _SHARDS_PER_TASK, math.ceil(recurring.count() / shard_pieces))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _cut_pieces(batch, length, shards)
+
     keyed = texts.withColumns({"key": F.col("doc_id"), "version": F.xxhash64("text")})
     spans = (
         fetch(keyed, materialize(anchors, "passage-texts"))
         .dropDuplicates(["key", "version"])
         .sortWithinPartitions("key", "version")
-        .mapInArrow(lambda batches: _cut_pieces(batches, length, shards), _PIECE_ROWS)
+        .mapInArrow(cut, _PIECE_ROWS)
         .repartition("shard")
         .sortWithinPartitions("shard", "doc_id", "version", "start")
         .mapInArrow(lambda batches: _match_pieces(batches, length), _SPAN_ROWS)
