@@ -231,7 +231,8 @@ def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFram
         .groupBy(F.col("doc_id").alias("key"))
         .agg(F.collect_set(F.struct("hash", "ways")).alias("anchors"))
     )
-    shards = max(most_tasks(docs) * _SHARDS_PER_TASK, math.ceil(recurring.count() / shard_pieces))
+    tasks = most_tasks(docs)
+    shards = tasks * max(_SHARDS_PER_TASK, math.ceil(recurring.count() / shard_pieces / tasks))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +244,7 @@ def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFram
         .dropDuplicates(["key", "version"])
         .sortWithinPartitions("key", "version")
         .mapInArrow(cut, _PIECE_ROWS)
-        .repartition("shard")
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", "doc_id", "version", "start")
         .mapInArrow(lambda batches: _match_pieces(batches, length), _SPAN_ROWS)
         .selectExpr("struct(doc_id, version) AS key", "struct(start, end) AS span")

@@ -15,7 +15,6 @@ from laplake.llm.arrays import as_lists, mix, ranges, runs
 from laplake.operators.sizing import most_tasks
 
 _HASHES_PER_BUCKET = 1_000_000
-_BUCKETS_PER_TASK = 4
 
 Hasher = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
@@ -32,7 +31,7 @@ def _pack(ids: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     bounds = runs(bucket[order])
     columns = {
-        "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
+        "bucket": bucket[order[bounds[:-1]]].astype(np.int32),
         "ids": as_lists(ids[order], bounds),
         "hashes": as_lists(hashes[order].view(np.int64), bounds),
     }
@@ -53,7 +52,8 @@ def find_recurring(docs: DataFrame, hasher: Hasher, expected: int) -> DataFrame:
     ``docs`` has just a non-null ``doc_id`` and a ``text``. From some texts, ``hasher`` yields
     arrays of text numbers and of their hashes. ``expected`` is about how many there are in all.
     """
-    buckets = max(most_tasks(docs) * _BUCKETS_PER_TASK, math.ceil(expected / _HASHES_PER_BUCKET))
+    tasks = most_tasks(docs)
+    buckets = tasks * max(1, math.ceil(expected / _HASHES_PER_BUCKET / tasks))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,5 +63,6 @@ def find_recurring(docs: DataFrame, hasher: Hasher, expected: int) -> DataFrame:
 
     # The sort gives a retried task the same batches, and so the same routes.
     ordered = docs.sortWithinPartitions("doc_id", "text")
-    dealt = ordered.mapInArrow(deal, "bucket bigint, ids array<bigint>, hashes array<bigint>")
-    return dealt.groupBy("bucket").applyInArrow(_keep_recurring, "doc_id bigint, hash bigint")
+    dealt = ordered.mapInArrow(deal, "bucket int, ids array<bigint>, hashes array<bigint>")
+    in_turn = dealt.repartitionById(tasks, "bucket")
+    return in_turn.groupBy("bucket").applyInArrow(_keep_recurring, "doc_id bigint, hash bigint")
