@@ -42,7 +42,7 @@ from laplake.llm.spans import SPANS, cut_spans, list_spans, merge_spans, read_sp
 from laplake.llm.suffix_index import SuffixFamily
 from laplake.operators.joins import join_lookup
 from laplake.operators.sizing import most_tasks
-from laplake.storage.scratch import materialize
+from laplake.storage.scratch import distil, materialize
 
 _PIECE_WINDOWS = 64
 _BATCH_WINDOWS = 2**17
@@ -210,13 +210,11 @@ def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFrame:
-    """A ``key`` and a ``span`` for all repeated windows; a text's spans may overlap."""
+    """Each ``key`` with repeated windows, and as ``value`` spans of them, which may overlap."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     copies, size = _whole_copies(texts)
-    originals = attach(
-        texts, copies, "copy", lambda joined: joined.where("copy IS NULL")
-    ).drop("copy")
+    originals = attach(texts, copies, "copy").where("copy IS NULL").drop("copy")
 
     def anchors_of(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return ((slab.owners, slab.anchors) for slab in _slabs(batch, length))
@@ -249,7 +247,8 @@ def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFram
         .mapInArrow(lambda batches: _match_pieces(batches, length), _SPAN_ROWS)
         .selectExpr("struct(doc_id, version) AS key", "struct(start, end) AS span")
     )
-    return spans.union(copies.selectExpr("key", "struct(0L AS start, value AS end) AS span"))
+    spans = spans.union(copies.selectExpr("key", "struct(0L AS start, value AS end) AS span"))
+    return spans.groupBy("key").agg(F.collect_list("span").alias("value"))
 
 
 def _cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -274,8 +273,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_pieces: int = 30_00
     """
     if length < 1:
         raise ValueError("a repeat must be at least one byte long")
-    spans = _repeated_spans(docs, length, shard_pieces)
-    spans = materialize(spans.groupBy("key").agg(F.collect_list("span").alias("value")), "repeats")
+    spans = distil(docs.sparkSession, "spans", lambda: _repeated_spans(docs, length, shard_pieces))
 
     found = spare_name(docs, "found")
     cut = text_function(_cut, f"spans {SPANS}, rest binary")

@@ -9,12 +9,13 @@ sketch of fixed size, and errors of the sketch cost time but never a link.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.llm.arrays import (
@@ -34,6 +35,8 @@ from laplake.llm.rows import fetch, text_key
 from laplake.operators.joins import join_lookup
 from laplake.storage.scratch import materialize
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 _SLICE_COUNTERS = 1024
 _OUTLINE = "key struct<doc_id: bigint, version: bigint>, size bigint, digest binary"
 
@@ -48,23 +51,25 @@ class Similarity:
     width: int
     threshold: Fraction
 
-    def misses(self, size):
+    def misses(self, size: Sizes) -> Sizes:
         """How many of its tokens a set may lack in one that it is linked with."""
         return _floor(size, 1 - self.threshold)
 
-    def least_overlap(self, size, other_size):
+    def least_overlap(self, size: Sizes, other_size: Sizes) -> Sizes:
         """How many tokens two sets must share to be linked."""
         return -_floor(-(size + other_size), self.threshold / (1 + self.threshold))
 
 
-def _floor(count, factor: Fraction):
+def _floor(count: Sizes, factor: Fraction) -> Sizes:
     scaled = count * factor.numerator
     if isinstance(scaled, np.ndarray):
         return scaled // factor.denominator
     return F.floor(scaled / factor.denominator)
 
 
-def _sets(texts: pa.Array, width: int, order: np.ndarray | None = None):
+def _sets(
+    texts: pa.Array, width: int, order: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct tokens in ascending order, and their bounds.
 
     ``order`` renumbers the tokens one to one, by giving each value of their top bits a new one.
@@ -129,7 +134,7 @@ def outline_sets(docs: DataFrame, width: int, sketch_bits: int) -> tuple[DataFra
     return outlines, docs.sparkSession.sparkContext.broadcast(order)
 
 
-def _margin(rule: Similarity, size):
+def _margin(rule: Similarity, size: Sizes) -> Sizes:
     """How many tokens beyond those it may miss a set shows to all the others."""
     return _floor(rule.misses(size), Fraction(1, 2)) + 1
 
