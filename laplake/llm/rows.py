@@ -27,17 +27,20 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _key(*parts: Column | str) -> Column:
+    # The cast gives the type that a stored key has, so a join with one keeps the partitioning.
+    return F.struct("doc_id", F.xxhash64(*parts)).cast("struct<doc_id: bigint, version: bigint>")
+
+
 def text_key() -> Column:
     """A document's id and a hash of its text, which tells apart texts under one id. Never null."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("version"))
+    return _key("text")
 
 
 def row_key(rows: DataFrame) -> Column:
     """Like :func:`text_key`, with a hash of all the columns."""
     values = map(named, rows.columns)
-    parts = [part for value in values for part in (value.isNull(), value.cast("string"))]
-    return F.struct("doc_id", F.xxhash64(*parts).alias("version"))
+    return _key(*[part for value in values for part in (value.isNull(), value.cast("string"))])
 
 
 def draw(*columns: Column | str) -> Column:
