@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from laplake.archive.entries import write_entries
 from laplake.archive.reader import list_entries, read_archive
 from laplake.datasets.builders import NEEDS_ROWS, build_dataset
+from laplake.datasets.drivers import build_records
 from laplake.datasets.schedule import mark_events
 from laplake.keys import ALL_DATASETS, SCHEDULE, SEASON, SESSION_KEY
 from laplake.operators.frames import stack, tag
+from laplake.operators.sizing import most_tasks, prune
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import ready_sessions
 from laplake.storage.lake import artifact_keys, artifact_of, count_rows
 from laplake.storage.loads import ROWS_PER_FILE
 from laplake.storage.scratch import materialize, scratch_folder
 
+RECORDS = "driver_records"
+
 
 def _requested(
     feeds: Feeds, dataset: str, requests: DataFrame | None, force: bool | Column = False
@@ -74,6 +78,28 @@ def export_partitioned(
     return tables
 
 
+def export_records(feeds: Feeds, folder: str, requests: DataFrame | None = None) -> DataFrame:
+    """Store the drivers' whole records, and return all that the folder then holds.
+
+    Every ready session, or each that ``requests`` name, gets a new entry such as
+    ``202301R_driver_records.parquet``. The entries of other sessions are not touched.
+    """
+    sessions = _requested(feeds, RECORDS, requests)
+    entrants, driver_info = (
+        feed if requests is None else prune(feed, sessions, "session_ref")
+        for feed in (feeds.entrants, feeds.driver_info)
+    )
+    records, order = build_records(entrants, driver_info, sessions), [*SESSION_KEY, "row_index"]
+    records = records.repartitionByRange(most_tasks(records), *order).sortWithinPartitions(*order)
+    write_entries(records, RECORDS, folder, outdated=sessions)
+    return read_archive(feeds.spark, folder, RECORDS, records.schema.toNullable().toDDL())
+
+
+def driver_records(spark: SparkSession, source: str) -> DataFrame:
+    """Store every listed driver's whole record, whatever its attributes, and read it back."""
+    return export_records(Feeds(spark, source), scratch_folder(spark, "records"))
+
+
 def archive_export(spark: SparkSession, source: str) -> DataFrame:
     """Publish laps and telemetry as a flat archive, and list its entries as read back."""
     datasets, folder = ["laps", "telemetry"], scratch_folder(spark, "archive")

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.analysis.comparison import compare_drivers
-from laplake.archive.writer import export_archive, export_partitioned
+from laplake.archive.backfill import backfill_archive
+from laplake.archive.importing import import_archive
+from laplake.archive.writer import export_archive, export_partitioned, export_records
 from laplake.catalog import find_queries
 from laplake.datasets.single import open_session
 from laplake.functions.columns import each
@@ -58,6 +60,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.sessions:
         sessions = requests.withColumn("session_type", each(args.sessions))
         outcomes = store_sessions(feeds, sessions, args.folder, force)
+    elif args.flat:
+        outcomes = backfill_archive(feeds, requests, args.folder, force, force_schedules=args.force)
     else:
         outcomes = backfill(feeds, requests, args.folder, force)
     _deliver(report_written(outcomes), args)
@@ -98,10 +102,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         requests, force = _work_list(feeds, args)
     if args.partitioned:
         export_partitioned(feeds, args.datasets, args.folder, requests)
+    elif args.records:
+        export_records(feeds, args.folder, requests)
     else:
         export_archive(feeds, args.datasets, args.folder, requests, force)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    outcomes = import_archive(spark, args.archive, args.folder, args.series)
+    _deliver(outcomes.orderBy(*ARTIFACT), args)
+    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     pace = Pace(args.every, args.files_per_batch)
     LIVE_JOBS[args.job](Feeds(spark, args.source), args.folder, pace).awaitTermination()
@@ -130,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--sessions", nargs="+", choices=SESSION_TYPES, help="only these types")
     part.add_argument("--schedule-only", action="store_true")
     part.add_argument("--dry-run", action="store_true", help="only list what would be tried")
+    part.add_argument("--flat", action="store_true", help="the folder is a flat archive")
 
     compare = command("compare", _compare, "compare two drivers lap by lap")
     compare.add_argument("source")
@@ -151,7 +164,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("source")
     export.add_argument("folder")
     export.add_argument("--requested", action="store_true", help="only the source's work list")
-    export.add_argument("--partitioned", action="store_true", help="new partitioned tables instead")
+    form = export.add_mutually_exclusive_group()
+    form.add_argument("--partitioned", action="store_true", help="new partitioned tables instead")
+    form.add_argument("--records", action="store_true", help="the drivers' whole records instead")
+
+    adopt = command("import", _import, "copy a flat archive into a save folder")
+    adopt.add_argument("archive")
+    adopt.add_argument("folder", help="save folder")
+    adopt.add_argument("--series", type=int, help="the archive is the flat folder of this series")
 
     follow = command("follow", _follow, "run a job on the live feeds")
     follow.add_argument("job", choices=LIVE_JOBS)
@@ -169,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         stores.add_argument("--rounds", type=int, nargs="+", help="by default 0 to 29")
         stores.add_argument("--force", action="store_true", help="rewrite what is already stored")
         stores.add_argument("--attributes", nargs="+", default=(), help="more driver attributes")
-    for delivers, rows in ((ingest, 0), (compare, 0), (query, 100)):
+    for delivers, rows in ((ingest, 0), (adopt, 0), (compare, 0), (query, 100)):
         delivers.add_argument("--rows", type=int, default=rows, help="rows to show; 0 for all")
         delivers.add_argument("--output", help="write the whole result to this new Parquet folder")
     for picks in (export, tidy):

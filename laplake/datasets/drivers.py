@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.datasets.stamping import index_rows, stamp
-from laplake.keys import CAR
+from laplake.keys import CAR, STAMP
 from laplake.sources.feeds import Feeds
 
 ATTRIBUTES = ("driver_code", "full_name", "team_name", "country", "profile")
@@ -37,6 +37,22 @@ def build_drivers(
     return indexed.join(pivot_attributes(driver_info, attributes), CAR, "left")
 
 
+def build_records(entrants: DataFrame, driver_info: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each listed driver of the given sessions with all ``attributes``, whatever their names.
+
+    They are an array of ``attr_name`` and ``attr_value``, sorted by name and empty for a driver
+    without any. Names are matched exactly. Of conflicting values the greatest wins.
+    """
+    listed = stamp(entrants.select(*CAR, "driver_order"), sessions)
+    values = driver_info.groupBy(*CAR, "attr_name").agg(F.max("attr_value").alias("attr_value"))
+    record = F.sort_array(F.collect_list(F.struct("attr_name", "attr_value")))
+    return (
+        index_rows(listed, "driver_order", "driver_number")
+        .join(values.groupBy(*CAR).agg(record.alias("record")), CAR, "left")
+        .select(*CAR, "row_index", F.coalesce("record", F.array()).alias("attributes"), *STAMP)
+    )
+
+
 def transpose_drivers(spark: SparkSession, source: str) -> DataFrame:
     """The attributes of every described car side by side, whether it is listed or not."""
     return pivot_attributes(Feeds(spark, source).driver_info)

@@ -62,7 +62,7 @@ def preview_backfill(
     feeds: Feeds, weekends: DataFrame, folder: str | Lake, force: bool | Column = False
 ) -> DataFrame:
     """The artifacts that :func:`backfill` would try to write. Nothing is written."""
-    plan = plan_backfill(_sort_out(weekends, WEEKEND, force)[0], feeds)
+    plan = plan_backfill(sort_out_requests(weekends, WEEKEND, force)[0], feeds)
     losses = _open(feeds, folder).losses(seasons_of=plan)
     return pending(skip_stored(plan, losses)).select(*ARTIFACT, "dataset")
 
@@ -127,7 +127,7 @@ def _open(feeds: Feeds, folder: str | Lake) -> Lake:
     return folder if isinstance(folder, Lake) else Lake(feeds.spark, folder)
 
 
-def _sort_out(
+def sort_out_requests(
     requests: DataFrame, keys: list[str], force: bool | Column
 ) -> tuple[DataFrame, DataFrame]:
     """Each valid key once with ``is_forced``, and the invalid requests."""
@@ -141,6 +141,6 @@ def _sort_out(
 
 
 def _admit(requests: DataFrame, keys: list[str], lake: Lake, force: bool | Column) -> DataFrame:
-    valid, invalid = _sort_out(requests, keys, force)
+    valid, invalid = sort_out_requests(requests, keys, force)
     lake.invalid_requests.add(invalid)
     return valid

@@ -1,14 +1,14 @@
 """One ingest run: write the pending artifacts of a plan, and record every outcome."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.datasets.builders import NEEDS_ROWS, build_dataset
-from laplake.keys import SCHEDULE, SESSION_DATASETS
+from laplake.keys import ALL_DATASETS, SCHEDULE, SESSION_DATASETS
 from laplake.plans.artifacts import pending, skip_stored
 from laplake.sources.feeds import Feeds
 from laplake.storage.lake import ARTIFACT, NO_DATA, WRITTEN, Lake
@@ -31,7 +31,7 @@ def run_plan(
     if run > 1:
         plan = skip_stored(plan, lake.losses(datasets, seasons_of=plan))
     plan = materialize(plan, "plan")
-    with_work = {row.dataset for row in pending(plan).select("dataset").distinct().collect()}
+    with_work = datasets_of(pending(plan))
     loads = {}
 
     def store(dataset: str) -> None:
@@ -48,18 +48,29 @@ def run_plan(
         lake.record(dataset, load, _settle(counted, dataset))
         loads[dataset] = [load]
 
+    for_each_dataset(feeds.spark, datasets, store, in_parallel)
+    return lake.outcomes(loads)
+
+
+def datasets_of(artifacts: DataFrame) -> list[str]:
+    """The datasets that occur among some artifacts, in the order in which they are written."""
+    found = {row.dataset for row in artifacts.select("dataset").distinct().collect()}
+    return [dataset for dataset in ALL_DATASETS if dataset in found]
+
+
+def for_each_dataset(
+    spark: SparkSession, datasets: Sequence[str], store: Callable, in_parallel: bool = True
+) -> list:
+    """Call ``store`` on the schedule and then on the other datasets, and return its results."""
     in_turn = [dataset for dataset in datasets if dataset == SCHEDULE or not in_parallel]
-    for dataset in in_turn:
-        store(dataset)
+    results = [store(dataset) for dataset in in_turn]
     with ThreadPoolExecutor(len(SESSION_DATASETS)) as pool:
         jobs = [
-            pool.submit(inheritable_thread_target(feeds.spark)(store), dataset)
+            pool.submit(inheritable_thread_target(spark)(store), dataset)
             for dataset in datasets
             if dataset not in in_turn
         ]
-    for job in jobs:
-        job.result()
-    return lake.outcomes(loads)
+    return results + [job.result() for job in jobs]
 
 
 def _settle(counted: DataFrame, dataset: str) -> DataFrame:

@@ -62,7 +62,11 @@ def plan_backfill(weekends: DataFrame, feeds: Feeds) -> DataFrame:
 
 def skip_stored(plan: DataFrame, losses: DataFrame) -> DataFrame:
     """Mark as skipped the unforced artifacts that are recorded and still whole in storage."""
-    whole = losses.where(F.size("lost") == 0)
+    return skip_whole(plan, losses.where(F.size("lost") == 0))
+
+
+def skip_whole(plan: DataFrame, whole: DataFrame) -> DataFrame:
+    """Mark as skipped the unforced artifacts that ``whole`` lists."""
     marked = plan.join(tag(whole.select(*ARTIFACT), is_stored=True), ARTIFACT, "left")
     skip = F.col("is_stored").isNotNull() & ~F.col("is_forced")
     return marked.withColumns(

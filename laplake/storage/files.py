@@ -33,9 +33,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def escape(path: str) -> str:
+    """What a reader, which takes glob patterns, must be given to open just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def as_pattern(uri: str) -> str:
     """What a reader must be given to open just the file whose ``_metadata.file_path`` this is."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+    return escape(unquote(uri))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -100,16 +105,21 @@ def read_end(spark: SparkSession, path: str, size: float) -> bytes:
         stream.close()
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file, and fail if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a small file."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, False)
+    stream = filesystem.create(location, overwrite)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file, and fail if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
 def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a qualified path, and the path within it. Tasks have no Hadoop."""
     if path.startswith("file:"):

@@ -5,6 +5,7 @@
     <folder>/<dataset>/load_id=<run>-<attempt>/session_type=R/part-*.parquet
     <folder>/manifest/<dataset>-<run>-<attempt>/part-*.parquet
     <folder>/invalid_requests/load_id=<run>-<attempt>/part-*.parquet
+    <folder>/quarantined/load_id=<import>-<attempt>/part-*.parquet
 
 The unit of replacement is the *artifact*: one dataset of one session, or the schedule of one
 season. A run stores all its artifacts of a dataset in one sorted load, so the number of files
@@ -62,6 +63,11 @@ def artifact_keys(dataset: str) -> list[str]:
     return SEASON if dataset == SCHEDULE else SESSION_KEY
 
 
+def partition_columns(dataset: str) -> list[str]:
+    """The columns that a load of ``dataset`` is partitioned by."""
+    return [] if dataset == SCHEDULE else ["session_type"]
+
+
 def artifact_of(dataset: str) -> Column:
     """The name of the artifact that a row of ``dataset`` belongs to."""
     return schedule_artifact() if dataset == SCHEDULE else session_artifact(F.lit(dataset))
@@ -80,6 +86,7 @@ class Lake:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.invalid_requests = LoadTable(spark, f"{self.folder}/invalid_requests")
+        self.quarantined = LoadTable(spark, f"{self.folder}/quarantined")
 
     def table(self, dataset: str) -> LoadTable:
         """The loads of a dataset. Use :meth:`read` for its current rows."""
@@ -96,7 +103,7 @@ class Lake:
 
         A load that ``is_whole`` holds every artifact of the dataset, and hides all earlier loads.
         """
-        partition_by = [] if dataset == SCHEDULE else ["session_type"]
+        partition_by = partition_columns(dataset)
         return self.table(dataset).stage(rows, run, partition_by, since=0 if is_whole else None)
 
     def contents(self, dataset: str, load: str) -> DataFrame:

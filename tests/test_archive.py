@@ -28,7 +28,7 @@ from tests.support import (
 LAPS = "lap_number int, lap_time bigint, lap_start timestamp_ntz, compound string"
 
 
-@for_each_query(writer.archive_export, writer.partitioned_tables)
+@for_each_query(writer.archive_export, writer.partitioned_tables, writer.driver_records)
 def test_query_matches_its_statement(query, setting, assert_matches_statement):
     assert_matches_statement(query, setting)
 

@@ -72,6 +72,18 @@ def test_query_export_and_follow(source, tmp_path, capsys):
     assert (tmp_path / "live" / "board").exists()
 
 
+def test_a_flat_backfill_can_be_imported(spark, source, tmp_path, capsys):
+    main(["ingest", source, f"{tmp_path}/flat", "--flat"])
+    assert "202301R_weather.parquet" in capsys.readouterr().out
+    main(["export", source, f"{tmp_path}/flat", "--records"])
+    (record,) = pd.read_parquet(tmp_path / "flat/1/202301R_driver_records.parquet")["attributes"]
+    assert list(record) == [{"attr_name": "helmet", "attr_value": "teal"}]
+    main(["import", f"{tmp_path}/flat/1", f"{tmp_path}/lake", "--series", "7"])
+    assert "7\t202301R_laps.parquet\timported\t2" in capsys.readouterr().out
+    laps = Lake(spark, f"{tmp_path}/lake").read("laps")
+    assert values(laps, "series_id", "lap_time") == [(7, 90), (7, 93)]
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == find_queries().keys()
