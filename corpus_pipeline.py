@@ -2,6 +2,9 @@
 
 ``sf_dir`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage takes
 all that the one before kept, and its result is stored before the next begins.
+
+Every stage takes long texts whole, gives no rows for no documents, and passes further columns
+through unchanged, whatever their names; only ``shard`` and ``slot`` are replaced, by the last.
 """
 
 from functools import partial
@@ -18,27 +21,40 @@ from laplake.storage.scratch import distil
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learnt from the confirmed toxic ones, rejects."""
+    """Drop the documents that a model, learnt from the confirmed toxic ones, rejects.
+
+    Null and empty texts get the model's lowest score, and repeated rows share one fate. Without a
+    confirmed toxic label, nothing is dropped.
+    """
     return drop_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")), TOXIC_FROM)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Texts without words and rows without an id are in no group. A repeated row stays once.
+    """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    A shorter item has to occur whole. Null and empty texts stay, as do all if there is no item.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's target asks. Copies keep their id."""
+    """Take each document as often as its source's target asks. Copies keep their id.
+
+    Null is a source like any other. A text without words adds nothing to a target, and is left out.
+    """
     return apply_mix(docs, plan_standard_mix(docs))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``."""
+    """Add each row's ``shard`` and ``slot``. Every row, even a repeat, gets a place of its own."""
     return assign_shards(docs, SHARDS)
 
 

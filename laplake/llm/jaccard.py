@@ -174,6 +174,22 @@ class TokenGroupMatrix:
         similarity = F.max(F.col("intersection") / F.col("union")).alias("similarity")
         return links.where("a != b").groupBy(*ends).agg(similarity)
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, the number of other documents that it is linked with.
+
+        Equal sets are counted by the size of their class, and never paired. Where an id has several
+        texts, the counts around it are upper bounds.
+        """
+        members = self.membership().distinct()
+        sizes = materialize(members.groupBy("representative").count(), "jaccard-class-sizes")
+        ends = self.pairs().selectExpr("stack(2, a, b, b, a) AS (own, representative)")
+        linked = join_lookup(ends, sizes, ["representative"]).select("own", "count")
+        partners = sizes.withColumn("count", F.col("count") - 1).union(linked)
+        totals = partners.groupBy("representative").agg(F.sum("count").alias("count"))
+        counts = join_lookup(members, totals, ["representative"]).select("doc_id", "count")
+        everyone = self._outlines.selectExpr("key.doc_id", "0L AS count")
+        return counts.union(everyone).groupBy("doc_id").agg(F.sum("count").alias("n_links"))
+
     def components(self) -> DataFrame:
         """Each row's ``key``, ``doc_id``, ``n_shingles`` and least reachable ``component_id``."""
         visits = self._home_visits().unionByName(self._visits(self._probes_of_leads()))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -72,6 +73,15 @@ def test_borderline_links_match_brute_force(cluster_spark, width, threshold, gro
     assert {(a, b): similarity for a, b, similarity in matrix.pairs().collect()} == expected
 
 
+def test_link_counts_include_copies_and_match_brute_force(spark):
+    rows = drifting_copies(7, 300)
+    rows += [(1_000 + n, rows[-1][1]) for n in range(20)]
+    rows += [(2_000, None), (2_001, ""), (None, "a")]
+    ends = Counter(end for link in brute_force_links(rows, 3, 0.8) for end in link)
+    counts = TokenGroupMatrix(corpus(spark, rows), 3, 0.8, group_size=8).link_counts()
+    assert dict(counts.collect()) == {doc_id: ends[doc_id] for doc_id, _ in rows}
+
+
 def test_a_large_family_is_connected_without_pairing_its_groups(spark, monkeypatch):
     visits, search = [], jaccard._search
     monkeypatch.setattr(

@@ -46,6 +46,13 @@ def test_odd_rows_pass_through_every_stage(cluster_spark, tmp_path):
     assert_extras_survive(run_stages(cluster_spark, odd_corpus(cluster_spark), source)[-1])
 
 
+def test_without_labels_or_benchmark_items_the_filters_drop_nothing(spark, tmp_path):
+    source = write_corpus(tmp_path, ODD_ROWS)
+    docs = queries.read_table(spark, source)
+    for stage in (corpus_pipeline.without_toxic, corpus_pipeline.without_benchmark):
+        assert values(stage(spark, docs, source), "*") == values(docs, "*")
+
+
 @for_each_query(
     queries.document_languages,
     queries.exact_copies,
