@@ -44,7 +44,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the rows that are not held out.
 
     Labels of clean texts only give the prior; without any, it is the confirmed share of the corpus.
-    Null labels are ignored, and where an id has several, toxic wins.
+    Copies of a text count once. Null labels and those of absent documents are ignored, and where a
+    text has several, toxic wins.
     """
     labels = labels.where(~is_held_out()).dropna(subset=["doc_id", "toxic"])
     training = docs.where(~is_held_out()).select("doc_id", "text")
@@ -53,9 +54,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         verdicts = materialize(labels.groupBy(key).agg(F.max("toxic").alias("toxic")), "labels")
         confirmed = fetch(training.select(key, "*"), verdicts.where("toxic = 1"))
         confirmed = materialize(confirmed, "toxic-texts")
-        prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
+        digests = training.select(key, F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+        judged = digests.join(verdicts, "key").groupBy("digest").agg(F.max("toxic").alias("toxic"))
+        prior, n_judged = judged.agg(F.zeroifnull(F.avg("toxic")), F.count("*")).first()
         if prior == 1:
-            prior = confirmed.count() / max(1, training.count())
+            prior = n_judged / digests.select("digest").distinct().count()
         return fit_toxicity(confirmed, training, prior)
 
 

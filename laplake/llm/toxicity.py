@@ -7,11 +7,13 @@ the *prior*. A model that overfits drives this estimate below zero, so it is hel
 
 The classifiers are linear in counts of *cues*: words, and stems of words, that are more common in
 the confirmed texts. Weights are sparse and never negative, so no amount of harmless text can hide
-an insult.
+an insult. When cues are chosen, a *family* of near copies counts as one text, or else all the
+ordinary words of a much-copied toxic text would pass for cues.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,11 @@ from pyspark.sql import functions as F
 from laplake.llm.arrays import (
     ALPHANUMERIC,
     HashSet,
+    as_lists,
     find_words,
     hash_spans,
+    mix,
+    ngrams,
     owners_of,
     tally,
     text_chunks,
@@ -34,6 +39,8 @@ from laplake.operators.frames import tag
 
 _STEM_BYTES = range(4, 9)
 _MOST_MENTIONS = 3
+# Two texts that share 80% of their shingles agree in some band 19 times in 20.
+_SHINGLE_WORDS, _BANDS, _BAND_HASHES = 5, 16, 8
 _STEPS, _RATE = 300, 0.2
 # The ``forgiveness`` and the strength of the penalty of each classifier. They are averaged.
 _CLASSIFIERS = ((0.25, 0.7), (0.5, 0.5))
@@ -72,36 +79,104 @@ class ToxicityModel:
         return sigmoid(_count_cues(texts, self.cues).times(self.weights) + self.bias)
 
 
-def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _band_keys(texts: pa.Array) -> pa.Array:
+    """MinHash keys of each text's shingles. Near copies are likely to agree in at least one."""
+    words = find_words(pc.utf8_lower(texts), ALPHANUMERIC)
+    shingles, firsts, _ = ngrams(words.hashes(), words.bounds, _SHINGLE_WORDS)
+    has_words = np.diff(words.bounds) > 0
+    starts = np.searchsorted(firsts, words.bounds[:-1][has_words])
+    keys = np.zeros((len(texts), _BANDS), np.uint64)
+    factors = mix(np.arange(1, _BANDS * _BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+    for number, factor in enumerate(factors):
+        band = has_words, number % _BANDS
+        keys[band] = mix(keys[band] ^ np.minimum.reduceat(shingles * factor, starts))
+    return as_lists(keys.ravel().view(np.int64), np.arange(len(texts) + 1) * _BANDS)
+
+
+def _find_families(sample: DataFrame) -> pa.Table:
+    """Each sampled row in order of ``turn``, with its ``family`` of near copies.
+
+    A family's ``size`` is that of its larger side, confirmed or unlabelled.
+    """
+    bands = text_function(_band_keys, "array<bigint>")(F.make_valid_utf8("text"))
+    rows = sample.select("turn", "is_confirmed", bands.alias("bands")).toArrow().sort_by("turn")
+    keys = pc.list_flatten(rows["bands"]).to_numpy()
+    buckets = np.unique(keys, return_inverse=True)[1]
+    family, before = np.arange(len(rows)), None
+    while not np.array_equal(family, before):
+        lowest = np.full(len(keys), len(rows))
+        np.minimum.at(lowest, buckets, np.repeat(family, _BANDS))
+        family, before = family[lowest[buckets].reshape(-1, _BANDS).min(axis=1)], family
+    is_confirmed = rows["is_confirmed"].to_numpy()
+    size = np.maximum(np.bincount(family, is_confirmed), np.bincount(family, ~is_confirmed))[family]
+    return pa.table(
+        {"turn": rows["turn"], "is_confirmed": is_confirmed, "family": family, "size": size}
+    )
+
+
+def _tally_cues(
+    batches: Iterator[pa.RecordBatch], turns: np.ndarray, groups: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_chunks(batch["text"], 2**22):
             is_confirmed = np.asarray(batch["is_confirmed"][part])
+            group = groups[np.searchsorted(turns, batch["turn"][part])]
             for hashes, bounds in _cue_hashes(batch["text"][part]):
                 hashes, _, bounds = tally(hashes, bounds)
-                cues, cue, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-                confirmed = np.bincount(cue[is_confirmed[owners_of(bounds)]], minlength=len(cues))
+                cues, cue = np.unique(hashes, return_inverse=True)
+                owners = owners_of(bounds)
+                cells, cell, counts = np.unique(
+                    cue * 2**32 + group[owners], return_inverse=True, return_counts=True
+                )
+                confirmed = np.bincount(cell[is_confirmed[owners]], minlength=len(cells))
                 yield pa.record_batch(
                     {
-                        "cue": cues.view(np.int64),
+                        "cue": cues[cells // 2**32].view(np.int64),
+                        "group": cells % 2**32,
                         "confirmed": confirmed,
                         "unlabelled": counts - confirmed,
                     }
                 )
 
 
-def _choose_cues(sample: DataFrame, ratio: float, max_cues: int) -> tuple[HashSet, np.ndarray]:
-    """The cues in surprisingly many confirmed texts, with the log-likelihood ratio of each."""
-    texts = sample.select(F.make_valid_utf8("text").alias("text"), "is_confirmed")
-    counts = texts.mapInArrow(_tally_cues, "cue bigint, confirmed bigint, unlabelled bigint")
-    totals = counts.groupBy("cue").agg(
+def _count_families(sample: DataFrame, families: pa.Table) -> DataFrame:
+    """In how many confirmed families each cue is ``seen``, and ``expected`` by the unlabelled."""
+    turns, is_confirmed, family, size = (column.to_numpy() for column in families.columns)
+    ratio = len(np.unique(family[is_confirmed])) / (len(np.unique(family[~is_confirmed])) + 1)
+    # Texts that are alone on their side share group 0, so that tasks can add up their counts.
+    groups = np.where(size > 1, family + 1, 0)
+    texts = sample.select(F.make_valid_utf8("text").alias("text"), "is_confirmed", "turn")
+    counts = texts.mapInArrow(
+        partial(_tally_cues, turns=turns, groups=groups),
+        "cue bigint, group bigint, confirmed bigint, unlabelled bigint",
+    )
+    once = [
+        F.when(F.col("group") == 0, F.sum(side)).otherwise(F.sign(F.sum(side))).alias(side)
+        for side in ("confirmed", "unlabelled")
+    ]
+    by_group = counts.groupBy("cue", "group").agg(*once)
+    return by_group.groupBy("cue").agg(
         F.sum("confirmed").alias("seen"), ((F.sum("unlabelled") + 1) * ratio).alias("expected")
     )
+
+
+def _sample_texts(docs: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """A sample of the distinct texts, in which a group of copies takes one place at most."""
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    total = texts.select(F.xxhash64("text")).distinct().count()
+    # With one id for all, the draw follows from the text alone, so only drawn texts are shuffled.
+    return sample_rows(tag(texts.distinct(), doc_id=0), max_rows, seed, total)
+
+
+def _choose_cues(sample: DataFrame, families: pa.Table) -> tuple[HashSet, np.ndarray]:
+    """All cues in surprisingly many confirmed texts, with the log-likelihood ratio of each."""
+    totals = _count_families(sample, families)
     enriched = totals.where("seen >= 2 AND seen >= 2 * expected")
-    ranked = enriched.selectExpr("cue", "seen * ln(seen / expected) - seen + expected AS surprise")
-    best = ranked.orderBy(F.desc("surprise"), "cue").limit(max_cues).toArrow()
-    cues = best["cue"].to_numpy().view(np.uint64)
+    rated = enriched.selectExpr("cue", "seen * ln(seen / expected) - seen + expected AS surprise")
+    found = rated.toArrow()
+    cues = found["cue"].to_numpy().view(np.uint64)
     order = np.argsort(cues)
-    return HashSet.of(cues[order]), best["surprise"].to_numpy()[order]
+    return HashSet.of(cues[order]), found["surprise"].to_numpy()[order]
 
 
 def _cost_if_clean(margins: np.ndarray, forgiveness: float) -> tuple[np.ndarray, np.ndarray]:
@@ -115,11 +190,18 @@ def _cost_if_clean(margins: np.ndarray, forgiveness: float) -> tuple[np.ndarray,
 
 
 def risk_slopes(
-    margins: np.ndarray, is_confirmed: np.ndarray, prior: float, forgiveness: float
+    margins: np.ndarray,
+    is_confirmed: np.ndarray,
+    prior: float,
+    forgiveness: float,
+    shares: np.ndarray | float = 1.0,
 ) -> np.ndarray:
-    """For each margin, the slope to descend on the non-negative risk estimate."""
-    toxic = prior * is_confirmed / is_confirmed.sum()
-    clean = ~is_confirmed / (~is_confirmed).sum() - toxic
+    """For each margin, the slope to descend on the non-negative risk estimate.
+
+    ``shares`` scale the texts' costs. The prior holds if a text has the same share on both sides.
+    """
+    toxic = shares * prior * is_confirmed / is_confirmed.sum()
+    clean = shares * ~is_confirmed / (~is_confirmed).sum() - toxic
     costs, slopes = _cost_if_clean(margins, forgiveness)
     if clean @ costs < 0:
         return -clean * slopes
@@ -132,12 +214,13 @@ def _fit_linear(
     prior: float,
     forgiveness: float,
     penalties: np.ndarray,
+    shares: np.ndarray,
 ) -> np.ndarray:
     """The weights of the features under an L1 penalty, and last the bias."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         margins = features.times(weights) + weights[-1]
-        slopes = risk_slopes(margins, is_confirmed, prior, forgiveness)
+        slopes = risk_slopes(margins, is_confirmed, prior, forgiveness, shares)
         return np.append(
             features.transposed_times(slopes, len(penalties)) + penalties, slopes.sum()
         )
@@ -152,34 +235,33 @@ def fit_toxicity(
     unlabelled: DataFrame,
     prior: float,
     max_rows: int = 20_000,
-    max_cues: int = 5_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from at most ``max_rows`` ``confirmed`` toxic and as many ``unlabelled`` documents.
+    """Learn from at most ``max_rows`` ``confirmed`` toxic and as many ``unlabelled`` texts.
 
-    ``prior`` is the share of the unlabelled that is toxic. Null texts count as empty, and repeated
-    rows each time. If either side is empty, or the prior is 0 or 1, every text scores the prior.
+    Copies of a text count once on each side, so ``prior`` is the share of the distinct unlabelled
+    texts that is toxic. Null texts count as empty. If either side is empty, or the prior is 0 or 1,
+    every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be between 0 and 1")
-    sides = [
-        sample_rows(side.select("doc_id", "text"), max_rows, seed)
-        for side in (confirmed, unlabelled)
-    ]
+    sides = [_sample_texts(side, max_rows, seed) for side in (confirmed, unlabelled)]
     n_confirmed, n_unlabelled = (side.count() for side in sides)
     if not (n_confirmed and n_unlabelled and 0 < prior < 1):
         log_odds = np.log((prior + 1e-12) / (1 - prior + 1e-12))
         return ToxicityModel(HashSet.of(np.zeros(0, np.uint64)), np.zeros(0), log_odds)
 
     sample = tag(sides[0], is_confirmed=True).union(tag(sides[1], is_confirmed=False))
-    cues, surprise = _choose_cues(sample, n_confirmed / (n_unlabelled + 1), max_cues)
+    families = _find_families(sample)
+    cues, surprise = _choose_cues(sample, families)
     features, is_confirmed = collect_features(
         sample, lambda texts: _count_cues(texts, cues), "is_confirmed"
     )
     # A cue that chance could have put in the confirmed texts is made to pay more for its weight.
     penalties = prior / n_confirmed / surprise
+    shares = 1 / families["size"].to_numpy()
     classifiers = [
-        _fit_linear(features, is_confirmed, prior, forgiveness, strength * penalties)
+        _fit_linear(features, is_confirmed, prior, forgiveness, strength * penalties, shares)
         for forgiveness, strength in _CLASSIFIERS
     ]
     weights = np.mean(classifiers, axis=0)

@@ -74,6 +74,40 @@ def test_held_out_toxic_documents_are_caught(spark, larger_source):
     assert_precision_and_recall(scored.predicted == 1, scored.toxic == 1, 0.9)
 
 
+@pytest.mark.parametrize("form", ["%s", "%s %d"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_hide_no_other_insults(spark, larger_source, tmp_path, form):
+    labelled = stored(larger_source).merge(stored(larger_source, "labels"))
+    longest = max(labelled[labelled.toxic == 1].text, key=len)
+    copies = spark.range(10**9, 10**9 + 500).toDF("doc_id")
+    added = {
+        "documents": copies.withColumn("text", F.format_string(form, F.lit(longest), "doc_id")),
+        "labels": copies.where("doc_id % 5 < 2").withColumn("toxic", F.lit(1)),
+    }
+    for name, rows in added.items():
+        given = queries.read_table(spark, larger_source, name).select(rows.columns)
+        given.union(rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    scored = queries.toxicity_scores(spark, str(tmp_path)).toPandas()
+    scored = scored[scored.held_out].merge(stored(larger_source, "labels"))
+    assert_precision_and_recall(scored.predicted == 1, scored.toxic == 1, 0.9)
+
+
+def test_every_cue_that_qualifies_is_kept(spark):
+    words = [f"x{n}" for n in range(6_000)]
+    confirmed = corpus(spark, [(-1, " ".join(words)), (-2, " ".join(reversed(words)))])
+    unlabelled = corpus(spark, [(n, chatter(n)) for n in range(50)])
+    assert len(fit_toxicity(confirmed, unlabelled, prior=0.1).weights) >= 6_000
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    rows = [(n, chatter(n, insults=3 * (n < 60))) for n in range(300)]
+    copies = [(n, rows[0][1]) for n in range(300, 2_000)]
+    plain, copied = (
+        fit_toxicity(corpus(spark, rows[:30] + more), corpus(spark, rows + more), 0.2, max_rows=200)
+        for more in ([], copies)
+    )
+    assert plain.weights.any() and plain.weights.tolist() == copied.weights.tolist()
+
+
 def test_held_out_labels_teach_nothing(spark, sample_source):
     docs, labels = (
         queries.read_table(spark, sample_source, name) for name in ("documents", "labels")
