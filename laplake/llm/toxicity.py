@@ -168,10 +168,13 @@ def _sample_texts(docs: DataFrame, max_rows: int, seed: int) -> DataFrame:
     return sample_rows(tag(texts.distinct(), doc_id=0), max_rows, seed, total)
 
 
-def _choose_cues(sample: DataFrame, families: pa.Table) -> tuple[HashSet, np.ndarray]:
+def _choose_cues(sample: DataFrame, families: pa.Table, prior: float) -> tuple[HashSet, np.ndarray]:
     """All cues in surprisingly many confirmed texts, with the log-likelihood ratio of each."""
     totals = _count_families(sample, families)
-    enriched = totals.where("seen >= 2 AND seen >= 2 * expected")
+    # A cue is at least twice as common in toxic texts as in clean ones. The unlabelled are a mix of
+    # both, so among them it has at most ``prior + (1 - prior) / 2`` of its rate in toxic texts.
+    bar = 2 / (1 + prior)
+    enriched = totals.where((F.col("seen") >= 2) & (F.col("seen") >= bar * F.col("expected")))
     rated = enriched.selectExpr("cue", "seen * ln(seen / expected) - seen + expected AS surprise")
     found = rated.toArrow()
     cues = found["cue"].to_numpy().view(np.uint64)
@@ -253,7 +256,7 @@ def fit_toxicity(
 
     sample = tag(sides[0], is_confirmed=True).union(tag(sides[1], is_confirmed=False))
     families = _find_families(sample)
-    cues, surprise = _choose_cues(sample, families)
+    cues, surprise = _choose_cues(sample, families, prior)
     features, is_confirmed = collect_features(
         sample, lambda texts: _count_cues(texts, cues), "is_confirmed"
     )

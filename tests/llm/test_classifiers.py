@@ -127,6 +127,13 @@ def test_toxic_texts_among_the_unlabelled_are_not_learnt_as_clean(spark):
     assert clean < 0.7 <= buried
 
 
+@pytest.mark.parametrize("n_toxic", [600, 800])
+def test_insults_are_learnt_where_most_texts_are_toxic(spark, n_toxic):
+    docs = corpus(spark, [(n, chatter(n, insults=3 * (n < n_toxic))) for n in range(1_000)])
+    model = fit_toxicity(docs.where("doc_id < 300"), docs, prior=n_toxic / 1_000)
+    assert values(drop_toxic(docs, model, 0.7), "doc_id") == [(n,) for n in range(n_toxic, 1_000)]
+
+
 def test_odd_rows(cluster_spark):
     docs = odd_corpus(cluster_spark)
     model = fit_toxicity(docs.where("doc_id IN (1, 5)"), docs, prior=0.3)
