@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from laplake.archive.contents import list_contents, probe_files, sum_up_files
-from laplake.archive.mixed import read_shapes
+from laplake.archive.mixed import FILES_PER_RUN, read_shapes
 from laplake.datasets.samples import SAMPLE_FEEDS
 from laplake.datasets.stamping import SESSION_ORDER
 from laplake.functions.columns import div, named
@@ -31,8 +31,6 @@ IGNORED = "ignored"
 QUARANTINED = "quarantined"
 IMPORTED = "imported"
 
-# Spark plans a scan from the list of its files, so a large archive is taken in several runs.
-FILES_PER_RUN = 200_000
 ROWS_PER_TASK = 1_000_000
 
 _FEED_OF = {"drivers": "entrants", **SAMPLE_FEEDS}

@@ -3,10 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from laplake.storage import files
 
@@ -61,6 +62,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_in_turn(
+    spark: SparkSession, parts: Iterable[DataFrame], schema: StructType, label: str
+) -> DataFrame:
+    """:func:`materialize` frames as one table, storing each before the next is asked for."""
+    folder, stored = scratch_folder(spark, label), []
+    for part in parts:
+        part.write.parquet(folder, mode="append")
+        stored = [folder]
+    return spark.read.schema(schema).parquet(*stored)
+
+
 def distil(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` the result of ``compute``, and let go of the working tables behind it."""
     folder = scratch_folder(spark, label)

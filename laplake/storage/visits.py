@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from laplake.operators.sizing import most_tasks
 from laplake.storage import files
-from laplake.storage.scratch import materialize
+from laplake.storage.scratch import materialize, materialize_in_turn
 
 _ROWS_PER_BATCH = 10_000
 
@@ -91,7 +91,8 @@ def visit(
     """Call ``action(folder, *row)`` for each row now, and return all the rows that it yields.
 
     ``root`` is the qualified path of the folder. A retried task repeats its calls, so they must be
-    harmless to repeat.
+    harmless to repeat. Where tasks cannot make the calls, the session does, and stores the results
+    a batch at a time.
     """
     spark, columns = rows.sparkSession, StructType.fromDDL(schema)
     layout = pa.struct(to_arrow_schema(columns))
@@ -110,4 +111,5 @@ def visit(
         spread = rows.repartition(most_tasks(rows), *rows.columns)
         return materialize(spread.mapInArrow(run, columns), "visited")
     batches = in_batches(HadoopFolder(spark, root), rows.toLocalIterator())
-    return spark.createDataFrame(pa.Table.from_batches(batches, pa.schema(layout)), columns)
+    parts = (spark.createDataFrame(pa.table(batch), columns).coalesce(1) for batch in batches)
+    return materialize_in_turn(spark, parts, columns, "visited")

@@ -154,6 +154,25 @@ def test_a_files_time_unit_does_not_depend_on_the_columns_asked_for(spark, tmp_p
     assert values(mixed.read_mixed(spark, str(tmp_path), columns), "lap_time") == [(40,)] * 4
 
 
+def test_many_mixed_files_are_read_in_runs(spark, tmp_path, monkeypatch):
+    for number in range(30):
+        lap = float(number) if number % 2 else number
+        pq.write_table(pa.table({"lap_number": [lap]}), tmp_path / f"{number}.parquet")
+    at_once = mixed.read_mixed(spark, str(tmp_path), LAPS)
+    sizes, read_shapes = [], mixed.read_shapes
+
+    def count_and_read(session, groups, table):
+        sizes.append(sum(map(len, groups.values())))
+        return read_shapes(session, groups, table)
+
+    monkeypatch.setattr(mixed, "FILES_PER_RUN", 10)
+    monkeypatch.setattr(mixed, "read_shapes", count_and_read)
+    in_runs = mixed.read_mixed(spark, str(tmp_path), LAPS)
+    assert len(sizes) == 3 and max(sizes) < sum(sizes) == 30
+    assert values(in_runs, "lap_number") == [(number,) for number in range(30)]
+    assert in_runs.dtypes == at_once.dtypes and set(in_runs.collect()) == set(at_once.collect())
+
+
 @pytest.mark.parametrize("series_count", [2, 40])
 def test_only_the_entries_of_the_dataset_are_opened(spark, tmp_path, series_count):
     for series in range(series_count):

@@ -8,6 +8,7 @@ from laplake.storage import loads
 from laplake.storage.keyed import KeyedTable
 from laplake.storage.loads import LoadTable
 from laplake.storage.scratch import materialize, scratch_folder, short_lived_scratch
+from laplake.storage.visits import visit
 from tests.support import values
 
 
@@ -87,3 +88,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "numbers")
+
+
+@pytest.mark.parametrize("count", [0, 25_000])
+def test_a_visit_outside_tasks_stores_its_results_as_it_goes(spark, tmp_path, count):
+    with short_lived_scratch(spark):
+        space = Path(urlparse(scratch_folder(spark, "any")).path).parent
+
+        def look(folder, number):
+            yield number, number == count - 1 and any(space.glob("*/*.parquet"))
+
+        columns = "id bigint, found_stored boolean"
+        seen = visit(spark.range(count), str(tmp_path), look, columns, in_tasks=False)
+        assert values(seen, *seen.columns) == [(n, n == count - 1) for n in range(count)]
