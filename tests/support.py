@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from laplake.sources.schemas import FEEDS, required_columns, table_name
 from laplake.statements import load_sql
@@ -98,6 +99,28 @@ def plan_of(frame):
     return text.getvalue()
 
 
+@contextmanager
+def never_listed_by_spark(text):
+    """Fail if Spark's reader, which gathers all files in one process, gets a path with ``text``."""
+
+    def guard(read):
+        def guarded(reader, *arguments, **options):
+            assert text not in str(arguments)
+            return read(reader, *arguments, **options)
+
+        return guarded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("load", "parquet"):
+            patch.setattr(DataFrameReader, name, guard(getattr(DataFrameReader, name)))
+        yield
+
+
+def writers_of(paths):
+    """The libraries that wrote some Parquet files."""
+    return {pq.read_metadata(path).created_by.split()[0] for path in paths}
+
+
 def _nulls_first(row):
     return [(value is not None, value) for value in row]
 

@@ -19,7 +19,14 @@ from laplake.sources.feeds import Feeds
 from laplake.statements import load_sql
 from laplake.storage import files
 from laplake.storage.lake import Lake
-from tests.support import assert_same_rows, run_sql, values, write_feeds
+from tests.support import (
+    assert_same_rows,
+    never_listed_by_spark,
+    run_sql,
+    values,
+    write_feeds,
+    writers_of,
+)
 
 
 @pytest.fixture
@@ -161,3 +168,15 @@ def test_records_keep_every_attribute_and_are_replaced_by_session(feeds, tmp_pat
         (1, []),
         (2, [("Country", ""), ("country", "b"), ("é", None)]),
     ]
+
+
+def test_a_flat_backfill_leaves_its_files_to_the_tasks(feeds, tmp_path):
+    flat = tmp_path / "flat"
+    extra = {"a.b": F.timestamp_micros(F.lit(7)), "tags": F.expr("map('k', array(1.5))")}
+    feeds = feeds.replace(laps=feeds.laps.withColumns(extra))
+    with never_listed_by_spark(f"{flat}/_staging"):
+        backfill_archive(feeds, download_requests(feeds), str(flat))
+    assert writers_of(flat.glob("1/*_laps.parquet/*")) == {"parquet-cpp-arrow"}
+    stored = feeds.spark.read.parquet(f"{flat}/1/*_laps.parquet")
+    expected = build_dataset(feeds, "laps")
+    assert stored.dtypes == expected.dtypes and values(stored, "*") == values(expected, "*")
