@@ -1,19 +1,24 @@
 """Bringing a flat archive into a save folder, so that a backfill need only write what is missing.
 
-Footers show which files were cut short. The others are decoded once by Spark's reader, and must
-give as many rows as their footers promise. Only entries whose files all pass are then copied.
+Footers show which files were cut short. The others are decoded once, and must give as many rows as
+their footers promise. Only entries whose files all pass are then copied. Tasks open the files
+themselves where they reach the storage; elsewhere the paths are handed to Spark's reader.
 """
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from laplake.archive.contents import list_contents, probe_files, sum_up_files
-from laplake.archive.mixed import FILES_PER_RUN, read_shapes
+from laplake.archive.mixed import FILES_PER_RUN, converted, read_shapes, stored_schema
 from laplake.datasets.samples import SAMPLE_FEEDS
 from laplake.datasets.stamping import SESSION_ORDER
 from laplake.functions.columns import div, named
@@ -26,13 +31,17 @@ from laplake.sources.schemas import required_columns
 from laplake.storage import files
 from laplake.storage.lake import ARTIFACT, SKIPPED, WRITTEN, Lake, artifact_keys, partition_columns
 from laplake.storage.scratch import materialize
+from laplake.storage.task_reads import ROW_IN_FILE, read_batches, read_listed
+from laplake.storage.visits import TaskFolder, visit
 
 IGNORED = "ignored"
 QUARANTINED = "quarantined"
 IMPORTED = "imported"
 
 ROWS_PER_TASK = 1_000_000
+FILES_PER_TASK = 4_000
 
+_SHORTFALL = "%s: only %d of %d rows can be read"
 _FEED_OF = {"drivers": "entrants", **SAMPLE_FEEDS}
 _ADDED_COLUMNS = (
     "row_index bigint, lap_number int, session_start_time bigint, t0_date timestamp_ntz"
@@ -83,7 +92,7 @@ def _decode(probed: DataFrame, root: str, dataset: str) -> DataFrame:
     plain = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     decoded = decoded.withColumn("path", F.substr(plain, F.lit(len(root) + 2)))
     count = F.zeroifnull("decoded")
-    shortfall = F.format_string("%s: only %d of %d rows can be read", "path", count, "row_count")
+    shortfall = F.format_string(_SHORTFALL, "path", count, "row_count")
     reason = F.coalesce("reason", F.when(count != F.col("row_count"), shortfall))
     checked = sound.join(decoded, "path", "left").withColumn("reason", reason)
     return materialize(stack([checked, probed.where("reason IS NOT NULL")]), "decoded")
@@ -111,13 +120,69 @@ def _in_storage_order(sound: DataFrame, root: str, dataset: str) -> DataFrame:
     )
 
 
+def _shapes(probed: DataFrame) -> list[str]:
+    return sorted(shape for (shape,) in probed.select("shape").distinct().collect())
+
+
+def _decode_in_tasks(probed: DataFrame, root: str) -> DataFrame:
+    """:func:`_decode` without gathering the paths."""
+    sound = _of_sound_entries(probed)
+    layouts = {shape: to_arrow_schema(stored_schema(shape)) for shape in _shapes(sound)}
+
+    def check(folder: TaskFolder, path: str, shape: str, row_count: int) -> Iterator[tuple]:
+        count = 0
+        with suppress(OSError, pa.ArrowException):
+            for batch in read_batches(folder, path, layouts[shape]):
+                count += len(batch)
+        if count != row_count:
+            yield path, _SHORTFALL % (path, count, row_count)
+
+    listing = sound.select("path", "shape", "row_count")
+    broken = visit(listing, root, check, "path string, shortfall string")
+    reason = F.coalesce("reason", "shortfall")
+    return materialize(probed.join(broken, "path", "left").withColumn("reason", reason), "decoded")
+
+
+def _read_in_storage_order(sound: DataFrame, root: str, dataset: str) -> DataFrame:
+    """:func:`_in_storage_order` by dealing out the files. Rows of one shape need no shuffle.
+
+    Opening a file counts as some rows, which shares out tiny files too.
+    """
+    keys, shapes = artifact_keys(dataset), _shapes(sound)
+    table = _table_schema(sound.sparkSession, dataset, shapes)
+    weight = F.col("row_count") + ROWS_PER_TASK // FILES_PER_TASK
+    so_far = Window.partitionBy("dataset").orderBy(*SESSION_ORDER, "path")
+    placed = sound.withColumn("_place", F.sum(weight).over(so_far) - weight)
+    (total,) = sound.agg(F.sum(weight)).first()
+
+    def deal(rows: DataFrame) -> DataFrame:
+        task = div("_place", ROWS_PER_TASK).cast("int")
+        return rows.repartitionById(total // ROWS_PER_TASK + 1, task)
+
+    def read(shape: str) -> DataFrame:
+        own = deal(placed.where(F.col("shape") == shape)).sortWithinPartitions("_place")
+        listing = own.select("path", "_place", *[F.col(key).alias(f"_of_{key}") for key in keys])
+        return read_listed(listing, root, stored_schema(shape)).select(
+            *converted(shape, table),
+            *[F.col(f"_of_{key}").alias(key) for key in keys],
+            (F.col("_place") + F.col(ROW_IN_FILE)).alias("_place"),
+        )
+
+    rows = read(shapes[0]) if len(shapes) == 1 else deal(stack(map(read, shapes)))
+    return rows.sortWithinPartitions(*partition_columns(dataset), "_place").drop("_place")
+
+
 def _import_dataset(lake: Lake, root: str, probed: DataFrame, run: int, dataset: str) -> DataFrame:
     """Store and then record the sound entries of a dataset, and sum up all of its entries."""
-    checked = _decode(probed.where(F.col("dataset") == dataset), root, dataset)
+    probed = probed.where(F.col("dataset") == dataset)
+    if files.tasks_reach(root):
+        checked, read = _decode_in_tasks(probed, root), _read_in_storage_order
+    else:
+        checked, read = _decode(probed, root, dataset), _in_storage_order
     sound = _of_sound_entries(checked)
     if not sound.isEmpty():
         lake.tidy(dataset)
-        load = lake.stage(dataset, _in_storage_order(sound, root, dataset), run)
+        load = lake.stage(dataset, read(sound, root, dataset), run)
         outcomes = (
             sound.select(*SESSION_KEY, "dataset", "artifact")
             .distinct()

@@ -180,3 +180,19 @@ def test_a_flat_backfill_leaves_its_files_to_the_tasks(feeds, tmp_path):
     stored = feeds.spark.read.parquet(f"{flat}/1/*_laps.parquet")
     expected = build_dataset(feeds, "laps")
     assert stored.dtypes == expected.dtypes and values(stored, "*") == values(expected, "*")
+
+
+def test_an_import_of_several_shapes_gathers_no_paths(spark, tmp_path):
+    series, lake = tmp_path / "flat" / "1", Lake(spark, tmp_path / "lake")
+    (entry := series / "202301R_laps.parquet").mkdir(parents=True)
+    shapes = [
+        {"lap_number": [3.0, 1.0], "compound": pa.array(["WET", None]).dictionary_encode()},
+        {"Lap_Number": pa.array([2], pa.uint8()), "lap_time": pa.array([4], pa.duration("ms"))},
+        {"lap_number": [0.0], "compound": ["SOFT"]},
+    ]
+    for number, shape in enumerate(shapes):
+        pq.write_table(pa.table(shape), entry / f"{number}.parquet")
+    with never_listed_by_spark(str(series)):
+        import_archive(spark, str(series.parent), lake.folder)
+    stored = lake.read("laps").select("lap_number", "lap_time", "compound").collect()
+    assert stored == [(3, None, "WET"), (1, None, None), (2, 4_000, None), (0, None, "SOFT")]
