@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.archive.entries import write_entries
+from laplake.archive.partitions import write_partitioned
 from laplake.archive.reader import list_entries, read_archive
 from laplake.datasets.builders import NEEDS_ROWS, build_dataset
 from laplake.datasets.drivers import build_records
@@ -16,7 +17,6 @@ from laplake.operators.sizing import most_tasks, prune
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import ready_sessions
 from laplake.storage.lake import artifact_keys, artifact_of, count_rows
-from laplake.storage.loads import ROWS_PER_FILE
 from laplake.storage.scratch import materialize, scratch_folder
 
 RECORDS = "driver_records"
@@ -70,11 +70,7 @@ def export_partitioned(
     for dataset in datasets:
         wanted = None if requests is None else _requested(feeds, dataset, requests)
         rows = build_dataset(feeds, dataset, wanted, spread_out=True)
-        keys = artifact_keys(dataset)
-        numbered = rows.withColumn("of_row", F.monotonically_increasing_id())
-        writer = numbered.sortWithinPartitions(*keys, "of_row").drop("of_row").write
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{folder}/{dataset}", None, keys)
-        tables[dataset] = feeds.spark.read.schema(rows.schema).parquet(f"{folder}/{dataset}")
+        tables[dataset] = write_partitioned(rows, artifact_keys(dataset), folder, dataset)
     return tables
 
 

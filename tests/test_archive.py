@@ -20,6 +20,7 @@ from tests.support import (
     at,
     feed_frame,
     for_each_query,
+    never_listed_by_spark,
     stated,
     values,
     write_feeds,
@@ -197,3 +198,15 @@ def test_a_conversion_that_would_lose_data_is_an_error(spark, tmp_path):
     pq.write_table(pa.table({"lap_number": [1.5]}), tmp_path / "laps.parquet")
     with pytest.raises(PySparkException, match="truncated"):
         mixed.read_mixed(spark, str(tmp_path), LAPS).collect()
+
+
+def test_partitions_are_written_and_read_back_by_tasks(spark, odd_source, tmp_path):
+    feeds, folder = Feeds(spark, odd_source), f"{tmp_path}/tables"
+    with never_listed_by_spark(folder):
+        tables = writer.export_partitioned(feeds, ["schedule", "laps"], folder)
+    for dataset, rows in tables.items():
+        expected = build_dataset(feeds, dataset).select(*rows.columns).toArrow()
+        assert_same_rows(rows, expected)
+        assert_same_rows(spark.read.schema(rows.schema).parquet(f"{folder}/{dataset}"), expected)
+    with pytest.raises(PySparkException, match="already exists"):
+        writer.export_partitioned(feeds, ["schedule"], folder)
