@@ -219,11 +219,14 @@ class Lake:
     def _move_out_replaced(self, dataset: str, load: str) -> None:
         """Only files that hold an artifact which ``load`` has replaced are touched."""
         successor = F.lead("load_id").over(Window.partitionBy(*ARTIFACT).orderBy("run_id"))
-        touched = (
+        keys = [key for key in artifact_keys(dataset) if key not in partition_columns(dataset)]
+        held = (
             self._writings([dataset])
             .withColumn("successor", successor)
-            .select("successor", F.explode("files").alias("file"))
-            .groupBy("file")
+            .select("successor", F.explode("files").alias("file"), *keys)
+        )
+        touched = (
+            held.groupBy("file")
             .agg(F.max("successor").alias("last"), F.expr("any(successor IS NULL) AS is_shared"))
             .where(F.col("last") == load)
             .collect()
@@ -234,7 +237,8 @@ class Lake:
             row.file for row in touched if files.exists(self.spark, f"{table.folder}/{row.file}")
         ]
         if shared:
-            trim(table, shared, lambda rows: self._without_replaced(rows, dataset, load))
+            replaced = held.where(F.col("successor") == load).drop("successor")
+            trim(table, shared, replaced, lambda rows: self._without_replaced(rows, dataset, load))
 
     def _outcomes(self, dataset: str, load: str) -> str:
         return f"{self.folder}/manifest/{dataset}-{load}"

@@ -5,14 +5,19 @@ order. The original is set aside, not deleted. Files are named by their path wit
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from laplake.storage import files
 from laplake.storage.loads import LoadTable
+from laplake.storage.task_reads import read_batches
+from laplake.storage.task_writes import FileWriter, runs_of, suits_arrow, tasks_can_rename
+from laplake.storage.visits import TaskFolder, visit
 
 
 def file_in_table() -> Column:
@@ -29,12 +34,47 @@ def finish_trimming(table: LoadTable) -> None:
     table.set_aside(["_trimming"])
 
 
-def trim(table: LoadTable, names: Sequence[str], keep: Callable[[DataFrame], DataFrame]) -> None:
-    """Leave in the named files only the rows that ``keep`` returns, which must be some of each."""
-    place = {"of_file": file_in_table(), "of_row": F.col("_metadata.row_index")}
-    kept = keep(table.read_files(names).withColumns(place))
+def _copy_in_tasks(replaced: DataFrame, root: str, schema: StructType, copies: str) -> None:
+    """Stream each file through one task, which needs neither a shuffle nor a sort."""
+    writer, keys = FileWriter(replaced.sparkSession, schema), replaced.drop("file").columns
+
+    def kept(folder: TaskFolder, name: str, unwanted: set[tuple]) -> Iterator[pa.RecordBatch]:
+        for batch in read_batches(folder, name, writer.layout):
+            for key, start, end in runs_of(batch.select(keys).columns):
+                if key not in unwanted:
+                    yield batch[start:end]
+
+    def copy(folder: TaskFolder, name: str, unwanted: list[dict]) -> Iterator[tuple[str]]:
+        target = f"{copies}/of_file={quote(name, safe='')}"
+        draft = f"{target}/_{uuid.uuid4().hex}"
+        writer.write(folder, draft, kept(folder, name, {tuple(key.values()) for key in unwanted}))
+        folder.rename(draft, f"{target}/part-00000.parquet")
+        yield (name,)
+
+    by_file = replaced.groupBy("file").agg(F.collect_list(F.struct(*keys)).alias("unwanted"))
+    visit(by_file, root, copy, "file string")
+
+
+def trim(
+    table: LoadTable,
+    names: Sequence[str],
+    replaced: DataFrame,
+    keep: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Leave in the named files only the rows that ``keep`` returns, which must be some of each.
+
+    ``replaced`` tells the same to tasks that copy the files themselves: it pairs each ``file`` with
+    the stored key columns of the rows that go.
+    """
+    rows, root = table.read_files(names), files.qualify(table.spark, table.folder)
     partitions = {step.partition("=")[0] for name in names for step in name.split("/")[:-1]}
-    copies = kept.repartition("of_file").sortWithinPartitions(*place).drop("of_row", *partitions)
-    writer = copies.write.option("maxRecordsPerFile", 0).partitionBy("of_file")
-    writer.parquet(f"{table.folder}/_trimming/{uuid.uuid4().hex}")
+    stored, folder = rows.drop(*partitions).schema, f"_trimming/{uuid.uuid4().hex}"
+    if tasks_can_rename(root) and suits_arrow(stored):
+        listed = table.spark.createDataFrame(pa.table({"file": list(names)}))
+        _copy_in_tasks(replaced.join(listed, "file", "left_semi"), root, stored, folder)
+    else:
+        place = {"of_file": file_in_table(), "of_row": F.col("_metadata.row_index")}
+        kept = keep(rows.withColumns(place)).repartition("of_file").sortWithinPartitions(*place)
+        writer = kept.drop("of_row", *partitions).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("of_file").parquet(f"{table.folder}/{folder}")
     finish_trimming(table)

@@ -25,6 +25,7 @@ from tests.support import (
     run_sql,
     values,
     write_feeds,
+    writers_of,
 )
 
 
@@ -247,3 +248,17 @@ def test_merged_laps_do_not_depend_on_the_order_or_repetition_of_deliveries(sett
     for part in (2, 0, 1, 2):
         corrections.merge_laps(table, laps.where(F.pmod("seq", 3) == part))
     assert_same_rows(table.read().select(*laps.columns), run_sql(source, load_sql("current_laps")))
+
+
+@pytest.mark.parametrize(("in_tasks", "tool"), [(True, "parquet-cpp-arrow"), (False, "parquet-mr")])
+def test_a_shared_file_is_copied_in_order_by_its_task(feeds, lake, monkeypatch, in_tasks, tool):
+    if not in_tasks:
+        monkeypatch.setattr(files, "tasks_reach", lambda folder: False)
+    feeds = feeds.replace(laps=tag(feeds.laps, checked_at=F.timestamp_micros("seq")))
+    store_sessions(feeds, feeds.requests, lake, datasets=["laps"])
+    (shared,) = Path(lake.folder).glob("laps/load_id=*/*/part-*")
+    kept = lake.spark.read.parquet(str(shared)).where("round_number = 2").collect()
+    store_sessions(feeds, feeds.requests, lake, F.col("force_rewrite"), ["laps"])
+    assert len(kept) == 2 and lake.spark.read.parquet(str(shared)).collect() == kept
+    assert writers_of([shared]) == {tool}
+    _assert_plain_readers_agree(lake, "laps")
