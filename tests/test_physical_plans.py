@@ -1,13 +1,16 @@
 """What the heavy queries must look like when no table is small."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
 from laplake.analysis import comparison, flags, lap_times, running_order, strategy, weather
 from laplake.datasets import samples, stamping
 from laplake.datasets.builders import build_dataset
-from laplake.operators import repeats
+from laplake.ingest import tables
+from laplake.operators import repeats, sizing
 from laplake.sources.feeds import Feeds
 from laplake.telemetry import laps, signals, track, traffic
 from tests.support import assert_as_stated, for_each_query, plan_of, write_feeds
@@ -89,3 +92,35 @@ def test_scans_read_only_the_channels_in_use(cluster_spark, odd_source):
     plan = plan_of(signals.braking_zones(cluster_spark, odd_source))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert re.sub(r"#\w+", "", scanned) == "session_ref,seq,driver_number,ts,speed,brake"
+
+
+def _shuffles_of(column, frame):
+    """How each shuffle that carries a column partitions its rows."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", text.getvalue())
+    return [partitioning for carried, partitioning in shuffles if f"{column}#" in carried]
+
+
+def test_samples_are_shuffled_once_on_their_way_to_storage(cluster_spark, odd_source, monkeypatch):
+    monkeypatch.setattr(samples, "_MIN_LAPS_PER_TASK", 1)
+    telemetry = build_dataset(Feeds(cluster_spark, odd_source), "telemetry")
+    assert len(_shuffles_of("rpm", telemetry)) == 1
+
+
+@pytest.mark.parametrize("most_routes", [0, 1_000])
+def test_samples_find_their_laps_when_cars_are_split(
+    cluster_spark, odd_source, monkeypatch, most_routes
+):
+    size = sizing.input_bytes(Feeds(cluster_spark, odd_source).car_data)
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", size // 20)
+    monkeypatch.setattr(samples, "_MIN_LAPS_PER_TASK", 1)
+    monkeypatch.setattr(samples, "_MAX_BROADCAST_ROUTES", most_routes)
+    assert_as_stated(tables.order_samples, cluster_spark, odd_source)
+    assert_as_stated(tables.session_positions, cluster_spark, odd_source)
+
+
+def test_the_share_of_a_task_is_bounded_at_any_size(spark, monkeypatch):
+    for size in (0, 10**6, 10**9, 10**12):
+        monkeypatch.setattr(sizing, "input_bytes", lambda rows, size=size: size)
+        assert size / sizing.tasks_for(spark.range(1)) <= 32 * 2**20
