@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laplake.functions.columns import div
 from laplake.operators.repeats import without_hot_repeats
-from laplake.operators.sizing import prune
+from laplake.operators.sizing import prune, spread
 from laplake.storage.keyed import KeyedTable
 from laplake.storage.loads import LoadTable
 from laplake.storage.scratch import materialize, short_lived_scratch
@@ -59,7 +59,8 @@ def land_new(table: LoadTable, rows: DataFrame, number: int) -> DataFrame:
     earlier = table.read_before(number)
     rows = without_hot_repeats(rows)
     new = rows if earlier is None else unseen(rows, earlier)
-    new = new.withColumn("_stretch", div("seq", _STRETCH)).repartition("session_ref", "_stretch")
+    new = new.withColumn("_stretch", div("seq", _STRETCH))
+    new = spread(new, "session_ref", "_stretch", sized_as=rows)
     return table.add(new.distinct().drop("_stretch").sortWithinPartitions(*_ROW), number)
 
 

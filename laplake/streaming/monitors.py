@@ -8,7 +8,7 @@ from laplake.analysis.flags import find_periods
 from laplake.functions.clock import MINUTE, SECOND, from_tick, micros_between, to_tick
 from laplake.functions.columns import div, each
 from laplake.keys import CAR
-from laplake.operators.sizing import prune
+from laplake.operators.sizing import prune, spread
 from laplake.operators.timeline import FOREVER, join_spans, number_runs, on_timeline
 from laplake.sources.feeds import Feeds
 from laplake.sources.views import has_speed, is_moving
@@ -96,7 +96,8 @@ def keep_running_spells(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Str
 
     def handle(batch: DataFrame, number: int) -> None:
         new = land_new(counted, batch.where(is_moving()).select(*_SAMPLE), number)
-        moments = on_timeline(new).withColumns(
+        placed = on_timeline(new).select(*CAR, "slot", "tick", "speed")
+        moments = spread(placed, *CAR, "slot").withColumns(
             {
                 "start_tick": F.col("tick"),
                 "end_tick": F.col("tick"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from laplake.catalog import find_queries
+from laplake.operators import sizing
 from laplake.sources.feeds import Feeds
 from laplake.sources.schemas import FEEDS, table_name
 from laplake.statements import load_sql
@@ -161,3 +162,12 @@ def test_overdue_samples_are_set_aside_once(spark, odd_source, tmp_path):
     monitors.keep_speed_windows(Feeds(spark, odd_source), str(tmp_path)).awaitTermination()
     expected = run_sql(odd_source, load_sql("overdue_samples"))
     assert_same_rows(_appended("overdue")(spark, tmp_path), expected)
+
+
+def test_a_large_batch_gets_tasks_by_its_size(cluster_spark, sample_source, tmp_path, monkeypatch):
+    feeds = Feeds(cluster_spark, sample_source)
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.input_bytes(feeds.car_data) // 30)
+    monitors.keep_running_spells(feeds, str(tmp_path)).awaitTermination()
+    assert len(list(tmp_path.glob("counted/load_id=*/part-*"))) > sizing.most_tasks(feeds.car_data)
+    expected = run_sql(sample_source, load_sql("stream_running_spells"))
+    assert_same_rows(monitors.spell_table(cluster_spark, str(tmp_path)).read(), expected)
