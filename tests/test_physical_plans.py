@@ -124,3 +124,9 @@ def test_the_share_of_a_task_is_bounded_at_any_size(spark, monkeypatch):
     for size in (0, 10**6, 10**9, 10**12):
         monkeypatch.setattr(sizing, "input_bytes", lambda rows, size=size: size)
         assert size / sizing.tasks_for(spark.range(1)) <= 32 * 2**20
+
+
+@for_each_query(samples.lap_car_samples, samples.lap_position_samples)
+def test_samples_meet_their_laps_without_being_sorted(cluster_spark, odd_source, query):
+    plan = plan_of(query(cluster_spark, odd_source))
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
