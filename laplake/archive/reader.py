@@ -1,16 +1,42 @@
 """Reading one dataset across an archive, with each row's session taken from its entry's name.
 
-Spark lists the archive, a series per task if there are many, and drops files by their paths before
-it opens any. An entry counts only directly within the folder of a series.
+Tasks list the folders of the series where they reach the storage, and Spark does elsewhere. Files
+are dropped by their paths before any is opened. An entry counts only directly within the folder of
+a series.
 """
 
+import re
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laplake.archive.mixed import read_mixed
 from laplake.keys import SCHEDULE, SESSION_TYPES
+from laplake.operators.sizing import most_tasks
 from laplake.storage import files
+from laplake.storage.task_reads import ROW_IN_FILE, read_listed
+from laplake.storage.task_writes import suits_arrow
+from laplake.storage.visits import TaskFolder, visit
+
+# Files of this mean size repay Spark's reader, which splits them and skips columns and pages.
+_LARGE_FILE_BYTES = 4 * 2**20
+
+
+def _data_files(archive: TaskFolder, prefix: str, entry: str) -> Iterator[tuple[str, int, int]]:
+    """The files that Spark's reader would open, of those entries of a series that match."""
+    names = archive.list_names(prefix) if archive.is_folder(prefix) else []
+    for path in (prefix + name for name in names if re.fullmatch(entry, name, re.ASCII)):
+        members = [path]
+        if archive.is_folder(path):
+            members = [f"{path}/{name}" for name in archive.list_names(path) if name[0] not in "_."]
+        for member in members:
+            found = archive.describe(member)
+            if found.is_file and found.size and not member.endswith("._COPYING_"):
+                yield member, found.size, found.mtime_ns
 
 
 class _Layout:
@@ -21,11 +47,12 @@ class _Layout:
     ):
         self.folders = [folder] if files.exists(spark, folder) else []
         self._dataset, self._series_id = dataset, series_id
-        depth = len([step for step in files.qualify(spark, folder).split("/") if step])
+        self.root = files.qualify(spark, folder)
+        depth = len([step for step in self.root.split("/") if step])
         series = r"(-?\d+)/" if series_id is None else "()"
         session = "" if dataset == SCHEDULE else rf"(\d\d)({'|'.join(SESSION_TYPES)})"
-        entry = rf"(\d{{4}}){session}_{dataset}\.parquet"
-        self._pattern = rf"^(?:[^/]+/+){{{depth}}}{series}{entry}(?:/[^/]+)?$"
+        self._entry = rf"(\d{{4}}){session}_{dataset}\.parquet"
+        self._pattern = rf"^(?:[^/]+/+){{{depth}}}{series}{self._entry}(?:/[^/]+)?$"
 
     def is_entry(self) -> Column:
         return F.col("_metadata.file_path").rlike(self._pattern)
@@ -33,6 +60,18 @@ class _Layout:
     def scan(self, reader: DataFrameReader) -> DataFrame:
         return reader.option("recursiveFileLookup", True).load(self.folders).where(self.is_entry())
 
+    def list_in_tasks(self, spark: SparkSession) -> DataFrame | None:
+        """Each file's ``path`` in the root, ``size`` and time ``changed``, if tasks reach it."""
+        if not files.tasks_reach(self.root):
+            return None
+        prefixes = [""]
+        if self._series_id is None:
+            names = files.list_names(spark, self.root)
+            prefixes = [f"{name}/" for name in names if re.fullmatch("-?[0-9]+", name)]
+        series = spark.createDataFrame(pa.table({"prefix": pa.array(prefixes, pa.string())}))
+        find = partial(_data_files, entry=self._entry)
+        return visit(series, self.root, find, "path string, size bigint, changed bigint")
+
     def keys(self, path: str = "_metadata.file_path") -> dict[str, Column]:
         # The path is known to match, so plain string functions, which are cheaper per row, will do.
         end = F.substring_index(path, f"_{self._dataset}.parquet", -2)
@@ -54,16 +93,40 @@ class _Layout:
 def list_entries(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """The sessions or seasons that have an entry of a dataset."""
     layout = _Layout(spark, folder, dataset)
-    keys = layout.keys()
-    return layout.scan(spark.read.format("binaryFile")).withColumns(keys).select(*keys).distinct()
-
-
-def _newest_schema(spark: SparkSession, layout: _Layout) -> StructType:
+    listing = layout.list_in_tasks(spark)
+    if listing is None:
+        listing, keys = layout.scan(spark.read.format("binaryFile")), layout.keys()
+    else:
+        keys = layout.keys("path")
+    return listing.withColumns(keys).select(*keys).distinct()
+
+
+def _newest_schema(spark: SparkSession, layout: _Layout, listing: DataFrame | None) -> StructType:
+    if listing is not None:
+        (path,) = listing.agg(F.max(F.struct("changed", "path")).path).first()
+        pattern = files.escape(f"{layout.root}/{path}")
+        return spark.read.parquet(pattern).schema if path else StructType()
     newest = F.max(F.struct("modificationTime", "_metadata.file_path")).file_path
     (path,) = layout.scan(spark.read.format("binaryFile")).agg(newest).first()
     return spark.read.parquet(files.as_pattern(path)).schema if path else StructType()
 
 
+def _are_small(listing: DataFrame) -> bool:
+    (size,) = listing.agg(F.avg("size")).first()
+    return size is not None and size < _LARGE_FILE_BYTES
+
+
+def _read_in_tasks(listing: DataFrame, layout: _Layout, schema: StructType) -> DataFrame:
+    keys = layout.keys("path")
+    listing = listing.repartition(most_tasks(listing), "path")
+    listing = listing.select("path", *[value.alias(f"_of_{key}") for key, value in keys.items()])
+    return (
+        read_listed(listing, layout.root, schema)
+        .withColumns({key: F.col(f"_of_{key}") for key in keys})
+        .drop(ROW_IN_FILE, *listing.columns[1:])
+    )
+
+
 def read_archive(
     spark: SparkSession,
     folder: str,
@@ -84,5 +147,9 @@ def read_archive(
     if mixed and layout.folders:
         rows = read_mixed(spark, folder, schema, layout.is_entry())
         return rows.withColumns(layout.keys("file_path")).drop("file_path")
-    reader = spark.read.format("parquet").schema(schema or _newest_schema(spark, layout))
-    return layout.scan(reader).withColumns(layout.keys())
+    listing = layout.list_in_tasks(spark)
+    columns = schema or _newest_schema(spark, layout, listing)
+    columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    if listing is not None and suits_arrow(columns) and _are_small(listing):
+        return _read_in_tasks(listing, layout, columns)
+    return layout.scan(spark.read.format("parquet").schema(columns)).withColumns(layout.keys())

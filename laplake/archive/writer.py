@@ -59,7 +59,7 @@ def export_archive(
             # As in a save folder, a dataset that is unavailable now keeps what it had.
             outdated = None if dataset in NEEDS_ROWS else pending.where("is_archived")
             rows = build_dataset(feeds, dataset, pending, spread_out=True)
-            write_entries(rows, dataset, folder, outdated=outdated)
+            write_entries(rows, dataset, folder, outdated=outdated, is_grouped=True)
 
 
 def export_partitioned(
@@ -87,7 +87,7 @@ def export_records(feeds: Feeds, folder: str, requests: DataFrame | None = None)
     )
     records, order = build_records(entrants, driver_info, sessions), [*SESSION_KEY, "row_index"]
     records = records.repartitionByRange(most_tasks(records), *order).sortWithinPartitions(*order)
-    write_entries(records, RECORDS, folder, outdated=sessions)
+    write_entries(records, RECORDS, folder, outdated=sessions, is_grouped=True)
     return read_archive(feeds.spark, folder, RECORDS, records.schema.toNullable().toDDL())
 
 

@@ -210,3 +210,14 @@ def test_partitions_are_written_and_read_back_by_tasks(spark, odd_source, tmp_pa
         assert_same_rows(spark.read.schema(rows.schema).parquet(f"{folder}/{dataset}"), expected)
     with pytest.raises(PySparkException, match="already exists"):
         writer.export_partitioned(feeds, ["schedule"], folder)
+
+
+def test_small_entries_are_listed_and_read_by_tasks(spark, odd_source, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/flat"
+    with never_listed_by_spark(folder):
+        records = writer.export_records(Feeds(spark, odd_source), folder)
+        listed = list_entries(spark, folder, writer.RECORDS)
+    monkeypatch.setattr(files, "tasks_reach", lambda folder: False)
+    expected = read_archive(spark, folder, writer.RECORDS)
+    assert records.dtypes == expected.dtypes and values(records, "*") == values(expected, "*")
+    assert values(listed, "*") == values(list_entries(spark, folder, writer.RECORDS), "*") != []
