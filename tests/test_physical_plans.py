@@ -130,3 +130,15 @@ def test_the_share_of_a_task_is_bounded_at_any_size(spark, monkeypatch):
 def test_samples_meet_their_laps_without_being_sorted(cluster_spark, odd_source, query):
     plan = plan_of(query(cluster_spark, odd_source))
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+
+
+@pytest.fixture
+def fifty_shares(cluster_spark, odd_source, monkeypatch):
+    """Let the car feed count as large enough for fifty tasks."""
+    size = sizing.input_bytes(Feeds(cluster_spark, odd_source).car_data)
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", size / 49.5)
+
+
+def test_labelling_gets_tasks_by_the_size_of_the_feed(cluster_spark, odd_source, fifty_shares):
+    (shuffle,) = _shuffles_of("speed", samples.label_samples_once(cluster_spark, odd_source))
+    assert ", 50)" in shuffle
