@@ -142,3 +142,15 @@ def fifty_shares(cluster_spark, odd_source, monkeypatch):
 def test_labelling_gets_tasks_by_the_size_of_the_feed(cluster_spark, odd_source, fifty_shares):
     (shuffle,) = _shuffles_of("speed", samples.label_samples_once(cluster_spark, odd_source))
     assert ", 50)" in shuffle
+
+
+def test_distinct_samples_are_counted_in_bounded_tasks(cluster_spark, odd_source, fifty_shares):
+    plan = plan_of(samples.stacked_laps(cluster_spark, odd_source))
+    (tasks,) = re.findall(r"hashpartitioning\(.*_block#\d+L, (\d+)\)", plan)
+    assert int(tasks) >= 50 and "Expand" not in plan
+
+
+def test_hot_repeats_are_stacked_as_counts(cluster_spark, odd_source, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_REPEATS", 1)
+    monkeypatch.setattr(repeats, "_PROBED_REPEATS", 1)
+    assert_as_stated(samples.stacked_laps, cluster_spark, odd_source)
