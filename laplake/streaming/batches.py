@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laplake.functions.columns import div
+from laplake.functions.columns import div, named
 from laplake.operators.repeats import without_hot_repeats
 from laplake.operators.sizing import prune, spread
 from laplake.storage.keyed import KeyedTable
@@ -61,7 +62,11 @@ def land_new(table: LoadTable, rows: DataFrame, number: int) -> DataFrame:
     new = rows if earlier is None else unseen(rows, earlier)
     new = new.withColumn("_stretch", div("seq", _STRETCH))
     new = spread(new, "session_ref", "_stretch", sized_as=rows)
-    return table.add(new.distinct().drop("_stretch").sortWithinPartitions(*_ROW), number)
+    # The sort for storage also brings copies together, so a task holds its rows only once.
+    others = [named(name) for name in new.columns if name not in _ROW]
+    copy = F.row_number().over(Window.partitionBy(*_ROW, *others).orderBy("seq"))
+    once = new.withColumn("_copy", copy).where("_copy = 1").drop("_copy", "_stretch")
+    return table.add(once.sortWithinPartitions(*_ROW), number)
 
 
 def accumulate(table: KeyedTable, totals: DataFrame, number: int, **combine: Column) -> None:

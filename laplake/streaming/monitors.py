@@ -1,6 +1,6 @@
 """Live figures and alerts from the car feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,7 @@ MAX_SPELL_GAP = 5 * SECOND
 RED_FLAG_SPEED = 120
 
 _SAMPLE = [*CAR, "seq", "ts", "speed"]
+_WINDOWS_PER_BLOCK = 360
 
 
 def window_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -41,6 +42,30 @@ def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/alerts", [*CAR, "red_since"])
 
 
+def _sum_up_windows(samples: DataFrame, combine: dict[str, Column]) -> DataFrame:
+    """The figures of each window, from one shuffle into as many tasks as the samples call for.
+
+    A car's windows are dealt out in blocks, and a sample goes to each block that has one of its.
+    """
+    step, first_step = F.col("step"), F.col("step") - F.col("back")
+    reach = [div(step - back, _WINDOWS_PER_BLOCK) for back in (STEPS_PER_WINDOW - 1, 0)]
+    placed = samples.select(*CAR, "speed", div(to_tick("ts"), WINDOW_STEP).alias("step"))
+    placed = spread(placed.withColumn("block", F.explode(F.sequence(*reach))), *CAR, "block")
+    # Samples are summed up per step first, so only the sums are copied to each window.
+    steps = placed.groupBy(*CAR, "block", "step").agg(
+        F.count("*").alias("sample_count"),
+        F.avg("speed").alias("mean_speed"),
+        F.max("speed").alias("top_speed"),
+    )
+    return (
+        steps.withColumn("back", each(range(STEPS_PER_WINDOW)))
+        .where(div(first_step, _WINDOWS_PER_BLOCK) == F.col("block"))
+        .groupBy(*CAR, "block", from_tick(first_step * WINDOW_STEP).alias("window_start"))
+        .agg(*[column.alias(name) for name, column in combine.items()])
+        .drop("block")
+    )
+
+
 def keep_speed_windows(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep sliding speed figures per car, and set overdue samples aside in the table ``overdue``.
 
@@ -59,19 +84,7 @@ def keep_speed_windows(feeds: Feeds, folder: str, pace: Pace = CATCH_UP) -> Stre
         is_overdue = micros_between("ts", "received_at") > OVERDUE_AFTER
         land_new(overdue, batch.where(is_overdue), number)
         new = land_new(counted, batch.where(~is_overdue & has_speed()).select(*_SAMPLE), number)
-        # Samples are summed up per step first, so only the sums are copied to each window.
-        steps = new.groupBy(*CAR, div(to_tick("ts"), WINDOW_STEP).alias("step")).agg(
-            F.count("*").alias("sample_count"),
-            F.avg("speed").alias("mean_speed"),
-            F.max("speed").alias("top_speed"),
-        )
-        totals = (
-            steps.withColumn("back", each(range(STEPS_PER_WINDOW)))
-            .withColumn("window_start", from_tick((F.col("step") - F.col("back")) * WINDOW_STEP))
-            .groupBy(*windows.keys)
-            .agg(*[column.alias(name) for name, column in combine.items()])
-        )
-        accumulate(windows, totals, number, **combine)
+        accumulate(windows, _sum_up_windows(new, combine), number, **combine)
 
     return start_stream(feeds.stream("car_data", pace.files_per_batch), handle, folder, pace)
 

@@ -1,4 +1,5 @@
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -18,9 +19,11 @@ from laplake.streaming import landing, leaderboard, monitors
 from laplake.streaming.batches import Pace, land_new, unseen
 from tests.odd_feeds import make_odd_feeds
 from tests.support import (
+    assert_as_stated,
     assert_same_rows,
     deliver,
     for_each_query,
+    plan_of,
     run_sql,
     write_feeds,
 )
@@ -171,3 +174,24 @@ def test_a_large_batch_gets_tasks_by_its_size(cluster_spark, sample_source, tmp_
     assert len(list(tmp_path.glob("counted/load_id=*/part-*"))) > sizing.most_tasks(feeds.car_data)
     expected = run_sql(sample_source, load_sql("stream_running_spells"))
     assert_same_rows(monitors.spell_table(cluster_spark, str(tmp_path)).read(), expected)
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of the last load of each table, by the table's name."""
+    found, stage = {}, LoadTable.stage
+
+    def note_and_stage(table, rows, *arguments, **options):
+        found[table.folder.rpartition("/")[2]] = plan_of(rows)
+        return stage(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(LoadTable, "stage", note_and_stage)
+    return found
+
+
+def test_windows_are_summed_up_in_bounded_tasks(cluster_spark, odd_source, monkeypatch, plans):
+    monkeypatch.setattr(sizing, "input_bytes", lambda rows: 30 * sizing.BYTES_PER_TASK)
+    assert_as_stated(monitors.stream_speed_windows, cluster_spark, odd_source)
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plans["windows"])
+    assert int(tasks) >= 30
+    assert plans["counted"].count("Sort [") == 1 and "Aggregate" not in plans["counted"]
