@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,8 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
+from laplake.datasets import samples
+from laplake.operators import sizing
 from laplake.sources.schemas import FEEDS, required_columns, table_name
 from laplake.statements import load_sql
+from laplake.storage.loads import LoadTable
 
 # Shortly before midnight, at the start of a two-minute slice.
 ZERO = datetime(2023, 5, 13, 23, 58)
@@ -116,6 +120,26 @@ def never_listed_by_spark(text):
         yield
 
 
+@contextmanager
+def stored_in_two_passes():
+    """Let feeds count as too large for a shuffle to 8 tasks, and fail unless they get two such."""
+    stage, shuffles = LoadTable.stage, []
+
+    def note_and_stage(table, rows, *arguments, **options):
+        if rows is not None and table.folder.endswith("/telemetry"):
+            shuffles.append(re.findall(r"Exchange shufflepartitionid.*, (\d+)\)", plan_of(rows)))
+        return stage(table, rows, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sizing, "input_bytes", lambda rows: 32 * sizing.BYTES_PER_TASK)
+        patch.setattr(sizing, "_UNSORTED_PARTITIONS", 8)
+        patch.setattr(samples, "_MIN_LAPS_PER_TASK", 1)
+        patch.setattr(LoadTable, "stage", note_and_stage)
+        yield
+    # Each pass shuffles its samples and its laps.
+    assert ["8"] * 4 in shuffles
+
+
 def writers_of(paths):
     """The libraries that wrote some Parquet files."""
     return {pq.read_metadata(path).created_by.split()[0] for path in paths}
