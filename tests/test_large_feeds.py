@@ -1,5 +1,6 @@
 """Storing feeds that one shuffle could not deal out without spilling."""
 
+from laplake.ingest import reports
 from laplake.operators import sizing
 from laplake.streaming import landing
 from tests.support import assert_as_stated, for_each_query, stored_in_two_passes
@@ -15,6 +16,7 @@ def test_the_share_to_sort_and_the_passes_are_bounded_at_any_size(spark, monkeyp
 
 @for_each_query(
     landing.stream_session_ingest,
+    reports.ingest_seasons,
 )
 def test_passes_change_no_result(query, cluster_spark, odd_source):
     with stored_in_two_passes():
