@@ -1,9 +1,15 @@
 """Storing feeds that one shuffle could not deal out without spilling."""
 
+import re
+
+from laplake.datasets import samples
+from laplake.datasets.builders import build_dataset
 from laplake.ingest import reports
 from laplake.operators import sizing
+from laplake.sources.feeds import Feeds
+from laplake.storage.scratch import materialize
 from laplake.streaming import landing
-from tests.support import assert_as_stated, for_each_query, stored_in_two_passes
+from tests.support import assert_as_stated, for_each_query, plan_of, stored_in_two_passes
 
 
 def test_the_share_to_sort_and_the_passes_are_bounded_at_any_size(spark, monkeypatch):
@@ -21,3 +27,16 @@ def test_the_share_to_sort_and_the_passes_are_bounded_at_any_size(spark, monkeyp
 def test_passes_change_no_result(query, cluster_spark, odd_source):
     with stored_in_two_passes():
         assert_as_stated(query, cluster_spark, odd_source)
+
+
+def test_laps_are_sorted_in_bounded_tasks(cluster_spark, odd_source, monkeypatch):
+    plans = {}
+
+    def note_and_materialize(rows, label):
+        plans[label] = plan_of(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(samples, "materialize", note_and_materialize)
+    monkeypatch.setattr(sizing, "input_bytes", lambda rows: 30 * sizing.BYTES_PER_TASK)
+    build_dataset(Feeds(cluster_spark, odd_source), "telemetry")
+    assert int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", plans["usable-laps"])[1]) >= 30
