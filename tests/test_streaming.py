@@ -195,3 +195,11 @@ def test_windows_are_summed_up_in_bounded_tasks(cluster_spark, odd_source, monke
     (tasks,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plans["windows"])
     assert int(tasks) >= 30
     assert plans["counted"].count("Sort [") == 1 and "Aggregate" not in plans["counted"]
+
+
+def test_positions_meet_their_laps_in_bounded_tasks(cluster_spark, odd_source, monkeypatch, plans):
+    monkeypatch.setattr(sizing, "input_bytes", lambda rows: 30 * sizing.BYTES_PER_TASK)
+    assert_as_stated(landing.stream_lap_positions, cluster_spark, odd_source)
+    of_samples, of_laps = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plans["labelled"])
+    assert int(of_samples) == int(of_laps) >= 30
+    assert "ShuffledHashJoin" in plans["labelled"] and "Aggregate" not in plans["samples"]
