@@ -14,13 +14,14 @@ from laplake.datasets.builders import build_dataset
 from laplake.keys import SESSION_KEY
 from laplake.operators.frames import tag
 from laplake.sources.feeds import Feeds
-from laplake.storage import files
+from laplake.storage import files, task_writes
 from tests.support import (
     assert_same_rows,
     at,
     feed_frame,
     for_each_query,
     never_listed_by_spark,
+    plan_of,
     stated,
     values,
     write_feeds,
@@ -221,3 +222,17 @@ def test_small_entries_are_listed_and_read_by_tasks(spark, odd_source, tmp_path,
     expected = read_archive(spark, folder, writer.RECORDS)
     assert records.dtypes == expected.dtypes and values(records, "*") == values(expected, "*")
     assert values(listed, "*") == values(list_entries(spark, folder, writer.RECORDS), "*") != []
+
+
+@pytest.mark.parametrize(("value", "bound"), [("id", str(2**31 - 1)), ("array(id)", None)])
+def test_keys_are_sent_once_and_only_bulky_rows_are_weighed(
+    spark, tmp_path, monkeypatch, value, bound
+):
+    def bytes_per_batch():
+        return spark.sparkContext.getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch")
+
+    monkeypatch.setattr(task_writes, "materialize", lambda rows, _: (rows, bytes_per_batch()))
+    rows = spark.range(3).selectExpr("id AS key", f"{value} AS value")
+    job, in_force = task_writes.write_groups(rows, ["key"], rows.columns, str(tmp_path), "rows", 9)
+    assert "_1#" in plan_of(job) and "_2#" not in plan_of(job)
+    assert in_force == bound and bytes_per_batch() is None
