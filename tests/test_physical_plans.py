@@ -154,3 +154,8 @@ def test_hot_repeats_are_stacked_as_counts(cluster_spark, odd_source, monkeypatc
     monkeypatch.setattr(repeats, "HOT_REPEATS", 1)
     monkeypatch.setattr(repeats, "_PROBED_REPEATS", 1)
     assert_as_stated(samples.stacked_laps, cluster_spark, odd_source)
+
+
+def test_samples_carry_their_time_to_their_laps_only_once(cluster_spark, odd_source):
+    positions = samples.lap_position_samples(cluster_spark, odd_source)
+    assert len(_shuffles_of("ts", positions)) == 1 and not _shuffles_of("tick", positions)
