@@ -4,7 +4,7 @@ import re
 
 from laplake.datasets import samples
 from laplake.datasets.builders import build_dataset
-from laplake.ingest import reports
+from laplake.ingest import reports, tables
 from laplake.operators import sizing
 from laplake.sources.feeds import Feeds
 from laplake.storage.scratch import materialize
@@ -25,6 +25,7 @@ def test_the_share_to_sort_and_the_passes_are_bounded_at_any_size(spark, monkeyp
     reports.ingest_seasons,
     reports.written_report,
     reports.ingest_weekend,
+    tables.session_telemetry,
 )
 def test_passes_change_no_result(query, cluster_spark, odd_source):
     with stored_in_two_passes():
@@ -42,3 +43,14 @@ def test_laps_are_sorted_in_bounded_tasks(cluster_spark, odd_source, monkeypatch
     monkeypatch.setattr(sizing, "input_bytes", lambda rows: 30 * sizing.BYTES_PER_TASK)
     build_dataset(Feeds(cluster_spark, odd_source), "telemetry")
     assert int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", plans["usable-laps"])[1]) >= 30
+
+
+def test_the_stamp_of_many_sessions_stays_out_of_the_first_sort(
+    cluster_spark, odd_source, monkeypatch
+):
+    feeds = Feeds(cluster_spark, odd_source)
+    # The counts of laps and of sessions.
+    monkeypatch.setattr(type(feeds.laps), "first", lambda counts: (400_000, 400_000))
+    plan = plan_of(build_dataset(feeds, "telemetry"))
+    lap_scans = re.findall(r"FileScan parquet \[([^\]]*_place#[^\]]*)\]", plan)
+    assert lap_scans and not any("t0_date" in columns for columns in lap_scans)
