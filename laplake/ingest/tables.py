@@ -11,6 +11,7 @@ from laplake.ingest.run import run_plan
 from laplake.keys import CAR, LAP, SCHEDULE, SEASON, STAMP, WEEKEND
 from laplake.operators.frames import tag
 from laplake.operators.joins import join_lookup
+from laplake.operators.sizing import MAX_SAMPLE_LOOKUP_ROWS, broadcast_if_few
 from laplake.plans.artifacts import plan_schedules
 from laplake.sources.feeds import Feeds
 from laplake.sources.schemas import payload_columns
@@ -44,8 +45,9 @@ def with_stored_position(stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.min("row_in_file").alias("first_row"))
         .select("session_ref", "file", shift.alias("shift"))
     )
+    shifts = broadcast_if_few(materialize(shifts, "file-shifts"), MAX_SAMPLE_LOOKUP_ROWS)
     return (
-        join_lookup(located, materialize(shifts, "file-shifts"), ["session_ref", "file"])
+        join_lookup(located, shifts, ["session_ref", "file"])
         .withColumn("stored_position", F.col("row_in_file") + F.col("shift"))
         .drop("file", "row_in_file", "shift")
     )

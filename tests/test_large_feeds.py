@@ -26,6 +26,7 @@ def test_the_share_to_sort_and_the_passes_are_bounded_at_any_size(spark, monkeyp
     reports.written_report,
     reports.ingest_weekend,
     tables.session_telemetry,
+    tables.order_samples,
 )
 def test_passes_change_no_result(query, cluster_spark, odd_source):
     with stored_in_two_passes():
@@ -54,3 +55,8 @@ def test_the_stamp_of_many_sessions_stays_out_of_the_first_sort(
     plan = plan_of(build_dataset(feeds, "telemetry"))
     lap_scans = re.findall(r"FileScan parquet \[([^\]]*_place#[^\]]*)\]", plan)
     assert lap_scans and not any("t0_date" in columns for columns in lap_scans)
+
+
+def test_stored_samples_are_numbered_without_a_shuffle(cluster_spark, odd_source):
+    plan = plan_of(tables.order_samples(cluster_spark, odd_source))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
